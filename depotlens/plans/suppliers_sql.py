@@ -44,7 +44,7 @@ SELECT supplier_id, date_trunc('month', review_date)::DATE AS review_month,
 FROM supplier_reviews GROUP BY ALL"""
 
 REVIEWED_SUPPLIER_ITEMS = f"""
-SELECT supplier_id, avg_rating, item_id, item_name
+SELECT supplier_id, item_id, item_name, avg_rating
 FROM ({SUPPLIER_RATING_SPREAD}) LEFT JOIN supply_items USING (supplier_id)
 WHERE supplier_id IS NOT NULL"""
 
