@@ -1,7 +1,7 @@
 """Embedding whole text columns on the executors.
 
 Each task loads the encoder once, and encodes each distinct text of an Arrow batch once. A
-category column therefore costs a few model calls per batch, with no shuffle and no join.
+category column costs only a few model calls per task, with no shuffle and no join.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,13 +22,15 @@ from depotlens.functions.matrices import (
 )
 from depotlens.schema import VECTOR
 
+_REMEMBERED_TEXTS = 1024
+
 
 def embed(text: Column | str, encoder: Encoder) -> Column:
     """The unit vector of each whole text; null for a text that is null or has no encoding."""
 
     @F.arrow_udf(VECTOR)
     def embedding(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoder.load()
+        encode = _remembering(encoder)
         for texts in batches:
             matrix, positions = _embed_distinct(encode, texts)
             yield to_vectors(matrix).take(positions)
@@ -53,7 +55,7 @@ def concept_distance(
 
     @F.arrow_udf("double")
     def distance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoder.load()
+        encode = _remembering(encoder)
         concept = _embed(encode, [phrase])
         for values in batches:
             if pa.types.is_list(values.type):
@@ -79,6 +81,20 @@ def text_distance(left: Column | str, right: Column | str, encoder: Encoder) ->
     return distance(left, right)
 
 
+def _remembering(encoder: Encoder) -> Encode:
+    """Load an encoder that, for a column of few spellings, keeps their vectors between batches."""
+    encode, known = encoder.load(), {}
+
+    def encode_new(texts: Sequence[str]) -> np.ndarray:
+        new = [text for text in texts if text not in known]
+        if len(known) + len(new) > _REMEMBERED_TEXTS:
+            return encode(texts)
+        known.update(zip(new, encode(new)))
+        return np.reshape([known[text] for text in texts], (-1, encoder.dimension))
+
+    return encode_new
+
+
 def _embed(encode: Encode, texts: Sequence[str]) -> np.ndarray:
     # Cut to the precision of a stored vector, so that storing one changes no distance.
     return unit_rows(encode(texts)).astype(np.float32).astype(np.float64)

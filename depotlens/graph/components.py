@@ -48,18 +48,18 @@ def connected_components(edges: DataFrame, edges_per_step: int = EDGES_PER_STEP)
 
 def _contract(edges: DataFrame, seed: int, edges_per_step: int) -> DataFrame:
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held = pa.table({"one": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
         for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= edges_per_step:
-                yield _stars(pa.Table.from_batches(held), seed)
-                held = []
-        if held:
-            yield _stars(pa.Table.from_batches(held), seed)
+            held = pa.concat_tables([held, pa.table(batch).cast(held.schema)])
+            while len(held) >= edges_per_step:
+                yield _stars(held[:edges_per_step], seed)
+                held = held[edges_per_step:]
+        yield _stars(held, seed)
 
-    # Rebalancing keeps a vertex's edges together where it can, and splits those of a hub.
     both_ways = edges.selectExpr("stack(2, one, other, other, one) AS (one, other)")
-    grouped = both_ways.hint("rebalance", "one").sortWithinPartitions("one")
+    # Rebalancing keeps a vertex's edges together where it can, and splits those of a hub. The
+    # order is total, so that a task which is run again forms the very same stars.
+    grouped = both_ways.hint("rebalance", "one").sortWithinPartitions("one", "other")
     # A vertex gets at most one centre from each step, however many edges it has.
     return (
         grouped.mapInArrow(to_stars, "vertex bigint, centre bigint")

@@ -19,17 +19,21 @@ from depotlens.sources.stored import StoredTable
 
 @dataclass(frozen=True)
 class VertexTable:
-    """``rows`` has one row per ``key``. Only ``properties`` are visible through the graph."""
+    """One vertex per ``key`` of ``rows``. Only ``properties`` are visible through the graph.
+
+    Set ``repeats`` if a row may come more than once.
+    """
 
     label: str
     rows: DataFrame
     key: str
     properties: Sequence[str]
+    repeats: bool = False
 
 
 @dataclass(frozen=True)
 class EdgeTable:
-    """``rows`` has one row per ``key``, and is an edge where both of its ends exist.
+    """One edge per ``key`` of ``rows``, where both of its ends exist.
 
     ``source`` and ``target`` are the columns that hold the keys of the two ends. ``rows`` may be a
     table of edges, or the very DataFrame of a vertex table that has a foreign key.
@@ -43,6 +47,7 @@ class EdgeTable:
     target_label: str
     target: str
     properties: Sequence[str] = ()
+    repeats: bool = False
 
 
 class PropertyGraph:
@@ -53,7 +58,7 @@ class PropertyGraph:
     def vertices(self, with_properties: bool = True) -> DataFrame:
         """``vertex_label``, ``vertex_id`` and all properties, null where a label lacks one."""
         return union_all(
-            table.rows.selectExpr(
+            _once(table).selectExpr(
                 f"'{table.label}' AS vertex_label",
                 f"{table.key} AS vertex_id",
                 *(table.properties if with_properties else ()),
@@ -78,10 +83,16 @@ class PropertyGraph:
         for role, names in wanted.items():
             self._require(names, self.edge_tables if role == "edge" else self.vertex_tables)
         matches = union_all(
-            lookup(edges, self._end(label, "target", target), "target_id", spread_by="edge_id")
+            lookup(
+                edges,
+                self._end(label, "target", target),
+                "target_id",
+                spread_by="edge_id",
+                skewed_like=self._named_targets(label),
+            )
             for label, edges in self._edges_by_target(edge_label, source, edge).items()
         )
-        columns = [f"{role}_{part}" for role in ("edge", "source", "target") for part in ("label", "id")]
+        columns = ["edge_label", "edge_id", "source_label", "source_id", "target_label", "target_id"]
         columns += [f"{role}_{name}" for role, names in wanted.items() for name in names]
         return matches.selectExpr(*(c if c in matches.columns else f"NULL AS {c}" for c in columns))
 
@@ -157,16 +168,19 @@ class PropertyGraph:
     def _rows_to_store(self, label: str) -> DataFrame:
         if label in self.vertex_tables:
             table = self.vertex_tables[label]
-            return table.rows.select(*dict.fromkeys([table.key, *table.properties]))
+            return _once(table).select(*dict.fromkeys([table.key, *table.properties]))
 
         table = self.edge_tables[label]
         ids = {"edge_id": table.key, "source_id": table.source, "target_id": table.target}
-        rows = table.rows.selectExpr(*(f"{ids[name]} AS {name}" for name in ids), *table.properties)
+        layout = [*(f"{column} AS {name}" for name, column in ids.items()), *table.properties]
+        feed, rows = table.rows.selectExpr(*layout), _once(table).selectExpr(*layout)
         columns, reasons = rows.columns, []
         for role, end in (("source", table.source_label), ("target", table.target_label)):
             if role == "target" or not self._starts_at_own_row(table):
                 known = self._end(end, role).withColumn(f"_has_{role}", F.lit(True))
-                rows = lookup(rows, known, f"{role}_id", "left", spread_by="edge_id")
+                rows = lookup(
+                    rows, known, f"{role}_id", "left", spread_by="edge_id", skewed_like=feed
+                )
                 reasons.append(F.when(F.isnull(f"_has_{role}"), f"{role}_id is not in {end}"))
         checked = rows.select(*columns, join_reasons(reasons))
         return with_verdict(checked, {name: F.col(name) for name in columns})
@@ -179,16 +193,24 @@ class PropertyGraph:
     def _end(self, label: str, role: str, properties: Sequence[str] = ()) -> DataFrame:
         table = self.vertex_tables[label]
         exposed = (f"{name} AS {role}_{name}" for name in properties if name in table.properties)
-        return table.rows.selectExpr(f"{table.key} AS {role}_id", *exposed)
+        return _once(table).selectExpr(f"{table.key} AS {role}_id", *exposed)
+
+    def _named_targets(self, label: str) -> DataFrame:
+        return union_all(
+            table.rows.selectExpr(f"{table.target} AS target_id")
+            for table in self.edge_tables.values()
+            if table.target_label == label
+        )
 
     def _edges_by_target(
         self, edge_label: str | None, source: Sequence[str] = (), edge: Sequence[str] = ()
     ) -> dict[str, DataFrame]:
         """The edges whose source exists, for each label that they point to."""
         chosen = [self.edge_tables[edge_label]] if edge_label else self.edge_tables.values()
-        groups: dict[str, dict[int, list[EdgeTable]]] = {}
+        groups: dict[str, dict[tuple, list[EdgeTable]]] = {}
         for table in chosen:
-            groups.setdefault(table.target_label, {}).setdefault(id(table.rows), []).append(table)
+            by_rows = groups.setdefault(table.target_label, {})
+            by_rows.setdefault((id(table.rows), table.key), []).append(table)
         return {
             label: union_all(self._with_sources(same, source, edge) for same in by_rows.values())
             for label, by_rows in groups.items()
@@ -198,7 +220,7 @@ class PropertyGraph:
         self, tables: list[EdgeTable], source: Sequence[str], edge: Sequence[str]
     ) -> DataFrame:
         """The edges of labels that come from the same rows, in one pass over those rows."""
-        rows, layouts = tables[0].rows, []
+        rows, layouts = _once(tables[0]), []
         for number, table in enumerate(tables):
             exposed = [n for n in source if n in self.vertex_tables[table.source_label].properties]
             prefix, found = "", "true"
@@ -206,7 +228,9 @@ class PropertyGraph:
                 prefix, found = f"_end{number}_", f"_found{number}"
                 ends = self._end(table.source_label, f"_end{number}", exposed)
                 ends = ends.toDF(table.source, *ends.columns[1:]).withColumn(found, F.lit(True))
-                rows = lookup(rows, ends, table.source, "left", spread_by=table.key)
+                rows = lookup(
+                    rows, ends, table.source, "left", spread_by=table.key, skewed_like=table.rows
+                )
             layouts.append(
                 {
                     "_found": found,
@@ -232,5 +256,9 @@ class PropertyGraph:
             raise ValueError(f"the graph exposes no property {', '.join(sorted(unknown))}")
 
 
+def _once(table: VertexTable | EdgeTable) -> DataFrame:
+    return table.rows.dropDuplicates([table.key]) if table.repeats else table.rows
+
+
 def _definition(table: VertexTable | EdgeTable) -> dict:
     return {name: value for name, value in vars(table).items() if name != "rows"}

@@ -28,30 +28,32 @@ def hops_from(
     ``links`` has ``basket`` and ``item``, and ``origins`` has distinct values of ``item``. Each
     step joins only the newest layer, and explored links are dropped as the search goes on.
     """
-    items = materialize(origins.selectExpr("item", "item AS origin"))
+    stored = links
+
+    def touching(layer: DataFrame, side: str, other: str, how: str = "inner") -> DataFrame:
+        return lookup(links, layer, side, how, spread_by=other, skewed_like=stored)
+
+    def neighbours(layer: DataFrame, side: str, other: str) -> DataFrame:
+        return touching(layer, side, other).groupBy(other).agg(F.min("origin").alias("origin"))
+
+    items = origins.selectExpr("item", "item AS origin")
     layers = [items.withColumn("hops", F.lit(0))]
     for hops in count(1):
-        baskets = materialize(_neighbours(links, items, "item", "basket"))
+        baskets = materialize(neighbours(items, "item", "basket"))
         # The new baskets hold no item of an earlier layer than the last one.
-        reached = _neighbours(links, baskets, "basket", "item")
-        items = materialize(reached.join(items, "item", "left_anti"))
+        items = materialize(neighbours(baskets, "basket", "item").join(items, "item", "left_anti"))
         layers.append(items.withColumn("hops", F.lit(hops)))
-        links = lookup(links, baskets, "basket", "left_anti", spread_by="item")
+        links = touching(baskets, "basket", "item", "left_anti")
         if hops % _HOPS_PER_PRUNING == 0:
             if items.isEmpty():
                 break
-            links = materialize(links)
+            links = stored = materialize(links)
             if links.count() <= max_tail_links:
                 layers.append(_finish(links.join(items, "item", "left"), hops))
                 break
     return union_all(layers)
 
 
-def _neighbours(links: DataFrame, layer: DataFrame, side: str, other: str) -> DataFrame:
-    touched = lookup(links, layer, side, spread_by=other)
-    return touched.groupBy(other).agg(F.min("origin").alias("origin"))
-
-
 def _finish(links: DataFrame, hops_so_far: int) -> DataFrame:
     """Search a bounded rest of the graph, in which the newest layer's links have an ``origin``."""
 

@@ -17,20 +17,22 @@ _BROKEN = "row_count > 1 OR key_value IS NULL"
 def primary_key_violations(tables: Mapping[str, DataFrame], specs: list[TableSpec]) -> DataFrame:
     """One row per table and key that is null or repeated.
 
-    ``row_count`` counts the key's rows and ``distinct_rows`` those that differ. The keys are
-    checked first, so the other columns of a sound table are never read. Rows are compared by a
-    128-bit fingerprint, which keeps texts and vectors out of the shuffle.
+    ``row_count`` counts the key's rows and ``distinct_rows`` those that differ. Of a table that
+    is expected to be sound and is, only the key is read. Rows are compared by a 128-bit
+    fingerprint, which keeps texts and vectors out of the shuffle.
     """
 
     def keys(spec: TableSpec, *more: str) -> DataFrame:
         labelled = (f"'{spec.name}' AS table_name", f"{spec.key} AS key_value")
         return tables[spec.name].selectExpr(*labelled, *more)
 
-    counts = union_all(map(keys, specs)).groupBy("table_name", "key_value")
-    broken = counts.agg(F.count("*").alias("row_count")).where(_BROKEN)
-    unsound = {row.table_name for row in broken.select("table_name").distinct().collect()}
-    if not unsound:
-        return broken.withColumn("distinct_rows", F.col("row_count")).where("false")
+    unsound = {spec.name for spec in specs if spec.repeats}
+    if trusted := [keys(spec) for spec in specs if not spec.repeats]:
+        counts = union_all(trusted).groupBy("table_name", "key_value")
+        broken = counts.agg(F.count("*").alias("row_count")).where(_BROKEN)
+        unsound |= {row.table_name for row in broken.select("table_name").distinct().collect()}
+        if not unsound:
+            return broken.withColumn("distinct_rows", F.col("row_count")).where("false")
 
     rows = union_all(keys(s, *_fingerprint(tables[s.name])) for s in specs if s.name in unsound)
     return (

@@ -123,7 +123,7 @@ def train(
         yield partial_sums(seen, products[seen])
 
     known = examples.where(F.col("label").isin(*classes)).withColumn("fold", lane(["id"], folds))
-    totals = collect_sums(known.mapInArrow(add_up, SUMS_SCHEMA), folds * width, columns)
+    _, totals = collect_sums(known.mapInArrow(add_up, SUMS_SCHEMA), folds * width, columns)
     per_fold = totals.reshape(folds, width, columns)
     overall = per_fold.sum(axis=0)
 

@@ -160,9 +160,9 @@ def _lloyd_pass(points: DataFrame, anchors: np.ndarray, earlier: np.ndarray) ->
             vectors = unpack(batch["packed"], dimension).astype(np.float64)
             owners = _owners(vectors, anchors)
             moved = owners != _owners(vectors, earlier)
-            yield partial_sums(owners, np.column_stack([vectors, np.ones(len(batch)), moved]))
+            yield partial_sums(owners, np.column_stack([vectors, moved]))
 
-    totals = collect_sums(points.mapInArrow(add_up, SUMS_SCHEMA), k, dimension + 2)
-    sizes = totals[:, [dimension]]
-    means = np.where(sizes > 0, totals[:, :dimension] / np.maximum(sizes, 1), anchors)
-    return Clusters(anchors, means, sizes[:, 0]), int(totals[:, -1].sum())
+    sizes, totals = collect_sums(points.mapInArrow(add_up, SUMS_SCHEMA), k, dimension + 1)
+    means, used = anchors.copy(), sizes > 0
+    means[used] = totals[used, :-1] / sizes[used, None]
+    return Clusters(anchors, means, sizes), int(totals[:, -1].sum())

@@ -34,7 +34,7 @@ def conform(
     ``parent_keys`` has a one-column DataFrame of distinct keys for each parent table. See
     ``with_verdict`` for the columns of the result.
     """
-    columns = rows.columns
+    feed, columns = rows, rows.columns
     busiest = _most_rows_per_key(rows, spec.key) if spec.key else 0
     # The copies of a very common row must shrink to one before anything shuffles them.
     crowded = busiest > max_rows_per_key
@@ -42,11 +42,11 @@ def conform(
 
     reasons = value_faults(spec)
     for column, parent in spec.parents.items():
-        rows = _flag_known(rows, column, parent_keys[parent], columns)
+        rows = _flag_known(rows, column, parent_keys[parent], feed)
         orphan = f"{column} IS NOT NULL AND _known_{column} IS NULL"
         reasons.append(F.when(F.expr(orphan), f"{column} is not in {parent}"))
     if taken_keys is not None:
-        rows = _flag_known(rows, spec.key, taken_keys, columns)
+        rows = _flag_known(rows, spec.key, taken_keys, feed)
         reasons.append(F.when(F.col(f"_known_{spec.key}"), f"{spec.key} is already stored"))
     rows = rows.select(*columns, *([COPIES] if crowded else []), join_reasons(reasons))
 
@@ -117,9 +117,9 @@ def _count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
-def _flag_known(rows: DataFrame, column: str, keys: DataFrame, columns: list[str]) -> DataFrame:
+def _flag_known(rows: DataFrame, column: str, keys: DataFrame, feed: DataFrame) -> DataFrame:
     flagged = keys.selectExpr(f"{keys.columns[0]} AS {column}", f"true AS _known_{column}")
-    return lookup(rows, flagged, column, "left", spread_by=columns)
+    return lookup(rows, flagged, column, "left", spread_by=feed.columns, skewed_like=feed)
 
 
 def _reject_later_claims(
@@ -127,7 +127,8 @@ def _reject_later_claims(
 ) -> DataFrame:
     """Leave one accepted row per key. With several lanes, only each lane's winner goes on."""
     precedence = typed_columns(spec, [name for name in spec.precedence if name in columns])
-    order = ascending(F.isnotnull(REASON), *precedence.values(), F.xxhash64(*columns))
+    # The raw columns make the order total, so that a retried task picks the same winner.
+    order = ascending(F.isnotnull(REASON), *precedence.values(), *columns)
 
     def contest(entrants: DataFrame, *heat: Column) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(spec.key, *heat).orderBy(*order))

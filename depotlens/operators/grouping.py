@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from depotlens.functions.aggregates import deviation, spread
 from depotlens.functions.matrices import pack, sum_rows_by, unpack
 
-# Partial sums of vectors: the doubles of ``total`` are packed.
-SUMS_SCHEMA = "key bigint, total binary"
+# The ``total`` of a number of vectors, as packed doubles.
+SUMS_SCHEMA = "key bigint, terms bigint, total binary"
+_SUMS_ARROW_SCHEMA = pa.schema({"key": pa.int64(), "terms": pa.int64(), "total": pa.binary()})
 
 
 def sorted_lists(
@@ -55,33 +56,35 @@ def subgroup_consistency(rows: DataFrame, key: str, subgroup: str, value: str) -
     )
 
 
-def partial_sums(keys: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
-    """Add up a task's rows by key, as input for ``merge_sums``."""
+def partial_sums(
+    keys: np.ndarray, matrix: np.ndarray, terms: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """Add up a task's rows by key, for ``merge_sums``. A row stands for one vector or ``terms``."""
     distinct, totals = sum_rows_by(keys, matrix)
-    return pa.record_batch({"key": pa.array(distinct, pa.int64()), "total": pack(totals)})
+    counts = np.bincount(distinct.searchsorted(keys), terms).astype(np.int64)
+    return pa.record_batch({"key": distinct.astype(np.int64), "terms": counts, "total": pack(totals)})
 
 
 def merge_sums(partials: DataFrame, width: int) -> DataFrame:
     """One total per key. The partial sums stream through, so a task never holds a whole group."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, totals = np.empty(0, np.int64), np.empty((0, width))
+        unfinished = []
         for batch in batches:
-            keys, totals = sum_rows_by(
-                np.append(keys, batch["key"].to_numpy()),
-                np.vstack([totals, unpack(batch["total"], width, np.float64)]),
-            )
+            sums = pa.concat_batches([*unfinished, batch.cast(_SUMS_ARROW_SCHEMA)])
+            totals = unpack(sums["total"], width, np.float64)
+            sums = partial_sums(sums["key"].to_numpy(), totals, sums["terms"].to_numpy())
             # The last key may go on in the next batch.
-            yield partial_sums(keys[:-1], totals[:-1])
-            keys, totals = keys[-1:], totals[-1:]
-        yield partial_sums(keys, totals)
+            yield sums[:-1]
+            unfinished = [sums[-1:]]
+        yield from unfinished
 
     return partials.repartition("key").sortWithinPartitions("key").mapInArrow(merge, SUMS_SCHEMA)
 
 
-def collect_sums(partials: DataFrame, keys: int, width: int) -> np.ndarray:
-    """The totals of the keys from 0 to ``keys`` - 1, as the rows of a matrix of that fixed size."""
-    totals = np.zeros((keys, width))
-    for key, total in merge_sums(partials, width).collect():
-        totals[key] = np.frombuffer(total)
-    return totals
+def collect_sums(partials: DataFrame, keys: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms and the totals of the keys from 0 to ``keys`` - 1, in arrays of that fixed size."""
+    terms, totals = np.zeros(keys, np.int64), np.zeros((keys, width))
+    for row in merge_sums(partials, width).collect():
+        terms[row.key], totals[row.key] = row.terms, np.frombuffer(row.total)
+    return terms, totals

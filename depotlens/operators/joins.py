@@ -34,6 +34,7 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: str | list[str],
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has few rows per key.
 
@@ -41,17 +42,20 @@ def lookup(
     ``rows`` are salted: their rows are dealt over all partitions by ``spread_by``, and the
     table's rows for just those keys are copied to each. Rarer keys are left to adaptive
     execution. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    Finding those keys takes a scan. Where ``rows`` is costly to compute, name the feed that it
+    comes from as ``skewed_like``, and the key columns that it has are scanned there instead.
     """
     limit = broadcast_limit(rows.sparkSession)
     if input_bytes(rows) <= limit or estimated_bytes(table) <= limit:
         return rows.join(table, on, how)
 
-    keys = _names(on)
-    # Both sides must hash the same types to agree on which keys are salted.
-    typed_keys = (f"try_cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
-    key_hash = f"xxhash64({', '.join(typed_keys)})"
+    keys, model = _names(on), rows if skewed_like is None else skewed_like
+    # All sides must hash the same types to agree on which keys are salted.
+    types = {key: rows.schema[key].dataType.simpleString() for key in keys if key in model.columns}
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in types)})"
     lanes = shuffle_partitions(rows.sparkSession)
-    hot = _hot_values(rows, key_hash, min_share=1 / (4 * lanes))
+    hot = _hot_values(model, key_hash, min_share=1 / (4 * lanes))
     if not hot:
         return rows.join(table, on, how)
 

@@ -46,7 +46,7 @@ def similar_points(
     k: int,
     dimension: int,
     *,
-    probes: int = 5,
+    probes: int = 4,
     cell_size: int = 400,
     fan_out: int = 2048,
 ) -> DataFrame:

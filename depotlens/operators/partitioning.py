@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MIN_BYTES_PER_TASK = 1 << 20
+_MIN_BYTES_PER_TASK = 512 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -98,8 +98,8 @@ class _Cells:
 
     def __init__(self, summary: pa.Table, dimension: int):
         summary = summary.sort_by("key")
-        totals = unpack(summary["total"], dimension + 2, np.float64)
-        self.ids, self.sizes = summary["key"].to_numpy(), totals[:, -1]
+        totals = unpack(summary["total"], dimension + 1, np.float64)
+        self.ids, self.sizes = summary["key"].to_numpy(), summary["terms"].to_numpy()
         self.means = totals[:, :dimension] / self.sizes[:, None]
         self.mean_squares = totals[:, dimension] / self.sizes
 
@@ -138,10 +138,10 @@ def _summarize(entries: DataFrame, dimension: int) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = unpack(batch["packed"], dimension).astype(np.float64)
-            terms = np.column_stack([vectors, squared_lengths(vectors), np.ones(len(batch))])
+            terms = np.column_stack([vectors, squared_lengths(vectors)])
             yield partial_sums(batch["cell"].to_numpy(), terms)
 
-    return merge_sums(entries.drop("id").mapInArrow(add_up, SUMS_SCHEMA), dimension + 2)
+    return merge_sums(entries.drop("id").mapInArrow(add_up, SUMS_SCHEMA), dimension + 1)
 
 
 def _best_of_batch(

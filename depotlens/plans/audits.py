@@ -11,6 +11,14 @@ from depotlens.operators.joins import union_all
 from depotlens.schema import CORE_TABLES, FEED_DIMENSION, VECTOR, TableSpec
 from depotlens.sources.feeds import Source, read_table
 
+__all__ = [
+    "column_profile",
+    "embedding_coverage_audit",
+    "foreign_key_audit",
+    "parse_text_vectors",
+    "primary_key_audit",
+]
+
 
 def primary_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Every null or repeated primary key. ``distinct_rows`` is 1 where the rows are mere copies."""

@@ -30,6 +30,16 @@ from depotlens.operators.search import (
 from depotlens.schema import FEED_DIMENSION, TABLES
 from depotlens.sources.feeds import Source, read_table
 
+__all__ = [
+    "best_suppliers_per_question",
+    "compare_distance_metrics",
+    "hybrid_search_all_questions",
+    "route_reports_to_questions",
+    "search_across_tables",
+    "search_documents_from_text",
+    "search_reports_all_questions",
+]
+
 
 def search_reports_all_questions(
     spark: SparkSession, source: Source, k: int = 10, dimension: int = FEED_DIMENSION
@@ -153,15 +163,31 @@ def best_suppliers_per_question(
     per supplier once, and no review is ever paired with a question.
     """
 
-    def mean_score(questions: np.ndarray, means: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            directions = unit_rows(to_matrix(batch["vector"], dimension))
+            # The 1 counts the reviews, and keeps a sum usable where the directions cancel out.
+            terms = np.column_stack([directions, batch["stars"].to_numpy(), np.ones(len(batch))])
+            usable = ~np.isnan(directions[:, 0])
+            yield partial_sums(batch["supplier_id"].to_numpy()[usable], terms[usable])
+
+    def mean_score(questions: np.ndarray, totals: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
+        means = totals / totals[:, -1:]
         return blend.of(unit_rows(questions) @ means.T, means[:, dimension])
 
+    reviews = _with_vector(spark, source, "supplier_reviews", "supplier_id", "double(rating) stars")
+    suppliers = (
+        merge_sums(reviews.dropna().mapInArrow(add_up, SUMS_SCHEMA), dimension + 2)
+        .withColumnsRenamed({"key": "supplier_id", "terms": "review_count"})
+        .join(read_table(spark, source, "suppliers"), "supplier_id")
+        .select("supplier_id", "supplier_name", "review_count", "total")
+    )
     padded = F.expr("concat(question_vector, array(0F, 0F))")
     return nearest_rows(
-        _mean_reviews(spark, source, dimension),
+        suppliers,
         stored_questions(spark, source).select("question_id", padded),
         key=["supplier_id"],
-        vector="means",
+        vector="total",
         measures={"avg_hybrid_score": Measure(mean_score, larger_is_better=True)},
         k=k,
         dimension=dimension + 2,
@@ -176,37 +202,3 @@ def stored_questions(spark: SparkSession, source: Source) -> DataFrame:
 def _with_vector(spark: SparkSession, source: Source, name: str, *columns: str) -> DataFrame:
     rows = read_table(spark, source, name).selectExpr(*columns, f"{TABLES[name].vector} AS vector")
     return rows.where("vector IS NOT NULL")
-
-
-def _mean_reviews(spark: SparkSession, source: Source, dimension: int) -> DataFrame:
-    """Per known supplier, the ``means`` of its reviews' direction, their rating and the number 1.
-
-    The 1 counts the reviews, and keeps a mean usable even where the directions cancel out.
-    """
-    width = dimension + 2
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            directions = unit_rows(to_matrix(batch["vector"], dimension))
-            terms = np.column_stack([directions, batch["stars"].to_numpy(), np.ones(len(batch))])
-            usable = ~np.isnan(directions[:, 0])
-            yield partial_sums(batch["supplier_id"].to_numpy()[usable], terms[usable])
-
-    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            totals = unpack(batch["total"], width, np.float64)
-            means = pa.FixedSizeListArray.from_arrays((totals / totals[:, -1:]).ravel(), width)
-            yield pa.record_batch(
-                {
-                    "supplier_id": batch["key"],
-                    "supplier_name": batch["supplier_name"],
-                    "review_count": totals[:, -1].astype(np.int64),
-                    "means": means.cast(pa.list_(pa.float64())),
-                }
-            )
-
-    reviews = _with_vector(spark, source, "supplier_reviews", "supplier_id", "double(rating) stars")
-    known = read_table(spark, source, "suppliers").selectExpr("supplier_id AS key", "supplier_name")
-    totals = merge_sums(reviews.dropna().mapInArrow(add_up, SUMS_SCHEMA), width)
-    schema = "supplier_id bigint, supplier_name string, review_count bigint, means array<double>"
-    return totals.join(known, "key").mapInArrow(divide, schema)

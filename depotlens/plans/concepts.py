@@ -19,6 +19,8 @@ from depotlens.operators.joins import union_all
 from depotlens.schema import CATEGORIES
 from depotlens.sources.feeds import Source, read_table
 
+__all__ = ["category_concept_distances", "item_type_affinity", "nearest_weight_concepts"]
+
 # The concept phrases that the rankings measure against.
 HEAVY = "heavy items"
 MEDIUM = "medium items"

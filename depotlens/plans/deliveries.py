@@ -15,6 +15,19 @@ from depotlens.operators.grouping import subgroup_consistency
 from depotlens.operators.joins import lookup
 from depotlens.sources.feeds import Source, read_once, read_table
 
+__all__ = [
+    "approx_delivery_delay_quantiles",
+    "approx_item_type_reach",
+    "dated_orders",
+    "delivery_consistency_by_weight",
+    "item_price_ranges",
+    "monthly_lead_times",
+    "order_totals",
+    "orders_with_status",
+    "shipment_status_counts",
+    "supplier_delivery_performance",
+]
+
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 1000
 # 2^14 registers give a distinct count a standard error of 0.8%.
@@ -78,9 +91,8 @@ def delivery_consistency_by_weight(spark: SparkSession, source: Source) -> DataF
         "item_id", "coalesce(lower(trim(weight_category)), '') AS category"
     )
     delays = dated_orders(spark, source).select("order_id", "supplier_id", "delay").dropna()
-    contents = lookup(order_contents(spark, source), categories, "item_id", spread_by="order_id")
-    contents = contents.select("order_id", "category").distinct()
-    measured = lookup(contents, delays, "order_id", spread_by="category")
+    contents = OrderContents.read(spark, source).with_items(categories).with_orders(delays)
+    measured = contents.rows.drop("item_id").distinct()
     return subgroup_consistency(measured, "supplier_id", "category", "delay").toDF(
         "supplier_id", "category_count", "delay_range", "delay_stddev", "overall_avg_delay"
     )
@@ -90,18 +102,14 @@ def approx_item_type_reach(spark: SparkSession, source: Source) -> DataFrame:
     """About how many distinct orders and suppliers each item type is linked to."""
     types = read_table(spark, source, "supply_items").select("item_id", "item_type")
     orders = read_table(spark, source, "purchase_orders").select("order_id", "supplier_id")
-    lines = lookup(order_contents(spark, source), orders, "order_id", spread_by="item_id")
+    contents = OrderContents.read(spark, source).with_orders(orders).with_items(types)
 
     def estimate(column: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(column, _SKETCH_BITS))
 
-    return (
-        lookup(lines, types, "item_id", spread_by="order_id")
-        .groupBy("item_type")
-        .agg(
-            estimate("order_id").alias("approx_orders"),
-            estimate("supplier_id").alias("approx_suppliers"),
-        )
+    return contents.rows.groupBy("item_type").agg(
+        estimate("order_id").alias("approx_orders"),
+        estimate("supplier_id").alias("approx_suppliers"),
     )
 
 
@@ -154,6 +162,28 @@ def shipment_status_counts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def order_contents(spark: SparkSession, source: Source) -> DataFrame:
-    """The distinct pairs of ``order_id`` and ``item_id`` that some line names, known or not."""
-    return read_table(spark, source, "order_items").select("order_id", "item_id").distinct()
+class OrderContents:
+    """The distinct pairs of ``order_id`` and ``item_id`` that some line names, in ``rows``.
+
+    One item may be on a great many orders, and one order may be huge, so every join is guarded.
+    """
+
+    def __init__(self, lines: DataFrame, rows: DataFrame | None = None):
+        self._lines = lines
+        self.rows = lines.select("order_id", "item_id").distinct() if rows is None else rows
+
+    @staticmethod
+    def read(spark: SparkSession, source: Source) -> OrderContents:
+        return OrderContents(read_table(spark, source, "order_items"))
+
+    def with_orders(self, orders: DataFrame) -> OrderContents:
+        """Keep the pairs of these orders, and add their columns."""
+        return self._with(orders, ["order_id"], "item_id")
+
+    def with_items(self, items: DataFrame, *more_keys: str) -> OrderContents:
+        """Keep the pairs of these items, and add their columns."""
+        return self._with(items, ["item_id", *more_keys], "order_id")
+
+    def _with(self, table: DataFrame, keys: list[str], other: str) -> OrderContents:
+        joined = lookup(self.rows, table, keys, spread_by=other, skewed_like=self._lines)
+        return OrderContents(self._lines, joined)

@@ -23,10 +23,25 @@ from depotlens.operators.ranking import top_k_per_group
 from depotlens.plans.loading import load_table
 from depotlens.schema import CATEGORIES, CORE_TABLES, TABLES, TableSpec
 from depotlens.session import run_concurrently
-from depotlens.sources.feeds import Source, batch_name, read_once, read_table
+from depotlens.sources.feeds import Source, batch_name, read_table
 from depotlens.sources.stored import REASON, output_table
 from depotlens.sources.workspace import output_folder
 
+__all__ = [
+    "backfill_log_embeddings",
+    "embed_all_texts",
+    "embed_delay_categories",
+    "embed_weight_categories",
+    "embed_with_sentence_model",
+    "ingest_customer_questions",
+    "ingest_maintenance_logs",
+    "ingest_procurement_documents",
+    "ingest_shipment_reports",
+    "ingest_supplier_reviews",
+    "ingest_user_questions",
+    "upsert_procurement_documents",
+]
+
 # Of two uploads of a document, the newer is the greater by these columns. Null is smallest.
 REVISION_ORDER = ("date_uploaded", "document_name", "document_text", "supplier_id")
 
@@ -129,8 +144,7 @@ def upsert_procurement_documents(
             stored = table.read().select("document_id", revision.alias("stored"))
             is_newer = F.isnull("stored") | (revision > F.col("stored"))
             latest = latest.join(stored, "document_id", "left").where(is_newer).drop("stored")
-        vector = embed("document_text", encoder)
-        changes = use_all_cores(latest).withColumn("document_text_vector", vector)
+        changes = latest.withColumn("document_text_vector", embed("document_text", encoder))
         table.upsert(union_all([changes, checked.where(F.isnotnull(REASON))]), "document_id", batch)
     return table.read().drop("document_text")
 
@@ -146,8 +160,8 @@ def backfill_log_embeddings(
 
     def embed_again(logs: DataFrame) -> DataFrame:
         flagged = logs.withColumn("had_vector", F.isnotnull("log_text_vector"))
-        # Dropped first, so that the old vectors stay out of the shuffles.
-        texts = use_all_cores(flagged.drop("log_text_vector").distinct())
+        # Dropped first, so that the old vectors stay out of the shuffle.
+        texts = flagged.drop("log_text_vector").distinct()
         return texts.withColumn("log_text_vector", embed("log_text", encoder))
 
     logs = rewrite_table(spark, source, "maintenance_logs", embed_again, output, batch)
@@ -185,10 +199,10 @@ def embed_all_texts(spark: SparkSession, source: Source, encoder: Encoder = WORD
         rows = read_table(spark, source, spec.name).selectExpr(
             f"'{spec.name}' AS source_table", f"{spec.key} AS source_id", f"{spec.text} AS text"
         )
-        return rows.distinct() if spec.repeats else rows
+        return rows.distinct() if spec.repeats else use_all_cores(rows)
 
     texts = union_all(texts_of(spec) for spec in CORE_TABLES if spec.text)
-    return use_all_cores(texts).withColumn("embedding", embed("text", encoder)).drop("text")
+    return texts.withColumn("embedding", embed("text", encoder)).drop("text")
 
 
 def embed_with_sentence_model(
@@ -214,7 +228,8 @@ def embed_tables(
 
     def store(name: str) -> DataFrame:
         spec, table = TABLES[name], output_table(spark, output, name)
-        rows = use_all_cores(read_once(spark, source, name))
+        rows = read_table(spark, source, name).drop(spec.vector)
+        rows = rows.distinct() if spec.repeats else use_all_cores(rows)
         table.replace(rows.withColumn(spec.vector, embed(spec.text, encoder)), "embedding")
         return table.read()
 

@@ -13,6 +13,20 @@ from depotlens.plans.ingestion import rewrite_table
 from depotlens.sources.feeds import Source, batch_name, read_table
 from depotlens.sources.stored import output_table
 
+__all__ = [
+    "catalogue_breakdown",
+    "highest_stock_items",
+    "lowest_stock_items",
+    "most_valuable_stock",
+    "publish_stock_snapshot",
+    "restock_worklist",
+    "stock_discrepancies",
+    "stock_extremes_by_type",
+    "update_item_stock",
+    "warehouse_stock_on_hand",
+    "warehouse_stock_totals",
+]
+
 _STOCK_COLUMNS = ("item_id", "item_name", "quantity_in_stock")
 
 

@@ -24,6 +24,19 @@ from depotlens.sources.feeds import Source, batch_name, read_table
 from depotlens.sources.stored import COPIES, REASON, StoredTable, output_table
 from depotlens.sources.workspace import output_folder
 
+__all__ = [
+    "load_all_tables",
+    "load_order_items",
+    "load_personnel_and_shipment_items",
+    "load_purchase_orders",
+    "load_shipments",
+    "load_stock_levels",
+    "load_suppliers",
+    "load_supply_items",
+    "load_warehouses",
+    "rule_violations",
+]
+
 
 def load_suppliers(
     spark: SparkSession, source: Source, output: str | None = None, batch: str | None = None
@@ -160,7 +173,9 @@ def load_batch(
     taken = table.read().select(spec.key) if spec.key and table.exists() else None
     checked = conform(rows.drop(spec.vector) if encoder else rows, spec, parent_keys, taken)
     if encoder:
-        checked = use_all_cores(checked).withColumn(spec.vector, embed(spec.text, encoder))
+        # Merging a feed's repeats has spread its rows already.
+        checked = checked if spec.repeats else use_all_cores(checked)
+        checked = checked.withColumn(spec.vector, embed(spec.text, encoder))
     table.append(checked, batch)
 
 

@@ -13,7 +13,7 @@ both ends exist. Repeated rows count once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +26,26 @@ from depotlens.graph.property_graph import EdgeTable, PropertyGraph, VertexTable
 from depotlens.graph.reach import hops_from
 from depotlens.operators.joins import lookup, union_all
 from depotlens.operators.ranking import top_k
-from depotlens.plans.deliveries import order_contents
+from depotlens.plans.deliveries import OrderContents
 from depotlens.schema import TABLES
 from depotlens.sources.feeds import Source, read_once, read_table
 from depotlens.sources.stored import REASON
 from depotlens.sources.workspace import materialize, output_folder
 
+__all__ = [
+    "build_graph_edges",
+    "build_graph_vertices",
+    "graph_components",
+    "graph_match_one_hop",
+    "graph_vertex_degrees",
+    "item_centrality",
+    "item_edge_counts",
+    "item_maintenance_counts",
+    "items_ordered_together",
+    "run_graph_build",
+    "stockout_reach",
+]
+
 LINKED_LABELS = ("supply_items", "purchase_orders", "order_items", "maintenance_logs")
 VERTEX_LABELS = ("suppliers", *LINKED_LABELS)
 
@@ -50,17 +64,19 @@ def supply_chain_graph(
     spark: SparkSession, source: Source, labels: Iterable[str] = VERTEX_LABELS
 ) -> PropertyGraph:
     """The graph over the tables named in ``labels``, with the edges between them."""
-    return graph_over({label: read_once(spark, source, label) for label in labels})
+    tables = {label: read_table(spark, source, label) for label in labels}
+    return graph_over(tables, repeating=[label for label in tables if TABLES[label].repeats])
 
 
-def graph_over(tables: dict[str, DataFrame]) -> PropertyGraph:
-    """The same for tables that are known to hold each key once."""
+def graph_over(tables: dict[str, DataFrame], repeating: Collection[str] = ()) -> PropertyGraph:
+    """The same for tables at hand, of which those named in ``repeating`` may hold copies."""
     vertices = [
         VertexTable(
             label,
             rows,
             TABLES[label].key,
             [column for column in TABLES[label].columns if column not in HIDDEN_COLUMNS],
+            repeats=label in repeating,
         )
         for label, rows in tables.items()
     ]
@@ -74,6 +90,7 @@ def graph_over(tables: dict[str, DataFrame]) -> PropertyGraph:
             target_label="supply_items",
             target="item_id",
             properties=(TABLES[start].key, "item_id"),
+            repeats=table in repeating,
         )
         for label, (table, start) in EDGES.items()
         if table in tables and start in tables
@@ -188,7 +205,7 @@ def graph_components(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("component")
         .agg(F.min("item_id").alias("component_item_id"), F.sum("count").alias("size"))
     )
-    per_item = lookup(items, summaries, "component", spread_by="item_id")
+    per_item = lookup(items, summaries, "component", spread_by="item_id", skewed_like=found)
     return lookup(vertices, per_item, "item_id", "left", spread_by="vertex_id").selectExpr(
         "vertex_label", "vertex_id", "component_item_id", "coalesce(size, 1) AS component_size"
     )
@@ -221,10 +238,8 @@ def order_item_links(spark: SparkSession, source: Source) -> DataFrame:
     """Each known order as a ``basket``, once with each known ``item`` on its lines."""
     orders = read_table(spark, source, "purchase_orders").select("order_id")
     items = read_table(spark, source, "supply_items").select("item_id")
-    links = order_contents(spark, source)
-    links = lookup(links, items, "item_id", "left_semi", spread_by="order_id")
-    links = lookup(links, orders, "order_id", "left_semi", spread_by="item_id")
-    return links.selectExpr("order_id AS basket", "item_id AS item")
+    contents = OrderContents.read(spark, source).with_items(items).with_orders(orders)
+    return contents.rows.selectExpr("order_id AS basket", "item_id AS item")
 
 
 def _most_linked_items(graph: PropertyGraph, k: int) -> DataFrame:

@@ -18,6 +18,15 @@ from depotlens.sources.feeds import Source, batch_name, read_table
 from depotlens.sources.stored import StoredTable, output_table
 from depotlens.sources.workspace import output_folder
 
+__all__ = [
+    "label_new_items",
+    "label_new_reviews",
+    "predict_delay_category",
+    "predict_late_orders",
+    "predict_weight_category",
+    "score_new_orders",
+]
+
 # The standard spellings of the two categories.
 DELAY_CATEGORIES = ("low delay", "medium delay", "high delay")
 WEIGHT_CATEGORIES = ("low", "medium", "heavy")

@@ -29,6 +29,21 @@ from depotlens.schema import FEED_DIMENSION, TABLES
 from depotlens.sources.feeds import Source, read_once, read_table
 from depotlens.sources.workspace import output_folder
 
+__all__ = [
+    "filtered_review_search",
+    "hybrid_review_search",
+    "log_distances",
+    "nearest_shipment_report",
+    "nearest_supplier_review",
+    "report_distances",
+    "review_distances",
+    "review_hybrid_scores",
+    "run_semantic_search",
+    "search_logs_by_phrase",
+    "search_reviews_by_phrase",
+    "warehouse_report_affinity",
+]
+
 # The stored question that asks for prompt suppliers with sound goods.
 DEFAULT_QUESTION = 7
 

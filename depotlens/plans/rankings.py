@@ -36,6 +36,22 @@ from depotlens.sources.feeds import Source, read_table
 from depotlens.sources.stored import output_table
 from depotlens.sources.workspace import materialize, output_folder
 
+__all__ = [
+    "expedite_heavy_items",
+    "expedite_items_per_warehouse",
+    "heavy_fast_suppliers",
+    "heavy_fast_warehouses",
+    "heavy_item_suppliers",
+    "light_item_suppliers",
+    "qualified_suppliers",
+    "reliable_supplier_profiles",
+    "reliable_suppliers",
+    "run_supplier_rankings",
+    "steady_medium_weight_suppliers",
+    "steady_suppliers",
+    "supplier_delay_consistency",
+]
+
 # A supplier is reliable if its mean stock is above, and its mean rating at least, these values.
 STOCK_ABOVE = 100.0
 MIN_RATING = 4.0

@@ -16,6 +16,8 @@ from depotlens.sources.feeds import Source, read_table
 from depotlens.sources.stored import output_table
 from depotlens.sources.workspace import materialize, output_folder
 
+__all__ = ["approx_report_search", "approx_similar_reviews", "cluster_report_topics"]
+
 
 def approx_report_search(
     spark: SparkSession,
@@ -39,7 +41,7 @@ def approx_similar_reviews(
     spark: SparkSession,
     source: Source,
     k: int = 5,
-    probes: int = 5,
+    probes: int = 4,
     dimension: int = FEED_DIMENSION,
 ) -> DataFrame:
     """For every review, other reviews that report the same experience, by cosine similarity."""

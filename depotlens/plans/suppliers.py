@@ -13,6 +13,19 @@ from depotlens.operators.joins import lookup
 from depotlens.plans.concepts import HEAVY, LOW_DELAY, scored_items, scored_reviews
 from depotlens.sources.feeds import Source, read_table
 
+__all__ = [
+    "contract_terms",
+    "item_type_ratings",
+    "monthly_ratings",
+    "reviewed_supplier_items",
+    "supplier_contacts",
+    "supplier_item_lists",
+    "supplier_order_counts",
+    "supplier_rating_spread",
+    "supplier_scorecard",
+    "warehouse_supplier_quality",
+]
+
 
 def supplier_scorecard(
     spark: SparkSession, source: Source, encoder: Encoder = WORD_HASH

@@ -81,6 +81,11 @@ class StoredTable:
         folders = version.folders + version.upserts + version.quarantine
         return self._scan(folders, version.quarantine_schema).select(REASON, COPIES)
 
+    def live_folders(self) -> list[str]:
+        """The folders that the current version reads. A retention job may remove older ones."""
+        version = self._published()
+        return [f"{self.path}/{f}" for f in version.folders + version.upserts + version.quarantine]
+
     def create(self, columns: str | None = None, properties: dict | None = None) -> None:
         """Publish the table empty, unless it exists."""
         if not self.exists():

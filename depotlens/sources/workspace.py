@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +51,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, after which the files are removed."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        Location(spark, folder).delete()
+
+
 def discard_intermediates(spark: SparkSession) -> None:
     """Remove what ``materialize`` wrote in this process. Call it once all results are consumed."""
     while _intermediate_folders:

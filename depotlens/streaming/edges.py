@@ -10,6 +10,8 @@ from depotlens.sources.feeds import read_table, stream_table
 from depotlens.sources.stored import output_table
 from depotlens.streaming.runner import Pace, for_each_batch
 
+__all__ = ["stream_item_edge_counts"]
+
 # The stored count of each edge label.
 _COUNTS = {
     "order_edges": "order_contains_item",

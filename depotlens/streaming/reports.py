@@ -14,6 +14,8 @@ from depotlens.sources.stored import output_table
 from depotlens.sources.workspace import output_folder
 from depotlens.streaming.runner import Pace, for_each_batch, run_stream
 
+__all__ = ["stream_daily_report_affinity", "stream_embed_reports"]
+
 
 def stream_embed_reports(
     spark: SparkSession,

@@ -17,8 +17,11 @@ from depotlens.plans.rankings import is_reliable
 from depotlens.schema import FEED_DIMENSION
 from depotlens.sources.feeds import read_table, stream_table
 from depotlens.sources.stored import output_table
+from depotlens.sources.workspace import materialized
 from depotlens.streaming.runner import Pace, for_each_batch, run_stream
 
+__all__ = ["stream_reliable_suppliers", "stream_standing_questions"]
+
 
 def stream_standing_questions(
     spark: SparkSession,
@@ -77,11 +80,10 @@ def stream_reliable_suppliers(
             F.avg("delay_dist").alias("avg_delay_dist"),
         )
     )
-    stock = (
+    mean_stock = (
         read_table(spark, source, "supply_items")
         .groupBy("supplier_id")
         .agg(F.avg("quantity_in_stock").alias("avg_stock"))
-        .persist()
     )
     table = output_table(spark, output, "supplier_reliability")
     table.create(f"{opinions.schema.toDDL()}, avg_stock double, is_reliable boolean")
@@ -91,8 +93,6 @@ def stream_reliable_suppliers(
         flagged = rows.withColumn("is_reliable", is_reliable().eqNullSafe(True))
         table.upsert(flagged, "supplier_id", "stream", epoch)
 
-    try:
+    with materialized(mean_stock) as stock:
         for_each_batch(opinions, store, f"{table.path}/_checkpoint", pace)
-    finally:
-        stock.unpersist()
     return table.read()

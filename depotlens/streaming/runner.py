@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from depotlens.sources.workspace import materialized
+
 # State that never expires outgrows the heap, so it is kept in RocksDB unless the session chooses.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,11 +52,8 @@ def for_each_batch(
     def consume(batch: DataFrame, epoch: int) -> None:
         # State is saved only if every partition is read to its end. ``store`` may skip a batch that
         # it has seen, or read one twice, so the batch is computed in full here and only once.
-        batch.persist().count()
-        try:
-            store(batch, epoch)
-        finally:
-            batch.unpersist()
+        with materialized(batch) as rows:
+            store(rows, epoch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(consume)
     run_stream(stream.sparkSession, writer, checkpoint, pace)
