@@ -82,7 +82,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         add("--loaded", action="store_true", help="the source is the output folder of a load")
     if "encoder" in parameters:
         add("--model", nargs=2, metavar=("REGISTRY", "NAME"), help="embed with a sentence model")
-    for name, parameter in parameters.items():
+    for name, parameter in list(parameters.items())[2:]:
         if parse := _PARSERS.get(parameter.annotation.removesuffix(" | None")):
             required = parameter.default is parameter.empty
             hint = None if required or parameter.default is None else f"default: {parameter.default}"

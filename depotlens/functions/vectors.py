@@ -104,5 +104,5 @@ def parse_vectors(rows: DataFrame, text: str, dimension: int) -> DataFrame:
         .withColumn("element_count", F.expr(f"if({finite}, size(_numbers), NULL)"))
         .withColumn("parse_status", F.expr(status))
         .withColumn("parsed_vector", F.expr(f"if(element_count = {dimension}, _numbers, NULL)"))
-        .drop("_numbers")
+        .select(*rows.columns, "parse_status", "element_count", "parsed_vector")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
@@ -19,7 +20,8 @@ from depotlens.operators.partitioning import (
 
 MAX_SALTED_KEYS = 512
 _SAMPLE_BYTES = 2 << 20
-_MIN_SAMPLE_SHARE = 1e-4
+_MIN_SAMPLE_FRACTION = 1e-4
+_MIN_LANES = 2048
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,8 +41,8 @@ def lookup(
     """Join ``rows``, however skewed, to a ``table`` that has few rows per key.
 
     If the table passes Spark's size check it is broadcast. Otherwise the commonest keys of
-    ``rows`` are salted: their rows are dealt over all partitions by ``spread_by``, and the
-    table's rows for just those keys are copied to each. Rarer keys are left to adaptive
+    ``rows`` are salted: their rows are dealt into many lanes by ``spread_by``, and the
+    table's rows for just those keys are copied to each lane. Rarer keys are left to adaptive
     execution. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     Finding those keys takes a scan. Where ``rows`` is costly to compute, name the feed that it
@@ -54,15 +56,19 @@ def lookup(
     # All sides must hash the same types to agree on which keys are salted.
     types = {key: rows.schema[key].dataType.simpleString() for key in keys if key in model.columns}
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in types)})"
-    lanes = shuffle_partitions(rows.sparkSession)
-    hot = _hot_values(model, key_hash, min_share=1 / (4 * lanes))
-    if not hot:
+    partitions = shuffle_partitions(rows.sparkSession)
+    shares = _common_values(model, key_hash, min_share=1 / (4 * partitions))
+    if not shares:
         return rows.join(table, on, how)
 
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})")
-    all_lanes = F.when(is_hot, F.expr(f"sequence(0, {lanes - 1})")).otherwise(F.expr("array(0)"))
-    dealt = rows.withColumn("_lane", F.when(is_hot, lane(_names(spread_by), lanes)).otherwise(0))
-    copied = table.withColumn("_lane", F.explode(all_lanes))
+    # Lanes fall into partitions at random, so it takes many per partition to even them out.
+    all_lanes = max(16 * partitions, _MIN_LANES)
+    widths = ", ".join(f"{key}L, {math.ceil(share * all_lanes)}" for key, share in shares.items())
+    is_hot = f"{key_hash} IN ({', '.join(map(str, shares))})"
+    lanes = f"map({widths})[{key_hash}]"
+    own_lane = F.when(F.expr(is_hot), lane(_names(spread_by), lanes)).otherwise(0)
+    every_lane = F.expr(f"explode(if({is_hot}, sequence(0, {lanes} - 1), array(0)))")
+    dealt, copied = rows.withColumn("_lane", own_lane), table.withColumn("_lane", every_lane)
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
@@ -91,14 +97,15 @@ def compare_blocks(
     return paired.applyInArrow(lambda one, other: compare(one, other), schema)
 
 
-def _hot_values(rows: DataFrame, expression: str, min_share: float) -> list[int]:
-    """Values that hold at least that share of a sample. A miss costs balance, never rows."""
-    share = min(1.0, max(_SAMPLE_BYTES / max(input_bytes(rows), 1), _MIN_SAMPLE_SHARE))
-    sample = rows.selectExpr(f"{expression} AS value").sample(share, seed=0)
+def _common_values(rows: DataFrame, expression: str, min_share: float) -> dict[int, float]:
+    """Values with their shares of a sample, largest first. A miss costs balance, never rows."""
+    fraction = min(1.0, max(_SAMPLE_BYTES / max(input_bytes(rows), 1), _MIN_SAMPLE_FRACTION))
+    sample = rows.selectExpr(f"{expression} AS value").sample(fraction, seed=0)
     # The roll-up's grand total has a null value, and sorts first.
     counts = sample.rollup("value").count().orderBy(F.desc("count"), F.asc_nulls_first("value"))
-    commonest = counts.take(MAX_SALTED_KEYS + 1)
-    return [value for value, count in commonest[1:] if count >= min_share * commonest[0]["count"]]
+    commonest = dict(counts.take(MAX_SALTED_KEYS + 1))
+    total = commonest.pop(None, 0)
+    return {value: n / total for value, n in commonest.items() if n >= min_share * total}
 
 
 def _names(columns: str | list[str]) -> list[str]:

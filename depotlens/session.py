@@ -15,8 +15,12 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 6
 
 _SETTINGS = {
+    # Recording the Python call site of every column costs a dozen calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A whole load or ranking run generates more than the 100 classes that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
