@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -37,6 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, source = options.pop("job"), options.pop("source")
     save_to, rows = options.pop("save_to", None), options.pop("rows", 20)
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("depotlens").setLevel(logging.INFO)
     spark = build_session(f"depotlens {job.__name__}")
     if options.pop("loaded", False):
         source = open_tables(spark, source)

@@ -4,10 +4,11 @@ Each task loads the encoder once, and encodes each distinct text of an Arrow bat
 category column costs only a few model calls per task, with no shuffle and no join.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +28,11 @@ _REMEMBERED_TEXTS = 1024
 
 def embed(text: Column | str, encoder: Encoder) -> Column:
     """The unit vector of each whole text; null for a text that is null or has no encoding."""
+    return embedding_udf(encoder)(text)
+
+
+def embedding_udf(encoder: Encoder) -> Callable[[Column | str], Column]:
+    """``embed`` in a form that can be registered for SQL."""
 
     @F.arrow_udf(VECTOR)
     def embedding(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -35,7 +41,7 @@ def embed(text: Column | str, encoder: Encoder) -> Column:
             matrix, positions = _embed_distinct(encode, texts)
             yield to_vectors(matrix).take(positions)
 
-    return embedding(text)
+    return embedding
 
 
 def embed_phrase(phrase: str, encoder: Encoder) -> list[float] | None:
@@ -59,6 +65,8 @@ def concept_distance(
         concept = _embed(encode, [phrase])
         for values in batches:
             if pa.types.is_list(values.type):
+                if pc.any(pc.not_equal(values.value_lengths(), encoder.dimension)).as_py():
+                    raise ValueError("the stored vectors were made by another encoder")
                 yield to_doubles(distances(concept, to_matrix(values, encoder.dimension))[0])
             else:
                 matrix, positions = _embed_distinct(encode, values)

@@ -49,6 +49,11 @@ def vector_distance(left: str, right: str, metric: str = "euclidean") -> Column:
     Vectors of different lengths come from different encoders, which is an error. To compare a
     large table with one vector, ``distance_to`` is about twice as fast.
     """
+    return F.expr(distance_sql(left, right, metric))
+
+
+def distance_sql(left: str, right: str, metric: str) -> str:
+    """``vector_distance`` as a Spark SQL expression."""
 
     def total(term: str) -> str:
         pairs = f"zip_with(CAST({left} AS array<double>), {right}, (a, b) -> {term})"
@@ -60,10 +65,8 @@ def vector_distance(left: str, right: str, metric: str = "euclidean") -> Column:
         "manhattan": total("abs(a - b)"),
         "cosine": f"1 - try_divide({total('a * b')}, {lengths})",
     }[metric]
-    return F.expr(
-        f"if(array_size({left}) != array_size({right}),"
-        f" raise_error('vectors differ in length'), {distance})"
-    )
+    differ = f"array_size({left}) != array_size({right})"
+    return f"if({differ}, raise_error('vectors differ in length'), {distance})"
 
 
 def distance_to(

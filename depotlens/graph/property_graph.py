@@ -160,7 +160,7 @@ class PropertyGraph:
         def store(label: str) -> StoredTable:
             table = StoredTable(self._spark, f"{folder}/{label}")
             if not table.exists():
-                table.replace(self._rows_to_store(label), "build")
+                table.replace(self._rows_to_store(label))
             return table
 
         return dict(zip(labels, run_concurrently(self._spark, store, labels)))

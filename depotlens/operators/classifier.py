@@ -75,7 +75,7 @@ class Classifier:
         folded = examples.withColumn("fold", lane(["id"], len(self.weights)))
         return folded.mapInArrow(label, "id bigint, label string, prediction string")
 
-    def save(self, table: StoredTable, batch: str) -> None:
+    def save(self, table: StoredTable) -> None:
         """Store one row per class and fold, with the feature settings beside them."""
         rows = [
             {"fold": fold, "label": label, "weights": weights[:, place].tolist()}
@@ -83,8 +83,7 @@ class Classifier:
             for place, label in enumerate(self.classes)
         ]
         settings = {"classes": list(self.classes), "features": asdict(self.features)}
-        stored = table.spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
-        table.replace(stored, batch, properties=settings)
+        table.replace(table.spark.createDataFrame(pa.Table.from_pylist(rows)), properties=settings)
 
     @staticmethod
     def load(table: StoredTable) -> Classifier:
@@ -125,16 +124,16 @@ def train(
     known = examples.where(F.col("label").isin(*classes)).withColumn("fold", lane(["id"], folds))
     _, totals = collect_sums(known.mapInArrow(add_up, SUMS_SCHEMA), folds * width, columns)
     per_fold = totals.reshape(folds, width, columns)
-    overall = per_fold.sum(axis=0)
 
-    def solve(products: np.ndarray) -> np.ndarray:
+    def solve(some_folds: np.ndarray) -> np.ndarray:
+        products = some_folds.sum(axis=0)
         gram = products[:, :width]
         # The second term keeps the penalty above the rounding error of very large sums.
         ridge = np.diag(penalty + 1e-5 * np.diag(gram))
         return np.linalg.solve(gram + ridge, products[:, width:])
 
-    final = np.array([solve(overall)])
-    held_out = np.array([solve(overall - own) for own in per_fold])
+    final = np.array([solve(per_fold)])
+    held_out = np.array([solve(np.delete(per_fold, fold, axis=0)) for fold in range(folds)])
     return Classifier(classes, features, final), Classifier(classes, features, held_out)
 
 

@@ -114,7 +114,7 @@ class Clusters:
                 "anchor": self.anchors.tolist(),
                 "mean": self.means.tolist(),
             }
-            table.replace(table.spark.createDataFrame(pa.table(rows)).coalesce(1), "training")
+            table.replace(table.spark.createDataFrame(pa.table(rows)))
 
     @staticmethod
     def load(table: StoredTable) -> Clusters:

@@ -17,6 +17,7 @@ from depotlens.operators.partitioning import (
     lane,
     shuffle_partitions,
 )
+from depotlens.sources.workspace import materialize
 
 MAX_SALTED_KEYS = 512
 _SAMPLE_BYTES = 2 << 20
@@ -37,6 +38,7 @@ def lookup(
     *,
     spread_by: str | list[str],
     skewed_like: DataFrame | None = None,
+    measure: bool = False,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has few rows per key.
 
@@ -47,10 +49,13 @@ def lookup(
 
     Finding those keys takes a scan. Where ``rows`` is costly to compute, name the feed that it
     comes from as ``skewed_like``, and the key columns that it has are scanned there instead.
+    Set ``measure`` for a table that is likely far smaller than Spark can tell beforehand.
     """
     limit = broadcast_limit(rows.sparkSession)
     if input_bytes(rows) <= limit or estimated_bytes(table) <= limit:
         return rows.join(table, on, how)
+    if measure and estimated_bytes(table := materialize(table)) <= limit:
+        return rows.join(table, on, how)
 
     keys, model = _names(on), rows if skewed_like is None else skewed_like
     # All sides must hash the same types to agree on which keys are salted.

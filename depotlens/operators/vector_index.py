@@ -51,9 +51,9 @@ class VectorIndex:
         if not self.entries.exists():
             filed = _file_points(materialize(points), self.dimension)
             # Rebalancing splits a crowded cell, and the sort lets a search skip row groups.
-            self.entries.replace(filed.hint("rebalance", "cell").sortWithinPartitions("cell"), "build")
+            self.entries.replace(filed.hint("rebalance", "cell").sortWithinPartitions("cell"))
         if not self.cells.exists():
-            self.cells.replace(_summarize(self.entries.read(), self.dimension), "build")
+            self.cells.replace(_summarize(self.entries.read(), self.dimension))
 
     def search(
         self,

@@ -105,7 +105,9 @@ def approx_item_type_reach(spark: SparkSession, source: Source) -> DataFrame:
     contents = OrderContents.read(spark, source).with_orders(orders).with_items(types)
 
     def estimate(column: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(column, _SKETCH_BITS))
+        sketch = F.hll_sketch_agg(column, _SKETCH_BITS)
+        # A sketch that was never merged estimates from the order of its input. A union forgets it.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return contents.rows.groupBy("item_type").agg(
         estimate("order_id").alias("approx_orders"),

@@ -254,7 +254,7 @@ def rewrite_table(
     name: str,
     change: Callable[[DataFrame], DataFrame],
     output: str | None,
-    batch: str,
+    batch: str | None,
 ) -> DataFrame:
     """Publish a changed version of the table in ``output``, once per ``batch``.
 

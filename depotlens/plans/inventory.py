@@ -146,7 +146,9 @@ def update_item_stock(
         items = items.drop("was_updated").withColumn("previous_stock", F.col("quantity_in_stock"))
         return update_by_key(items, _held_stock(spark, source), "item_id", flag="was_updated")
 
-    batch = f"stock of {batch_name(source, batch)}"
+    # The load of the same delivery has used its plain name.
+    delivery = batch_name(source, batch)
+    batch = delivery and f"stock of {delivery}"
     items = rewrite_table(spark, source, "supply_items", restate, output, batch)
     return items.select("item_id", "previous_stock", "quantity_in_stock", "was_updated")
 

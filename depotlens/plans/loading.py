@@ -7,6 +7,7 @@ nothing, while a batch of another name is appended and checked against the keys
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from graphlib import TopologicalSorter
 
@@ -37,6 +38,8 @@ __all__ = [
     "rule_violations",
 ]
 
+_log = logging.getLogger(__name__)
+
 
 def load_suppliers(
     spark: SparkSession, source: Source, output: str | None = None, batch: str | None = None
@@ -164,11 +167,12 @@ def load_batch(
     rows: DataFrame,
     spec: TableSpec,
     parent_keys: Mapping[str, DataFrame],
-    batch: str,
+    batch: str | None,
     encoder: Encoder | None = None,
 ) -> None:
     """Check and append one batch. An ``encoder`` replaces its vectors with fresh embeddings."""
     if table.holds(batch):
+        _log.warning("%s already holds batch %s, which is not loaded again", table.path, batch)
         return
     taken = table.read().select(spec.key) if spec.key and table.exists() else None
     checked = conform(rows.drop(spec.vector) if encoder else rows, spec, parent_keys, taken)

@@ -14,7 +14,7 @@ from depotlens.operators.joins import lookup
 from depotlens.operators.partitioning import use_all_cores
 from depotlens.plans.deliveries import dated_orders
 from depotlens.schema import FEED_DIMENSION
-from depotlens.sources.feeds import Source, batch_name, read_table
+from depotlens.sources.feeds import Source, read_table
 from depotlens.sources.stored import StoredTable, output_table
 from depotlens.sources.workspace import output_folder
 
@@ -51,7 +51,7 @@ def predict_delay_category(
     """Predict each review's delay category from its text and vector, never from its own label."""
     examples = _review_examples(spark, source)
     model, held_out = train(examples, DELAY_CATEGORIES, Features(256, dimension))
-    model.save(output_table(spark, output, "delay_category_model"), batch_name(source))
+    model.save(output_table(spark, output, "delay_category_model"))
     return held_out.predict(examples).toDF("review_id", "known_category", "predicted_category")
 
 
@@ -68,7 +68,7 @@ def predict_weight_category(
     """Predict each item's weight category from name, type and price, never from its own label."""
     examples = _item_examples(spark, source)
     model, held_out = train(examples, WEIGHT_CATEGORIES, Features(512))
-    model.save(output_table(spark, output, "weight_category_model"), batch_name(source))
+    model.save(output_table(spark, output, "weight_category_model"))
     return held_out.predict(examples).toDF("item_id", "known_category", "predicted_category")
 
 
@@ -94,8 +94,7 @@ def predict_late_orders(
         .where("due_on IS NOT NULL")
         .withColumn("delay", F.expr(f"greatest(least(delay, {_DELAY_CAP}), -{_DELAY_CAP})"))
     )
-    model = output_table(spark, output, "late_order_model")
-    _fit_lateness(history, model, f"{batch_name(source)} before {cut_off}")
+    _fit_lateness(history, output_table(spark, output, "late_order_model"))
     return score_new_orders(spark, source, output, cut_off)
 
 
@@ -127,7 +126,7 @@ def _orders_with_conditions(spark: SparkSession, source: Source) -> DataFrame:
     return dated_orders(spark, source).withColumns(conditions)
 
 
-def _fit_lateness(history: DataFrame, model: StoredTable, batch: str) -> None:
+def _fit_lateness(history: DataFrame, model: StoredTable) -> None:
     totals = F.sum("delay").alias("total"), F.count("*").alias("orders")
     grid = history.groupBy(*_CONDITIONS).agg(*totals).toArrow().to_pandas()
     mean = float(grid.total.sum() / max(grid.orders.sum(), 1))
@@ -145,7 +144,7 @@ def _fit_lateness(history: DataFrame, model: StoredTable, batch: str) -> None:
             F.expr("var_pop(surprise) * count(*) AS scatter"),
         )
     )
-    model.replace(suppliers, batch, properties=terms)
+    model.replace(suppliers, properties=terms)
 
 
 def _usual_delay(terms: dict) -> Column:

@@ -149,8 +149,8 @@ def supplier_delay_consistency(
         scored_reviews(spark, source, LOW_DELAY, encoder), overall_avg_delay=F.avg("delay_dist")
     )
     order = ascending(score_key("overall_avg_delay"), "supplier_id")
-    best = materialize(top_k(_named(spark, source, _having(delays, items)), order, k))
-    listed = _with_item_names(best, best.select("supplier_id"), "supplier_id", items)
+    best = top_k(_named(spark, source, _having(delays, items)), order, k)
+    listed = _item_lists(items, best, ["supplier_id", "supplier_name", "overall_avg_delay"])
     evenness = F.when(F.isnotnull("overall_avg_delay"), 0.0)
     return top_k(listed, order, k).select(
         "supplier_id",
@@ -273,7 +273,7 @@ def run_supplier_rankings(
     def write(name: str) -> DataFrame:
         table = output_table(spark, output, f"reports/{name}")
         if not table.exists():
-            table.replace(reports[name](spark, tables), "report")
+            table.replace(reports[name](spark, tables))
         return table.read().selectExpr(f"'{name}' AS report_name", "count(*) AS row_count")
 
     return union_all(run_concurrently(spark, write, reports))
@@ -348,14 +348,13 @@ def _profiles(
         *(F.min(mean).alias(mean) for mean in means)
     )
     best = top_k(firms, ascending(*keys), k)
-    members = suppliers.select("firm", "supplier_id").join(best, "firm", "left_semi")
-    profiles = _with_item_names(best, members, "firm", read_table(spark, source, "supply_items"))
-    return top_k(profiles, ascending(*keys), k).drop("firm")
+    members = suppliers.select("firm", "supplier_id").join(best, "firm")
+    items = read_table(spark, source, "supply_items")
+    return top_k(_item_lists(items, members, best.columns[1:]), ascending(*keys), k)
 
 
-def _with_item_names(best: DataFrame, members: DataFrame, key: str, items: DataFrame) -> DataFrame:
-    """Lists are built only for the suppliers in ``members``, which maps them to ``key``."""
-    owned = lookup(items, members, "supplier_id", spread_by="item_id")
-    lists = sorted_lists(owned, [key], "item_name").selectExpr(key, "listed AS item_names")
-    # A list has no bound on its length, so it must not be broadcast on an estimate.
-    return best.join(lists.hint("merge"), key, "left")
+def _item_lists(items: DataFrame, winners: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``item_names`` of the few suppliers in ``winners``, grouped by these columns of it."""
+    names = items.select("item_id", "supplier_id", "item_name")
+    owned = lookup(names, winners, "supplier_id", spread_by="item_id", measure=True)
+    return sorted_lists(owned, columns, "item_name").selectExpr(*columns, "listed AS item_names")

@@ -39,6 +39,6 @@ def read_once(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return rows.dropDuplicates([TABLES[name].key]) if TABLES[name].repeats else rows
 
 
-def batch_name(source: Source, batch: str | None = None) -> str:
-    """The name under which a delivery is recorded. DataFrames have none of their own."""
-    return batch or ("unnamed" if isinstance(source, Mapping) else str(source).rstrip("/"))
+def batch_name(source: Source, batch: str | None = None) -> str | None:
+    """The name by which a delivery is known again: its own, or else that of its folder."""
+    return batch or (None if isinstance(source, Mapping) else str(source).rstrip("/"))

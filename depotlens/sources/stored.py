@@ -9,6 +9,7 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -27,6 +28,8 @@ REASON, COPIES, RAW_ROW = VERDICT_COLUMNS = ("reject_reason", "copies", "raw_row
 # Upserts are kept apart and applied when reading, until there are this many of them.
 MAX_PENDING_UPSERTS = 8
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class _Version:
@@ -40,14 +43,15 @@ class _Version:
     batches: dict[str, int] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
 
-    def holds(self, batch: str, epoch: int) -> bool:
+    def holds(self, batch: str | None, epoch: int) -> bool:
         return self.batches.get(batch, -1) >= epoch
 
 
 class StoredTable:
     """A table in the folder ``path``.
 
-    Every write names its ``batch``. A stream uses one name and counts up ``epoch``.
+    A write that names its ``batch`` happens only once. A stream keeps one name and counts up
+    ``epoch``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -57,7 +61,7 @@ class StoredTable:
     def exists(self) -> bool:
         return self._latest().number > 0
 
-    def holds(self, batch: str, epoch: int = 0) -> bool:
+    def holds(self, batch: str | None, epoch: int = 0) -> bool:
         """Whether that batch is published."""
         return self._latest().holds(batch, epoch)
 
@@ -100,17 +104,21 @@ class StoredTable:
             version.schema = schema.add(name, DataType.fromDDL(kind)).jsonValue()
             self._publish(version)
 
-    def append(self, rows: DataFrame, batch: str, epoch: int = 0) -> None:
+    def append(self, rows: DataFrame, batch: str | None = None, epoch: int = 0) -> None:
         """Add rows by column name. Columns that the batch lacks are null."""
         version = self._latest()
         if not version.holds(batch, epoch):
             if version.upserts:
                 self._apply_upserts(version)
             version.folders += self._write(rows, version)
-            self._publish(version, {batch: epoch})
+            self._publish(version, batch, epoch)
 
     def replace(
-        self, rows: DataFrame, batch: str, epoch: int = 0, properties: dict | None = None
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        epoch: int = 0,
+        properties: dict | None = None,
     ) -> None:
         """Make ``rows`` the whole table. They may be computed from its present rows."""
         version = self._latest()
@@ -118,9 +126,9 @@ class StoredTable:
             version.schema, version.upserts = None, []
             version.folders = self._write(rows, version)
             version.properties.update(properties or {})
-            self._publish(version, {batch: epoch})
+            self._publish(version, batch, epoch)
 
-    def upsert(self, rows: DataFrame, key: str, batch: str, epoch: int = 0) -> None:
+    def upsert(self, rows: DataFrame, key: str, batch: str | None = None, epoch: int = 0) -> None:
         """Insert or replace whole rows, one per ``key``, and write no others. Null is a key."""
         version = self._latest()
         if not version.holds(batch, epoch):
@@ -129,7 +137,7 @@ class StoredTable:
             target += self._write(rows, version)
             if len(version.upserts) >= MAX_PENDING_UPSERTS:
                 self._apply_upserts(version)
-            self._publish(version, {batch: epoch})
+            self._publish(version, batch, epoch)
 
     def _rows(self, version: _Version) -> DataFrame:
         rows = self._scan(version.folders, version.schema)
@@ -167,7 +175,8 @@ class StoredTable:
         verdict = F.expr(f"if({REASON} IS NULL, 'accepted', 'quarantined')")
         writer = rows.withColumn("verdict", verdict).write.partitionBy("verdict")
         writer.parquet(f"{self.path}/{folder}")
-        version.quarantine_schema = StructType([rows.schema[c] for c in VERDICT_COLUMNS]).jsonValue()
+        verdict_fields = [rows.schema[column] for column in VERDICT_COLUMNS]
+        version.quarantine_schema = StructType(verdict_fields).jsonValue()
         version.quarantine += self._if_written(f"{folder}/verdict=quarantined")
         return self._if_written(f"{folder}/verdict=accepted")
 
@@ -197,12 +206,14 @@ class StoredTable:
             raise FileNotFoundError(f"no table is published at {self.path}")
         return version
 
-    def _publish(self, version: _Version, batches: dict[str, int] | None = None) -> None:
+    def _publish(self, version: _Version, batch: str | None = None, epoch: int = 0) -> None:
         version.number += 1
-        version.batches.update(batches or {})
+        if batch:
+            version.batches[batch] = epoch
         draft = self._at(f"_draft-{uuid.uuid4().hex}.json")
         draft.write_text(json.dumps(asdict(version)))
         draft.rename_to(self._at(f"_versions/{version.number}.json"))
+        _log.info("published version %d of %s (batch %s)", version.number, self.path, batch)
 
     def _at(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")

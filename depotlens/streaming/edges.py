@@ -8,7 +8,7 @@ from depotlens.operators.joins import union_all
 from depotlens.plans.network import graph_over
 from depotlens.sources.feeds import read_table, stream_table
 from depotlens.sources.stored import output_table
-from depotlens.streaming.runner import Pace, for_each_batch
+from depotlens.streaming.runner import Pace, first_arrivals, for_each_batch
 
 __all__ = ["stream_item_edge_counts"]
 
@@ -30,9 +30,8 @@ def stream_item_edge_counts(
     """
     lines = stream_table(spark, source, "order_items", pace.files_per_batch)
     logs = stream_table(spark, source, "maintenance_logs", pace.files_per_batch)
-    arrivals = union_all(
-        [lines.select("order_item_id", "order_id", "item_id"), logs.select("log_id", "item_id")]
-    ).dropDuplicates(["order_item_id", "log_id"])
+    both = [lines.select("order_item_id", "order_id", "item_id"), logs.select("log_id", "item_id")]
+    arrivals = first_arrivals(union_all(both), ["order_item_id", "log_id"])
     fixed = {name: read_table(spark, source, name) for name in ("supply_items", "purchase_orders")}
     table = output_table(spark, output, "item_edge_counts")
     table.create(", ".join(f"{column} bigint" for column in ("item_id", *_COUNTS)))

@@ -12,7 +12,7 @@ from depotlens.schema import FEED_DIMENSION
 from depotlens.sources.feeds import stream_table
 from depotlens.sources.stored import output_table
 from depotlens.sources.workspace import output_folder
-from depotlens.streaming.runner import Pace, for_each_batch, run_stream
+from depotlens.streaming.runner import Pace, first_arrivals, for_each_batch, run_stream
 
 __all__ = ["stream_daily_report_affinity", "stream_embed_reports"]
 
@@ -28,12 +28,9 @@ def stream_embed_reports(
 
     Spark's file sink records which files belong to the table, so a restart doubles nothing.
     """
-    reports = (
-        stream_table(spark, source, "shipment_reports", pace.files_per_batch)
-        .drop("report_text_vector")
-        .dropDuplicates(["report_id"])
-        .withColumn("report_text_vector", embed("report_text", encoder))
-    )
+    arriving = stream_table(spark, source, "shipment_reports", pace.files_per_batch)
+    new = first_arrivals(arriving.drop("report_text_vector"), ["report_id"])
+    reports = new.withColumn("report_text_vector", embed("report_text", encoder))
     folder = f"{output_folder(spark, output)}/embedded_reports"
     writer = reports.writeStream.format("parquet").option("path", folder)
     run_stream(spark, writer, f"{folder}/_checkpoint", pace)
@@ -54,14 +51,13 @@ def stream_daily_report_affinity(
     A late report corrects its own day. Reports without a date share a row with a null day.
     """
     question = StoredQuestion(spark, source, question_id, dimension)
+    scored = stream_table(spark, source, "shipment_reports", pace.files_per_batch).select(
+        "report_id",
+        F.expr("date(report_date) AS report_day"),
+        question.distance("report_text_vector", "euclidean"),
+    )
     days = (
-        stream_table(spark, source, "shipment_reports", pace.files_per_batch)
-        .select(
-            "report_id",
-            F.expr("date(report_date) AS report_day"),
-            question.distance("report_text_vector", "euclidean"),
-        )
-        .dropDuplicates(["report_id"])
+        first_arrivals(scored, ["report_id"])
         .groupBy("report_day")
         .agg(
             F.count("*").alias("report_count"),

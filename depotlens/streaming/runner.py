@@ -1,10 +1,11 @@
-"""Starting a stream with its checkpoint, and waiting for it."""
+"""What the streams share: dropping repeats, and running with a checkpoint."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,7 +28,24 @@ class Pace:
     interval: str | None = None
 
 
+def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row once, however often and however late its copies come.
+
+    On a stream, Spark shuffles every row before it drops any, so a flood of copies would meet in
+    one task. They are therefore thinned out first, in the tasks that read them.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.arange(0, len(batch)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
 def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
+    """Start the query, and wait until it has caught up or, with an interval, is stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:

@@ -155,3 +155,18 @@ def test_item_type_reach_is_within_a_few_percent(spark, feeds, request):
     assert {row[0]: row[1:] for row in estimates} == {
         row["item_type"]: pytest.approx((row["orders"], row["suppliers"]), rel=0.03) for row in exact
     }
+
+
+def test_reach_estimates_depend_on_neither_order_nor_repeats(spark, strained):
+    def estimates(session, arrange) -> list:
+        keys = session.range(0, 30_000, numPartitions=1)
+        source = {
+            "order_items": arrange(keys.selectExpr("id AS order_id", "0L AS item_id")),
+            "purchase_orders": keys.selectExpr("id AS order_id", "bigint(NULL) AS supplier_id"),
+            "supply_items": keys.selectExpr("id AS item_id", "'Power' AS item_type"),
+        }
+        return deliveries.approx_item_type_reach(session, source).collect()
+
+    (once,) = estimates(spark, lambda lines: lines)
+    assert estimates(strained, lambda lines: lines.union(lines)) == [once]
+    assert tuple(once) == ("Power", pytest.approx(30_000, rel=0.03), 0)
