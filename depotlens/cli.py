@@ -88,5 +88,5 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     for name, parameter in list(parameters.items())[2:]:
         if parse := _PARSERS.get(parameter.annotation.removesuffix(" | None")):
             required = parameter.default is parameter.empty
-            hint = None if required or parameter.default is None else f"default: {parameter.default}"
+            hint = None if required else f"default: {parameter.default}"
             add(f"--{name.replace('_', '-')}", type=parse, required=required, help=hint)

@@ -21,6 +21,7 @@ from depotlens.functions.matrices import (
     to_vectors,
     unit_rows,
 )
+from depotlens.functions.words import to_texts
 from depotlens.schema import VECTOR
 
 _REMEMBERED_TEXTS = 1024
@@ -110,6 +111,4 @@ def _embed(encode: Encode, texts: Sequence[str]) -> np.ndarray:
 
 def _embed_distinct(encode: Encode, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     coded = texts.dictionary_encode()
-    # Spark does not check that a string is valid UTF-8, and one bad byte must not stop a job.
-    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return _embed(encode, [text.decode(errors="replace") for text in distinct]), coded.indices
+    return _embed(encode, to_texts(coded.dictionary)), coded.indices

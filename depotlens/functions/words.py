@@ -13,6 +13,15 @@ _WORD_BYTES = (string.ascii_lowercase + string.digits).encode()
 _BLANK_OTHER_BYTES = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256))
 
 
+def to_texts(strings: pa.Array) -> list[str]:
+    """Python strings, with null as empty text.
+
+    Spark does not check that a string is valid UTF-8, and one bad byte must not stop a job.
+    """
+    raw = strings.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") for text in raw]
+
+
 def split_words(texts: Iterable[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Find the runs of ``[a-z0-9]`` in the lower-cased texts.
 

@@ -11,7 +11,7 @@ from depotlens.session import run_concurrently
 from depotlens.sources.workspace import materialize
 
 LINKS_PER_LIST = 50_000
-_STEPS_PER_CHECKPOINT = 7
+_STEPS_PER_CHECKPOINT = 5
 
 
 def item_page_rank(
@@ -38,10 +38,10 @@ def item_page_rank(
             .groupBy("vertex")
             .agg(F.expr(f"{1 - damping!r}D + {damping!r}D * sum(share) AS score"))
         )
-        if remaining % _STEPS_PER_CHECKPOINT == 0:
+        if remaining % _STEPS_PER_CHECKPOINT == 0 and remaining < iterations:
             scores = materialize(scores)
-    scored = lists[0].with_scores(scores)
-    return scored.where("part = first_part").selectExpr("vertex AS item", "degree", "score")
+    scored = lists[0].with_scores(scores).dropDuplicates(["vertex"])
+    return scored.selectExpr("vertex AS item", "degree", "score")
 
 
 class _NeighbourLists:
@@ -52,23 +52,15 @@ class _NeighbourLists:
 
     def __init__(self, links: DataFrame, side: str, other: str, size: int):
         links = links.selectExpr(f"{side} AS vertex", f"{other} AS neighbour")
-        degrees = links.groupBy("vertex").agg(
-            F.count("*").alias("hub_degree"), F.min("neighbour").alias("first_neighbour")
-        )
-        hubs = degrees.where(f"hub_degree > {size}")
-        hubs = materialize(hubs.withColumn("parts", F.expr(f"int(ceil(hub_degree / {size}))")))
-        self._hubs = None if hubs.isEmpty() else hubs.select("vertex", "parts")
+        hubs = materialize(links.groupBy("vertex").count().where(f"count > {size}"))
+        hubs = hubs.withColumn("parts", F.expr(f"int(ceil(count / {size}))"))
+        self._hubs = None if hubs.isEmpty() else hubs.drop("count")
         self._lists = materialize(
             lookup(links, hubs, "vertex", "left", spread_by="neighbour")
-            .groupBy(
-                "vertex",
-                "hub_degree",
-                lane(["neighbour"], "coalesce(parts, 1)").alias("part"),
-                lane(["first_neighbour"], "coalesce(parts, 1)").alias("first_part"),
-            )
+            .withColumn("part", lane(["neighbour"], "coalesce(parts, 1)"))
+            .groupBy("vertex", "part", "count")
             .agg(F.collect_list("neighbour").alias("neighbours"))
-            .withColumn("degree", F.expr("coalesce(hub_degree, size(neighbours))"))
-            .drop("hub_degree")
+            .selectExpr("vertex", "part", "neighbours", "coalesce(count, size(neighbours)) degree")
         )
 
     def with_scores(self, scores: DataFrame | None) -> DataFrame:

@@ -30,9 +30,10 @@ MAX_SET_ASIDE = 8
 def top_partners(
     links: DataFrame, k: int, small_basket: int = SMALL_BASKET, max_set_aside: int = MAX_SET_ASIDE
 ) -> DataFrame:
-    """``item``, ``partner_rank``, ``partner`` and ``shared``, from distinct ``basket`` and ``item``.
+    """``item``, ``partner_rank``, ``partner`` and ``shared`` for each item's best ``k``.
 
-    Ties go to the smaller partner. The two limits only choose the method, never the result.
+    ``links`` has distinct pairs of ``basket`` and ``item``. Ties go to the smaller partner. The two
+    limits only choose the method, never the result.
     """
     large = materialize(links.groupBy("basket").count().where(f"count > {small_basket}"))
     if large.isEmpty():
@@ -57,7 +58,8 @@ def _count_with_large(
     met: DataFrame, links: DataFrame, k: int, block_size: int, max_set_aside: int
 ) -> DataFrame:
     """Full counts for every partner that can be among an item's best ``k``."""
-    largest = top_k_per_group(links, ["item"], descending("count", "basket"), max_set_aside, "place")
+    by_size = descending("count", "basket")
+    largest = top_k_per_group(links, ["item"], by_size, max_set_aside, "place")
     in_order = F.expr("sort_array(collect_list(struct(place, basket))).basket AS aside")
     aside = materialize(largest.groupBy("item").agg(in_order))
     blocks = materialize(

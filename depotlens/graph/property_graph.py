@@ -16,6 +16,9 @@ from depotlens.operators.joins import lookup, union_all
 from depotlens.session import run_concurrently
 from depotlens.sources.stored import StoredTable
 
+_IDENTITY = ("edge_label", "edge_id", "source_label", "source_id", "target_label", "target_id")
+_STORED_EDGE_COLUMNS = {"key": "edge_id", "source": "source_id", "target": "target_id"}
+
 
 @dataclass(frozen=True)
 class VertexTable:
@@ -92,8 +95,7 @@ class PropertyGraph:
             )
             for label, edges in self._edges_by_target(edge_label, source, edge).items()
         )
-        columns = ["edge_label", "edge_id", "source_label", "source_id", "target_label", "target_id"]
-        columns += [f"{role}_{name}" for role, names in wanted.items() for name in names]
+        columns = [*_IDENTITY, *(f"{role}_{name}" for role in wanted for name in wanted[role])]
         return matches.selectExpr(*(c if c in matches.columns else f"NULL AS {c}" for c in columns))
 
     def in_degrees(self, label: str) -> DataFrame:
@@ -132,8 +134,7 @@ class PropertyGraph:
         definition = {
             "vertices": [_definition(table) for table in self.vertex_tables.values()],
             "edges": [
-                _definition(table) | {"key": "edge_id", "source": "source_id", "target": "target_id"}
-                for table in self.edge_tables.values()
+                _definition(table) | _STORED_EDGE_COLUMNS for table in self.edge_tables.values()
             ],
         }
         StoredTable(self._spark, f"{folder}/definition").create(properties=definition)
@@ -261,4 +262,4 @@ def _once(table: VertexTable | EdgeTable) -> DataFrame:
 
 
 def _definition(table: VertexTable | EdgeTable) -> dict:
-    return {name: value for name, value in vars(table).items() if name != "rows"}
+    return {name: value for name, value in vars(table).items() if name not in ("rows", "repeats")}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -57,19 +58,21 @@ def hops_from(
 def _finish(links: DataFrame, hops_so_far: int) -> DataFrame:
     """Search a bounded rest of the graph, in which the newest layer's links have an ``origin``."""
 
-    def search(batches):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
         rest = pa.Table.from_batches(batches)
         layer = rest.drop_null().select(["item", "origin"]).to_pandas().drop_duplicates()
-        to_baskets, to_items = _SortedLinks(rest, "item", "basket"), _SortedLinks(rest, "basket", "item")
+        to_baskets = _SortedLinks(rest, "item", "basket")
+        to_items = _SortedLinks(rest, "basket", "item")
         for hops in count(hops_so_far + 1):
             baskets = to_items.unexplored(to_baskets.explore(layer))
             layer = to_baskets.unexplored(to_items.explore(baskets))
             if layer.empty:
                 return
-            yield pa.RecordBatch.from_pandas(layer.assign(hops=np.int32(hops)), preserve_index=False)
+            found = layer.assign(hops=np.int32(hops))
+            yield pa.RecordBatch.from_pandas(found, preserve_index=False)
 
     return links.repartition(1).mapInArrow(search, _SCHEMA)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.functions.matrices import to_matrix, unit_rows
-from depotlens.functions.words import split_words
+from depotlens.functions.words import split_words, to_texts
 from depotlens.operators.grouping import SUMS_SCHEMA, collect_sums, partial_sums
 from depotlens.operators.partitioning import lane
 from depotlens.sources.stored import StoredTable
@@ -43,8 +43,7 @@ class Features:
 
     def of(self, examples: pa.RecordBatch) -> np.ndarray:
         matrix = np.zeros((len(examples), self.width), np.float32)
-        texts = examples["text"].fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        vocabulary, owners, words = split_words(text.decode(errors="replace") for text in texts)
+        vocabulary, owners, words = split_words(to_texts(examples["text"]))
         # Bare numbers are mostly serials. They land on the constant, which is then set anyway.
         columns = [-1 if word.isdigit() else zlib.crc32(word) % self.buckets for word in vocabulary]
         matrix[owners, np.array(columns, np.int64)[words]] = 1
@@ -83,7 +82,8 @@ class Classifier:
             for place, label in enumerate(self.classes)
         ]
         settings = {"classes": list(self.classes), "features": asdict(self.features)}
-        table.replace(table.spark.createDataFrame(pa.Table.from_pylist(rows)), properties=settings)
+        stored = table.spark.createDataFrame(pa.Table.from_pylist(rows))
+        table.replace(stored, properties=settings)
 
     @staticmethod
     def load(table: StoredTable) -> Classifier:

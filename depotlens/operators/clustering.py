@@ -58,7 +58,8 @@ def nearest_centres(vectors: np.ndarray, centres: np.ndarray, count: int = 1) ->
     nearest = np.empty((len(vectors), count), np.int64)
     step = max(1, _DISTANCES_PER_STEP // len(centres))
     for start in range(0, len(vectors), step):
-        closeness = ((vectors[start : start + step] - middle) / scale).astype(np.float32) @ centres.T
+        block = (vectors[start : start + step] - middle) / scale
+        closeness = block.astype(np.float32) @ centres.T
         closeness -= offsets
         for place in range(count):
             nearest[start : start + step, place] = best = closeness.argmax(axis=1)
@@ -151,7 +152,9 @@ def _owners(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return score_keys(squared_lengths(centres) - vectors @ (2 * centres.T)).argmin(axis=1)
 
 
-def _lloyd_pass(points: DataFrame, anchors: np.ndarray, earlier: np.ndarray) -> tuple[Clusters, int]:
+def _lloyd_pass(
+    points: DataFrame, anchors: np.ndarray, earlier: np.ndarray
+) -> tuple[Clusters, int]:
     """Group the points by ``anchors``, and count those that ``earlier`` put elsewhere."""
     k, dimension = anchors.shape
 

@@ -10,20 +10,16 @@ from pyspark.sql import functions as F
 from depotlens.functions.dates import parse_day, parse_time
 from depotlens.functions.ordering import ascending
 from depotlens.operators.joins import lookup
-from depotlens.operators.partitioning import lane, shuffle_partitions
+from depotlens.operators.partitioning import hot_values, lane, shuffle_partitions
 from depotlens.schema import TableSpec
 from depotlens.sources.stored import COPIES, RAW_ROW, REASON
 
-# The rows of one key are settled in one task only while there are no more than this many.
-MAX_ROWS_PER_KEY = 20_000
-
 
 def conform(
     rows: DataFrame,
     spec: TableSpec,
     parent_keys: Mapping[str, DataFrame],
     taken_keys: DataFrame | None = None,
-    max_rows_per_key: int = MAX_ROWS_PER_KEY,
 ) -> DataFrame:
     """One row per distinct input row, typed for ``spec`` and with its verdict.
 
@@ -35,9 +31,9 @@ def conform(
     ``with_verdict`` for the columns of the result.
     """
     feed, columns = rows, rows.columns
-    busiest = _most_rows_per_key(rows, spec.key) if spec.key else 0
+    contested = spec.key is not None and (spec.repeats or _has_repeats(rows, spec.key))
+    crowded = contested and bool(hot_values(rows, f"xxhash64({spec.key})"))
     # The copies of a very common row must shrink to one before anything shuffles them.
-    crowded = busiest > max_rows_per_key
     rows = _count_copies(rows) if crowded else rows
 
     reasons = value_faults(spec)
@@ -52,7 +48,8 @@ def conform(
 
     if crowded:
         rows = _reject_later_claims(rows, spec, columns, shuffle_partitions(rows.sparkSession))
-    elif busiest > 1:
+    elif contested:
+        # With no hot key, a single shuffle by key serves both steps.
         rows = _reject_later_claims(_count_copies(rows.repartition(spec.key)), spec, columns, 1)
     return with_verdict(rows, typed_columns(spec, columns))
 
@@ -107,10 +104,9 @@ def with_verdict(rows: DataFrame, typed: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def _most_rows_per_key(rows: DataFrame, key: str) -> int:
-    """Reads only the key. If no key repeats, the wide rows need no shuffle of their own."""
-    busiest = rows.groupBy(key).count().orderBy(F.desc("count")).first()
-    return busiest["count"] if busiest else 0
+def _has_repeats(rows: DataFrame, key: str) -> bool:
+    """Reads only the key. If none repeats, the wide rows need no shuffle of their own."""
+    return not rows.groupBy(key).count().where("count > 1").isEmpty()
 
 
 def _count_copies(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.functions.aggregates import deviation, spread
@@ -36,7 +36,7 @@ def sorted_lists(
     return pieces.groupBy(*group).agg(F.sum("count").alias("row_count"), listed.alias("listed"))
 
 
-def _join_in_order(order: str, piece, separator: str):
+def _join_in_order(order: str, piece: Column, separator: str) -> Column:
     entry = F.when(F.isnotnull(order), F.struct(order, piece.alias("piece")))
     return F.array_join(F.sort_array(F.collect_list(entry)).getField("piece"), separator)
 
@@ -62,7 +62,7 @@ def partial_sums(
     """Add up a task's rows by key, for ``merge_sums``. A row stands for one vector or ``terms``."""
     distinct, totals = sum_rows_by(keys, matrix)
     counts = np.bincount(distinct.searchsorted(keys), terms).astype(np.int64)
-    return pa.record_batch({"key": distinct.astype(np.int64), "terms": counts, "total": pack(totals)})
+    return pa.record_batch([distinct, counts, pack(totals)], schema=_SUMS_ARROW_SCHEMA)
 
 
 def merge_sums(partials: DataFrame, width: int) -> DataFrame:

@@ -7,21 +7,19 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from depotlens.operators.partitioning import (
     broadcast_limit,
     estimated_bytes,
+    hot_values,
     input_bytes,
     lane,
     shuffle_partitions,
 )
 from depotlens.sources.workspace import materialize
 
-MAX_SALTED_KEYS = 512
-_SAMPLE_BYTES = 2 << 20
-_MIN_SAMPLE_FRACTION = 1e-4
 _MIN_LANES = 2048
 
 
@@ -56,25 +54,8 @@ def lookup(
         return rows.join(table, on, how)
     if measure and estimated_bytes(table := materialize(table)) <= limit:
         return rows.join(table, on, how)
-
-    keys, model = _names(on), rows if skewed_like is None else skewed_like
-    # All sides must hash the same types to agree on which keys are salted.
-    types = {key: rows.schema[key].dataType.simpleString() for key in keys if key in model.columns}
-    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in types)})"
-    partitions = shuffle_partitions(rows.sparkSession)
-    shares = _common_values(model, key_hash, min_share=1 / (4 * partitions))
-    if not shares:
-        return rows.join(table, on, how)
-
-    # Lanes fall into partitions at random, so it takes many per partition to even them out.
-    all_lanes = max(16 * partitions, _MIN_LANES)
-    widths = ", ".join(f"{key}L, {math.ceil(share * all_lanes)}" for key, share in shares.items())
-    is_hot = f"{key_hash} IN ({', '.join(map(str, shares))})"
-    lanes = f"map({widths})[{key_hash}]"
-    own_lane = F.when(F.expr(is_hot), lane(_names(spread_by), lanes)).otherwise(0)
-    every_lane = F.expr(f"explode(if({is_hot}, sequence(0, {lanes} - 1), array(0)))")
-    dealt, copied = rows.withColumn("_lane", own_lane), table.withColumn("_lane", every_lane)
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+    model = rows if skewed_like is None else skewed_like
+    return _salted_join(rows, table, _names(on), how, _names(spread_by), model)
 
 
 def compare_blocks(
@@ -91,26 +72,37 @@ def compare_blocks(
     be given an empty one.
     """
 
-    def every_block(side: str):
-        return F.expr(f"explode(sequence(0, CAST({side}_blocks AS int) - 1))")
-
-    def tiles(rows: DataFrame, own: str, other: str):
-        rows = rows.withColumnRenamed("block", f"_{own}").withColumn(f"_{other}", every_block(other))
-        return rows.drop("left_blocks", "right_blocks").groupBy(*within, "_left", "_right")
+    def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
+        return (
+            rows.withColumnRenamed("block", f"_{own}")
+            .withColumn(f"_{other}", F.expr(f"explode(sequence(0, int({other}_blocks) - 1))"))
+            .drop("left_blocks", "right_blocks")
+            .groupBy(*within, "_left", "_right")
+        )
 
     paired = tiles(left, "left", "right").cogroup(tiles(right, "right", "left"))
     return paired.applyInArrow(lambda one, other: compare(one, other), schema)
 
 
-def _common_values(rows: DataFrame, expression: str, min_share: float) -> dict[int, float]:
-    """Values with their shares of a sample, largest first. A miss costs balance, never rows."""
-    fraction = min(1.0, max(_SAMPLE_BYTES / max(input_bytes(rows), 1), _MIN_SAMPLE_FRACTION))
-    sample = rows.selectExpr(f"{expression} AS value").sample(fraction, seed=0)
-    # The roll-up's grand total has a null value, and sorts first.
-    counts = sample.rollup("value").count().orderBy(F.desc("count"), F.asc_nulls_first("value"))
-    commonest = dict(counts.take(MAX_SALTED_KEYS + 1))
-    total = commonest.pop(None, 0)
-    return {value: n / total for value, n in commonest.items() if n >= min_share * total}
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, salt: list[str], model: DataFrame
+) -> DataFrame:
+    # All sides must hash the same types to agree on which keys are salted.
+    types = {key: rows.schema[key].dataType.simpleString() for key in keys if key in model.columns}
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in types)})"
+    shares = hot_values(model, key_hash)
+    if not shares:
+        return rows.join(table, keys, how)
+
+    # Lanes fall into partitions at random, so it takes many per partition to even them out.
+    all_lanes = max(16 * shuffle_partitions(rows.sparkSession), _MIN_LANES)
+    widths = ", ".join(f"{key}L, {math.ceil(share * all_lanes)}" for key, share in shares.items())
+    is_hot = f"{key_hash} IN ({', '.join(map(str, shares))})"
+    lanes = f"map({widths})[{key_hash}]"
+    own_lane = F.when(F.expr(is_hot), lane(salt, lanes)).otherwise(0)
+    every_lane = F.expr(f"explode(if({is_hot}, sequence(0, {lanes} - 1), array(0)))")
+    dealt, copied = rows.withColumn("_lane", own_lane), table.withColumn("_lane", every_lane)
+    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
 def _names(columns: str | list[str]) -> list[str]:

@@ -96,6 +96,8 @@ def _cell_sizes(placed: DataFrame) -> DataFrame:
 
 
 class _CellTree:
+    """The steps of ``similar_points``, with the settings that they share."""
+
     def __init__(self, k: int, dimension: int, probes: int, cell_size: int, fan_out: int):
         self.k, self.dimension, self.probes = k, dimension, probes
         self.cell_size, self.fan_out = cell_size, fan_out
@@ -118,40 +120,25 @@ class _CellTree:
         """Divide all crowded cells at once. Their centres are fitted and used on the executors."""
         visits = _visits(placed)
         inside = lookup(visits, crowded, "cell", spread_by="id")
-        parts = f"least(ceil(residents / {self.cell_size}), {self.fan_out})"
-        # Seeded by the cell, or each level would draw the same points again.
-        drawn = is_drawn(f"{self.sample_per_cell} * {parts} / residents", seed="cell")
-        sample = inside.where(F.col("resides") & drawn).selectExpr("cell", "packed", f"{parts} parts")
-
-        def fit(group: pa.Table) -> pa.Table:
-            vectors = unpack(group.sort_by("packed")["packed"], self.dimension)
-            centres = self._fit(vectors, group["parts"][0].as_py())
-            cell = pa.repeat(group["cell"][0], len(centres))
-            return pa.table({"cell": cell, "part": np.arange(len(centres)), "centre": pack(centres)})
-
-        fitted = sample.groupBy("cell").applyInArrow(fit, "cell bigint, part bigint, centre binary")
-        centres = materialize(fitted.selectExpr("cell", "xxhash64(cell, part) AS child", "centre"))
+        outside = lookup(visits, crowded, "cell", "left_anti", spread_by="id")
+        centres = materialize(self._fit_children(inside)).join(crowded, "cell")
 
-        def route(rows: pa.Table, parts: pa.Table) -> pa.Table:
-            parts = parts.sort_by("child")
+        def route(rows: pa.Table, children: pa.Table) -> pa.Table:
+            children = children.sort_by("child")
+            matrix = unpack(children["centre"], self.dimension, np.float64)
             resident = bool(len(rows)) and rows["resides"][0].as_py()
-            matrix = unpack(parts["centre"], self.dimension, np.float64)
-            routed = self._route(rows, matrix, parts["child"].to_numpy(), resident)
-            return pa.Table.from_batches([routed])
+            return pa.table(self._route(rows, matrix, children["child"].to_numpy(), resident))
 
+        # Residents get blocks of their own, so that equal ones meet. Each block gets all centres.
         blocks = {
             "left_blocks": F.expr(f"ceil(if(resides, residents, visits) / {_ROWS_PER_BLOCK})"),
             "right_blocks": F.lit(1),
         }
-        both_kinds = centres.join(crowded, "cell").selectExpr("*", "explode(array(true, false)) resides")
+        rows = inside.withColumns(blocks).withColumn("block", lane(["id"], "left_blocks"))
+        children = centres.selectExpr("*", "explode(array(true, false)) AS resides", "0 AS block")
         moved = compare_blocks(
-            inside.withColumns(blocks).withColumn("block", lane(["id"], "left_blocks")),
-            both_kinds.withColumns({**blocks, "block": F.lit(0)}).drop("residents", "visits"),
-            ["cell", "resides"],
-            route,
-            _PLACED_SCHEMA,
+            rows, children.withColumns(blocks), ["cell", "resides"], route, _PLACED_SCHEMA
         )
-        outside = lookup(visits, crowded, "cell", "left_anti", spread_by="id")
         return moved.union(outside.selectExpr("id", "packed", "resides", "array(cell)"))
 
     def compare(self, placed: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -163,17 +150,43 @@ class _CellTree:
         )
 
         def in_blocks(rows: DataFrame, key: str, count: str) -> DataFrame:
-            return lookup(rows, blocks, "cell", spread_by=key).withColumn("block", lane([key], count))
+            sized = lookup(rows, blocks, "cell", spread_by=key)
+            return sized.withColumn("block", lane([key], count))
 
+        homes = placed.where("resides").selectExpr(
+            "cells[0] AS cell", "id AS neighbour_id", "packed AS vector"
+        )
         visitors = in_blocks(_visits(placed).drop("resides"), "id", "left_blocks")
-        homes = placed.where("resides").selectExpr("cells[0] cell", "id neighbour_id", "packed vector")
         residents = in_blocks(homes, "neighbour_id", "right_blocks")
         return compare_blocks(visitors, residents, ["cell"], self._best_residents, _HITS_SCHEMA)
 
     def _fit(self, sample: np.ndarray, cells: int) -> np.ndarray:
         return fit_centres(unit_rows(sample), cells, min_members=self.k + 1)
 
-    def _route(self, rows, centres: np.ndarray, cells: np.ndarray, resident: bool) -> pa.RecordBatch:
+    def _fit_children(self, visits: DataFrame) -> DataFrame:
+        """The id and ``centre`` of each ``child`` of a cell, from a bounded sample of residents."""
+
+        def fit(group: pa.Table) -> pa.Table:
+            vectors = unpack(group.sort_by("packed")["packed"], self.dimension)
+            centres = self._fit(vectors, group["parts"][0].as_py())
+            cell, numbers = pa.repeat(group["cell"][0], len(centres)), np.arange(len(centres))
+            return pa.table({"cell": cell, "part": numbers, "centre": pack(centres)})
+
+        parts = f"least(ceil(residents / {self.cell_size}), {self.fan_out})"
+        # Seeded by the cell, or each level would draw the same points again.
+        drawn = is_drawn(f"{self.sample_per_cell} * {parts} / residents", seed="cell")
+        return (
+            visits.where(F.col("resides") & drawn)
+            .selectExpr("cell", "packed", f"{parts} AS parts")
+            .groupBy("cell")
+            .applyInArrow(fit, "cell bigint, part bigint, centre binary")
+            .selectExpr("cell", "xxhash64(cell, part) AS child", "centre")
+        )
+
+    def _route(
+        self, rows: pa.Table, centres: np.ndarray, cells: np.ndarray, resident: bool
+    ) -> pa.RecordBatch:
+        """A resident moves to its nearest cell and visits the next ones; a visitor follows one."""
         rows = rows.sort_by("id")
         vectors = unpack(rows["packed"], self.dimension)
         nearest = nearest_centres(unit_rows(vectors), centres, self.probes if resident else 1)

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_HOT_VALUES = 512
 _MIN_BYTES_PER_TASK = 512 << 10
+_SAMPLE_BYTES_PER_PARTITION = 64 << 10
+_MIN_SAMPLE_FRACTION = 1e-4
+_MIN_SIGHTINGS = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -28,6 +32,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_values(rows: DataFrame, expression: str) -> dict[int, float]:
+    """The values of a non-null expression that fill a quarter of a partition, with their shares.
+
+    They are found in a sample. Missing one costs balance, never rows.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    fraction = partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(rows), 1)
+    fraction = min(max(fraction, _MIN_SAMPLE_FRACTION), 1.0)
+    counts = rows.selectExpr(f"{expression} AS value").sample(fraction, 0).rollup("value").count()
+    # The roll-up's grand total has a null value, and sorts first.
+    commonest = dict(counts.orderBy(F.desc("count"), "value").take(MAX_HOT_VALUES + 1))
+    total = commonest.pop(None, 0)
+    enough = max(total / (4 * partitions), _MIN_SIGHTINGS)
+    return {value: count / total for value, count in commonest.items() if count >= enough}
+
+
 def lane(columns: list[str], lanes: int | str) -> Column:
     """A number below ``lanes`` that depends only on the row, so a retried task repeats it."""
     return F.expr(f"CAST(pmod(xxhash64({', '.join(columns)}), {lanes}) AS int)")

@@ -109,7 +109,7 @@ def nearest_rows(
     dimension: int,
     max_broadcast: int = MAX_BROADCAST_QUERIES,
 ) -> DataFrame:
-    """For each query and measure, the ``k`` best rows with distinct keys. Only usable vectors count.
+    """For each query and measure, the ``k`` best rows with distinct keys and usable vectors.
 
     ``queries`` has an id and a vector. The result has that id, ``ranked_by`` (the measure),
     ``hit_rank``, the row's columns without its vector, and a column for each measure's score.

@@ -53,7 +53,7 @@ def _stretches(key: str, order: Sequence[str], cuts: list[Position]) -> Column:
     steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
     search = f"""aggregate(
         array({steps}), 0,
-        (passed, step) -> passed + if(get({table}, passed + step - 1) < {position}, step, 0),
-        passed -> if(get({table}, passed) = {position}, array(passed, passed + 1), array(passed)))"""
+        (below, step) -> below + if(get({table}, below + step - 1) < {position}, step, 0),
+        below -> if(get({table}, below) = {position}, array(below, below + 1), array(below)))"""
     long_keys = ", ".join(str(value) for value in sorted({cut[0] for cut in cuts}))
     return F.expr(f"if({key} IN ({long_keys}), {search}, array(0))")

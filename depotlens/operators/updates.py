@@ -22,6 +22,8 @@ def update_by_key(
     updated = F.expr(
         f"if(_updates > 1, raise_error('several updates for {key} ' || {key}), _updates <=> 1)"
     )
-    values = {name: F.when(updated, F.col(f"_new_{name}")).otherwise(F.col(name)) for name in columns}
+    values = {
+        name: F.when(updated, F.col(f"_new_{name}")).otherwise(F.col(name)) for name in columns
+    }
     marks = [updated.alias(flag)] if flag else []
     return rows.join(changes, key, "left").withColumns(values).select(*rows.columns, *marks)

@@ -39,7 +39,7 @@ _LENGTH_WEIGHT = 4.0
 
 
 class VectorIndex:
-    """The index in ``folder``: ``entries`` sorted by cell, and a summary of each of the ``cells``."""
+    """The index in ``folder``: ``entries`` sorted by cell, and a summary of the ``cells``."""
 
     def __init__(self, spark: SparkSession, folder: str, dimension: int):
         self.entries = StoredTable(spark, f"{folder}/entries")
@@ -62,7 +62,7 @@ class VectorIndex:
         probes: int | None = None,
         max_broadcast: int = MAX_BROADCAST_QUERIES,
     ) -> DataFrame:
-        """``query_id``, ``hit_rank``, ``id`` and ``distance`` of ``k`` near points per usable query.
+        """``query_id``, ``hit_rank``, ``id`` and ``distance`` of ``k`` near points per query.
 
         A query reads ``probes`` cells, and more if they hold fewer than ``k`` points. The default
         is three times the root of the number of cells.
@@ -81,7 +81,8 @@ class VectorIndex:
             for batch in batches:
                 found = [*kept, *_best_of_batch(batch, ids, targets, visitors, k)]
                 if found:
-                    hits = pd.concat(found).assign(order=lambda h: score_keys(h.distance.to_numpy()))
+                    hits = pd.concat(found)
+                    hits["order"] = score_keys(hits.distance.to_numpy())
                     kept = [hits.sort_values(["order", "id"]).groupby("query_id").head(k)]
             for hits in kept:
                 yield pa.RecordBatch.from_pandas(hits.drop(columns="order"), preserve_index=False)
@@ -108,9 +109,10 @@ class _Cells:
         # This orders the cells by the mean squared distance from the query to their points.
         order = np.argsort(self.mean_squares - 2 * queries @ self.means.T, axis=1, kind="stable")
         points_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
+        wanted = (np.arange(len(self.ids)) < probes) | (points_before < k)
         reads = np.zeros(order.shape, bool)
-        np.put_along_axis(reads, order, (np.arange(len(self.ids)) < probes) | (points_before < k), 1)
-        return {int(c): np.flatnonzero(r) for c, r in zip(self.ids, reads.T) if r.any()}
+        np.put_along_axis(reads, order, wanted, axis=1)
+        return {int(cell): np.flatnonzero(by) for cell, by in zip(self.ids, reads.T) if by.any()}
 
 
 def _with_length(vectors: np.ndarray) -> np.ndarray:

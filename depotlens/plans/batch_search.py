@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from depotlens.embedding.columns import embed
 from depotlens.embedding.encoders import WORD_HASH, Encoder
-from depotlens.functions.matrices import DISTANCES, to_matrix, unit_rows, unpack
+from depotlens.functions.matrices import DISTANCES, to_matrix, unit_rows
 from depotlens.functions.vectors import Blend
 from depotlens.operators.grouping import SUMS_SCHEMA, merge_sums, partial_sums
 from depotlens.operators.joins import union_all

@@ -21,7 +21,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A whole load or ranking run generates more than the 100 classes that are kept by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.session.timeZone": "UTC",
+    # Lets a task write a table and its quarantine at once, without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

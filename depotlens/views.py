@@ -28,7 +28,7 @@ from depotlens.sources.feeds import Source, read_table
 
 
 def register_views(spark: SparkSession, source: Source) -> None:
-    """Name each table of ``source`` as a view, and its graph as ``graph_vertices`` and ``_edges``."""
+    """Make a view of each table of ``source``, and of ``graph_vertices`` and ``graph_edges``."""
     names = source if isinstance(source, Mapping) else [spec.name for spec in CORE_TABLES]
     tables = {name: read_table(spark, source, name) for name in names}
     if tables.keys() >= set(VERTEX_LABELS):
@@ -41,7 +41,9 @@ def register_views(spark: SparkSession, source: Source) -> None:
 def register_functions(spark: SparkSession, encoder: Encoder = WORD_HASH) -> None:
     """Define ``vector_embedding(text)`` and ``vector_distance(one, other, metric)``."""
     spark.udf.register("vector_embedding", embedding_udf(encoder))
-    cases = " ".join(f"WHEN '{name}' THEN {distance_sql('one', 'other', name)}" for name in DISTANCES)
+    cases = " ".join(
+        f"WHEN '{metric}' THEN {distance_sql('one', 'other', metric)}" for metric in DISTANCES
+    )
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION
         vector_distance(one {VECTOR}, other {VECTOR}, metric string) RETURNS double

@@ -55,8 +55,8 @@ _NAMES = ["Bolt", "Bolt", "bolt", "Bo", "B", "Été", "a, b", " ", "～", "🚚"
 _BAD_DAYS = ["2025-02-29", "2025-3-7", " 2025-06-11", "2025-06-11\n", "0000-01-01", "2025-06-11T",
              "２０２５-06-11", "tbc", "", None]
 _RARE_DAYS = ["0001-01-01", "1582-10-10", "2024-02-29", "9999-12-31"]
-_TIMES = ["2025-03-30 02:30:00", "2025-03-09 02:30:00", "2025-01-01 00:00:00", "2025-01-01 00:00:00",
-          "0001-01-01 00:00:00", "9999-12-31 23:59:59"]
+_TIMES = ["2025-03-30 02:30:00", "2025-03-09 02:30:00", "2025-01-01 00:00:00",
+          "2025-01-01 00:00:00", "0001-01-01 00:00:00", "9999-12-31 23:59:59"]
 _BAD_TIMES = ["2025-04-11 24:00:00", "2025-04-11T09:30:00", "2025-04-11 09:30:60", "2025-04-11",
               "2025-02-30 09:00:00", "2025-04-11 09:30:00 ", "", None]
 _WEIGHTS = ["low", "medium", "heavy", "HEAVY!", " Heavy ", "heavy\t", "items heavy", "light", "未定",

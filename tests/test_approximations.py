@@ -153,7 +153,8 @@ def test_item_type_reach_is_within_a_few_percent(spark, feeds, request):
     exact = run_sql(deliveries_sql.EXACT_ITEM_TYPE_REACH, folder).to_pylist()
     estimates = deliveries.approx_item_type_reach(spark, folder).collect()
     assert {row[0]: row[1:] for row in estimates} == {
-        row["item_type"]: pytest.approx((row["orders"], row["suppliers"]), rel=0.03) for row in exact
+        row["item_type"]: pytest.approx((row["orders"], row["suppliers"]), rel=0.03)
+        for row in exact
     }
 
 

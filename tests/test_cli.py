@@ -22,7 +22,7 @@ def test_a_report_runs_on_what_a_load_stored(spark, small_feeds, tmp_path, capsy
     loaded, report = str(tmp_path / "loaded"), str(tmp_path / "report")
     cli.main(["load_supply_items", "--source", small_feeds, "--output", loaded, "--rows", "1"])
     assert "item_name" in capsys.readouterr().out
-    cli.main(["lowest_stock_items", "--source", loaded, "--loaded", "--k", "3", "--save-to", report])
+    cli.main(["lowest_stock_items", "--source", loaded, "--loaded", "--k=3", "--save-to", report])
     assert spark.read.parquet(report).count() == 3
 
 

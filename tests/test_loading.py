@@ -47,12 +47,14 @@ def test_every_row_ends_in_the_table_or_in_the_quarantine_with_its_reasons(spark
     }
 
 
-def test_crowded_keys_get_the_same_verdicts(strained, odd_feeds):
+def test_crowded_keys_get_the_same_verdicts(strained, odd_feeds, monkeypatch):
     rows = read_table(strained, odd_feeds, "shipments")
     parents = {"warehouses": read_table(strained, odd_feeds, "warehouses").select("warehouse_id")}
-    usual = conform(rows, TABLES["shipments"], parents)
-    crowded = conform(rows, TABLES["shipments"], parents, max_rows_per_key=2)
-    assert bag(crowded) == bag(usual)
+    verdicts = []
+    for hot in ({}, {1: 0.5}):
+        monkeypatch.setattr("depotlens.operators.conform.hot_values", lambda *_, hot=hot: hot)
+        verdicts.append(bag(conform(rows, TABLES["shipments"], parents)))
+    assert verdicts[0] == verdicts[1]
 
 
 def test_a_key_is_enforced_within_a_batch_and_across_batches(spark, tmp_path):

@@ -47,13 +47,15 @@ def test_a_lookup_spreads_hot_and_null_keys_evenly(strained, lopsided):
     table = strained.range(500).selectExpr("id AS key", "id AS value")
     assert largest_share(lopsided.join(table, "key", "left")) > 0.38
     assert largest_share(lookup(lopsided, table, "key", "left", spread_by="id")) < 0.28
-    derived = lookup(lopsided.distinct(), table, "key", "left", spread_by="id", skewed_like=lopsided)
-    assert largest_share(derived) < 0.28
+    derived = lopsided.distinct()
+    joined = lookup(derived, table, "key", "left", spread_by="id", skewed_like=lopsided)
+    assert largest_share(joined) < 0.28
 
 
 def test_a_long_sequence_is_cut_without_losing_a_pair(strained):
     draw = random.Random(0)
-    rows = [(draw.choice([1, 1, 1, draw.randrange(200)]), draw.randrange(3), n) for n in range(3000)]
+    keys = (draw.choice([1, 1, 1, draw.randrange(200)]) for _ in range(3000))
+    rows = [(key, draw.randrange(3), number) for number, key in enumerate(keys)]
     events = frame(strained, "key bigint, day int, id bigint", rows)
     cuts = choose_cuts(events, "key", ["day", "id"])
     pairs = with_predecessors(events, "key", ["day", "id"], ["id"], cuts)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 
@@ -11,7 +13,9 @@ from depotlens.plans import batch_search, deliveries, inventory, network, questi
 
 
 def plan(rows) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    with redirect_stdout(io.StringIO()) as shown:
+        rows.explain("formatted")
+    return shown.getvalue()
 
 
 def steps(rows) -> list[str]:

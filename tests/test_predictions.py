@@ -20,7 +20,7 @@ def accuracy(labelled) -> float:
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
-def test_categories_are_predicted_for_held_out_and_for_later_rows(spark, medium_feeds, tmp_path, name):
+def test_held_out_and_later_rows_get_the_right_category(spark, medium_feeds, tmp_path, name):
     learn, label = CLASSIFIERS[name]
     rows = read_table(spark, medium_feeds, name)
     is_early = F.col(rows.columns[0]) <= 1800

@@ -66,7 +66,8 @@ def test_ids_of_one_firm_share_a_profile_and_an_item_list(spark, register):
 def test_an_item_without_an_encoding_is_counted_but_not_averaged(spark, register):
     heaviest = rankings.heavy_item_suppliers(spark, register)
     low = pytest.approx(1.348045, abs=1e-6)
-    assert listed(heaviest, *heaviest.columns) == [(4, 1, 0), (3, 2, HEAVY), (1, 2, low), (2, 1, low)]
+    expected = [(4, 1, 0), (3, 2, HEAVY), (1, 2, low), (2, 1, low)]
+    assert listed(heaviest, *heaviest.columns) == expected
 
 
 def test_a_steady_supplier_needs_a_warehouse(spark, register):

@@ -62,7 +62,7 @@ def test_a_supplier_whose_reviews_point_opposite_ways_still_has_a_score(spark, t
     assert (best.review_count, best.avg_hybrid_score) == (2, 0)
 
 
-def test_more_questions_than_may_be_broadcast_get_the_same_answers(strained, odd_feeds, monkeypatch):
+def test_too_many_questions_to_broadcast_get_the_same_answers(strained, odd_feeds, monkeypatch):
     monkeypatch.setattr(search, "_ROWS_PER_BLOCK", 50)
     reports = read_table(strained, odd_feeds, "shipment_reports")
     reports = reports.select("report_id", "shipment_id", "report_text_vector")

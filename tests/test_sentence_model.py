@@ -90,7 +90,7 @@ def test_a_search_by_model_finds_a_synonym(spark, registry, model_store, tmp_pat
     source = write_feeds(
         tmp_path,
         user_questions=rows_of("question_id question_text", (7, "late")),
-        shipment_reports=rows_of("report_id report_text", (1, "prompt"), (2, "tardy"), (2, "tardy")),
+        shipment_reports=rows_of("report_id report_text", (1, "prompt"), (2, "tardy")) * 2,
     )
     hits = question_search.run_semantic_search(spark, source, encoder=registry.encoder("tiny"))
     assert [tuple(hit) for hit in hits.collect()] == [("report_euclidean", 1, 2, 0)]

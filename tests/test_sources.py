@@ -68,7 +68,8 @@ def test_a_table_is_replaced_from_itself_while_a_reader_keeps_the_old_rows(table
 def test_upserts_win_in_order_before_and_after_they_are_folded_in(spark, table, monkeypatch):
     monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 3)
     expected = {1: "one"}
-    for epoch, changes in enumerate([{None: "a", 2: "b"}, {None: "c", 1: None}, {2: "d"}, {3: "e"}]):
+    batches = [{None: "a", 2: "b"}, {None: "c", 1: None}, {2: "d"}, {3: "e"}]
+    for epoch, changes in enumerate(batches):
         table.upsert(frame(spark, COLUMNS, changes.items()), "id", "stream", epoch)
         table.upsert(frame(spark, COLUMNS, [(1, "replayed")]), "id", "stream", 0)
         expected |= changes

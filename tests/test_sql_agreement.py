@@ -69,9 +69,9 @@ def comparisons(request):
     def compare(session, folder: str, name: str) -> None:
         assert_matches_sql(JOBS[name](session, folder), sql_of(name), folder)
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    selected = [item for item in request.session.items if item.parent is request.node]
     pool, started = ThreadPoolExecutor(6), {}
-    for case in selected:
+    for case in (item.callspec.params for item in selected):
         session, folder = map(request.getfixturevalue, SETUPS[case["setup"]][:2])
         started[case["setup"], case["name"]] = pool.submit(compare, session, folder, case["name"])
     yield started
