@@ -139,9 +139,9 @@ def k_means(
     anchors = min(starts, key=lambda c: squared_lengths(sample - c[_owners(sample, c)]).sum())
 
     clusters, _ = _lloyd_pass(points, anchors, anchors)
-    for _ in range(max_passes):
+    for updates in range(max_passes):
         following, moving = _lloyd_pass(points, clusters.means, clusters.anchors)
-        if moving <= max_moving * count:
+        if updates and moving <= max_moving * count:
             break
         clusters = following
     return clusters

@@ -68,7 +68,8 @@ def similar_points(
         if not crowding or crowding >= before:
             break
         placed = materialize(tree.divide(placed, crowded))
-    hits = tree.compare(placed, sizes)
+    # A point's hits come from different tasks, so sorting them before the shuffle would cut none.
+    hits = tree.compare(placed, sizes).repartition("id")
     order = ascending(score_key("-similarity"), "neighbour_id")
     ranked = top_k_per_group(hits, ["id"], order, k, "hit_rank")
     return ranked.select("id", "hit_rank", "neighbour_id", "similarity")
