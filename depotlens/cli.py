@@ -86,7 +86,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     if "encoder" in parameters:
         add("--model", nargs=2, metavar=("REGISTRY", "NAME"), help="embed with a sentence model")
     for name, parameter in list(parameters.items())[2:]:
-        if parse := _PARSERS.get(parameter.annotation.removesuffix(" | None")):
+        option = f"--{name.replace('_', '-')}"
+        if parameter.annotation == "bool":
+            add(option, action="store_true")
+        elif parse := _PARSERS.get(parameter.annotation.removesuffix(" | None")):
             required = parameter.default is parameter.empty
             hint = None if required else f"default: {parameter.default}"
-            add(f"--{name.replace('_', '-')}", type=parse, required=required, help=hint)
+            add(option, type=parse, required=required, help=hint)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_HOT_VALUES = 512
-_MIN_BYTES_PER_TASK = 512 << 10
+_MIN_BYTES_PER_TASK = 128 << 10
 _SAMPLE_BYTES_PER_PARTITION = 64 << 10
 _MIN_SAMPLE_FRACTION = 1e-4
 _MIN_SIGHTINGS = 8

@@ -19,7 +19,7 @@ from depotlens.embedding.encoders import Encoder
 from depotlens.operators.conform import conform, value_faults
 from depotlens.operators.joins import union_all
 from depotlens.operators.partitioning import use_all_cores
-from depotlens.schema import CORE_TABLES, TABLES, TableSpec
+from depotlens.schema import CORE_TABLES, EDGE_TABLES, TABLES, TableSpec
 from depotlens.session import run_concurrently
 from depotlens.sources.feeds import Source, batch_name, read_table
 from depotlens.sources.stored import COPIES, REASON, StoredTable, output_table
@@ -27,6 +27,7 @@ from depotlens.sources.workspace import output_folder
 
 __all__ = [
     "load_all_tables",
+    "load_edge_tables",
     "load_order_items",
     "load_personnel_and_shipment_items",
     "load_purchase_orders",
@@ -94,13 +95,14 @@ def load_personnel_and_shipment_items(
     spark: SparkSession, source: Source, output: str | None = None, batch: str | None = None
 ) -> DataFrame:
     """Load warehouse staff and shipment lines, and account for their rows."""
-    output = output_folder(spark, output)
+    return _load_side_by_side(spark, source, ["personnel", "shipment_items"], output, batch)
 
-    def load(name: str) -> DataFrame:
-        load_table(spark, source, name, output, batch)
-        return _account(output_table(spark, output, name), name)
 
-    return union_all(run_concurrently(spark, load, ["personnel", "shipment_items"]))
+def load_edge_tables(
+    spark: SparkSession, source: Source, output: str | None = None, batch: str | None = None
+) -> DataFrame:
+    """Load the three delivered edge tables, and account for their rows."""
+    return _load_side_by_side(spark, source, [spec.name for spec in EDGE_TABLES], output, batch)
 
 
 def load_all_tables(
@@ -183,6 +185,18 @@ def load_batch(
     table.append(checked, batch)
 
 
+def _load_side_by_side(
+    spark: SparkSession, source: Source, names: list[str], output: str | None, batch: str | None
+) -> DataFrame:
+    output = output_folder(spark, output)
+
+    def load(name: str) -> DataFrame:
+        load_table(spark, source, name, output, batch)
+        return _account(output_table(spark, output, name), name)
+
+    return union_all(run_concurrently(spark, load, names))
+
+
 def _account(table: StoredTable, name: str) -> DataFrame:
     return table.verdicts().selectExpr(
         f"'{name}' AS table_name",

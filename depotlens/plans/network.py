@@ -8,12 +8,13 @@
     suppliers        (no edges)
 
 Each order line gives an edge of the first two labels and each log one of the third, provided that
-both ends exist. Repeated rows count once.
+both ends exist. Repeated rows count once. With ``given_edges``, a job instead takes the edges from
+three tables of the source that are named after the labels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,49 +62,54 @@ EDGES = {
 
 
 def supply_chain_graph(
-    spark: SparkSession, source: Source, labels: Iterable[str] = VERTEX_LABELS
+    spark: SparkSession,
+    source: Source,
+    labels: Collection[str] = VERTEX_LABELS,
+    given_edges: bool = False,
 ) -> PropertyGraph:
     """The graph over the tables named in ``labels``, with the edges between them."""
-    tables = {label: read_table(spark, source, label) for label in labels}
-    return graph_over(tables, repeating=[label for label in tables if TABLES[label].repeats])
+    delivered = [label for label, (_, start) in EDGES.items() if given_edges and start in labels]
+    tables = {name: read_table(spark, source, name) for name in (*labels, *delivered)}
+    return graph_over(tables, repeating=[name for name in tables if TABLES[name].repeats])
 
 
 def graph_over(tables: dict[str, DataFrame], repeating: Collection[str] = ()) -> PropertyGraph:
     """The same for tables at hand, of which those named in ``repeating`` may hold copies."""
-    vertices = [
-        VertexTable(
-            label,
-            rows,
-            TABLES[label].key,
-            [column for column in TABLES[label].columns if column not in HIDDEN_COLUMNS],
-            repeats=label in repeating,
-        )
-        for label, rows in tables.items()
-    ]
-    edges = [
-        EdgeTable(
+
+    def vertices(label: str) -> VertexTable:
+        exposed = [column for column in TABLES[label].columns if column not in HIDDEN_COLUMNS]
+        return VertexTable(label, tables[label], TABLES[label].key, exposed, label in repeating)
+
+    def edges(label: str) -> EdgeTable:
+        derived_from, start = EDGES[label]
+        name = label if label in tables else derived_from
+        return EdgeTable(
             label,
-            tables[table],
-            key=TABLES[table].key,
+            tables[name],
+            key=TABLES[name].key,
             source_label=start,
             source=TABLES[start].key,
             target_label="supply_items",
             target="item_id",
             properties=(TABLES[start].key, "item_id"),
-            repeats=table in repeating,
+            repeats=name in repeating,
         )
-        for label, (table, start) in EDGES.items()
-        if table in tables and start in tables
-    ]
-    return PropertyGraph(vertices, edges)
+
+    return PropertyGraph(
+        [vertices(label) for label in VERTEX_LABELS if label in tables],
+        [edges(label) for label, (_, start) in EDGES.items() if start in tables],
+    )
 
 
-def run_graph_build(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def run_graph_build(
+    spark: SparkSession, source: Source, output: str | None = None, given_edges: bool = False
+) -> DataFrame:
     """Store the graph in ``<output>/graph`` for ``PropertyGraph.open``, and count it per label.
 
     Edges with a missing end are quarantined. A rerun writes only the labels that are missing.
     """
-    stored = supply_chain_graph(spark, source).save(f"{output_folder(spark, output)}/graph")
+    graph = supply_chain_graph(spark, source, given_edges=given_edges)
+    stored = graph.save(f"{output_folder(spark, output)}/graph")
 
     def size(label: str) -> DataFrame:
         is_edge = label in EDGES
@@ -143,11 +149,13 @@ def build_graph_edges(spark: SparkSession, source: Source, output: str | None =
     )
 
 
-def graph_match_one_hop(spark: SparkSession, source: Source) -> DataFrame:
+def graph_match_one_hop(
+    spark: SparkSession, source: Source, given_edges: bool = False
+) -> DataFrame:
     """Every edge, with a property of its source and the details of its item."""
     of_source = ["status", "quantity_ordered", "maintenance_date"]
     of_item = ["item_id", "item_name", "item_type", "supplier_id"]
-    graph = supply_chain_graph(spark, source, LINKED_LABELS)
+    graph = supply_chain_graph(spark, source, LINKED_LABELS, given_edges)
     return graph.match(source=of_source, target=of_item).selectExpr(
         "edge_label",
         "edge_id",
@@ -157,17 +165,21 @@ def graph_match_one_hop(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def item_edge_counts(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
+def item_edge_counts(
+    spark: SparkSession, source: Source, k: int = 10, given_edges: bool = False
+) -> DataFrame:
     """The items with the most incoming edges of any label.
 
     The columns are those of ``item_maintenance_counts``, so that one can stand in for the other.
     """
-    return _most_linked_items(supply_chain_graph(spark, source, LINKED_LABELS), k)
+    return _most_linked_items(supply_chain_graph(spark, source, LINKED_LABELS, given_edges), k)
 
 
-def item_maintenance_counts(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
+def item_maintenance_counts(
+    spark: SparkSession, source: Source, k: int = 10, given_edges: bool = False
+) -> DataFrame:
     """The items with the most maintenance logs."""
-    graph = supply_chain_graph(spark, source, ["supply_items", "maintenance_logs"])
+    graph = supply_chain_graph(spark, source, ["supply_items", "maintenance_logs"], given_edges)
     return _most_linked_items(graph, k)
 
 

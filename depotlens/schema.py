@@ -270,7 +270,22 @@ EXTRA_TABLES = (
     ),
 )
 
-TABLES = {spec.name: spec for spec in CORE_TABLES + EXTRA_TABLES}
+# Edges of the graph, for deliveries that list them. Otherwise they follow from the foreign keys.
+EDGE_TABLES = tuple(
+    TableSpec(
+        name,
+        key="id",
+        columns={"id": "bigint", source_key: "bigint", "item_id": "bigint"},
+        parents={source_key: source, "item_id": "supply_items"},
+    )
+    for name, source, source_key in (
+        ("order_contains_item", "purchase_orders", "order_id"),
+        ("order_item_contains_item", "order_items", "order_item_id"),
+        ("maintenance_log_for_item", "maintenance_logs", "log_id"),
+    )
+)
+
+TABLES = {spec.name: spec for spec in CORE_TABLES + EXTRA_TABLES + EDGE_TABLES}
 
 # Per table, the free-text category column and the column that is added for its embedding.
 CATEGORIES = {

@@ -106,6 +106,12 @@ def test_vectors_of_two_encoders_cannot_be_compared(spark):
         pair.select(vector_distance("v", "q")).collect()
 
 
+def test_stored_vectors_of_another_encoder_are_refused(spark):
+    stored = frame(spark, "vector array<float>", [([1.0, 0.0],)])
+    with pytest.raises(PySparkException, match="another encoder"):
+        stored.select(concept_distance("vector", "low delay", WORD_HASH)).collect()
+
+
 def test_vector_checks_are_never_null(spark):
     broken = [None, [], [1.0], [1.0, None], [NAN, 1.0], [1.0, INF], [-INF, 1.0]]
     vectors = frame(spark, "v array<float>", zip([[-1.0, 0.0], [0.0, -0.0], *broken]))

@@ -13,10 +13,11 @@ from depotlens.graph.components import connected_components
 from depotlens.graph.cooccurrence import top_partners
 from depotlens.graph.property_graph import EdgeTable, PropertyGraph, VertexTable
 from depotlens.graph.reach import hops_from
-from depotlens.plans import network, network_sql
+from depotlens.plans import loading, network, network_sql
 from depotlens.sources.stored import StoredTable
 from depotlens.sources.workspace import materialize
 from tests.compare import assert_matches_sql
+from tests.feeds import rows_of, write_feeds
 from tests.plain import bag, frame
 
 LINKS = "basket bigint, item bigint"
@@ -80,6 +81,27 @@ def test_a_stored_graph_opens_again_and_is_not_doubled(spark, odd_feeds, tmp_pat
     assert ("source_id is not in purchase_orders",) in bag(rejected.select("reject_reason"))
 
 
+def test_delivered_edges_are_loaded_and_used_in_place_of_derived_ones(spark, tmp_path):
+    source = write_feeds(
+        tmp_path,
+        supply_items=rows_of("item_id", (1,), (2,)),
+        purchase_orders=rows_of("order_id", (5,)),
+        order_items=rows_of("order_item_id order_id item_id", (6, 5, 1)),
+        maintenance_logs=rows_of("log_id item_id", (7, 1), (7, 1)),
+        order_contains_item=rows_of("id order_id item_id", (1, 5, 2), (2, 9, 2)),
+        order_item_contains_item=[],
+        maintenance_log_for_item=rows_of("id log_id item_id", (1, 7, 2)),
+    )
+    assert bag(network.item_edge_counts(spark, source)) == {(1, 3): 1}
+    assert bag(network.item_edge_counts(spark, source, given_edges=True)) == {(2, 2): 1}
+    assert bag(network.item_maintenance_counts(spark, source, given_edges=True)) == {(2, 1): 1}
+    assert set(bag(loading.load_edge_tables(spark, source))) == {
+        ("order_contains_item", 2, 0, 1, 1),
+        ("order_item_contains_item", 0, 0, 0, 0),
+        ("maintenance_log_for_item", 1, 0, 0, 1),
+    }
+
+
 def test_components_join_up_across_tasks(spark):
     chain, star = list(range(1000, 1600)), [-(2**63), *range(300), 2**63 - 1]
     edges = [*pairwise(chain), *((star[5], leaf) for leaf in star), (5000, 5001), (5001, 5000)]

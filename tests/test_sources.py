@@ -118,6 +118,17 @@ def test_intermediates_lie_in_the_shared_folder_and_only_they_are_discarded(spar
     assert (shared / "someone else's").exists()
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_once(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert workspace.shared_folder(session) == workspace.shared_folder(session)
+    assert Path(chosen[-1]).parent == tmp_path
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

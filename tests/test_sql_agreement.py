@@ -22,6 +22,7 @@ WITHOUT_SQL = {
     "ingest_customer_questions",
     "label_new_items",
     "label_new_reviews",
+    "load_edge_tables",
     "load_personnel_and_shipment_items",
     "predict_delay_category",
     "predict_late_orders",
