@@ -5,8 +5,8 @@ A key is unique within its label, so an element is identified by label and key t
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from depotlens.session import run_concurrently
 from depotlens.sources.stored import StoredTable
 
 _IDENTITY = ("edge_label", "edge_id", "source_label", "source_id", "target_label", "target_id")
-_STORED_EDGE_COLUMNS = {"key": "edge_id", "source": "source_id", "target": "target_id"}
 
 
 @dataclass(frozen=True)
@@ -58,13 +57,11 @@ class PropertyGraph:
         self.vertex_tables = {table.label: table for table in vertices}
         self.edge_tables = {table.label: table for table in edges}
 
-    def vertices(self, with_properties: bool = True) -> DataFrame:
+    def vertices(self) -> DataFrame:
         """``vertex_label``, ``vertex_id`` and all properties, null where a label lacks one."""
         return union_all(
             _once(table).selectExpr(
-                f"'{table.label}' AS vertex_label",
-                f"{table.key} AS vertex_id",
-                *(table.properties if with_properties else ()),
+                f"'{table.label}' AS vertex_label", f"{table.key} AS vertex_id", *table.properties
             )
             for table in self.vertex_tables.values()
         )
@@ -116,9 +113,15 @@ class PropertyGraph:
         ends = self.match().selectExpr(
             "stack(2, source_label, source_id, 0, 1, target_label, target_id, 1, 0)"
         )
+        # The grouping merges a vertex's copies anyway, so they need no shuffle of their own.
+        everyone = (
+            table.rows.selectExpr(
+                f"'{label}' vertex_label", f"{table.key} vertex_id", "0 incoming", "0 outgoing"
+            )
+            for label, table in self.vertex_tables.items()
+        )
         return (
-            self.vertices(with_properties=False)
-            .selectExpr("*", "0 AS incoming", "0 AS outgoing")
+            union_all(everyone)
             .union(ends)
             .groupBy("vertex_label", "vertex_id")
             .agg(F.sum("incoming").alias("in_degree"), F.sum("outgoing").alias("out_degree"))
@@ -126,16 +129,16 @@ class PropertyGraph:
 
     def save_edges(self, folder: str) -> dict[str, StoredTable]:
         """Store a table per edge label. Rows with a missing end go to its quarantine."""
-        return self._store(folder, list(self.edge_tables))
+        return self._store(folder, self.edge_tables, self._checked_edges)
 
     def save(self, folder: str) -> dict[str, StoredTable]:
         """Store a table per label and then the definition, which ``open`` needs."""
-        tables = self._store(folder, [*self.edge_tables, *self.vertex_tables])
+        tables = self._store(folder, self.vertex_tables, _exposed)
+        stored_rows = {label: table.read() for label, table in tables.items()}
+        tables |= self._over(stored_rows).save_edges(folder)
         definition = {
             "vertices": [_definition(table) for table in self.vertex_tables.values()],
-            "edges": [
-                _definition(table) | _STORED_EDGE_COLUMNS for table in self.edge_tables.values()
-            ],
+            "edges": [_definition(table) for table in self.edge_tables.values()],
         }
         StoredTable(self._spark, f"{folder}/definition").create(properties=definition)
         return tables
@@ -157,34 +160,37 @@ class PropertyGraph:
     def _spark(self) -> SparkSession:
         return next(iter(self.vertex_tables.values())).rows.sparkSession
 
-    def _store(self, folder: str, labels: list[str]) -> dict[str, StoredTable]:
+    def _store(self, folder: str, tables: dict, rows_of: Callable) -> dict[str, StoredTable]:
         def store(label: str) -> StoredTable:
-            table = StoredTable(self._spark, f"{folder}/{label}")
-            if not table.exists():
-                table.replace(self._rows_to_store(label))
-            return table
-
-        return dict(zip(labels, run_concurrently(self._spark, store, labels)))
-
-    def _rows_to_store(self, label: str) -> DataFrame:
-        if label in self.vertex_tables:
-            table = self.vertex_tables[label]
-            return _once(table).select(*dict.fromkeys([table.key, *table.properties]))
-
-        table = self.edge_tables[label]
-        ids = {"edge_id": table.key, "source_id": table.source, "target_id": table.target}
-        layout = [*(f"{column} AS {name}" for name, column in ids.items()), *table.properties]
-        feed, rows = table.rows.selectExpr(*layout), _once(table).selectExpr(*layout)
-        columns, reasons = rows.columns, []
-        for role, end in (("source", table.source_label), ("target", table.target_label)):
-            if role == "target" or not self._starts_at_own_row(table):
-                known = self._end(end, role).withColumn(f"_has_{role}", F.lit(True))
-                rows = lookup(
-                    rows, known, f"{role}_id", "left", spread_by="edge_id", skewed_like=feed
-                )
-                reasons.append(F.when(F.isnull(f"_has_{role}"), f"{role}_id is not in {end}"))
-        checked = rows.select(*columns, join_reasons(reasons))
-        return with_verdict(checked, {name: F.col(name) for name in columns})
+            stored = StoredTable(self._spark, f"{folder}/{label}")
+            if not stored.exists():
+                stored.replace(rows_of(tables[label]))
+            return stored
+
+        return dict(zip(tables, run_concurrently(self._spark, store, tables)))
+
+    def _over(self, stored: dict[str, DataFrame]) -> PropertyGraph:
+        """This graph on its stored vertices, whose repeats need not be dropped a second time."""
+        moved = {id(table.rows): stored[label] for label, table in self.vertex_tables.items()}
+
+        def move(table: VertexTable | EdgeTable) -> VertexTable | EdgeTable:
+            rows = moved.get(id(table.rows))
+            complete = rows is not None and set(_columns(table)) <= set(rows.columns)
+            return replace(table, rows=rows, repeats=False) if complete else table
+
+        return PropertyGraph(
+            map(move, self.vertex_tables.values()), map(move, self.edge_tables.values())
+        )
+
+    def _checked_edges(self, table: EdgeTable) -> DataFrame:
+        ends = [] if self._starts_at_own_row(table) else [(table.source, table.source_label)]
+        rows, reasons = _exposed(table), []
+        for column, label in (*ends, (table.target, table.target_label)):
+            known = self._end(label, "end").selectExpr(f"end_id {column}", f"true _has_{column}")
+            rows = lookup(rows, known, column, "left", spread_by=table.key, skewed_like=table.rows)
+            reasons.append(F.when(F.isnull(f"_has_{column}"), f"{column} is not in {label}"))
+        checked = rows.select(*_columns(table), join_reasons(reasons))
+        return with_verdict(checked, {name: F.col(name) for name in _columns(table)})
 
     def _starts_at_own_row(self, table: EdgeTable) -> bool:
         """Whether each row is its edge's source, which then needs no join."""
@@ -261,5 +267,14 @@ def _once(table: VertexTable | EdgeTable) -> DataFrame:
     return table.rows.dropDuplicates([table.key]) if table.repeats else table.rows
 
 
+def _columns(table: VertexTable | EdgeTable) -> list[str]:
+    ends = (table.source, table.target) if isinstance(table, EdgeTable) else ()
+    return list(dict.fromkeys([table.key, *ends, *table.properties]))
+
+
+def _exposed(table: VertexTable | EdgeTable) -> DataFrame:
+    return _once(table).select(*_columns(table))
+
+
 def _definition(table: VertexTable | EdgeTable) -> dict:
     return {name: value for name, value in vars(table).items() if name not in ("rows", "repeats")}

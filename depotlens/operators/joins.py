@@ -21,6 +21,8 @@ from depotlens.operators.partitioning import (
 from depotlens.sources.workspace import materialize
 
 _MIN_LANES = 2048
+# Thinning pays once a table is this many times larger than what may be broadcast.
+_LOPSIDED = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -46,11 +48,16 @@ def lookup(
     execution. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     Finding those keys takes a scan. Where ``rows`` is costly to compute, name the feed that it
-    comes from as ``skewed_like``, and the key columns that it has are scanned there instead.
-    Set ``measure`` for a table that is likely far smaller than Spark can tell beforehand.
+    comes from as ``skewed_like``, and that is scanned instead. Set ``measure`` for a table that
+    is likely far smaller than Spark can tell beforehand.
     """
     limit = broadcast_limit(rows.sparkSession)
-    if input_bytes(rows) <= limit or estimated_bytes(table) <= limit:
+    if input_bytes(rows) <= limit:
+        if how != "inner" and input_bytes(table) > _LOPSIDED * limit:
+            # A small batch can't be broadcast into an outer join, but its keys can thin the table.
+            table = table.join(rows.select(on).distinct(), on, "left_semi")
+        return rows.join(table, on, how)
+    if estimated_bytes(table) <= limit:
         return rows.join(table, on, how)
     if measure and estimated_bytes(table := materialize(table)) <= limit:
         return rows.join(table, on, how)
@@ -73,12 +80,13 @@ def compare_blocks(
     """
 
     def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-        return (
+        copies = (
             rows.withColumnRenamed("block", f"_{own}")
             .withColumn(f"_{other}", F.expr(f"explode(sequence(0, int({other}_blocks) - 1))"))
             .drop("left_blocks", "right_blocks")
-            .groupBy(*within, "_left", "_right")
         )
+        # Naming the columns afresh keeps them apart where both sides come from one DataFrame.
+        return copies.toDF(*copies.columns).groupBy(*within, "_left", "_right")
 
     paired = tiles(left, "left", "right").cogroup(tiles(right, "right", "left"))
     return paired.applyInArrow(lambda one, other: compare(one, other), schema)
@@ -88,7 +96,7 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, salt: list[str], model: DataFrame
 ) -> DataFrame:
     # All sides must hash the same types to agree on which keys are salted.
-    types = {key: rows.schema[key].dataType.simpleString() for key in keys if key in model.columns}
+    types = {key: rows.schema[key].dataType.simpleString() for key in keys}
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in types)})"
     shares = hot_values(model, key_hash)
     if not shares:

@@ -91,8 +91,7 @@ def delivery_consistency_by_weight(spark: SparkSession, source: Source) -> DataF
         "item_id", "coalesce(lower(trim(weight_category)), '') AS category"
     )
     delays = dated_orders(spark, source).select("order_id", "supplier_id", "delay").dropna()
-    contents = OrderContents.read(spark, source).with_items(categories).with_orders(delays)
-    measured = contents.rows.drop("item_id").distinct()
+    measured = order_contents(spark, source, delays, categories).drop("item_id").distinct()
     return subgroup_consistency(measured, "supplier_id", "category", "delay").toDF(
         "supplier_id", "category_count", "delay_range", "delay_stddev", "overall_avg_delay"
     )
@@ -102,14 +101,14 @@ def approx_item_type_reach(spark: SparkSession, source: Source) -> DataFrame:
     """About how many distinct orders and suppliers each item type is linked to."""
     types = read_table(spark, source, "supply_items").select("item_id", "item_type")
     orders = read_table(spark, source, "purchase_orders").select("order_id", "supplier_id")
-    contents = OrderContents.read(spark, source).with_orders(orders).with_items(types)
+    contents = order_contents(spark, source, orders, types)
 
     def estimate(column: str) -> Column:
         sketch = F.hll_sketch_agg(column, _SKETCH_BITS)
         # A sketch that was never merged estimates from the order of its input. A union forgets it.
         return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
-    return contents.rows.groupBy("item_type").agg(
+    return contents.groupBy("item_type").agg(
         estimate("order_id").alias("approx_orders"),
         estimate("supplier_id").alias("approx_suppliers"),
     )
@@ -164,28 +163,15 @@ def shipment_status_counts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-class OrderContents:
-    """The distinct pairs of ``order_id`` and ``item_id`` that some line names, in ``rows``.
+def order_contents(
+    spark: SparkSession, source: Source, orders: DataFrame, items: DataFrame | None = None
+) -> DataFrame:
+    """Each of these ``orders`` once with each item on its lines, or with each of these ``items``.
 
-    One item may be on a great many orders, and one order may be huge, so every join is guarded.
+    One item may be on a great many orders, and one order may be huge, so both joins are guarded.
     """
-
-    def __init__(self, lines: DataFrame, rows: DataFrame | None = None):
-        self._lines = lines
-        self.rows = lines.select("order_id", "item_id").distinct() if rows is None else rows
-
-    @staticmethod
-    def read(spark: SparkSession, source: Source) -> OrderContents:
-        return OrderContents(read_table(spark, source, "order_items"))
-
-    def with_orders(self, orders: DataFrame) -> OrderContents:
-        """Keep the pairs of these orders, and add their columns."""
-        return self._with(orders, ["order_id"], "item_id")
-
-    def with_items(self, items: DataFrame, *more_keys: str) -> OrderContents:
-        """Keep the pairs of these items, and add their columns."""
-        return self._with(items, ["item_id", *more_keys], "order_id")
-
-    def _with(self, table: DataFrame, keys: list[str], other: str) -> OrderContents:
-        joined = lookup(self.rows, table, keys, spread_by=other, skewed_like=self._lines)
-        return OrderContents(self._lines, joined)
+    lines = read_table(spark, source, "order_items").select("order_id", "item_id")
+    pairs = lookup(lines.distinct(), orders, "order_id", spread_by="item_id", skewed_like=lines)
+    if items is None:
+        return pairs
+    return lookup(pairs, items, "item_id", spread_by="order_id", skewed_like=lines)

@@ -143,7 +143,9 @@ def upsert_procurement_documents(
             revision = F.struct(*REVISION_ORDER)
             stored = table.read().select("document_id", revision.alias("stored"))
             is_newer = F.isnull("stored") | (revision > F.col("stored"))
-            latest = latest.join(stored, "document_id", "left").where(is_newer).drop("stored")
+            # Only the revisions that the batch touches are shuffled, as they carry their text.
+            touched = stored.join(uploads.select("document_id").distinct(), "document_id")
+            latest = latest.join(touched, "document_id", "left").where(is_newer).drop("stored")
         changes = latest.withColumn("document_text_vector", embed("document_text", encoder))
         table.upsert(union_all([changes, checked.where(F.isnotnull(REASON))]), "document_id", batch)
     return table.read().drop("document_text")

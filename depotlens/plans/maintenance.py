@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from depotlens.embedding.columns import text_distance
 from depotlens.embedding.encoders import WORD_HASH, Encoder
+from depotlens.operators.joins import lookup
 from depotlens.operators.ranking import top_k_per_group
 from depotlens.operators.sequences import choose_cuts, with_predecessors
-from depotlens.plans.deliveries import OrderContents, dated_orders
+from depotlens.plans.deliveries import dated_orders, order_contents
 from depotlens.sources.feeds import Source, read_table
+from depotlens.sources.workspace import materialize
 
 __all__ = ["maintenance_after_orders", "overdue_maintenance", "recurring_faults"]
 
@@ -64,7 +66,7 @@ def maintenance_after_orders(spark: SparkSession, source: Source, days: int = 90
     """
     orders = dated_orders(spark, source).selectExpr("order_id", "unix_date(delivered_on) AS day")
     items = read_table(spark, source, "supply_items").select("item_id")
-    delivered = OrderContents.read(spark, source).with_orders(orders.where("day IS NOT NULL"))
+    delivered = materialize(order_contents(spark, source, orders.where("day IS NOT NULL")))
 
     # A log counts for deliveries from ``days`` before it, up to and including its own day.
     changes = (
@@ -74,7 +76,7 @@ def maintenance_after_orders(spark: SparkSession, source: Source, days: int = 90
     )
     so_far = Window.partitionBy("item_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     calendar = (
-        changes.union(delivered.rows.selectExpr("item_id", "day", "0"))
+        changes.union(delivered.selectExpr("item_id", "day", "0"))
         .groupBy("item_id", "day")
         .agg(F.sum("change").alias("net_change"), F.expr("bool_or(change = 0) AS has_delivery"))
         .withColumn("logs", F.sum("net_change").over(so_far))
@@ -83,8 +85,8 @@ def maintenance_after_orders(spark: SparkSession, source: Source, days: int = 90
         .select("item_id", "day", "logs")
     )
     return (
-        delivered.with_items(calendar, "day")
-        .rows.groupBy("order_id", F.date_from_unix_date("day").alias("delivered_on"))
+        lookup(delivered, calendar, ["item_id", "day"], spread_by="order_id")
+        .groupBy("order_id", F.date_from_unix_date("day").alias("delivered_on"))
         .agg(
             F.count("*").alias("item_count"),
             F.expr("count_if(logs > 0) AS serviced_items"),

@@ -27,7 +27,7 @@ from depotlens.graph.property_graph import EdgeTable, PropertyGraph, VertexTable
 from depotlens.graph.reach import hops_from
 from depotlens.operators.joins import lookup, union_all
 from depotlens.operators.ranking import top_k
-from depotlens.plans.deliveries import OrderContents
+from depotlens.plans.deliveries import order_contents
 from depotlens.schema import TABLES
 from depotlens.sources.feeds import Source, read_once, read_table
 from depotlens.sources.stored import REASON
@@ -139,11 +139,11 @@ def build_graph_edges(spark: SparkSession, source: Source, output: str | None =
         .read()
         .selectExpr(
             f"'{label}' AS edge_label",
-            "edge_id",
+            f"{edges.key} AS edge_id",
             f"'{edges.source_label}' AS source_label",
-            "source_id",
+            f"{edges.source} AS source_id",
             f"'{edges.target_label}' AS target_label",
-            "target_id",
+            f"{edges.target} AS target_id",
         )
         for label, edges in graph.edge_tables.items()
     )
@@ -250,8 +250,8 @@ def order_item_links(spark: SparkSession, source: Source) -> DataFrame:
     """Each known order as a ``basket``, once with each known ``item`` on its lines."""
     orders = read_table(spark, source, "purchase_orders").select("order_id")
     items = read_table(spark, source, "supply_items").select("item_id")
-    contents = OrderContents.read(spark, source).with_items(items).with_orders(orders)
-    return contents.rows.selectExpr("order_id AS basket", "item_id AS item")
+    contents = order_contents(spark, source, orders, items)
+    return contents.selectExpr("order_id AS basket", "item_id AS item")
 
 
 def _most_linked_items(graph: PropertyGraph, k: int) -> DataFrame:

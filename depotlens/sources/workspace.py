@@ -16,13 +16,18 @@ _SETTING = "spark.checkpoint.dir"
 _intermediate_folders: list[str] = []
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {_SETTING} to a folder that the whole cluster shares")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="depotlens-"))
     return context.getCheckpointDir()

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from depotlens.sources.workspace import materialized
+from depotlens.sources.workspace import is_local, materialized
 
 # State that never expires outgrows the heap, so it is kept in RocksDB unless the session chooses.
 _STATE_SETTINGS = {
@@ -47,9 +47,13 @@ def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
 def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
     """Start the query, and wait until it has caught up or, with an interval, is stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Stores of state are never merged as other partitions are, and one machine needs no 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         # A query takes its own copy of the settings when it starts.
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

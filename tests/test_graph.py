@@ -78,7 +78,7 @@ def test_a_stored_graph_opens_again_and_is_not_doubled(spark, odd_feeds, tmp_pat
     assert_matches_sql(graph.vertices(), network_sql.BUILD_GRAPH_VERTICES, odd_feeds)
     assert_matches_sql(graph.match(), network_sql.BUILD_GRAPH_EDGES, odd_feeds)
     rejected = StoredTable(spark, f"{tmp_path}/graph/order_contains_item").rejected()
-    assert ("source_id is not in purchase_orders",) in bag(rejected.select("reject_reason"))
+    assert ("order_id is not in purchase_orders",) in bag(rejected.select("reject_reason"))
 
 
 def test_delivered_edges_are_loaded_and_used_in_place_of_derived_ones(spark, tmp_path):

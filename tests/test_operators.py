@@ -52,6 +52,17 @@ def test_a_lookup_spreads_hot_and_null_keys_evenly(strained, lopsided):
     assert largest_share(joined) < 0.28
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_small_batch_thins_a_large_table_before_the_join(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
+    batch = frame(session, "id bigint, key bigint", [(1, 5), (2, 5), (3, None), (4, -1)])
+    table = session.range(100_000).selectExpr("id AS key", "id * 2 AS value")
+    joined = lookup(batch, table, "key", how, spread_by="id")
+    assert "LeftSemi" in joined._jdf.queryExecution().simpleString()
+    assert bag(joined) == bag(batch.join(table, "key", how))
+
+
 def test_a_long_sequence_is_cut_without_losing_a_pair(strained):
     draw = random.Random(0)
     keys = (draw.choice([1, 1, 1, draw.randrange(200)]) for _ in range(3000))

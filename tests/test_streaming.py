@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from depotlens.sources.stored import output_table
 from depotlens.streaming import edges, reports, results_sql, reviews
 from depotlens.streaming.runner import Pace
 from tests.compare import assert_matches_sql
-from tests.feeds import odd_tables, to_arrow
+from tests.feeds import odd_tables, rows_of, to_arrow
+from tests.plain import bag
 
 STREAMS = {
     reports.stream_embed_reports: ["shipment_reports"],
@@ -25,10 +28,11 @@ STREAMS = {
 
 def deliver(folder: Path, name: str, part: int, rows: list[dict]) -> None:
     """Later parts are stamped earlier, as files are that were copied with their times."""
-    file = folder / f"{name}.parquet" / f"part-{part}.parquet"
+    file = folder / f"{name}.parquet" / "_arriving"
     file.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(to_arrow(name, rows), file)
     os.utime(file, (0, 1_700_000_000 - part * 10_000_000))
+    file.rename(file.with_name(f"part-{part}.parquet"))
 
 
 def forget_last_commit(output: Path) -> None:
@@ -66,3 +70,31 @@ def restarted(spark, tmp_path_factory):
 def test_a_restarted_stream_ends_with_the_batch_result(restarted, odd_feeds, job):
     expected = getattr(results_sql, job.__name__.upper())
     assert_matches_sql(restarted[job].result(), expected, odd_feeds)
+
+
+def test_a_running_stream_rewrites_only_the_suppliers_that_changed(spark, tmp_path):
+    session, source, output = spark.newSession(), tmp_path / "in", str(tmp_path / "out")
+    table = output_table(session, output, "supplier_reliability")
+    deliver(source, "supply_items", 0, [])
+    deliver(source, "supplier_reviews", 0, rows_of("review_id supplier_id", (1, 1), (2, 2)))
+
+    def wait_for(epoch: int) -> None:
+        deadline = time.monotonic() + 180
+        while not table.holds("stream", epoch):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        running = pool.submit(reviews.stream_reliable_suppliers, session, str(source), output, pace)
+        try:
+            wait_for(0)
+            deliver(source, "supplier_reviews", 1, rows_of("review_id supplier_id", (3, 2)))
+            wait_for(1)
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert bag(running.result().select("supplier_id", "review_count")) == {(1, 1): 1, (2, 2): 1}
+    assert session.read.parquet(table.live_folders()[-1]).count() == 1
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
