@@ -15,10 +15,11 @@ _ROWS_IN_CACHE = 256
 def to_matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     """One row of doubles per vector. Anything but ``dimension`` finite numbers is missing.
 
-    The vectors are arrays of numbers, or doubles that ``pack`` has packed.
+    The vectors are arrays of numbers, or finite floats or doubles that ``pack`` has packed.
     """
     if vectors.type in (pa.binary(), pa.large_binary()):
-        return unpack(vectors, dimension, np.float64)
+        are_floats = len(vectors) and len(vectors[0].as_py()) == 4 * dimension
+        return np.asarray(unpack(vectors, dimension, np.float32 if are_floats else float), float)
     sized = pc.list_value_length(vectors).to_numpy(zero_copy_only=False) == dimension
     values = pc.list_flatten(vectors if sized.all() else vectors.filter(sized))
     values = values.to_numpy(zero_copy_only=False).reshape(-1, dimension)

@@ -40,11 +40,15 @@ def is_drawn(share: float | str, seed: int | str = 0) -> Column:
     return F.expr(f"xxhash64(id, {seed}) / pow(2, 64) + 0.5 <= {share}")
 
 
+def draw_points(points: DataFrame, count: int, wanted: int, seed: int = 0) -> pa.Table:
+    """At most ``wanted`` of the ``count`` points, at random."""
+    drawn = points.where(is_drawn(1.5 * wanted / max(count, 1), seed))
+    return drawn.orderBy(F.expr(f"xxhash64(id, {seed})")).limit(wanted).toArrow()
+
+
 def draw_vectors(points: DataFrame, count: int, wanted: int, dimension: int) -> np.ndarray:
-    """At most ``wanted`` of the ``count`` points, to find starting centres from."""
-    drawn = points.where(is_drawn(1.5 * wanted / max(count, 1)))
-    packed = drawn.orderBy(F.xxhash64("id")).limit(wanted).select("packed").toArrow()["packed"]
-    return unpack(packed, dimension)
+    """The vectors of such a draw, to find starting centres from."""
+    return unpack(draw_points(points, count, wanted)["packed"], dimension)
 
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:

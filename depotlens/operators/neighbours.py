@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -20,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.functions.matrices import pack, unit_rows, unpack
+from depotlens.functions.matrices import pack, to_vectors, unit_rows, unpack
 from depotlens.functions.ordering import ascending, score_key, score_keys
 from depotlens.operators.clustering import (
     POINTS_SCHEMA,
+    draw_points,
     draw_vectors,
     fit_centres,
     is_drawn,
@@ -32,10 +34,13 @@ from depotlens.operators.clustering import (
 from depotlens.operators.joins import compare_blocks, lookup
 from depotlens.operators.partitioning import lane
 from depotlens.operators.ranking import top_k_per_group
+from depotlens.operators.search import nearest_rows, similarity_measure
 from depotlens.sources.workspace import materialize
 
 _PLACED_SCHEMA = f"{POINTS_SCHEMA}, resides boolean, cells array<bigint>"
 _HITS_SCHEMA = "id bigint, neighbour_id bigint, similarity double"
+_AUDITED_POINTS = 128
+_FIRST_PROBES = 3
 _SAMPLE_PER_CELL = 32
 _ROWS_PER_BLOCK = 20_000
 _SCORES_PER_STEP = 1 << 18
@@ -46,28 +51,27 @@ def similar_points(
     k: int,
     dimension: int,
     *,
-    probes: int = 4,
+    recall: float = 0.92,
     cell_size: int = 400,
     fan_out: int = 2048,
 ) -> DataFrame:
     """``id``, ``hit_rank``, ``neighbour_id`` and true cosine ``similarity`` of ``k`` near points.
 
-    Each division makes up to ``fan_out`` cells of about ``cell_size`` points, and sends a
-    resident to ``probes`` of them. Every cell keeps more than ``k`` residents, so every point
-    gets its ``k`` neighbours if there are that many.
+    Each division makes up to ``fan_out`` cells of about ``cell_size`` points. Every cell keeps more
+    than ``k`` residents, so every point gets its ``k`` neighbours if there are that many.
+
+    How many cells a point must visit depends on the data. So a few points are searched exactly,
+    and the visits are doubled until they meet the share ``recall`` of their true neighbours.
     """
-    tree = _CellTree(k, dimension, probes, cell_size, fan_out)
-    placed = materialize(tree.place(materialize(points)))
-    crowding = math.inf
-    while True:
-        sizes = materialize(_cell_sizes(placed))
-        crowded = sizes.where(f"residents > {8 * cell_size}")
-        # The sum of squares falls with every division that separates anything. If it doesn't, the
-        # cells that are left are compared in full, block by block.
-        before, crowding = crowding, crowded.agg(F.expr("sum(pow(residents, 2))")).first()[0]
-        if not crowding or crowding >= before:
-            break
-        placed = materialize(tree.divide(placed, crowded))
+    points = materialize(points)
+    count = points.count()
+    true_pairs = _exact_sample(points, count, k, dimension)
+    tree = _CellTree(k, dimension, cell_size, fan_out, _FIRST_PROBES)
+    centres = tree.fit_root(points, count)
+    placed, sizes = tree.grow(points, centres)
+    while _share_met(placed, true_pairs) < recall and tree.visitor_probes < fan_out:
+        tree = replace(tree, probes=2 * tree.probes)
+        placed, sizes = tree.grow(points, centres)
     # A point's hits come from different tasks, so sorting them before the shuffle would cut none.
     hits = tree.compare(placed, sizes).repartition("id")
     order = ascending(score_key("-similarity"), "neighbour_id")
@@ -96,26 +100,74 @@ def _cell_sizes(placed: DataFrame) -> DataFrame:
     return _visits(placed).groupBy("cell").agg(*counts)
 
 
+def _exact_sample(points: DataFrame, count: int, k: int, dimension: int) -> list[tuple[int, int]]:
+    """The ids of at most ``_AUDITED_POINTS`` points, each with those of its true neighbours."""
+    drawn = draw_points(points, count, _AUDITED_POINTS, seed=1)
+    queries = drawn.set_column(1, "vector", to_vectors(unpack(drawn["packed"], dimension)))
+    hits = nearest_rows(
+        points,
+        points.sparkSession.createDataFrame(queries.rename_columns(["query_id", "vector"])),
+        key=["id"],
+        vector="packed",
+        measures={"similarity": similarity_measure()},
+        k=k + 1,
+        dimension=dimension,
+    )
+    return hits.where("query_id != id").select("query_id", "id").collect()
+
+
+def _share_met(placed: DataFrame, pairs: list[tuple[int, int]]) -> float:
+    """For how many of the pairs the first point visits the cell that the second lives in."""
+    if not pairs:
+        return 1.0
+    ids = ", ".join(str(point) for point in {point for pair in pairs for point in pair})
+    visits = _visits(placed.where(f"id IN ({ids})")).drop("packed").collect()
+    homes = {visit.id: visit.cell for visit in visits if visit.resides}
+    visited = {(visit.id, visit.cell) for visit in visits}
+    return sum((point, homes.get(other)) in visited for point, other in pairs) / len(pairs)
+
+
+@dataclass(frozen=True)
 class _CellTree:
-    """The steps of ``similar_points``, with the settings that they share."""
+    """The steps of ``similar_points``. In each division a resident goes to ``probes`` cells."""
+
+    k: int
+    dimension: int
+    cell_size: int
+    fan_out: int
+    probes: int
 
-    def __init__(self, k: int, dimension: int, probes: int, cell_size: int, fan_out: int):
-        self.k, self.dimension, self.probes = k, dimension, probes
-        self.cell_size, self.fan_out = cell_size, fan_out
-        self.sample_per_cell = max(_SAMPLE_PER_CELL, 4 * (k + 1))
+    @property
+    def visitor_probes(self) -> int:
+        return self.probes // _FIRST_PROBES
 
-    def place(self, points: DataFrame) -> DataFrame:
-        """The first division. Its centres are bounded by ``fan_out`` and go to every task."""
-        count = points.count()
+    @property
+    def sample_per_cell(self) -> int:
+        return max(_SAMPLE_PER_CELL, 4 * (self.k + 1))
+
+    def fit_root(self, points: DataFrame, count: int) -> np.ndarray:
+        """The centres of the first division, few enough to go to every task."""
         cells = min(count // self.cell_size + 1, self.fan_out)
         sample = draw_vectors(points, count, self.sample_per_cell * cells, self.dimension)
-        centres = self._fit(sample, cells) if count else None
+        return self._fit(sample, cells) if count else sample
+
+    def grow(self, points: DataFrame, centres: np.ndarray) -> tuple[DataFrame, DataFrame]:
+        """The placed points and the sizes of their cells, once no crowded cell can be divided."""
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield self._route(batch, centres, np.arange(len(centres)), resident=True)
 
-        return points.mapInArrow(route, _PLACED_SCHEMA)
+        placed, crowding = materialize(points.mapInArrow(route, _PLACED_SCHEMA)), math.inf
+        while True:
+            sizes = materialize(_cell_sizes(placed))
+            crowded = sizes.where(f"residents > {8 * self.cell_size}")
+            # The sum of squares falls with every division that separates anything. If it doesn't,
+            # the cells that are left are compared in full, block by block.
+            before, crowding = crowding, crowded.agg(F.expr("sum(pow(residents, 2))")).first()[0]
+            if not crowding or crowding >= before:
+                return placed, sizes
+            placed = materialize(self.divide(placed, crowded))
 
     def divide(self, placed: DataFrame, crowded: DataFrame) -> DataFrame:
         """Divide all crowded cells at once. Their centres are fitted and used on the executors."""
@@ -187,10 +239,11 @@ class _CellTree:
     def _route(
         self, rows: pa.Table, centres: np.ndarray, cells: np.ndarray, resident: bool
     ) -> pa.RecordBatch:
-        """A resident moves to its nearest cell and visits the next ones; a visitor follows one."""
+        """A resident moves to its nearest cell and visits the next ones; a visitor visits fewer."""
         rows = rows.sort_by("id")
         vectors = unpack(rows["packed"], self.dimension)
-        nearest = nearest_centres(unit_rows(vectors), centres, self.probes if resident else 1)
+        probes = self.probes if resident else self.visitor_probes
+        nearest = nearest_centres(unit_rows(vectors), centres, probes)
         # No centre separates equal vectors. But ties go to the smaller id, so only the first
         # k + 1 of them can be anyone's neighbour, and the others need only visit.
         same = pd.Series(rows["packed"].to_numpy(zero_copy_only=False))

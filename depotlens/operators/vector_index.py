@@ -32,11 +32,15 @@ from depotlens.sources.workspace import materialize
 
 MAX_CELLS = 4096
 _SAMPLE_PER_CELL = 32
+_MAX_LATE_SHARE = 0.08
 
 # A short vector is near to every query that has no close match. Filing vectors by their length as
 # well gathers the short ones in cells of their own, where a query can find them.
 _LENGTH_WEIGHT = 4.0
 
+# For each cell that is read at all: the queries that read it, and its place in the order of each.
+_Visitors = dict[int, tuple[np.ndarray, np.ndarray]]
+
 
 class VectorIndex:
     """The index in ``folder``: ``entries`` sorted by cell, and a summary of the ``cells``."""
@@ -64,12 +68,26 @@ class VectorIndex:
     ) -> DataFrame:
         """``query_id``, ``hit_rank``, ``id`` and ``distance`` of ``k`` near points per query.
 
-        A query reads ``probes`` cells, and more if they hold fewer than ``k`` points. The default
-        is three times the root of the number of cells.
+        A query reads its ``probes`` most promising cells, and more if they hold fewer than ``k``
+        points. By default that starts at three times the root of the number of cells, and doubles
+        while the later half of the cells read still gives a notable share of the hits.
         """
+        cells = _Cells(self.cells.read().toArrow(), self.dimension)
+        if probes:
+            return self._probe(queries, k, cells, probes, max_broadcast).drop("choice")
+        probes = math.ceil(3 * math.sqrt(len(cells.ids)))
+        while True:
+            hits = materialize(self._probe(queries, k, cells, probes, max_broadcast))
+            late_share = hits.selectExpr(f"avg(int(choice >= {probes / 2}))").first()[0] or 0
+            if late_share <= _MAX_LATE_SHARE or probes >= len(cells.ids):
+                return hits.drop("choice")
+            probes *= 2
+
+    def _probe(
+        self, queries: DataFrame, k: int, cells: _Cells, probes: int, max_broadcast: int
+    ) -> DataFrame:
+        """The hits, each with the place of its cell in its query's order as ``choice``."""
         dimension = self.dimension
-        cells = _Cells(self.cells.read().toArrow(), dimension)
-        probes = probes or math.ceil(3 * math.sqrt(len(cells.ids)))
         entries = self.entries.read()
         few = take_queries(usable_queries(queries, dimension), dimension, max_broadcast)
         if few is not None:
@@ -87,11 +105,11 @@ class VectorIndex:
             for hits in kept:
                 yield pa.RecordBatch.from_pandas(hits.drop(columns="order"), preserve_index=False)
 
-        schema = "query_id bigint, id bigint, distance double"
+        schema = "query_id bigint, id bigint, distance double, choice bigint"
         hits = scan_with_queries(entries, queries, best_of_task, schema, dimension, max_broadcast)
         order = ascending(score_key("distance"), "id")
         ranked = top_k_per_group(hits, ["query_id"], order, k, "hit_rank")
-        return ranked.select("query_id", "hit_rank", "id", "distance")
+        return ranked.select("query_id", "hit_rank", "id", "distance", "choice")
 
 
 class _Cells:
@@ -104,15 +122,13 @@ class _Cells:
         self.means = totals[:, :dimension] / self.sizes[:, None]
         self.mean_squares = totals[:, dimension] / self.sizes
 
-    def visitors(self, queries: np.ndarray, probes: int, k: int) -> dict[int, np.ndarray]:
-        """For each cell that is read at all, the positions of the queries that read it."""
+    def visitors(self, queries: np.ndarray, probes: int, k: int) -> _Visitors:
         # This orders the cells by the mean squared distance from the query to their points.
         order = np.argsort(self.mean_squares - 2 * queries @ self.means.T, axis=1, kind="stable")
         points_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
-        wanted = (np.arange(len(self.ids)) < probes) | (points_before < k)
-        reads = np.zeros(order.shape, bool)
-        np.put_along_axis(reads, order, wanted, axis=1)
-        return {int(cell): np.flatnonzero(by) for cell, by in zip(self.ids, reads.T) if by.any()}
+        query, choice = np.nonzero((np.arange(len(self.ids)) < probes) | (points_before < k))
+        by_cell = pd.Series(query).groupby(self.ids[order[query, choice]]).indices
+        return {int(cell): (query[reads], choice[reads]) for cell, reads in by_cell.items()}
 
 
 def _with_length(vectors: np.ndarray) -> np.ndarray:
@@ -150,7 +166,7 @@ def _best_of_batch(
     batch: pa.RecordBatch,
     query_ids: np.ndarray,
     queries: np.ndarray,
-    visitors: dict[int, np.ndarray],
+    visitors: _Visitors,
     k: int,
 ) -> Iterator[pd.DataFrame]:
     batch = batch.sort_by([("cell", "ascending"), ("id", "ascending")])
@@ -158,8 +174,14 @@ def _best_of_batch(
     cells, starts = np.unique(batch["cell"].to_numpy(), return_index=True)
     for cell, start, end in zip(cells, starts, [*starts[1:], len(batch)]):
         if cell in visitors:
-            asking = visitors[cell]
+            asking, choices = visitors[cell]
             distances = euclidean_distances(queries[asking], vectors[start:end].astype(np.float64))
             query, point = best_columns(-distances, k)
-            hits = {"query_id": query_ids[asking[query]], "id": ids[start + point]}
-            yield pd.DataFrame(hits | {"distance": distances[query, point]})
+            yield pd.DataFrame(
+                {
+                    "query_id": query_ids[asking[query]],
+                    "id": ids[start + point],
+                    "distance": distances[query, point],
+                    "choice": choices[query],
+                }
+            )

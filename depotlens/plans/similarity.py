@@ -29,7 +29,8 @@ def approx_report_search(
 ) -> DataFrame:
     """Answer all stored questions from an index of the reports, built unless ``output`` has one.
 
-    More ``probes`` find more of the true nearest reports, and read more of the index.
+    ``probes`` fixes how many cells of the index a question reads; more find more of the truly
+    nearest reports. By default the search widens for as long as that still pays.
     """
     index = VectorIndex(spark, f"{output_folder(spark, output)}/report_index", dimension)
     index.build(_points(spark, source, "shipment_reports", dimension))
@@ -41,12 +42,15 @@ def approx_similar_reviews(
     spark: SparkSession,
     source: Source,
     k: int = 5,
-    probes: int = 4,
+    recall: float = 0.92,
     dimension: int = FEED_DIMENSION,
 ) -> DataFrame:
-    """For every review, other reviews that report the same experience, by cosine similarity."""
+    """For every review, other reviews that report the same experience, by cosine similarity.
+
+    The search widens until, on a sample, the share ``recall`` of hits are the truly most similar.
+    """
     reviews = _points(spark, source, "supplier_reviews", dimension)
-    hits = similar_points(reviews, k, dimension, probes=probes)
+    hits = similar_points(reviews, k, dimension, recall=recall)
     return hits.withColumnsRenamed({"id": "review_id", "neighbour_id": "similar_review_id"})
 
 

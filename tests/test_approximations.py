@@ -99,6 +99,19 @@ def test_a_third_of_the_reviews_may_be_copies(strained, tmp_path):
     assert review_recall(hits, folder) >= 0.9
 
 
+def test_both_searches_widen_on_vectors_without_any_clusters(spark, tmp_path):
+    vectors = list(enumerate(np.random.default_rng(0).normal(size=(3030, 96)).tolist()))
+    folder = write_feeds(
+        tmp_path,
+        user_questions=rows_of("question_id question_vector", *vectors[:30]),
+        supplier_reviews=rows_of("review_id supply_review_vector", *vectors[30:1030]),
+        shipment_reports=rows_of("report_id report_text_vector", *vectors[30:]),
+    )
+    similar = neighbours.similar_points(review_points(spark, folder), 5, 96, cell_size=80)
+    assert review_recall(similar, folder) >= 0.9
+    assert report_recall(similarity.approx_report_search(spark, folder), folder) >= 0.9
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_a_few_vectors_are_all_returned(spark, tmp_path, count):
     vectors = [(key, vector(1, key)) for key in range(count)]
