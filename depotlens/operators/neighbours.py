@@ -14,11 +14,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from depotlens.functions.matrices import pack, to_vectors, unit_rows, unpack
@@ -35,6 +36,7 @@ from depotlens.operators.joins import compare_blocks, lookup
 from depotlens.operators.partitioning import lane
 from depotlens.operators.ranking import top_k_per_group
 from depotlens.operators.search import nearest_rows, similarity_measure
+from depotlens.session import run_concurrently
 from depotlens.sources.workspace import materialize
 
 _PLACED_SCHEMA = f"{POINTS_SCHEMA}, resides boolean, cells array<bigint>"
@@ -65,9 +67,12 @@ def similar_points(
     """
     points = materialize(points)
     count = points.count()
-    true_pairs = _exact_sample(points, count, k, dimension)
     tree = _CellTree(k, dimension, cell_size, fan_out, _FIRST_PROBES)
-    centres = tree.fit_root(points, count)
+    centres, true_pairs = run_concurrently(
+        points.sparkSession,
+        lambda step: step(points, count),
+        [tree.fit_root, partial(_exact_sample, k=k, dimension=dimension)],
+    )
     placed, sizes = tree.grow(points, centres)
     while _share_met(placed, true_pairs) < recall and tree.visitor_probes < fan_out:
         tree = replace(tree, probes=2 * tree.probes)
@@ -100,8 +105,11 @@ def _cell_sizes(placed: DataFrame) -> DataFrame:
     return _visits(placed).groupBy("cell").agg(*counts)
 
 
-def _exact_sample(points: DataFrame, count: int, k: int, dimension: int) -> list[tuple[int, int]]:
-    """The ids of at most ``_AUDITED_POINTS`` points, each with those of its true neighbours."""
+def _exact_sample(points: DataFrame, count: int, k: int, dimension: int) -> list[Row]:
+    """Up to ``_AUDITED_POINTS`` points with their true neighbours.
+
+    A neighbour is ``replaceable`` if a point that is not among them is just as similar.
+    """
     drawn = draw_points(points, count, _AUDITED_POINTS, seed=1)
     queries = drawn.set_column(1, "vector", to_vectors(unpack(drawn["packed"], dimension)))
     hits = nearest_rows(
@@ -110,21 +118,25 @@ def _exact_sample(points: DataFrame, count: int, k: int, dimension: int) -> list
         key=["id"],
         vector="packed",
         measures={"similarity": similarity_measure()},
-        k=k + 1,
+        k=k + 2,
         dimension=dimension,
     )
-    return hits.where("query_id != id").select("query_id", "id").collect()
+    score, of_query = score_key("similarity"), Window.partitionBy("query_id", "ranked_by")
+    runner_up = F.max(F.when(F.col("hit_rank") == k + 2, score)).over(of_query)
+    marked = hits.withColumn("replaceable", score == runner_up)
+    return marked.where(f"query_id != id AND hit_rank <= {k + 1}").collect()
 
 
-def _share_met(placed: DataFrame, pairs: list[tuple[int, int]]) -> float:
+def _share_met(placed: DataFrame, pairs: list[Row]) -> float:
     """For how many of the pairs the first point visits the cell that the second lives in."""
     if not pairs:
         return 1.0
-    ids = ", ".join(str(point) for point in {point for pair in pairs for point in pair})
+    ids = ", ".join(f"{pair.query_id}, {pair.id}" for pair in pairs)
     visits = _visits(placed.where(f"id IN ({ids})")).drop("packed").collect()
     homes = {visit.id: visit.cell for visit in visits if visit.resides}
     visited = {(visit.id, visit.cell) for visit in visits}
-    return sum((point, homes.get(other)) in visited for point, other in pairs) / len(pairs)
+    met = [pair.replaceable or (pair.query_id, homes.get(pair.id)) in visited for pair in pairs]
+    return sum(met) / len(met)
 
 
 @dataclass(frozen=True)

@@ -90,9 +90,10 @@ def test_crowded_cells_are_divided_and_compared_in_blocks(spark, medium_feeds, m
     assert review_recall(hits, medium_feeds) >= 0.85
 
 
-def test_a_third_of_the_reviews_may_be_copies(strained, tmp_path):
+@pytest.mark.parametrize("scales", [np.ones(300), np.linspace(1, 3, 300)], ids=["equal", "scaled"])
+def test_a_third_of_the_reviews_may_be_copies(strained, tmp_path, scales):
     vectors = np.random.default_rng(0).normal(size=(900, 4))
-    vectors[::3] = vectors[0]
+    vectors[::3] = np.outer(scales, vectors[0])
     reviews = rows_of("review_id supply_review_vector", *enumerate(vector(*v) for v in vectors))
     folder = write_feeds(tmp_path, supplier_reviews=reviews)
     hits = neighbours.similar_points(review_points(strained, folder), 5, 96, cell_size=15)
