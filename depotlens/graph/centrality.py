@@ -1,75 +1,132 @@
-"""PageRank (Brin and Page, 1998) for the items of a graph of baskets and items."""
+"""PageRank (Brin and Page, 1998) for the items of a graph of baskets and items.
+
+A join and a grouping per iteration would shuffle a row for every link, twenty times over. Instead
+the links are cut once into blocks of bounded size, so that a hub simply lies in many blocks
+(Gonzalez et al., 2012). Each block adds up what its vertices receive, the partial sums meet by
+vertex, and the new scores go back. Both shuffles carry parcels of many vertices per row.
+
+A basket of ordinary size lies wholly in one block, where its score needs no shuffle at all.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.joins import lookup
 from depotlens.operators.partitioning import lane
-from depotlens.session import run_concurrently
 from depotlens.sources.workspace import materialize
 
-LINKS_PER_LIST = 50_000
-_STEPS_PER_CHECKPOINT = 5
+LINKS_PER_BLOCK = 500_000
+_MIN_LINKS_PER_BLOCK = 25_000
+_EXCHANGES_PER_CHECKPOINT = 5
+_BLOCKS = "block int, parcel array<struct<basket:bigint, item:bigint>>"
+_SUMS = "block int, owner int, parcel array<struct<vertex:bigint, received:double, links:bigint>>"
+_SHARES = "block int, parcel array<struct<vertex:bigint, share:double>>"
 
 
 def item_page_rank(
     links: DataFrame,
     iterations: int = 20,
     damping: float = 0.85,
-    links_per_list: int = LINKS_PER_LIST,
+    links_per_block: int = LINKS_PER_BLOCK,
 ) -> DataFrame:
     """``item``, its ``degree`` and its ``score``, from distinct links of ``basket`` and ``item``.
 
     All vertices start at 1 and are updated at once. The items' last scores depend only on the
     baskets' scores of the iteration before, and so on back, so each iteration computes one side.
     """
-    sides = [("item", "basket"), ("basket", "item")]
-    lists = run_concurrently(
-        links.sparkSession, lambda side: _NeighbourLists(links, *side, links_per_list), sides
+    total, cores = links.count(), links.sparkSession.sparkContext.defaultParallelism
+    count = max(total // links_per_block + 1, min(total // _MIN_LINKS_PER_BLOCK, cores), 2)
+    huge = materialize(links.groupBy("basket").count().where(f"count > {links_per_block // 8}"))
+    blocks = materialize(_cut(links, huge, count))
+    from_items = ["item", "basket", "item"] if huge.isEmpty() else ["item", "basket"]
+
+    # What a vertex receives counts for nothing before the first iteration, so its score is 1.
+    side, weight, exchanges = "basket" if iterations % 2 else "item", 0.0, 0
+    sums = _pass_on(blocks, None, [side], count, damping)
+    while iterations:
+        if exchanges == _EXCHANGES_PER_CHECKPOINT:
+            sums, exchanges = materialize(sums), 0
+        path = from_items if side == "item" else ["basket", "item"]
+        sums = _pass_on(blocks, _shares(sums, weight), path, count, damping)
+        side, weight = path[-1], damping
+        iterations -= len(path) - 1
+        exchanges += 1
+    return (
+        sums.selectExpr("inline(parcel)")
+        .groupBy(F.col("vertex").alias("item"))
+        .agg(F.sum("links").alias("degree"), _score(F.sum("received"), weight).alias("score"))
     )
-    scores = None
-    for remaining in range(iterations, 0, -1):
-        scores = (
-            lists[remaining % 2]
-            .with_scores(scores)
-            .selectExpr("explode(neighbours) AS vertex", "score / degree AS share")
-            .groupBy("vertex")
-            .agg(F.expr(f"{1 - damping!r}D + {damping!r}D * sum(share) AS score"))
-        )
-        if remaining % _STEPS_PER_CHECKPOINT == 0 and remaining < iterations:
-            scores = materialize(scores)
-    scored = lists[0].with_scores(scores).dropDuplicates(["vertex"])
-    return scored.selectExpr("vertex AS item", "degree", "score")
-
-
-class _NeighbourLists:
-    """The links of one side as arrays, so that a join handles a row per vertex and not per link.
-
-    A hub's neighbours are cut into several lists of about ``size``, which join in different tasks.
+
+
+def _score(received: Column | pd.Series, damping: float) -> Column | pd.Series:
+    return 1 - damping + damping * received
+
+
+def _cut(links: DataFrame, huge: DataFrame, count: int) -> DataFrame:
+    """One row per block, with its links as a parcel. Only ``huge`` baskets span several blocks."""
+
+    def gather(rows: pa.Table) -> pa.Table:
+        return _wrap(rows.drop_columns("block").to_pandas(), "block", rows["block"].to_numpy())
+
+    block = lane(["basket", "if(count IS NULL, 0, item)"], count).alias("block")
+    dealt = lookup(links, huge, "basket", "left", spread_by="item").select(block, "basket", "item")
+    return dealt.groupBy("block").applyInArrow(gather, _BLOCKS)
+
+
+def _pass_on(
+    blocks: DataFrame, shares: DataFrame | None, path: list[str], owners: int, damping: float
+) -> DataFrame:
+    """In each block, send the shares of the first side of ``path`` on to its last side.
+
+    Without ``shares`` nothing is sent, and the result only counts each vertex's links.
     """
 
-    def __init__(self, links: DataFrame, side: str, other: str, size: int):
-        links = links.selectExpr(f"{side} AS vertex", f"{other} AS neighbour")
-        hubs = materialize(links.groupBy("vertex").count().where(f"count > {size}"))
-        hubs = hubs.withColumn("parts", F.expr(f"int(ceil(count / {size}))"))
-        self._hubs = None if hubs.isEmpty() else hubs.drop("count")
-        self._lists = materialize(
-            lookup(links, hubs, "vertex", "left", spread_by="neighbour")
-            .withColumn("part", lane(["neighbour"], "coalesce(parts, 1)"))
-            .groupBy("vertex", "part", "count")
-            .agg(F.collect_list("neighbour").alias("neighbours"))
-            .selectExpr("vertex", "part", "neighbours", "coalesce(count, size(neighbours)) degree")
-        )
-
-    def with_scores(self, scores: DataFrame | None) -> DataFrame:
-        if scores is None:
-            return self._lists.withColumn("score", F.lit(1.0))
-        # A merge join lets all iterations of one job share a single shuffle of the lists.
-        if self._hubs is None:
-            return self._lists.join(scores.hint("merge"), "vertex")
-        copied = scores.join(self._hubs, "vertex", "left").selectExpr(
-            "vertex", "score", "explode(sequence(0, coalesce(parts, 1) - 1)) AS part"
-        )
-        return self._lists.join(copied.hint("merge"), ["vertex", "part"])
+    def add_up(block: pa.Table, parcels: pa.Table | None = None) -> pa.Table:
+        links, sides = _open(block).assign(share=0.0), path
+        if parcels is not None:
+            links["share"] = links[path[0]].map(_open(parcels).set_index("vertex").share)
+            sides = path[1:]
+        for side in sides[:-1]:
+            arriving = links.groupby(side, sort=False).share
+            links["share"] = _score(arriving.transform("sum"), damping) / arriving.transform("size")
+        sums = links.groupby(sides[-1], sort=False).share.agg(received="sum", links="size")
+        owner = pd.util.hash_array(sums.index.to_numpy()) % owners
+        sent = _wrap(sums.reset_index(names="vertex"), "owner", owner)
+        return sent.add_column(0, "block", pa.repeat(block["block"][0], len(sent)))
+
+    # Naming the columns afresh keeps them apart from those of the iterations before.
+    by_block = blocks.toDF(*blocks.columns).groupBy("block")
+    if shares is None:
+        return by_block.applyInArrow(lambda block: add_up(block), _SUMS)
+    return by_block.cogroup(shares.groupBy("block")).applyInArrow(add_up, _SUMS)
+
+
+def _shares(sums: DataFrame, damping: float) -> DataFrame:
+    """Complete each vertex's score, and tell its blocks how much it sends along each link."""
+
+    def complete(parcels: pa.Table) -> pa.Table:
+        parts = _open(parcels)
+        totals = parts.groupby("vertex", sort=False).transform("sum")
+        shares = parts[["vertex"]].assign(share=_score(totals.received, damping) / totals.links)
+        senders = parcels["block"].take(parcels["parcel"].combine_chunks().value_parent_indices())
+        return _wrap(shares, "block", senders.to_numpy())
+
+    return sums.groupBy("owner").applyInArrow(complete, _SHARES)
+
+
+def _wrap(rows: pd.DataFrame, address: str, addresses: np.ndarray) -> pa.Table:
+    """One ``parcel`` of rows for each distinct address."""
+    order = np.argsort(addresses, kind="stable")
+    distinct, starts = np.unique(addresses[order], return_index=True)
+    contents = pa.RecordBatch.from_pandas(rows, preserve_index=False).take(order).to_struct_array()
+    parcels = pa.ListArray.from_arrays(np.append(starts, len(rows)), contents)
+    return pa.table({address: distinct.astype(np.int32), "parcel": parcels})
+
+
+def _open(parcels: pa.Table) -> pd.DataFrame:
+    return pa.Table.from_struct_array(parcels["parcel"].combine_chunks().flatten()).to_pandas()

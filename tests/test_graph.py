@@ -111,8 +111,8 @@ def test_components_join_up_across_tasks(spark):
     assert found.count() == len(star) + len(chain) + 2
 
 
-@pytest.mark.parametrize("iterations", [0, 3])
-def test_page_rank_is_unchanged_by_cutting_hubs(spark, iterations):
+@pytest.mark.parametrize(("iterations", "block"), [(0, 80), (3, 80), (3, 10_000)])
+def test_page_rank_is_unchanged_by_cutting_hubs(spark, iterations, block):
     links = tangled_links()
     ends = [(("basket", basket), ("item", item)) for basket, item in links]
     around = grouped([*ends, *(pair[::-1] for pair in ends)])
@@ -120,7 +120,7 @@ def test_page_rank_is_unchanged_by_cutting_hubs(spark, iterations):
     for _ in range(iterations):
         shares = {vertex: score / len(around[vertex]) for vertex, score in scores.items()}
         scores = {v: 0.15 + 0.85 * sum(shares[n] for n in around[v]) for v in around}
-    ranked = item_page_rank(frame(spark, LINKS, links), iterations, links_per_list=10).collect()
+    ranked = item_page_rank(frame(spark, LINKS, links), iterations, links_per_block=block).collect()
     assert sorted(map(tuple, ranked)) == [
         (vertex[1], len(around[vertex]), pytest.approx(score))
         for vertex, score in sorted(scores.items())
