@@ -60,8 +60,8 @@ def _sorted(table: pa.Table) -> pa.Table:
         if kind == "double":
             rough[name] = pc.round(table[name], 6)
         elif kind == "list<float>":
-            starts = pc.list_slice(table[name], 0, 1).to_pylist()
-            rough[name] = pa.array([start[0] if start else None for start in starts], pa.float32())
+            starts = pc.list_slice(table[name], 0, 8).to_pylist()
+            rough[name] = pa.array([str(start) for start in starts], pa.string())
         else:
             exact[name] = table[name]
     keys = pa.table(exact | rough)
