@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.joins import lookup
-from depotlens.sources.workspace import materialize
+from depotlens.sources.workspace import discard, materialize
 
 EDGES_PER_STEP = 2_000_000
 
@@ -31,18 +31,21 @@ def connected_components(edges: DataFrame, edges_per_step: int = EDGES_PER_STEP)
     levels = []
     for level in count():
         stars = materialize(_contract(edges.toDF("one", "other"), level, edges_per_step))
-        levels.append(stars.selectExpr("vertex", "centre AS component"))
+        levels.append(stars)
         edges = stars.selectExpr("centre", "explode(other_centres)")
         if edges.isEmpty():
             break
         edges = edges.distinct()
 
-    components = levels.pop()
-    while levels:
-        merged = components.toDF("component", "_merged")
-        components = lookup(levels.pop(), merged, "component", "left", spread_by="vertex")
-        components = components.selectExpr("vertex", "coalesce(_merged, component) AS component")
-        components = materialize(components)
+    written = levels.pop()
+    components = written.selectExpr("vertex", "centre AS component")
+    for stars in reversed(levels):
+        merged = components.toDF("centre", "_merged")
+        merged = lookup(stars.drop("other_centres"), merged, "centre", "left", spread_by="vertex")
+        merged = merged.selectExpr("vertex", "coalesce(_merged, centre) AS component")
+        components = materialize(merged)
+        discard(written, stars)
+        written = components
     return components
 
 
@@ -52,9 +55,9 @@ def _contract(edges: DataFrame, seed: int, edges_per_step: int) -> DataFrame:
         for batch in batches:
             held = pa.concat_tables([held, pa.table(batch).cast(held.schema)])
             while len(held) >= edges_per_step:
-                yield _stars(held[:edges_per_step], seed)
+                yield spanning_stars(held[:edges_per_step], seed)
                 held = held[edges_per_step:]
-        yield _stars(held, seed)
+        yield spanning_stars(held, seed)
 
     both_ways = edges.selectExpr("stack(2, one, other, other, one) AS (one, other)")
     # Rebalancing keeps a vertex's edges together where it can, and splits those of a hub. The
@@ -71,7 +74,7 @@ def _contract(edges: DataFrame, seed: int, edges_per_step: int) -> DataFrame:
     )
 
 
-def _stars(edges: pa.Table, seed: int) -> pa.RecordBatch:
+def spanning_stars(edges: pa.Table, seed: int = 0) -> pa.RecordBatch:
     """Each vertex of these edges, with the vertex of smallest hash that they connect it to."""
     ends = np.concatenate([edges["one"].to_numpy(), edges["other"].to_numpy()])
     codes, vertices = pd.factorize(ends)

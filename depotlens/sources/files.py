@@ -19,11 +19,18 @@ class Location:
         """The address with its scheme spelled out."""
         return self._system.makeQualified(self._path).toUri().toString()
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme. Unlike ``uri`` it escapes nothing."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def count_entries(self) -> int:
-        return len(self._system.listStatus(self._path)) if self.exists() else 0
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it doesn't exist."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -8,7 +8,6 @@ has one writer at a time.
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from dataclasses import asdict, dataclass, field
@@ -20,6 +19,7 @@ from pyspark.sql.types import DataType, StructType
 
 from depotlens.schema import TABLES
 from depotlens.sources.files import Location
+from depotlens.sources.versions import latest_version, publish_version
 from depotlens.sources.workspace import output_folder
 
 # Columns that a batch may carry beside the table's own. Rows with a reason go to the quarantine.
@@ -195,10 +195,7 @@ class StoredTable:
         return [folder] if self._at(folder).exists() else []
 
     def _latest(self) -> _Version:
-        number = self._at("_versions").count_entries()
-        if not number:
-            return _Version()
-        return _Version(**json.loads(self._at(f"_versions/{number}.json").read_text()))
+        return _Version(**latest_version(self.spark, self.path))
 
     def _published(self) -> _Version:
         version = self._latest()
@@ -210,9 +207,7 @@ class StoredTable:
         version.number += 1
         if batch:
             version.batches[batch] = epoch
-        draft = self._at(f"_draft-{uuid.uuid4().hex}.json")
-        draft.write_text(json.dumps(asdict(version)))
-        draft.rename_to(self._at(f"_versions/{version.number}.json"))
+        publish_version(self.spark, self.path, asdict(version))
         _log.info("published version %d of %s (batch %s)", version.number, self.path, batch)
 
     def _at(self, name: str) -> Location:

@@ -5,15 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depotlens.sources.files import Location
 
 _SETTING = "spark.checkpoint.dir"
-_intermediate_folders: list[str] = []
+_intermediates: dict[str, DataFrame] = {}
+_on_the_way: ContextVar[list[DataFrame]] = ContextVar("on_the_way")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -52,23 +54,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
     rows.write.parquet(folder)
-    _intermediate_folders.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    _intermediates[folder] = written = spark.read.schema(rows.schema).parquet(folder)
+    _on_the_way.get([]).append(written)
+    return written
+
+
+def materialize_only(compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove what it materialized on the way."""
+    steps: list[DataFrame] = []
+    outside = _on_the_way.set(steps)
+    try:
+        rows = compute()
+    finally:
+        _on_the_way.reset(outside)
+    written = materialize(rows)
+    discard(*steps)
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned. Any other is left alone."""
+    for folder, written in list(_intermediates.items()):
+        if any(written is table for table in tables):
+            Location(_intermediates.pop(folder).sparkSession, folder).delete()
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a ``with`` block, after which the files are removed."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    rows.write.parquet(folder)
+    written = materialize(rows)
     try:
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield written
     finally:
-        Location(spark, folder).delete()
+        discard(written)
 
 
 def discard_intermediates(spark: SparkSession) -> None:
     """Remove what ``materialize`` wrote in this process. Call it once all results are consumed."""
-    while _intermediate_folders:
-        Location(spark, _intermediate_folders.pop()).delete()
+    while _intermediates:
+        Location(spark, _intermediates.popitem()[0]).delete()
