@@ -47,6 +47,7 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     fields, items = typed("object", "map<string, variant>"), typed("array", "array<variant>")
     string, number = typed("string", "string"), typed("number", "double")
     others = F.map_filter(fields, lambda name, _: ~name.isin(list(schema.get("properties", ()))))
+    is_closed = F.size(others) == 0
 
     def has_type(kind: str) -> Column:
         return (number % 1).eqNullSafe(0) if kind == "integer" else text.rlike(_TYPES[kind])
@@ -60,7 +61,7 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
         "enum": lambda constants: _any(map(equals, constants)),
         "anyOf": lambda options: _any(F.size(violations(value, one)) == 0 for one in options),
         "required": lambda names: ~_any(~F.map_contains_key(fields, name) for name in names),
-        "additionalProperties": lambda allowed: F.lit(allowed) | (F.array_size(F.map_keys(others)) == 0),
+        "additionalProperties": lambda allowed: F.lit(allowed) | others.isNull() | is_closed,
         "minimum": lambda bound: number >= bound,
         "maximum": lambda bound: number <= bound,
         "exclusiveMinimum": lambda bound: number > bound,

@@ -124,7 +124,8 @@ class LineIndex:
         if target:
             runs = [self._read(run, state) for level in state.levels[: target + 1] for run in level]
             merged = union_all(runs).repartition(state.buckets, *_HASH).distinct()
-            state.levels[: target + 1] = [*([] for _ in range(target)), [self._write(merged, state)]]
+            state.levels[: target + 1] = [[] for _ in range(target + 1)]
+            state.levels[target].append(self._write(merged, state))
 
     def _state(self) -> _State:
         return _State(**(latest_version(self._spark, self.folder) or asdict(self._new)))

@@ -81,11 +81,9 @@ def mix_sources(
     ]
     streams = _small_table(spark, streams, "stream: string, share: bigint, total: bigint")
     placed = _end_to_end(in_streams(rows), cells).join(F.broadcast(streams), "number")
-    return _scheduled(
-        _in_blocks(placed, block_size, epochs),
-        streams.withColumn("blocks", F.expr(f"(total * {epochs} + {block_size - 1}) div {block_size}")),
-        list(shares.values()),
-    )
+    blocks = F.expr(f"(total * {epochs} + {block_size - 1}) div {block_size} AS blocks")
+    stretches = _in_blocks(placed, block_size, epochs)
+    return _scheduled(stretches, streams.select("*", blocks), list(shares.values()))
 
 
 def mixed_documents(schedule: DataFrame) -> DataFrame:

@@ -16,12 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.llm import small_world
 from depotlens.llm.texts import expand, offsets_of
 from depotlens.operators.joins import compare_blocks
+from depotlens.operators.ranking import top_k_per_group
 from depotlens.sources.stored import StoredTable, output_table
 from depotlens.sources.workspace import materialize
 
@@ -52,7 +53,10 @@ class GraphIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, settings: GraphSettings = GraphSettings(), output: str | None = None
+        cls,
+        vectors: DataFrame,
+        settings: GraphSettings = GraphSettings(),
+        output: str | None = None,
     ) -> GraphIndex:
         """Index every usable ``embedding`` under its ``vec_id``. Equal vectors share a node."""
         shards = max(math.ceil(vectors.count() / settings.shard_size), 1)
@@ -83,7 +87,8 @@ class GraphIndex:
         beam = max(beam or settings.search_beam, k + 1)
 
         def walk(shard: pa.Table, vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
-            layers = small_world.layers_of(_array(shard, "neighbours"), len(vectors), settings.links)
+            neighbours = _array(shard, "neighbours")
+            layers = small_world.layers_of(neighbours, len(vectors), settings.links)
             return small_world.search(vectors, layers, points, beam)
 
         return self._best(queries, k, block_size, walk)
@@ -125,8 +130,8 @@ class GraphIndex:
             answer,
             "query_id bigint, vec_id bigint, score double",
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+        merged = top_k_per_group(hits, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
+        return merged.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -198,7 +198,7 @@ def _classes(prints: DataFrame, member: str, settings: SimHash) -> DataFrame:
 
 
 def _bounded_buckets(fingerprints: DataFrame, settings: SimHash) -> Iterator[DataFrame]:
-    """Fingerprints under each of their buckets: the ``mask`` of fixed bits and those, the ``key``."""
+    """Fingerprints under each of their buckets: a ``mask``, and their bits there as ``key``."""
     rows, masks = fingerprints.withColumn("mask", F.lit(0).cast("bigint")), [0]
     while masks:
         finer = ", ".join(f"{mask}L, {_finer_masks(mask, settings.radius)}" for mask in masks)
@@ -209,9 +209,10 @@ def _bounded_buckets(fingerprints: DataFrame, settings: SimHash) -> Iterator[Dat
         sizes = rows.groupBy(_BUCKET).count()
         crowded = materialize(sizes.where(F.col("count") > _least_bound(settings)).drop("count"))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-        yield lookup(rows, crowded, _BUCKET, "left_anti", spread_by="fingerprint") if masks else rows
         if masks:
+            yield lookup(rows, crowded, _BUCKET, "left_anti", spread_by="fingerprint")
             rows = lookup(rows, crowded, _BUCKET, "left_semi", spread_by="fingerprint")
+    yield rows
 
 
 def _least_bound(settings: SimHash) -> int:

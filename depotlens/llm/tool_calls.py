@@ -178,7 +178,9 @@ def _result_events(results: DataFrame, links: DataFrame) -> DataFrame:
         F.lit("result").alias("kind"),
         F.col("link.id").alias("call_id"),
         "call.tool",
-        _problems(orphan_result="call IS NULL", duplicate_result="call IS NOT NULL AND NOT answers"),
+        _problems(
+            orphan_result="call IS NULL", duplicate_result="call IS NOT NULL AND NOT answers"
+        ),
         _json(
             content="parsed",
             id="link.id",

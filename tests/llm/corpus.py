@@ -38,8 +38,9 @@ def prose(seed: int, words: int, per_line: int = 12) -> str:
     syllables = "an ber co dé el fi gu ho in ja ko lu mi no ö pa qui ra su ti".split()
 
     def word() -> str:
-        common = rng.random() < 0.3
-        return rng.choice(["the", "of", "and", "a"]) if common else "".join(rng.sample(syllables, 3))
+        if rng.random() < 0.3:
+            return rng.choice(["the", "of", "and", "a"])
+        return "".join(rng.sample(syllables, 3))
 
     sizes = [min(per_line, words - start) for start in range(0, words, per_line)]
     return "\n".join(" ".join(word() for _ in range(n)).capitalize() + "." for n in sizes)

@@ -19,7 +19,8 @@ EXPRESS OR IMPLIED WARRANTIES, INCLUDING THE IMPLIED WARRANTIES OF MERCHANTABILI
 
 
 def scan(spark, rows):
-    return scan_licenses(with_clashes(table(spark, rows, "doc_id bigint, path string, text string")))
+    files = table(spark, rows, "doc_id bigint, path string, text string")
+    return scan_licenses(with_clashes(files))
 
 
 def test_the_cosine_is_as_worked_by_hand():
@@ -54,8 +55,8 @@ def test_notices_are_found_anywhere_and_other_text_is_left_alone(spark):
         ("Released under the Frobnicator License.", None),
         (prose(4, 300), None),
     ]
-    found = scan(spark, [(n, f"r/{n}", text) for n, (text, _) in enumerate(cases)]).orderBy("doc_id")
-    assert [row.license for row in found.collect()] == [expected for _, expected in cases]
+    found = scan(spark, [(n, f"r/{n}", text) for n, (text, _) in enumerate(cases)])
+    assert [row.license for row in sorted(found.collect())] == [expected for _, expected in cases]
 
 
 def test_files_inherit_from_the_nearest_licence_file(strained):

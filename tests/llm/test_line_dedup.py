@@ -60,7 +60,7 @@ def test_later_batches_meet_all_earlier_ones_through_compactions(spark, tmp_path
     assert shapes == [[1], [0, 1], [1, 1], [0, 0, 1], [1, 0, 1]]
 
     (deepest,) = deliver(2)[2]
-    buckets = [pq.read_table(file) for file in Path(deepest.removeprefix("file:")).glob("*.parquet")]
+    buckets = list(map(pq.read_table, Path(deepest.removeprefix("file:")).glob("*.parquet")))
     assert sum(map(len, buckets)) == 4
     assert all(bucket == bucket.sort_by("high") for bucket in buckets)
 
@@ -68,5 +68,5 @@ def test_later_batches_meet_all_earlier_ones_through_compactions(spark, tmp_path
 def test_the_report_digests_what_stays(spark, medium_feeds):
     docs = read_corpus(spark, medium_feeds).select("doc_id", "text").collect()
     assert set(map(tuple, line_dedup_report(spark, medium_feeds).collect())) == {
-        (*counts, hashlib.sha256(text.encode()).hexdigest()) for *counts, text in by_dictionary(docs)
+        (*rest, hashlib.sha256(text.encode()).hexdigest()) for *rest, text in by_dictionary(docs)
     }

@@ -55,8 +55,8 @@ def test_given_weights_hold_until_a_source_runs_out_of_epochs(strained):
     docs = documents(strained, [(n, "text", source) for n, source in enumerate(sources)])
     weights = {"web": 5, "books": 3, None: 2, "spam": 0}
     schedule = mix_sources(docs, weights, size=F.lit(1), block_size=2, epochs=3).collect()
-    names = ["web", "books", None]
-    assert assert_proportionate(schedule) == [names[n] for n in earliest_deadline_first([5, 3, 2], 51)]
+    expected = [["web", "books", None][n] for n in earliest_deadline_first([5, 3, 2], 51)]
+    assert assert_proportionate(schedule) == expected
     used = Counter(row.document.doc_id for row in schedule if row.slot is not None)
     assert {used[n] for n in range(300, 310)} == {3}
     assert len(schedule) == 3 * len(sources)

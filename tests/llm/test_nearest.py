@@ -16,7 +16,7 @@ VECTORS = "vec_id bigint, embedding array<float>"
 
 def brute_force(vectors, query_ids, k):
     for query_id in query_ids:
-        scores = {i: float(np.dot(vectors[query_id], v)) for i, v in vectors.items() if i != query_id}
+        scores = {i: np.dot(vectors[query_id], v) for i, v in vectors.items() if i != query_id}
         for rank, vec_id in enumerate(sorted(scores, key=lambda i: (-scores[i], i))[:k], 1):
             yield query_id, rank, vec_id, scores[vec_id]
 

@@ -84,7 +84,7 @@ def test_without_examples_nothing_is_rejected(spark, model):
 
 def test_held_out_labels_are_predicted(spark, medium_feeds):
     scores = quality_scores(spark, medium_feeds).collect()
-    labels = {row.doc_id: row.quality for row in read_corpus(spark, medium_feeds, "labels").collect()}
+    labels = dict(read_corpus(spark, medium_feeds, "labels").select("doc_id", "quality").collect())
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scores)
     for label in (0, 1):
         tested = [row for row in scores if row.held_out and labels.get(row.doc_id) == label]

@@ -37,7 +37,8 @@ def groups_of(values, links):
 
 def all_pairs_groups(prints, radius=2):
     prints = set(prints)
-    return groups_of(prints, ((a, b) for a in prints for b in prints if (a ^ b).bit_count() <= radius))
+    close = ((a, b) for a in prints for b in prints if (a ^ b).bit_count() <= radius)
+    return groups_of(prints, close)
 
 
 def expected_groups(rows):
@@ -76,7 +77,7 @@ def test_bit_slices_find_the_pairs_that_counting_bits_does(radius):
 def test_cutting_crowded_buckets_loses_no_link(strained, settings):
     prints = set(clouds(1, 3, 100) + clouds(2, 1, 400, range(0, 64, 2)))
     signed = np.array(list(prints), np.uint64).view(np.int64)
-    links = fingerprint_links(table(strained, list(zip(signed)), "value bigint"), settings).collect()
+    links = fingerprint_links(table(strained, list(zip(signed)), "v bigint"), settings).collect()
     found = groups_of(prints, ((one % UNSIGNED, other % UNSIGNED) for one, other in links))
     assert found == all_pairs_groups(prints, settings.radius)
 

@@ -59,7 +59,8 @@ def test_json_is_parsed_strictly_and_written_canonically(spark):
             '{"a":"é/","b":[1.5,2,{"y":true,"z":null}]}'
         ),
         "null": "null",
-        **dict.fromkeys([None, "", "{", '{"a": 1} x', "1, 2", "1]", '{"a": 1, "a": 2}', "{'a': 1}"]),
+        **dict.fromkeys([None, "", "{", '{"a": 1} x', "1, 2", "1]"]),
+        **dict.fromkeys(['{"a": 1, "a": 2}', "{'a': 1}"]),
     }
     texts = table(spark, list(zip(cases)), "text string")
     assert dict(texts.select("text", F.to_json(parse_json(F.col("text")))).collect()) == cases
@@ -154,7 +155,7 @@ def test_every_flaw_is_named_and_nothing_is_dropped(strained):
 
 
 def test_one_identifier_for_everything_does_not_fan_out(strained):
-    rows = [m for turn in range(0, 600, 2) for m in (ask(1, turn, call("a")), answer(1, turn + 1, "a"))]
+    rows = [answer(1, turn, "a") if turn % 2 else ask(1, turn, call("a")) for turn in range(600)]
     problems = [tuple(row.problems) for row in events_of(strained, rows).collect()]
     assert len(problems) == 900
     assert problems.count(("duplicate_id",)) == problems.count(("duplicate_result",)) == 299
