@@ -64,15 +64,12 @@ def pack_sequences(
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with the checksum of the ids that its sequence holds for it."""
-    return sequences.selectExpr("sequence_id", "ids", "inline(pieces)").selectExpr(
-        "doc_id",
-        "start",
-        "length",
-        "crc32(substring(ids, int(4 * offset + 1), int(4 * length))) AS ids_crc32",
-        "doc_tokens",
-        "sequence_id",
-        "offset",
+    """One row per piece, with the ``ids`` that its sequence holds for it and their checksum."""
+    own_ids = F.expr("substring(ids, int(4 * offset + 1), int(4 * length))")
+    pieces = sequences.selectExpr("sequence_id", "ids", "inline(pieces)").withColumn("ids", own_ids)
+    return pieces.selectExpr(
+        *("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"),
+        *("sequence_id", "offset", "ids"),
     )
 
 

@@ -1,7 +1,7 @@
 """A quality classifier: logistic regression on hashed word n-grams.
 
 It learns by FTRL-Proximal (McMahan et al., 2013), whose L1 term leaves most weights at zero. In
-each round every shard of the examples makes one pass from the shared state, and Spark averages
+each epoch every shard of the examples makes one pass from the shared state, and Spark averages
 what they learned (McDonald et al., 2010). Scoring is a sparse dot product, without a shuffle.
 """
 
@@ -51,7 +51,7 @@ class Training:
     hash_bits: int = 20
     max_examples: int = 20_000
     shards: int = 8
-    rounds: int = 4
+    epochs: int = 4
     alpha: float = 2.0
     beta: float = 0.1
     l1: float = 0.02
@@ -113,8 +113,8 @@ def train_quality_model(
     # FTRL's two sums per feature: of adjusted gradients, and of squared gradients.
     state = np.zeros((2, 1 << training.hash_bits))
     with materialized(examples) as examples:
-        for _ in range(training.rounds):
-            changes = _one_round(examples, state, training)
+        for _ in range(training.epochs):
+            changes = _one_epoch(examples, state, training)
             state[:, changes["feature"].to_numpy()] += [changes["pull"], changes["squares"]]
     weights = _leader(state, training)
     features = np.flatnonzero(weights)
@@ -154,7 +154,7 @@ def _score(docs: DataFrame, model: QualityModel, text: str) -> Column:
     return map_texts(text, score, "double")
 
 
-def _one_round(examples: DataFrame, state: np.ndarray, training: Training) -> pa.Table:
+def _one_epoch(examples: DataFrame, state: np.ndarray, training: Training) -> pa.Table:
     """The shards' mean change to the state, for each of the bounded number of features."""
     shared = examples.sparkSession.sparkContext.broadcast(state)
 

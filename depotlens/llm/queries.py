@@ -21,6 +21,17 @@ from depotlens.llm.simhash import near_duplicate_groups
 from depotlens.llm.token_files import read_token_files, write_token_files
 from depotlens.sources.workspace import output_folder
 
+__all__ = [
+    "line_dedup_report",
+    "nearest_embeddings",
+    "packing_report",
+    "quality_scores",
+    "repetition_report",
+    "simhash_groups",
+    "source_mixture",
+    "token_file_report",
+]
+
 
 def read_corpus(spark: SparkSession, corpus: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{corpus}/{table}.parquet")
@@ -85,7 +96,7 @@ def token_file_report(
 
 def packing_report(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return packed_pieces(training_sequences(read_corpus(spark, corpus), tokenizers))
+    return packed_pieces(training_sequences(read_corpus(spark, corpus), tokenizers)).drop("ids")
 
 
 def training_sequences(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:

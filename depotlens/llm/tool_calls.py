@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from depotlens.llm.json_schema import parse_json, violations
 from depotlens.operators.joins import lookup, union_all
@@ -45,9 +46,10 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
 
     Repeated rows count once. Different messages at one turn all stay, and where they compete for
     an identifier a hash of their content decides. Null is a ``conv_id`` like any other, a null
-    turn comes first, and other null fields are left out of the JSON. Extra columns are ignored.
+    turn comes first, and other null fields are left out of the JSON. Extra columns are ignored,
+    missing ones are null, and an empty table gives no events.
     """
-    messages = messages.select("conv_id", "turn", "role", "text", "tool_call_id", "tool_calls")
+    messages = messages.to(DataType.fromDDL(MESSAGES))
     calls = materialize(_calls(messages.where(f"NOT {_IS_RESULT}")))
     results = materialize(_results(messages.where(_IS_RESULT)))
     # Reducing both sides to one row per identifier keeps a much-used one from fanning out.
@@ -74,12 +76,12 @@ def transcripts(events: DataFrame, turns_per_record: int = TURNS_PER_RECORD) ->
 
 def _calls(messages: DataFrame) -> DataFrame:
     """Each distinct call, with its ``rank`` in the topological order of its message."""
-    # Kahn's algorithm: round n gives level n to the calls whose needs all have a level.
+    # Kahn's algorithm: step n gives level n to the calls whose needs all have a level.
     levels = """aggregate(
         sequence(1, size(needs)), array_repeat(int(NULL), size(needs)),
-        (levels, round) -> if(round > 1 AND NOT array_contains(levels, round - 1) <=> true, levels,
+        (levels, depth) -> if(depth > 1 AND NOT array_contains(levels, depth - 1) <=> true, levels,
             transform(needs, (need, i) -> coalesce(
-                levels[i], if(forall(need, j -> levels[j - 1] IS NOT NULL), round, NULL)))))"""
+                levels[i], if(forall(need, j -> levels[j - 1] IS NOT NULL), depth, NULL)))))"""
     needs = "array_remove(transform(wanted, id -> array_position(ids, id)), 0)"
     ordered = f"""sort_array(transform(levels, (level, i) -> struct(
         coalesce(level, {_NO_LEVEL}) AS level, i, tool_calls[i] AS call, wanted[i] AS wanted,

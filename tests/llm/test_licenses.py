@@ -51,7 +51,7 @@ def test_notices_are_found_anywhere_and_other_text_is_left_alone(spark):
         ),
         (f"{prose(3, 40)}\nAll rights reserved.", RESERVED),
         (owner, RESERVED),
-        ("The driver lost their licence and asked for permission to walk.", None),
+        ("The pilot lost their licence and asked for permission to walk.", None),
         ("Released under the Frobnicator License.", None),
         (prose(4, 300), None),
     ]

@@ -16,7 +16,7 @@ from depotlens.llm.queries import quality_scores, read_corpus
 from depotlens.sources.stored import StoredTable
 from tests.llm.corpus import documents, odd_rows, prose, table
 
-QUICK = Training(hash_bits=16, shards=2, rounds=2)
+QUICK = Training(hash_bits=16, shards=2, epochs=2)
 LABELS = "doc_id bigint, quality int"
 
 
@@ -55,7 +55,7 @@ def test_partitioning_changes_no_weight(examples, model):
 
 def test_one_update_is_as_worked_by_hand(spark):
     """An empty text has only the bias. Its gradient is -0.5, so w = (0.5 - l1) / (1.5 / 2 + l2)."""
-    training = Training(hash_bits=8, shards=1, rounds=1, alpha=2, beta=1, l1=0.1, l2=0.25)
+    training = Training(hash_bits=8, shards=1, epochs=1, alpha=2, beta=1, l1=0.1, l2=0.25)
     labels = table(spark, [(1, 1)], LABELS)
     model = train_quality_model(documents(spark, [(1, None)]), labels, training)
     assert model.weights.tolist() == pytest.approx([0.4])
@@ -76,7 +76,7 @@ def test_a_score_depends_on_the_text_alone(strained, model, tmp_path):
 
 def test_without_examples_nothing_is_rejected(spark, model):
     nothing, docs = documents(spark, []), documents(spark, [(1, "any text")])
-    blank = train_quality_model(nothing, table(spark, [], LABELS), Training(rounds=1))
+    blank = train_quality_model(nothing, table(spark, [], LABELS), Training(epochs=1))
     assert score_quality(docs, blank).first().score == 0.5
     assert drop_low_quality(docs, blank).count() == 1
     assert score_quality(nothing, model).count() == 0

@@ -163,3 +163,9 @@ def test_one_identifier_for_everything_does_not_fan_out(strained):
 
 def test_an_empty_table_has_no_events(spark):
     assert events_of(spark, []).count() == 0
+
+
+def test_a_table_without_tool_columns_is_all_messages(spark):
+    chat = table(spark, [(1, 0, "user", "Hi")], "conv_id int, turn int, role string, text string")
+    (event,) = link_tool_calls(chat, {}).collect()
+    assert event.json == '{"role":"user","text":"Hi","type":"message"}'
