@@ -50,7 +50,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all tokens into sequences, and return where each piece of each document lies."""
+    """Pack all tokens into sequences, and return every piece with its ids and its place."""
     return packed_pieces(training_sequences(docs))
 
 
