@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators.joins import lookup
 from depotlens.operators.partitioning import lane
-from depotlens.sources.workspace import materialize
+from depotlens.sources.workspace import discard, materialize
 
 LINKS_PER_BLOCK = 500_000
 _MIN_LINKS_PER_BLOCK = 25_000
@@ -47,10 +47,12 @@ def item_page_rank(
 
     # What a vertex receives counts for nothing before the first iteration, so its score is 1.
     side, weight, exchanges = "basket" if iterations % 2 else "item", 0.0, 0
-    sums = _pass_on(blocks, None, [side], count, damping)
+    sums, written = _pass_on(blocks, None, [side], count, damping), None
     while iterations:
         if exchanges == _EXCHANGES_PER_CHECKPOINT:
             sums, exchanges = materialize(sums), 0
+            discard(written)
+            written = sums
         path = from_items if side == "item" else ["basket", "item"]
         sums = _pass_on(blocks, _shares(sums, weight), path, count, damping)
         side, weight = path[-1], damping

@@ -2,14 +2,15 @@
 
 An item finds its partners by *walking* its baskets, which for a basket of n items costs n steps
 for each of them. That is fine for small baskets and impossible for a huge one, so each item *sets
-aside* its few largest baskets and never walks them:
+aside* its largest baskets and never walks them:
 
 - Partners that it met on its walk are looked up in the baskets set aside, to complete their count.
 - Any other partner shares only baskets set aside. The best of those are the same for all items
   that set aside the same baskets, so they are found once per such combination.
 
 A huge basket then costs a pass over its items per combination that ends in it, and only one pass
-if it is the largest.
+if it is the largest. An item goes on setting baskets aside, from the largest down, for as long as
+that is the cheaper way: while more items share the combination than it has baskets.
 """
 
 from __future__ import annotations
@@ -19,21 +20,18 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.ordering import descending
 from depotlens.operators.joins import lookup
-from depotlens.operators.partitioning import lane
+from depotlens.operators.partitioning import lane, shuffle_partitions
 from depotlens.operators.ranking import top_k_per_group
-from depotlens.sources.workspace import materialize
+from depotlens.sources.workspace import discard, materialize
 
 SMALL_BASKET = 512
-MAX_SET_ASIDE = 8
 
 
-def top_partners(
-    links: DataFrame, k: int, small_basket: int = SMALL_BASKET, max_set_aside: int = MAX_SET_ASIDE
-) -> DataFrame:
+def top_partners(links: DataFrame, k: int, small_basket: int = SMALL_BASKET) -> DataFrame:
     """``item``, ``partner_rank``, ``partner`` and ``shared`` for each item's best ``k``.
 
-    ``links`` has distinct pairs of ``basket`` and ``item``. Ties go to the smaller partner. The two
-    limits only choose the method, never the result.
+    ``links`` has distinct pairs of ``basket`` and ``item``. Ties go to the smaller partner. The
+    size of a ``small_basket`` only chooses the method, never the result.
     """
     large = materialize(links.groupBy("basket").count().where(f"count > {small_basket}"))
     if large.isEmpty():
@@ -42,7 +40,7 @@ def top_partners(
         sized = lookup(links, large, "basket", "left", spread_by="item")
         in_large = materialize(sized.where("count IS NOT NULL"))
         met = _walk_small(sized.where("count IS NULL"))
-        shared = _count_with_large(met, in_large, k, small_basket, max_set_aside)
+        shared = _count_with_large(met, in_large, k, small_basket)
     others = shared.where("item != partner")
     ranked = top_k_per_group(others, ["item"], descending("shared", "partner"), k, "partner_rank")
     return ranked.select("item", "partner_rank", "partner", "shared")
@@ -54,12 +52,16 @@ def _walk_small(links: DataFrame) -> DataFrame:
     return walkers.selectExpr("item", "explode(members) AS partner")
 
 
-def _count_with_large(
-    met: DataFrame, links: DataFrame, k: int, block_size: int, max_set_aside: int
-) -> DataFrame:
+def _count_with_large(met: DataFrame, links: DataFrame, k: int, block_size: int) -> DataFrame:
     """Full counts for every partner that can be among an item's best ``k``."""
-    by_size = descending("count", "basket")
-    largest = top_k_per_group(links, ["item"], by_size, max_set_aside, "place")
+    so_far = "OVER (PARTITION BY item ORDER BY count DESC, basket ROWS UNBOUNDED PRECEDING)"
+    ranked = links.selectExpr(
+        "item", "basket", f"count(*) {so_far} place", f"bit_xor(xxhash64(basket)) {so_far} path"
+    )
+    ranked = materialize(ranked)
+    worthwhile = ranked.groupBy("path", "place").count().where("count > place").select("path")
+    largest = materialize(lookup(ranked, worthwhile, "path", "left_semi", spread_by="item"))
+    discard(ranked)
     in_order = F.expr("sort_array(collect_list(struct(place, basket))).basket AS aside")
     aside = materialize(largest.groupBy("item").agg(in_order))
     blocks = materialize(
@@ -96,7 +98,9 @@ def _walk_large(walkers: DataFrame, blocks: DataFrame, walker: str) -> DataFrame
     extent = blocks.groupBy("basket").agg(F.max("block").alias("last_block"))
     stops = lookup(walkers, extent, "basket", spread_by=walker)
     stops = stops.selectExpr(walker, "basket", "explode(sequence(0, last_block)) AS block")
-    met = stops.join(blocks.hint("merge"), ["basket", "block"])
+    # Dealt out by walker too, so that a block's walkers don't all meet it in one task.
+    stops = stops.repartition(shuffle_partitions(stops.sparkSession), walker, "basket", "block")
+    met = lookup(stops, blocks, ["basket", "block"], spread_by=walker)
     return met.selectExpr(walker, "explode(members) AS partner")
 
 

@@ -1,9 +1,12 @@
-"""Breadth-first search from many items at once, through the baskets that items share."""
+"""Shortest paths from many items at once, through the baskets that items share.
 
-from __future__ import annotations
+The links are cut once into blocks of bounded size, so a hub simply lies in many blocks. In each
+sweep every block follows its own links as far as they lead, and each vertex keeps the best that
+any block found for it (Tian et al., "From think like a vertex to think like a graph", 2013). So
+the sweeps count how often a path changes block, and not its hops.
+"""
 
-from collections.abc import Iterator
-from itertools import count
+from __future__ import annotations
 
 import numpy as np
 import pandas as pd
@@ -11,88 +14,73 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.operators.joins import lookup, union_all
-from depotlens.sources.workspace import materialize
+from depotlens.sources.workspace import discard, materialize
 
-# Once no more links than this are unexplored, one task finishes the search. A thin tail of the
-# graph can be thousands of hops long, and would cost a Spark job for each.
-MAX_TAIL_LINKS = 250_000
-_HOPS_PER_PRUNING = 2
-_SCHEMA = "item bigint, origin bigint, hops int"
+LINKS_PER_BLOCK = 1_000_000
+
+_VERTEX = ["is_item", "id"]
+# A step leads from an item to a basket or back, so a hop is two steps.
+_PATHS = "is_item boolean, id bigint, steps bigint, origin bigint"
 
 
 def hops_from(
-    links: DataFrame, origins: DataFrame, max_tail_links: int = MAX_TAIL_LINKS
+    links: DataFrame, origins: DataFrame, links_per_block: int = LINKS_PER_BLOCK
 ) -> DataFrame:
     """``item``, the smallest of its nearest ``origin`` items and the ``hops`` to it, if reached.
 
-    ``links`` has ``basket`` and ``item``, and ``origins`` has distinct values of ``item``. Each
-    step joins only the newest layer, and explored links are dropped as the search goes on.
+    ``links`` has ``basket`` and ``item``, and ``origins`` has distinct values of ``item``.
     """
-    stored = links
-
-    def touching(layer: DataFrame, side: str, other: str, how: str = "inner") -> DataFrame:
-        return lookup(links, layer, side, how, spread_by=other, skewed_like=stored)
-
-    def neighbours(layer: DataFrame, side: str, other: str) -> DataFrame:
-        return touching(layer, side, other).groupBy(other).agg(F.min("origin").alias("origin"))
-
-    items = origins.selectExpr("item", "item AS origin")
-    layers = [items.withColumn("hops", F.lit(0))]
-    for hops in count(1):
-        baskets = materialize(neighbours(items, "item", "basket"))
-        # The new baskets hold no item of an earlier layer than the last one.
-        items = materialize(neighbours(baskets, "basket", "item").join(items, "item", "left_anti"))
-        layers.append(items.withColumn("hops", F.lit(hops)))
-        links = touching(baskets, "basket", "item", "left_anti")
-        if hops % _HOPS_PER_PRUNING == 0:
-            if items.isEmpty():
-                break
-            links = stored = materialize(links)
-            if links.count() <= max_tail_links:
-                layers.append(_finish(links.join(items, "item", "left"), hops))
-                break
-    return union_all(layers)
-
-
-def _finish(links: DataFrame, hops_so_far: int) -> DataFrame:
-    """Search a bounded rest of the graph, in which the newest layer's links have an ``origin``."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        rest = pa.Table.from_batches(batches)
-        layer = rest.drop_null().select(["item", "origin"]).to_pandas().drop_duplicates()
-        to_baskets = _SortedLinks(rest, "item", "basket")
-        to_items = _SortedLinks(rest, "basket", "item")
-        for hops in count(hops_so_far + 1):
-            baskets = to_items.unexplored(to_baskets.explore(layer))
-            layer = to_baskets.unexplored(to_items.explore(baskets))
-            if layer.empty:
-                return
-            found = layer.assign(hops=np.int32(hops))
-            yield pa.RecordBatch.from_pandas(found, preserve_index=False)
-
-    return links.repartition(1).mapInArrow(search, _SCHEMA)
-
-
-class _SortedLinks:
-    """Links sorted by one side, so that a step costs only as much as the links it follows."""
-
-    def __init__(self, links: pa.Table, side: str, other: str):
-        links = links.sort_by(side)
-        self._side, self._other = side, other
-        self._own, self._theirs = links[side].to_numpy(), links[other].to_numpy()
-        self._explored = np.zeros(len(links), bool)
-
-    def unexplored(self, layer: pd.DataFrame) -> pd.DataFrame:
-        return layer[~self._explored[self._own.searchsorted(layer[self._side])]]
-
-    def explore(self, layer: pd.DataFrame) -> pd.DataFrame:
-        starts, ends = (self._own.searchsorted(layer[self._side], end) for end in ("left", "right"))
-        self._explored[starts] = True
-        sizes = ends - starts
-        positions = np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
-        origins = pd.Series(np.repeat(layer["origin"].to_numpy(), sizes), name="origin")
-        return origins.groupby(self._theirs[positions]).min().rename_axis(self._other).reset_index()
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    count = max(links.count() // links_per_block, cores)
+    ranges = links.repartitionByRange(count, "basket", "item")
+    blocks = materialize(ranges.withColumn("block", F.spark_partition_id()))
+    ends = blocks.selectExpr("block", "stack(2, false, basket, true, item) AS (is_item, id)")
+    members = materialize(ends.distinct())
+
+    paths = origins.selectExpr(
+        "true AS is_item", "item AS id", "0L AS steps", "item AS origin", "true AS is_new"
+    )
+    while not (new := paths.where("is_new")).isEmpty():
+        starts = members.join(new, _VERTEX).groupBy("block")
+        found = blocks.groupBy("block").cogroup(starts).applyInArrow(_follow_links, _PATHS)
+        # A path that only ties with the known one loses, as false comes before true.
+        offers = paths.withColumn("is_new", F.lit(False)).union(found.selectExpr("*", "true"))
+        best = offers.groupBy(_VERTEX).agg(F.expr("min(struct(steps, origin, is_new)) AS best"))
+        paths, superseded = materialize(best.select(*_VERTEX, "best.*")), paths
+        discard(superseded)
+    discard(blocks, members)
+    return paths.where("is_item").selectExpr("id AS item", "origin", "int(steps div 2) AS hops")
+
+
+def _follow_links(links: pa.Table, starts: pa.Table) -> pa.Table:
+    """The best path to each vertex of a block that leads through one of ``starts``."""
+    items, item_ids = pd.factorize(pd.Index(links["item"].to_numpy()))
+    baskets, basket_ids = pd.factorize(pd.Index(links["basket"].to_numpy()))
+    ids, baskets = np.concatenate([item_ids, basket_ids]), baskets + len(item_ids)
+    sources = np.concatenate([items, baskets])
+    targets = np.concatenate([baskets, items])[np.argsort(sources)]
+    degrees = np.bincount(sources)
+    ends = np.cumsum(degrees)
+
+    starts = starts.sort_by("steps")
+    is_item, start_ids, start_steps, start_origins = (
+        starts[name].to_numpy() for name in (*_VERTEX, "steps", "origin")
+    )
+    entries = np.where(
+        is_item, item_ids.get_indexer(start_ids), basket_ids.get_indexer(start_ids) + len(item_ids)
+    )
+    steps, origins = np.full(len(ids), -1), np.full(len(ids), np.iinfo(np.int64).max)
+    reached, through, entered, step = entries[:0], start_origins[:0], 0, 0
+    while len(reached) or entered < len(entries):
+        step = step + 1 if len(reached) else start_steps[entered]
+        due = slice(entered, entered := np.searchsorted(start_steps, step, "right"))
+        reached, through = np.append(reached, entries[due]), np.append(through, start_origins[due])
+        fresh = steps[reached] < 0
+        np.minimum.at(origins, reached[fresh], through[fresh])
+        layer = np.unique(reached[fresh])
+        steps[layer], sizes = step, degrees[layer]
+        reached = targets[np.arange(sizes.sum()) + np.repeat(ends[layer] - np.cumsum(sizes), sizes)]
+        through = np.repeat(origins[layer], sizes)
+    found = np.flatnonzero(steps >= 0)
+    columns = [found < len(item_ids), ids[found], steps[found], origins[found]]
+    return pa.table(columns, [*_VERTEX, "steps", "origin"])
