@@ -22,7 +22,10 @@ def choose_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> list[Positio
     length. A key that is drawn only once is short enough as it is.
     """
     draws = min(8 * shuffle_partitions(rows.sparkSession), MAX_CUTS)
-    drawn = set(rows.select(key, *order).orderBy(F.xxhash64(key, *order)).take(draws))
+    lot = F.xxhash64(key, *order)
+    # Filtered first, or every task would send its own ``draws`` rows.
+    lucky = rows.where(lot / 2.0**64 + 0.5 <= draws / max(rows.count(), 1))
+    drawn = lucky.select(key, *order).distinct().orderBy(lot).take(draws)
     times_drawn = Counter(row[0] for row in drawn)
     return sorted(tuple(row) for row in drawn if times_drawn[row[0]] > 1)
 
