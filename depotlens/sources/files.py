@@ -32,6 +32,12 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The folder's files whose names match a glob, and their sizes."""
+        matches = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._system.listStatus(self._path, matches)
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

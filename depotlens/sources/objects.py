@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotlens.sources.files import Location
+
+_LISTING = pa.schema({"file_name": pa.string(), "path": pa.string(), "size_bytes": pa.int64()})
+
 
 def read_objects(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """``file_name``, ``path``, ``size_bytes`` and ``content`` of the non-empty files that match.
+    """``file_name``, ``path``, ``size_bytes`` and ``content`` of a folder's files that match.
 
     Executors read the bytes, and only if the query uses ``content``.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(location)
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "path",
-        F.col("length").alias("size_bytes"),
-        "content",
+    objects = files.selectExpr(
+        "substring_index(path, '/', -1) AS file_name", "path", "length AS size_bytes", "content"
     )
+    # Spark's reader passes over empty files, and takes these names for its own bookkeeping.
+    passed_over = [
+        {"file_name": name, "path": Location(spark, f"{location}/{name}").uri, "size_bytes": size}
+        for name, size in Location(spark, location).sizes(pattern).items()
+        if not size or name.startswith(("_", "."))
+    ]
+    if not passed_over:
+        return objects
+    others = spark.createDataFrame(pa.Table.from_pylist(passed_over, _LISTING))
+    others = others.join(objects, "file_name", "left_anti")
+    content = F.arrow_udf(_contents, "binary")("path", "size_bytes")
+    return objects.unionByName(others.withColumn("content", content))
 
 
 def object_checksums(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
@@ -25,3 +40,13 @@ def object_checksums(spark: SparkSession, location: str, pattern: str = "*") ->
     return read_objects(spark, location, pattern).select(
         "file_name", "size_bytes", F.sha2("content", 256).alias("content_sha256")
     )
+
+
+def _contents(paths: pa.Array, sizes: pa.Array) -> pa.Array:
+    def read(uri: str) -> bytes:
+        system, path = fs.FileSystem.from_uri(uri)
+        with system.open_input_stream(path, compression=None) as file:
+            return file.read()
+
+    files = zip(paths.to_pylist(), sizes.to_pylist())
+    return pa.array([read(path) if size else b"" for path, size in files], pa.binary())
