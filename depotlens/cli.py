@@ -19,11 +19,13 @@ from depotlens.sources.stored import open_tables
 from depotlens.sources.workspace import discard_intermediates
 from depotlens.streaming.runner import Pace
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 # How to read an option, by the type of the parameter that it sets.
 _PARSERS = {"str": str, "int": int, "float": float, "date": date.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """All batch and streaming jobs by name, which are what their modules list in ``__all__``."""
     found = {}
     for package in (plans, streaming):
@@ -33,8 +35,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, source = options.pop("job"), options.pop("source")
     save_to, rows = options.pop("save_to", None), options.pop("rows", 20)
 
@@ -58,10 +60,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         discard_intermediates(spark)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("depotlens", description="Supply-chain analytics on Spark.")
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("depotlens", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(offered.items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             name,

@@ -19,6 +19,8 @@ class Encoder(Protocol):
     """A small description of a model, which travels to the executors."""
 
     dimension: int
+    # Equal for two encoders only if they give the same vectors.
+    identity: str
 
     def load(self) -> Encode:
         """Called once per task. The result gives one row of numbers per text, of any length.
@@ -35,6 +37,7 @@ class WordHashEncoder:
     """
 
     dimension = 64
+    identity = "word-hash"
 
     def load(self) -> Encode:
         return self._encode

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import Broadcast, SparkFiles
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.embedding.encoders import Encode
@@ -21,6 +22,8 @@ from depotlens.sources.objects import object_checksums
 from depotlens.sources.stored import StoredTable
 
 _WINDOWS_PER_CALL = 64
+_FILES = ("model.onnx", "tokenizer.json")
+_SETTINGS = ("model_file", "tokenizer_file", "window", "dimension", "identity")
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,9 @@ class SentenceModel:
     tokenizer_file: str
     window: int
     dimension: int
+    identity: str
+    # A worker keeps its copy of a broadcast from task to task, and so the session opened in it.
+    opened: Broadcast[list]
 
     def load(self) -> Encode:
         session, tokenizer = self._open()
@@ -61,7 +67,12 @@ class SentenceModel:
         session, tokenizer = self._open()
         return replace(self, dimension=_token_sums(session, [tokenizer.encode("a").ids]).shape[1])
 
-    def _open(self):
+    def _open(self) -> list:
+        if not self.opened.value:
+            self.opened.value.extend(self._read_files())
+        return self.opened.value
+
+    def _read_files(self) -> tuple:
         import onnxruntime
         from tokenizers import Tokenizer
 
@@ -98,7 +109,8 @@ def _token_sums(session, windows: Sequence[Sequence[int]]) -> np.ndarray:
 class ModelRegistry:
     """Named sentence models, kept in a folder that the cluster shares.
 
-    A name always means the same files, so stored vectors stay comparable with new ones.
+    A name means the files that were last registered under it. Stored vectors record the identity
+    of those files, so they are never mistaken for another model's.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -107,31 +119,39 @@ class ModelRegistry:
         self._table = StoredTable(spark, f"{folder}/models")
 
     def models(self) -> DataFrame:
-        """One row per model, with its settings, size and checksum."""
+        """One row per version of a model, with its settings, size and checksum."""
         return self._table.read()
 
-    def register(self, name: str, location: str, window: int = 256) -> None:
-        """Fetch ``model.onnx`` and ``tokenizer.json`` from ``location``, unless ``name`` exists."""
-        if self._table.holds(name):
-            return
-        files = [self._fetch(location, file) for file in ("model.onnx", "tokenizer.json")]
-        model = self._ship(SentenceModel(*files, window, dimension=0)).measured()
-        settings = {"model_name": name, **vars(model)}
-        entry = object_checksums(self._spark, f"{self._files}/{model.model_file}").select(
-            *(F.lit(value).alias(setting) for setting, value in settings.items()),
-            "size_bytes",
-            "content_sha256",
-        )
-        self._table.append(entry, batch=name)
+    def register(self, name: str, location: str, window: int = 256) -> SentenceModel:
+        """Fetch ``model.onnx`` and ``tokenizer.json`` from ``location``, and return the encoder.
+
+        Nothing is copied if the name already stands for the same files.
+        """
+        found = object_checksums(self._spark, location, f"{{{','.join(_FILES)}}}").collect()
+        found = {file.file_name: file for file in found}
+        if missing := [file for file in _FILES if file not in found]:
+            raise FileNotFoundError(f"{location} has no {' and no '.join(missing)}")
+        identity = "-".join([*(found[file].content_sha256[:16] for file in _FILES), str(window)])
+        if getattr(self._entry(name), "identity", None) != identity:
+            copies = [self._fetch(location, file) for file in _FILES]
+            model = self._ship(*copies, window, 0, identity).measured()
+            entry = {"model_name": name, "version": self._table.version() + 1}
+            entry |= {setting: getattr(model, setting) for setting in _SETTINGS}
+            entry |= {fact: found[_FILES[0]][fact] for fact in ("size_bytes", "content_sha256")}
+            self._table.append(self._spark.createDataFrame(pa.Table.from_pylist([entry])))
+        return self.encoder(name)
 
     def encoder(self, name: str) -> SentenceModel:
         """Send a model's files to every executor, present or future, and return its encoder."""
-        entry = self.models().where(F.col("model_name") == name).first()
+        entry = self._entry(name)
         if entry is None:
             raise KeyError(f"no model is registered as {name!r}")
-        return self._ship(
-            SentenceModel(entry.model_file, entry.tokenizer_file, entry.window, entry.dimension)
-        )
+        return self._ship(*(entry[setting] for setting in _SETTINGS))
+
+    def _entry(self, name: str) -> Row | None:
+        if not self._table.exists():
+            return None
+        return self.models().where(F.col("model_name") == name).orderBy(F.desc("version")).first()
 
     def _fetch(self, location: str, file: str) -> str:
         # Spark knows a shipped file by its bare name, so each copy needs a name of its own.
@@ -140,9 +160,9 @@ class ModelRegistry:
         Location(self._spark, f"{location}/{file}").copy_to(target)
         return copy
 
-    def _ship(self, model: SentenceModel) -> SentenceModel:
+    def _ship(self, model_file: str, tokenizer_file: str, *settings) -> SentenceModel:
         context = self._spark.sparkContext
-        for file in (model.model_file, model.tokenizer_file):
+        for file in (model_file, tokenizer_file):
             if not any(shipped.endswith(file) for shipped in context.listFiles):
                 context.addFile(Location(self._spark, f"{self._files}/{file}").uri)
-        return model
+        return SentenceModel(model_file, tokenizer_file, *settings, context.broadcast([]))

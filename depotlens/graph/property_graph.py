@@ -15,6 +15,7 @@ from depotlens.operators.conform import join_reasons, with_verdict
 from depotlens.operators.joins import lookup, union_all
 from depotlens.session import run_concurrently
 from depotlens.sources.stored import StoredTable
+from depotlens.sources.versions import latest_version, publish_version
 
 _IDENTITY = ("edge_label", "edge_id", "source_label", "source_id", "target_label", "target_id")
 
@@ -127,26 +128,32 @@ class PropertyGraph:
             .agg(F.sum("incoming").alias("in_degree"), F.sum("outgoing").alias("out_degree"))
         )
 
-    def save_edges(self, folder: str) -> dict[str, StoredTable]:
-        """Store a table per edge label. Rows with a missing end go to its quarantine."""
-        return self._store(folder, self.edge_tables, self._checked_edges)
+    def save_edges(self, folder: str, origin: str | None = None) -> dict[str, StoredTable]:
+        """Store a table per edge label. Rows with a missing end go to its quarantine.
 
-    def save(self, folder: str) -> dict[str, StoredTable]:
-        """Store a table per label and then the definition, which ``open`` needs."""
-        tables = self._store(folder, self.vertex_tables, _exposed)
+        ``origin`` names the graph's input. A table that is stored from the same is left alone.
+        """
+        return self._store(folder, self.edge_tables, self._checked_edges, origin)
+
+    def save(self, folder: str, origin: str | None = None) -> dict[str, StoredTable]:
+        """Store a table per label in the same way, and then the definition for ``open``."""
+        tables = self._store(folder, self.vertex_tables, _exposed, origin)
         stored_rows = {label: table.read() for label, table in tables.items()}
-        tables |= self._over(stored_rows).save_edges(folder)
+        tables |= self._over(stored_rows).save_edges(folder, origin)
         definition = {
+            "number": latest_version(self._spark, folder).get("number", 0) + 1,
             "vertices": [_definition(table) for table in self.vertex_tables.values()],
             "edges": [_definition(table) for table in self.edge_tables.values()],
         }
-        StoredTable(self._spark, f"{folder}/definition").create(properties=definition)
+        publish_version(self._spark, folder, definition)
         return tables
 
     @staticmethod
     def open(spark: SparkSession, folder: str) -> PropertyGraph:
         """The graph that ``save`` stored."""
-        definition = StoredTable(spark, f"{folder}/definition").properties()
+        definition = latest_version(spark, folder)
+        if not definition:
+            raise FileNotFoundError(f"no graph is stored at {folder}")
 
         def rows(table: dict) -> DataFrame:
             return StoredTable(spark, f"{folder}/{table['label']}").read()
@@ -160,11 +167,12 @@ class PropertyGraph:
     def _spark(self) -> SparkSession:
         return next(iter(self.vertex_tables.values())).rows.sparkSession
 
-    def _store(self, folder: str, tables: dict, rows_of: Callable) -> dict[str, StoredTable]:
+    def _store(
+        self, folder: str, tables: dict, rows_of: Callable, origin: str | None
+    ) -> dict[str, StoredTable]:
         def store(label: str) -> StoredTable:
             stored = StoredTable(self._spark, f"{folder}/{label}")
-            if not stored.exists():
-                stored.replace(rows_of(tables[label]))
+            stored.refresh(origin, lambda: rows_of(tables[label]))
             return stored
 
         return dict(zip(tables, run_concurrently(self._spark, store, tables)))

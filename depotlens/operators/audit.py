@@ -75,6 +75,32 @@ def foreign_key_violations(
     )
 
 
+def faulty_values(rows: DataFrame, lists: Mapping[str, DataFrame | None], fault: str) -> DataFrame:
+    """The distinct values of some key columns that meet the condition ``fault``, from one scan.
+
+    ``lists`` gives each column the one-column table to look its values up in, if any. ``fault``
+    sees ``column_name``, ``value``, the number of its ``uses`` and whether it is ``listed``. The
+    result has the first three, ``faulty`` and ``most_uses``. A column's sound values are summed up
+    in one row without a value, so the result is as small as the faults are few.
+    """
+    pairs = ", ".join(f"'{column}', bigint({column})" for column in lists)
+    seen = [rows.selectExpr(f"stack({len(lists)}, {pairs}) AS (column_name, value)", "true used")]
+    seen += [
+        keys.toDF("key").selectExpr(f"'{column}' column_name", "bigint(key) value", "false used")
+        for column, keys in lists.items()
+        if keys is not None
+    ]
+    return (
+        union_all(seen)
+        .groupBy("column_name", "value")
+        .agg(F.expr("count_if(used) AS uses"), F.expr("bool_or(NOT used) AS listed"))
+        .where("uses > 0")
+        .withColumn("faulty", F.expr(fault))
+        .groupBy("column_name", "faulty", F.expr("if(faulty, value, NULL) AS value"))
+        .agg(F.sum("uses").alias("uses"), F.max("uses").alias("most_uses"))
+    )
+
+
 def _fingerprint(rows: DataFrame) -> list[str]:
     # The hash skips nulls, so it has to be told where they are.
     parts = []
@@ -82,5 +108,5 @@ def _fingerprint(rows: DataFrame) -> list[str]:
         name = column.name
         parts += [f"isnull({name})", name]
         if isinstance(column.dataType, ArrayType):
-            parts.append(f"if(isnull(array_contains({name}, float('-inf'))), string({name}), NULL)")
+            parts.append(f"if(exists({name}, x -> x IS NULL), string({name}), NULL)")
     return [f"xxhash64({seed}, {', '.join(parts)}) AS _hash_{seed}" for seed in (1, 2)]

@@ -32,10 +32,14 @@ _DENSE_WEIGHT = 3.0
 
 @dataclass(frozen=True)
 class Features:
-    """Which words occur, in ``buckets`` hashed columns; the vector's direction; and a constant."""
+    """Which words occur, in ``buckets`` hashed columns; the vector's direction; and a constant.
+
+    Bare numbers, which are mostly serials, count as words only with ``numbers``.
+    """
 
     buckets: int
     dimension: int = 0
+    numbers: bool = False
 
     @property
     def width(self) -> int:
@@ -44,8 +48,11 @@ class Features:
     def of(self, examples: pa.RecordBatch) -> np.ndarray:
         matrix = np.zeros((len(examples), self.width), np.float32)
         vocabulary, owners, words = split_words(to_texts(examples["text"]))
-        # Bare numbers are mostly serials. They land on the constant, which is then set anyway.
-        columns = [-1 if word.isdigit() else zlib.crc32(word) % self.buckets for word in vocabulary]
+        # A word that doesn't count lands on the constant, which is then set anyway.
+        columns = [
+            zlib.crc32(word) % self.buckets if self.numbers or not word.isdigit() else -1
+            for word in vocabulary
+        ]
         matrix[owners, np.array(columns, np.int64)[words]] = 1
         if self.dimension:
             directions = unit_rows(to_matrix(examples["vector"], self.dimension))
@@ -63,16 +70,18 @@ class Classifier:
     weights: np.ndarray
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """``id``, ``label`` and ``prediction``, which is always one of the classes."""
+        """The examples without text and vector, with a ``prediction`` of one of the classes."""
+        schema = examples.drop("text", "vector").withColumn("prediction", F.lit("")).schema
+        kept = schema.names[:-1]
 
         def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for fold, examples in _by_fold(batches, len(self.weights)):
                 best = (self.features.of(examples) @ self.weights[fold]).argmax(axis=1)
                 predictions = pa.array(self.classes).take(best)
-                yield examples.select(["id", "label"]).append_column("prediction", predictions)
+                yield examples.select(kept).append_column("prediction", predictions)
 
         folded = examples.withColumn("fold", lane(["id"], len(self.weights)))
-        return folded.mapInArrow(label, "id bigint, label string, prediction string")
+        return folded.mapInArrow(label, schema.toNullable())
 
     def save(self, table: StoredTable) -> None:
         """Store one row per class and fold, with the feature settings beside them."""

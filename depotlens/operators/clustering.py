@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from depotlens.operators.grouping import SUMS_SCHEMA, collect_sums, partial_sums
 from depotlens.sources.stored import StoredTable
 
 POINTS_SCHEMA = "id bigint, packed binary"
+MAX_PASSES = 100
+SEEDS_PER_CLUSTER = 256
 _DISTANCES_PER_STEP = 1 << 20
 
 
@@ -46,9 +49,11 @@ def draw_points(points: DataFrame, count: int, wanted: int, seed: int = 0) -> pa
     return drawn.orderBy(F.expr(f"xxhash64(id, {seed})")).limit(wanted).toArrow()
 
 
-def draw_vectors(points: DataFrame, count: int, wanted: int, dimension: int) -> np.ndarray:
+def draw_vectors(
+    points: DataFrame, count: int, wanted: int, dimension: int, seed: int = 0
+) -> np.ndarray:
     """The vectors of such a draw, to find starting centres from."""
-    return unpack(draw_points(points, count, wanted)["packed"], dimension)
+    return unpack(draw_points(points, count, wanted, seed)["packed"], dimension)
 
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
@@ -128,17 +133,24 @@ class Clusters:
 
 
 def k_means(
-    points: DataFrame, k: int, dimension: int, *, max_moving: float = 0.01, max_passes: int = 100
+    points: DataFrame,
+    k: int,
+    dimension: int,
+    *,
+    max_moving: float = 0.01,
+    max_passes: int = MAX_PASSES,
+    seeds_per_cluster: int = SEEDS_PER_CLUSTER,
 ) -> Clusters:
     """Cluster all points, until at most the share ``max_moving`` is nearer to another mean.
 
-    Only the starting centres come from a sample. Each pass scans the points once and shuffles
-    ``k`` sums per batch, so give it points that are materialized.
+    Only the starting centres come from a sample, of ``seeds_per_cluster`` points for each. Each
+    pass scans the points once and shuffles ``k`` sums per batch, so give it points that are
+    materialized. If they still move after ``max_passes``, there is a warning.
     """
     count = points.count()
     if not count:
         return Clusters(np.empty((0, dimension)), np.empty((0, dimension)), np.empty(0))
-    sample = draw_vectors(points, count, 256 * k, dimension)
+    sample = draw_vectors(points, count, seeds_per_cluster * k, dimension)
     starts = [fit_centres(sample, k, passes=12, seed=seed) for seed in range(6)]
     anchors = min(starts, key=lambda c: squared_lengths(sample - c[_owners(sample, c)]).sum())
 
@@ -146,8 +158,9 @@ def k_means(
     for updates in range(max_passes):
         following, moving = _lloyd_pass(points, clusters.means, clusters.anchors)
         if updates and moving <= max_moving * count:
-            break
+            return clusters
         clusters = following
+    warnings.warn(f"the clusters have not settled after {max_passes} passes", stacklevel=2)
     return clusters
 
 

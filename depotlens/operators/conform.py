@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.dates import parse_day, parse_time
 from depotlens.functions.ordering import ascending
+from depotlens.operators.audit import faulty_values
 from depotlens.operators.joins import lookup
-from depotlens.operators.partitioning import hot_values, lane, shuffle_partitions
+from depotlens.operators.partitioning import lane, shuffle_partitions
 from depotlens.schema import TableSpec
 from depotlens.sources.stored import COPIES, RAW_ROW, REASON
+from depotlens.sources.workspace import materialize
 
 
 def conform(
@@ -27,23 +29,31 @@ def conform(
     time, a foreign key that its parent lacks, or a key in ``taken_keys``. Of the other rows that
     share a key, the first by the table's precedence is accepted.
 
-    ``parent_keys`` has a one-column DataFrame of distinct keys for each parent table. See
-    ``with_verdict`` for the columns of the result.
+    ``parent_keys`` has a one-column DataFrame of keys for each parent table. See ``with_verdict``
+    for the columns of the result.
     """
     feed, columns = rows, rows.columns
-    contested = spec.key is not None and (spec.repeats or _has_repeats(rows, spec.key))
-    crowded = contested and bool(hot_values(rows, f"xxhash64({spec.key})"))
-    # The copies of a very common row must shrink to one before anything shuffles them.
-    rows = _count_copies(rows) if crowded else rows
-
-    reasons = value_faults(spec)
-    for column, parent in spec.parents.items():
-        rows = _flag_known(rows, column, parent_keys[parent], feed)
-        orphan = f"{column} IS NOT NULL AND _known_{column} IS NULL"
-        reasons.append(F.when(F.expr(orphan), f"{column} is not in {parent}"))
-    if taken_keys is not None:
-        rows = _flag_known(rows, spec.key, taken_keys, feed)
-        reasons.append(F.when(F.col(f"_known_{spec.key}"), f"{spec.key} is already stored"))
+    reasons, contested, crowded = value_faults(spec), False, False
+    lists = {column: parent_keys[parent] for column, parent in spec.parents.items()}
+    complaints = {column: f"is not in {parent}" for column, parent in spec.parents.items()}
+    if spec.key:
+        lists[spec.key], complaints[spec.key] = taken_keys, "is already stored"
+    if lists:
+        # Keys are judged by their distinct values, and only the few bad ones meet the wide rows.
+        fault = f"value IS NOT NULL AND listed = (column_name = '{spec.key}')"
+        values = materialize(faulty_values(feed, lists, fault))
+        facts = F.bool_or("faulty"), F.sum("uses"), F.max("most_uses")
+        facts = {row[0]: row[1:] for row in values.groupBy("column_name").agg(*facts).collect()}
+        _, total, most_uses = facts.get(spec.key, (False, 0, 0))
+        contested = most_uses > 1
+        crowded = contested and _fills_a_task(rows, most_uses, total)
+        # The copies of a very common row must shrink to one before anything shuffles them.
+        rows = _count_copies(rows) if crowded else rows
+        for column in (column for column in lists if column in facts and facts[column][0]):
+            bad = values.where(f"faulty AND column_name = '{column}'")
+            bad = bad.selectExpr(f"value AS {column}", f"true AS _bad_{column}")
+            rows = lookup(rows, bad, column, "left", spread_by=columns, skewed_like=feed)
+            reasons.append(F.when(F.col(f"_bad_{column}"), f"{column} {complaints[column]}"))
     rows = rows.select(*columns, *([COPIES] if crowded else []), join_reasons(reasons))
 
     if crowded:
@@ -104,20 +114,14 @@ def with_verdict(rows: DataFrame, typed: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def _has_repeats(rows: DataFrame, key: str) -> bool:
-    """Reads only the key. If none repeats, the wide rows need no shuffle of their own."""
-    return not rows.groupBy(key).count().where("count > 1").isEmpty()
+def _fills_a_task(rows: DataFrame, count: int, total: int) -> bool:
+    return 4 * count * shuffle_partitions(rows.sparkSession) > total
 
 
 def _count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
-def _flag_known(rows: DataFrame, column: str, keys: DataFrame, feed: DataFrame) -> DataFrame:
-    flagged = keys.selectExpr(f"{keys.columns[0]} AS {column}", f"true AS _known_{column}")
-    return lookup(rows, flagged, column, "left", spread_by=feed.columns, skewed_like=feed)
-
-
 def _reject_later_claims(
     rows: DataFrame, spec: TableSpec, columns: list[str], lanes: int
 ) -> DataFrame:

@@ -1,51 +1,31 @@
 """The most similar other points of every point, without comparing all pairs.
 
-The points are divided into cells of like direction, and crowded cells are divided again, as in a
-k-means tree (Muja and Lowe, 2014). Each point *lives* in its nearest cell and also *visits* a few
-more. It is compared only with the residents of those cells, so the work per point stays about the
-same however many points there are.
-
-A *placed* point has ``cells``, of which the first is the nearest, and ``resides``, which says
-whether it lives there.
+Each point is compared only with the residents of its few nearest cells. That is repeated with
+new and larger cells, keeping the best hits so far, until an audit shows that enough of them are
+right. Every pass shuffles each vector equally often, and the last possible one is exact.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
-from pyspark.sql import functions as F
-
-from depotlens.functions.matrices import pack, to_vectors, unit_rows, unpack
-from depotlens.functions.ordering import ascending, score_key, score_keys
-from depotlens.operators.clustering import (
-    POINTS_SCHEMA,
-    draw_points,
-    draw_vectors,
-    fit_centres,
-    is_drawn,
-    nearest_centres,
+from pyspark.sql import DataFrame
+
+from depotlens.functions.matrices import cosine_similarities, unit_rows
+from depotlens.functions.ordering import ascending, score_key
+from depotlens.operators.cells import (
+    AUDITED_POINTS,
+    RECALL,
+    CellTree,
+    RecallAudit,
+    grow_cells,
+    meet_in_cells,
 )
-from depotlens.operators.joins import compare_blocks, lookup
-from depotlens.operators.partitioning import lane
 from depotlens.operators.ranking import top_k_per_group
-from depotlens.operators.search import nearest_rows, similarity_measure
-from depotlens.session import run_concurrently
-from depotlens.sources.workspace import materialize
+from depotlens.sources.workspace import discard, materialize, materialize_only
 
-_PLACED_SCHEMA = f"{POINTS_SCHEMA}, resides boolean, cells array<bigint>"
-_HITS_SCHEMA = "id bigint, neighbour_id bigint, similarity double"
-_AUDITED_POINTS = 128
-_FIRST_PROBES = 3
-_SAMPLE_PER_CELL = 32
-_ROWS_PER_BLOCK = 20_000
-_SCORES_PER_STEP = 1 << 18
+_PROBES = 3
 
 
 def similar_points(
@@ -53,229 +33,39 @@ def similar_points(
     k: int,
     dimension: int,
     *,
-    recall: float = 0.92,
+    recall: float = RECALL,
+    audited: int = AUDITED_POINTS,
     cell_size: int = 400,
     fan_out: int = 2048,
 ) -> DataFrame:
     """``id``, ``hit_rank``, ``neighbour_id`` and true cosine ``similarity`` of ``k`` near points.
 
-    Each division makes up to ``fan_out`` cells of about ``cell_size`` points. Every cell keeps more
-    than ``k`` residents, so every point gets its ``k`` neighbours if there are that many.
-
-    How many cells a point must visit depends on the data. So a few points are searched exactly,
-    and the visits are doubled until they meet the share ``recall`` of their true neighbours.
+    Every point gets its ``k`` neighbours if there are that many. The search ends only when, for
+    ``audited`` random points, the share ``recall`` of hits is shown to be among the truly nearest.
     """
+    if not 0 <= recall <= 1:
+        raise ValueError("recall is a share between 0 and 1")
     points = materialize(points)
     count = points.count()
-    tree = _CellTree(k, dimension, cell_size, fan_out, _FIRST_PROBES)
-    centres, true_pairs = run_concurrently(
-        points.sparkSession,
-        lambda step: step(points, count),
-        [tree.fit_root, partial(_exact_sample, k=k, dimension=dimension)],
-    )
-    placed, sizes = tree.grow(points, centres)
-    while _share_met(placed, true_pairs) < recall and tree.visitor_probes < fan_out:
-        tree = replace(tree, probes=2 * tree.probes)
-        placed, sizes = tree.grow(points, centres)
-    # A point's hits come from different tasks, so sorting them before the shuffle would cut none.
-    hits = tree.compare(placed, sizes).repartition("id")
-    order = ascending(score_key("-similarity"), "neighbour_id")
-    ranked = top_k_per_group(hits, ["id"], order, k, "hit_rank")
-    return ranked.select("id", "hit_rank", "neighbour_id", "similarity")
-
-
-def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the ``k`` largest finite scores of each row. Ties go to the left."""
-    keys, rows = score_keys(scores), np.arange(len(scores))
-    found = [np.empty((2, 0), np.int64)]
-    for _ in range(min(k, scores.shape[1])):
-        best = keys.argmax(axis=1)
-        found.append(np.stack([rows, best])[:, keys[rows, best] > -np.inf])
-        keys[rows, best] = -np.inf
-    return tuple(np.hstack(found))
-
-
-def _visits(placed: DataFrame) -> DataFrame:
-    visits = placed.selectExpr("*", "posexplode(cells) AS (choice, cell)")
-    return visits.selectExpr("cell", "id", "packed", "resides AND choice = 0 AS resides")
-
-
-def _cell_sizes(placed: DataFrame) -> DataFrame:
-    counts = F.count_if("resides").alias("residents"), F.count("*").alias("visits")
-    return _visits(placed).groupBy("cell").agg(*counts)
-
-
-def _exact_sample(points: DataFrame, count: int, k: int, dimension: int) -> list[Row]:
-    """Up to ``_AUDITED_POINTS`` points with their true neighbours.
-
-    A neighbour is ``replaceable`` if a point that is not among them is just as similar.
-    """
-    drawn = draw_points(points, count, _AUDITED_POINTS, seed=1)
-    queries = drawn.set_column(1, "vector", to_vectors(unpack(drawn["packed"], dimension)))
-    hits = nearest_rows(
-        points,
-        points.sparkSession.createDataFrame(queries.rename_columns(["query_id", "vector"])),
-        key=["id"],
-        vector="packed",
-        measures={"similarity": similarity_measure()},
-        k=k + 2,
-        dimension=dimension,
-    )
-    score, of_query = score_key("similarity"), Window.partitionBy("query_id", "ranked_by")
-    runner_up = F.max(F.when(F.col("hit_rank") == k + 2, score)).over(of_query)
-    marked = hits.withColumn("replaceable", score == runner_up)
-    return marked.where(f"query_id != id AND hit_rank <= {k + 1}").collect()
-
-
-def _share_met(placed: DataFrame, pairs: list[Row]) -> float:
-    """For how many of the pairs the first point visits the cell that the second lives in."""
-    if not pairs:
-        return 1.0
-    ids = ", ".join(f"{pair.query_id}, {pair.id}" for pair in pairs)
-    visits = _visits(placed.where(f"id IN ({ids})")).drop("packed").collect()
-    homes = {visit.id: visit.cell for visit in visits if visit.resides}
-    visited = {(visit.id, visit.cell) for visit in visits}
-    met = [pair.replaceable or (pair.query_id, homes.get(pair.id)) in visited for pair in pairs]
-    return sum(met) / len(met)
-
-
-@dataclass(frozen=True)
-class _CellTree:
-    """The steps of ``similar_points``. In each division a resident goes to ``probes`` cells."""
-
-    k: int
-    dimension: int
-    cell_size: int
-    fan_out: int
-    probes: int
-
-    @property
-    def visitor_probes(self) -> int:
-        return self.probes // _FIRST_PROBES
-
-    @property
-    def sample_per_cell(self) -> int:
-        return max(_SAMPLE_PER_CELL, 4 * (self.k + 1))
-
-    def fit_root(self, points: DataFrame, count: int) -> np.ndarray:
-        """The centres of the first division, few enough to go to every task."""
-        cells = min(count // self.cell_size + 1, self.fan_out)
-        sample = draw_vectors(points, count, self.sample_per_cell * cells, self.dimension)
-        return self._fit(sample, cells) if count else sample
-
-    def grow(self, points: DataFrame, centres: np.ndarray) -> tuple[DataFrame, DataFrame]:
-        """The placed points and the sizes of their cells, once no crowded cell can be divided."""
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield self._route(batch, centres, np.arange(len(centres)), resident=True)
-
-        placed, crowding = materialize(points.mapInArrow(route, _PLACED_SCHEMA)), math.inf
-        while True:
-            sizes = materialize(_cell_sizes(placed))
-            crowded = sizes.where(f"residents > {8 * self.cell_size}")
-            # The sum of squares falls with every division that separates anything. If it doesn't,
-            # the cells that are left are compared in full, block by block.
-            before, crowding = crowding, crowded.agg(F.expr("sum(pow(residents, 2))")).first()[0]
-            if not crowding or crowding >= before:
-                return placed, sizes
-            placed = materialize(self.divide(placed, crowded))
-
-    def divide(self, placed: DataFrame, crowded: DataFrame) -> DataFrame:
-        """Divide all crowded cells at once. Their centres are fitted and used on the executors."""
-        visits = _visits(placed)
-        inside = lookup(visits, crowded, "cell", spread_by="id")
-        outside = lookup(visits, crowded, "cell", "left_anti", spread_by="id")
-        centres = materialize(self._fit_children(inside)).join(crowded, "cell")
-
-        def route(rows: pa.Table, children: pa.Table) -> pa.Table:
-            children = children.sort_by("child")
-            matrix = unpack(children["centre"], self.dimension, np.float64)
-            resident = bool(len(rows)) and rows["resides"][0].as_py()
-            return pa.table(self._route(rows, matrix, children["child"].to_numpy(), resident))
-
-        # Residents get blocks of their own, so that equal ones meet. Each block gets all centres.
-        blocks = {
-            "left_blocks": F.expr(f"ceil(if(resides, residents, visits) / {_ROWS_PER_BLOCK})"),
-            "right_blocks": F.lit(1),
-        }
-        rows = inside.withColumns(blocks).withColumn("block", lane(["id"], "left_blocks"))
-        children = centres.selectExpr("*", "explode(array(true, false)) AS resides", "0 AS block")
-        moved = compare_blocks(
-            rows, children.withColumns(blocks), ["cell", "resides"], route, _PLACED_SCHEMA
-        )
-        return moved.union(outside.selectExpr("id", "packed", "resides", "array(cell)"))
-
-    def compare(self, placed: DataFrame, sizes: DataFrame) -> DataFrame:
-        """Each visitor's best ``k`` among each block of a cell's residents."""
-        blocks = sizes.where("residents > 0").selectExpr(
-            "cell",
-            f"ceil(visits / {_ROWS_PER_BLOCK}) AS left_blocks",
-            f"ceil(residents / {_ROWS_PER_BLOCK}) AS right_blocks",
-        )
-
-        def in_blocks(rows: DataFrame, key: str, count: str) -> DataFrame:
-            sized = lookup(rows, blocks, "cell", spread_by=key)
-            return sized.withColumn("block", lane([key], count))
-
-        homes = placed.where("resides").selectExpr(
-            "cells[0] AS cell", "id AS neighbour_id", "packed AS vector"
-        )
-        visitors = in_blocks(_visits(placed).drop("resides"), "id", "left_blocks")
-        residents = in_blocks(homes, "neighbour_id", "right_blocks")
-        return compare_blocks(visitors, residents, ["cell"], self._best_residents, _HITS_SCHEMA)
-
-    def _fit(self, sample: np.ndarray, cells: int) -> np.ndarray:
-        return fit_centres(unit_rows(sample), cells, min_members=self.k + 1)
-
-    def _fit_children(self, visits: DataFrame) -> DataFrame:
-        """The id and ``centre`` of each ``child`` of a cell, from a bounded sample of residents."""
-
-        def fit(group: pa.Table) -> pa.Table:
-            vectors = unpack(group.sort_by("packed")["packed"], self.dimension)
-            centres = self._fit(vectors, group["parts"][0].as_py())
-            cell, numbers = pa.repeat(group["cell"][0], len(centres)), np.arange(len(centres))
-            return pa.table({"cell": cell, "part": numbers, "centre": pack(centres)})
-
-        parts = f"least(ceil(residents / {self.cell_size}), {self.fan_out})"
-        # Seeded by the cell, or each level would draw the same points again.
-        drawn = is_drawn(f"{self.sample_per_cell} * {parts} / residents", seed="cell")
-        return (
-            visits.where(F.col("resides") & drawn)
-            .selectExpr("cell", "packed", f"{parts} AS parts")
-            .groupBy("cell")
-            .applyInArrow(fit, "cell bigint, part bigint, centre binary")
-            .selectExpr("cell", "xxhash64(cell, part) AS child", "centre")
-        )
-
-    def _route(
-        self, rows: pa.Table, centres: np.ndarray, cells: np.ndarray, resident: bool
-    ) -> pa.RecordBatch:
-        """A resident moves to its nearest cell and visits the next ones; a visitor visits fewer."""
-        rows = rows.sort_by("id")
-        vectors = unpack(rows["packed"], self.dimension)
-        probes = self.probes if resident else self.visitor_probes
-        nearest = nearest_centres(unit_rows(vectors), centres, probes)
-        # No centre separates equal vectors. But ties go to the smaller id, so only the first
-        # k + 1 of them can be anyone's neighbour, and the others need only visit.
-        same = pd.Series(rows["packed"].to_numpy(zero_copy_only=False))
-        resides = (same.groupby(same, sort=False).cumcount().to_numpy() <= self.k) & resident
-        offsets = np.arange(len(rows) + 1, dtype=np.int32) * nearest.shape[1]
-        chosen = pa.ListArray.from_arrays(offsets, cells[nearest.ravel()])
-        columns = [rows["id"].to_numpy(), pack(vectors), resides, chosen]
-        return pa.record_batch(columns, ["id", "packed", "resides", "cells"])
-
-    def _best_residents(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        residents = residents.sort_by("neighbour_id")
-        ids, their_ids = visitors["id"].to_numpy(), residents["neighbour_id"].to_numpy()
-        own = unit_rows(unpack(visitors["packed"], self.dimension))
-        theirs = unit_rows(unpack(residents["vector"], self.dimension))
-        step = max(1, _SCORES_PER_STEP // max(len(theirs), 1))
-        hits = [(ids[:0], ids[:0], np.empty(0))]
-        for start in range(0, len(own), step):
-            scores = own[start : start + step] @ theirs.T
-            scores[ids[start : start + step, None] == their_ids] = -np.inf
-            visitor, resident = best_columns(scores, self.k)
-            hits.append((ids[start + visitor], their_ids[resident], scores[visitor, resident]))
-        columns = [np.concatenate(column) for column in zip(*hits)]
-        return pa.table(columns, ["id", "neighbour_id", "similarity"])
+    audit = RecallAudit(points, count, cosine_similarities, k, dimension, audited)
+    # Ties go to the smaller id, so only the first k + 1 equal vectors can be anyone's neighbour.
+    tree = CellTree(dimension, unit_rows, cell_size, fan_out, _PROBES, k + 1, max(32, 4 * (k + 1)))
+
+    def search(tree: CellTree, earlier: DataFrame | None) -> DataFrame:
+        visits, sizes = grow_cells(tree, points, count)
+        sides = visits.drop("resides"), visits.where("resides").drop("resides")
+        found = meet_in_cells(*sides, sizes, cosine_similarities, k + 1, dimension)
+        found = found if earlier is None else found.unionByName(earlier.drop("hit_rank"))
+        # A point's hits come from different tasks, so cutting them before the shuffle cuts none.
+        found = found.where("id != neighbour_id").repartition("id")
+        order = ascending(score_key("-score"), "neighbour_id")
+        distinct = found.dropDuplicates(["id", "neighbour_id"])
+        return top_k_per_group(distinct, ["id"], order, k, "hit_rank")
+
+    hits = None
+    while hits is None or audit.least_recall(hits) < recall:
+        hits, superseded = materialize_only(partial(search, tree, hits)), hits
+        discard(superseded)
+        tree = replace(tree, cell_size=2 * tree.cell_size, seed=tree.seed + 1)
+    discard(points)
+    return hits.selectExpr("id", "hit_rank", "neighbour_id", "score AS similarity")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_HOT_VALUES = 512
-_MIN_BYTES_PER_TASK = 128 << 10
 _SAMPLE_BYTES_PER_PARTITION = 64 << 10
 _MIN_SAMPLE_FRACTION = 1e-4
 _MIN_SIGHTINGS = 8
@@ -51,16 +50,3 @@ def hot_values(rows: DataFrame, expression: str) -> dict[int, float]:
 def lane(columns: list[str], lanes: int | str) -> Column:
     """A number below ``lanes`` that depends only on the row, so a retried task repeats it."""
     return F.expr(f"CAST(pmod(xxhash64({', '.join(columns)}), {lanes}) AS int)")
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a mid-sized input before costly work on each row.
-
-    Such an input may be a single row group, which one task reads alone. A large input has enough
-    splits, and a tiny one isn't worth the shuffle.
-    """
-    spark = rows.sparkSession
-    size = input_bytes(rows)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows.repartition(tasks) if tasks > 1 and size < 2 * split_bytes else rows

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotlens.functions.ordering import ascending
+from depotlens.sources.workspace import materialize
+
 
 def top_k(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows. End ``order`` with a key, so that ties fall the same way each run."""
@@ -25,3 +29,28 @@ def top_k_per_group(
     window = Window.partitionBy(*group).orderBy(*order)
     ranked = rows.withColumn(place, F.row_number().over(window)).where(f"{place} <= {k:d}")
     return ranked if rank else ranked.drop(place)
+
+
+def top_k_distinct(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:
+    """The first ``k`` distinct rows by these ascending columns. Only they leave each task."""
+    keys = [(column, "ascending") for column in order]
+
+    def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = []
+        for batch in batches:
+            offered = pa.Table.from_batches([*best, batch])
+            distinct = offered.group_by(offered.column_names, use_threads=False).aggregate([])
+            best = distinct.sort_by(keys)[:k].cast(batch.schema).to_batches()
+        yield from best
+
+    return top_k(rows.mapInArrow(best_of_task, rows.schema).distinct(), ascending(*order), k)
+
+
+def rank_all(rows: DataFrame, order: Sequence[Column], rank: str) -> DataFrame:
+    """Number all rows from 1 in a total ``order``. Each task numbers only its own range of it."""
+    ranges = rows.repartitionByRange(*order)
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("_size"))
+    starts = sizes.selectExpr("_range", "sum(_size) OVER (ORDER BY _range) - _size AS _start")
+    place = F.col("_start") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(starts, "_range").select(*rows.columns, place.alias(rank))

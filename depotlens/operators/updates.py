@@ -1,4 +1,4 @@
-"""Setting columns of a table's rows by key."""
+"""Adding a column to a table, and setting columns of its rows by key."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def add_column(rows: DataFrame, name: str, kind: str) -> DataFrame:
+    """The rows with a new column of nulls, unless they have it already."""
+    return rows if name in rows.columns else rows.withColumn(name, F.lit(None).cast(kind))
+
+
 def update_by_key(
     rows: DataFrame, updates: DataFrame, key: str, flag: str | None = None
 ) -> DataFrame:

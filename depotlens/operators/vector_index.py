@@ -1,7 +1,8 @@
 """A stored inverted-file index for approximate Euclidean search (Jégou et al., 2011).
 
-Vectors are filed under the nearest of a bounded number of cells. A query reads only its most
-promising cells, and gets true distances for what it finds there.
+Vectors are filed in cells of about one size, however many that takes. A query ranks the cells by
+a summary of each, opens only the folders of its best ones, and gets true distances for what it
+finds there.
 """
 
 from __future__ import annotations
@@ -10,54 +11,80 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-
-from depotlens.functions.matrices import euclidean_distances, squared_lengths, unpack
-from depotlens.functions.ordering import ascending, score_key, score_keys
-from depotlens.operators.clustering import POINTS_SCHEMA, draw_vectors, fit_centres, nearest_centres
+from pyspark.sql import functions as F
+
+from depotlens.functions.matrices import euclidean_distances, pack, squared_lengths, unpack
+from depotlens.functions.ordering import ascending, score_key
+from depotlens.operators.cells import (
+    AUDITED_POINTS,
+    RECALL,
+    CellTree,
+    RecallAudit,
+    grow_cells,
+    meet_in_cells,
+)
+from depotlens.operators.clustering import to_points
 from depotlens.operators.grouping import SUMS_SCHEMA, merge_sums, partial_sums
-from depotlens.operators.neighbours import best_columns
 from depotlens.operators.ranking import top_k_per_group
-from depotlens.operators.search import (
-    MAX_BROADCAST_QUERIES,
-    Batches,
-    scan_with_queries,
-    take_queries,
-    usable_queries,
-)
+from depotlens.operators.search import MAX_BROADCAST_QUERIES, Measure, nearest_rows
+from depotlens.sources.keyed import KeyedTable
 from depotlens.sources.stored import StoredTable
-from depotlens.sources.workspace import materialize
+from depotlens.sources.workspace import discard, materialize, materialized
 
-MAX_CELLS = 4096
-_SAMPLE_PER_CELL = 32
-_MAX_LATE_SHARE = 0.08
+CELL_SIZE = 128
+_FEWEST_PROBES = 8
 
 # A short vector is near to every query that has no close match. Filing vectors by their length as
 # well gathers the short ones in cells of their own, where a query can find them.
 _LENGTH_WEIGHT = 4.0
 
-# For each cell that is read at all: the queries that read it, and its place in the order of each.
-_Visitors = dict[int, tuple[np.ndarray, np.ndarray]]
-
 
 class VectorIndex:
-    """The index in ``folder``: ``entries`` sorted by cell, and a summary of the ``cells``."""
+    """The index in ``folder``: ``entries`` partitioned by cell, and a summary of the ``cells``."""
 
     def __init__(self, spark: SparkSession, folder: str, dimension: int):
-        self.entries = StoredTable(spark, f"{folder}/entries")
+        self.entries = KeyedTable(spark, f"{folder}/entries", "cell")
         self.cells = StoredTable(spark, f"{folder}/cells")
         self.dimension = dimension
 
-    def build(self, points: DataFrame) -> None:
-        """Index points with distinct ids. Parts that are already stored are kept."""
-        if not self.entries.exists():
-            filed = _file_points(materialize(points), self.dimension)
-            # Rebalancing splits a crowded cell, and the sort lets a search skip row groups.
-            self.entries.replace(filed.hint("rebalance", "cell").sortWithinPartitions("cell"))
-        if not self.cells.exists():
-            self.cells.replace(_summarize(self.entries.read(), self.dimension))
+    def build(
+        self,
+        points: DataFrame,
+        k: int,
+        origin: str | None = None,
+        *,
+        recall: float = RECALL,
+        audited: int = AUDITED_POINTS,
+        cell_size: int = CELL_SIZE,
+    ) -> None:
+        """Index points with distinct ids, unless the index comes from ``origin`` already.
+
+        It also measures, on ``audited`` of the points, how many cells a query must read to find
+        the share ``recall`` of its ``k`` nearest.
+        """
+        if self.cells.comes_from(origin) and self._is_whole():
+            return
+        points = materialize(points)
+        count = points.count()
+        filed, sizes = grow_cells(CellTree(self.dimension, _with_length, cell_size), points, count)
+        total = sizes.count()
+        # Both the folders and the cells in each grow, so a query reads an ever smaller share.
+        buckets = 4 * math.isqrt(total) + 1
+        KeyedTable(points.sparkSession, self.entries.path, "cell", buckets).replace(
+            filed.drop("resides")
+        )
+        cells = materialize(_summarize(filed, self.dimension))
+        audit = RecallAudit(points, count, _closeness, k, self.dimension, audited)
+        hits, read = None, 0
+        while hits is None or read < total and audit.least_recall(hits) < recall:
+            wanted = range(read, read := max(2 * read, _FEWEST_PROBES))
+            hits = self._read_cells(cells, audit.queries, wanted, k + 1, hits)
+        facts = {"cells": total, "probes": read, "recall": recall}
+        facts["entries"] = self.entries.version()
+        self.cells.replace(cells, properties=facts, origin=origin)
+        discard(points, cells, hits)
 
     def search(
         self,
@@ -69,66 +96,72 @@ class VectorIndex:
         """``query_id``, ``hit_rank``, ``id`` and ``distance`` of ``k`` near points per query.
 
         A query reads its ``probes`` most promising cells, and more if they hold fewer than ``k``
-        points. By default that starts at three times the root of the number of cells, and doubles
-        while the later half of the cells read still gives a notable share of the hits.
+        points. By default it starts with the number that was measured. As it may be unlike the
+        indexed points, it then doubles that for as long as the earlier half of its cells alone
+        would have missed the recall. No cell is read twice for a query.
         """
-        cells = _Cells(self.cells.read().toArrow(), self.dimension)
-        if probes:
-            return self._probe(queries, k, cells, probes, max_broadcast).drop("choice")
-        probes = math.ceil(3 * math.sqrt(len(cells.ids)))
+        if not self._is_whole():
+            raise RuntimeError("the index was left half built; build it again")
+        facts, cells = self.cells.properties(), self.cells.read()
+        open_queries = queries = queries.toDF("query_id", "vector")
+        hits, wanted = None, range(probes or facts["probes"])
         while True:
-            hits = materialize(self._probe(queries, k, cells, probes, max_broadcast))
-            late_share = hits.selectExpr(f"avg(int(choice >= {probes / 2}))").first()[0] or 0
-            if late_share <= _MAX_LATE_SHARE or probes >= len(cells.ids):
-                return hits.drop("choice")
-            probes *= 2
-
-    def _probe(
-        self, queries: DataFrame, k: int, cells: _Cells, probes: int, max_broadcast: int
+            hits = self._read_cells(cells, open_queries, wanted, k, hits, max_broadcast)
+            early = "1" if probes else f"avg(int(choice <= {wanted.stop / 2}))"
+            unsure = F.expr(f"count(*) < {k} OR {early} < {facts['recall']} AS unsure")
+            unsure = hits.groupBy(F.col("id").alias("query_id")).agg(unsure).where("unsure")
+            open_queries = queries.join(unsure, "query_id", "left_semi")
+            if wanted.stop >= facts["cells"] or unsure.isEmpty():
+                return hits.selectExpr(
+                    "id AS query_id", "hit_rank", "neighbour_id AS id", "abs(score) AS distance"
+                )
+            wanted = range(wanted.stop, 2 * wanted.stop)
+
+    def _is_whole(self) -> bool:
+        return self.cells.properties()["entries"] == self.entries.version()
+
+    def _read_cells(
+        self,
+        cells: DataFrame,
+        queries: DataFrame,
+        wanted: range,
+        k: int,
+        earlier: DataFrame | None,
+        max_broadcast: int = MAX_BROADCAST_QUERIES,
     ) -> DataFrame:
-        """The hits, each with the place of its cell in its query's order as ``choice``."""
-        dimension = self.dimension
-        entries = self.entries.read()
-        few = take_queries(usable_queries(queries, dimension), dimension, max_broadcast)
-        if few is not None:
-            needed = [-1, *cells.visitors(few[1], probes, k)]
-            entries = entries.where(f"cell IN ({', '.join(map(str, needed))})")
-
-        def best_of_task(ids: np.ndarray, targets: np.ndarray, batches: Batches) -> Batches:
-            visitors, kept = cells.visitors(targets, probes, k), []
-            for batch in batches:
-                found = [*kept, *_best_of_batch(batch, ids, targets, visitors, k)]
-                if found:
-                    hits = pd.concat(found)
-                    hits["order"] = score_keys(hits.distance.to_numpy())
-                    kept = [hits.sort_values(["order", "id"]).groupby("query_id").head(k)]
-            for hits in kept:
-                yield pa.RecordBatch.from_pandas(hits.drop(columns="order"), preserve_index=False)
-
-        schema = "query_id bigint, id bigint, distance double, choice bigint"
-        hits = scan_with_queries(entries, queries, best_of_task, schema, dimension, max_broadcast)
-        order = ascending(score_key("distance"), "id")
-        ranked = top_k_per_group(hits, ["query_id"], order, k, "hit_rank")
-        return ranked.select("query_id", "hit_rank", "id", "distance", "choice")
-
-
-class _Cells:
-    """The size, mean and mean squared length of each cell; never more than ``MAX_CELLS``."""
-
-    def __init__(self, summary: pa.Table, dimension: int):
-        summary = summary.sort_by("key")
-        totals = unpack(summary["total"], dimension + 1, np.float64)
-        self.ids, self.sizes = summary["key"].to_numpy(), summary["terms"].to_numpy()
-        self.means = totals[:, :dimension] / self.sizes[:, None]
-        self.mean_squares = totals[:, dimension] / self.sizes
-
-    def visitors(self, queries: np.ndarray, probes: int, k: int) -> _Visitors:
-        # This orders the cells by the mean squared distance from the query to their points.
-        order = np.argsort(self.mean_squares - 2 * queries @ self.means.T, axis=1, kind="stable")
-        points_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
-        query, choice = np.nonzero((np.arange(len(self.ids)) < probes) | (points_before < k))
-        by_cell = pd.Series(query).groupby(self.ids[order[query, choice]]).indices
-        return {int(cell): (query[reads], choice[reads]) for cell, reads in by_cell.items()}
+        """Improve the ``earlier`` hits from the cells at these places of each query's order."""
+        ranked = nearest_rows(
+            cells,
+            queries,
+            key=["cell"],
+            vector="mean",
+            measures={"mean_square": Measure(_mean_squared_distances)},
+            k=wanted.stop,
+            dimension=self.dimension,
+            max_broadcast=max_broadcast,
+        )
+        chosen = ranked.where(f"hit_rank > {wanted.start}").selectExpr(
+            "query_id AS id", "cell", "residents", "hit_rank AS choice"
+        )
+        with materialized(chosen) as chosen:
+            sizes = chosen.groupBy("cell", "residents").agg(F.count("*").alias("visits"))
+            asking = to_points(queries, "query_id", "vector", self.dimension)
+            visitors = chosen.drop("residents").join(asking, "id")
+            residents = self.entries.near(chosen)
+            found = meet_in_cells(visitors, residents, sizes, _closeness, k, self.dimension)
+            found = found if earlier is None else found.unionByName(earlier.drop("hit_rank"))
+            order = ascending(score_key("-score"), "neighbour_id")
+            hits = materialize(top_k_per_group(found, ["id"], order, k, "hit_rank"))
+        discard(earlier)
+        return hits
+
+
+def _closeness(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return -euclidean_distances(queries, vectors)
+
+
+def _mean_squared_distances(queries: np.ndarray, means: np.ndarray, cells: pa.RecordBatch):
+    return euclidean_distances(queries, means) ** 2 + cells["variance"].to_numpy()
 
 
 def _with_length(vectors: np.ndarray) -> np.ndarray:
@@ -136,52 +169,25 @@ def _with_length(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([vectors, _LENGTH_WEIGHT * np.sqrt(squared_lengths(vectors))])
 
 
-def _file_points(points: DataFrame, dimension: int) -> DataFrame:
-    count = points.count()
-    if not count:
-        return points.selectExpr("*", "0L AS cell")
-    cells = min(math.isqrt(count), MAX_CELLS)
-    sample = draw_vectors(points, count, _SAMPLE_PER_CELL * cells, dimension)
-    centres = fit_centres(_with_length(sample), cells)
-
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nearest = nearest_centres(_with_length(unpack(batch["packed"], dimension)), centres)
-            yield batch.append_column("cell", pa.array(nearest[:, 0]))
-
-    return points.mapInArrow(file, f"{POINTS_SCHEMA}, cell bigint")
-
-
 def _summarize(entries: DataFrame, dimension: int) -> DataFrame:
+    """Each cell's number of ``residents``, their ``mean`` and their ``variance`` around it."""
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = unpack(batch["packed"], dimension).astype(np.float64)
             terms = np.column_stack([vectors, squared_lengths(vectors)])
             yield partial_sums(batch["cell"].to_numpy(), terms)
 
-    return merge_sums(entries.drop("id").mapInArrow(add_up, SUMS_SCHEMA), dimension + 1)
-
-
-def _best_of_batch(
-    batch: pa.RecordBatch,
-    query_ids: np.ndarray,
-    queries: np.ndarray,
-    visitors: _Visitors,
-    k: int,
-) -> Iterator[pd.DataFrame]:
-    batch = batch.sort_by([("cell", "ascending"), ("id", "ascending")])
-    ids, vectors = batch["id"].to_numpy(), unpack(batch["packed"], queries.shape[1])
-    cells, starts = np.unique(batch["cell"].to_numpy(), return_index=True)
-    for cell, start, end in zip(cells, starts, [*starts[1:], len(batch)]):
-        if cell in visitors:
-            asking, choices = visitors[cell]
-            distances = euclidean_distances(queries[asking], vectors[start:end].astype(np.float64))
-            query, point = best_columns(-distances, k)
-            yield pd.DataFrame(
-                {
-                    "query_id": query_ids[asking[query]],
-                    "id": ids[start + point],
-                    "distance": distances[query, point],
-                    "choice": choices[query],
-                }
-            )
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sums in filter(len, batches):
+            totals = unpack(sums["total"], dimension + 1, np.float64)
+            means, squares = np.hsplit(totals / sums["terms"].to_numpy()[:, None], [dimension])
+            variances = squares[:, 0] - squared_lengths(means)
+            # A search skips vectors of zeros, so no mean may be exactly that.
+            columns = [sums["key"], sums["terms"], pack(means + 1e-100), variances]
+            yield pa.record_batch(columns, ["cell", "residents", "mean", "variance"])
+
+    partials = entries.select("cell", "packed").mapInArrow(add_up, SUMS_SCHEMA)
+    return merge_sums(partials, dimension + 1).mapInArrow(
+        average, "cell bigint, residents bigint, mean binary, variance double"
+    )

@@ -1,4 +1,4 @@
-"""Reports on the health of the feeds as they were delivered. Nothing is changed or stored."""
+"""Reports on the health of the feeds as they were delivered. The feeds are never changed."""
 
 from __future__ import annotations
 
@@ -6,12 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.functions.vectors import is_usable, is_well_formed, parse_vectors
-from depotlens.operators.audit import foreign_key_violations, primary_key_violations
-from depotlens.operators.joins import union_all
-from depotlens.schema import CORE_TABLES, FEED_DIMENSION, VECTOR, TableSpec
+from depotlens.operators.audit import faulty_values, foreign_key_violations, primary_key_violations
+from depotlens.operators.joins import lookup, union_all
+from depotlens.schema import (
+    CORE_TABLES,
+    EDGE_TABLES,
+    EXTRA_TABLES,
+    FEED_DIMENSION,
+    TABLES,
+    VECTOR,
+    TableSpec,
+)
+from depotlens.session import run_concurrently
 from depotlens.sources.feeds import Source, read_table
+from depotlens.sources.stored import output_table
+from depotlens.sources.workspace import materialize, output_folder
 
 __all__ = [
+    "audit_all_constraints",
     "column_profile",
     "embedding_coverage_audit",
     "foreign_key_audit",
@@ -30,6 +42,51 @@ def foreign_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     return foreign_key_violations(_core_tables(spark, source), CORE_TABLES)
 
 
+def audit_all_constraints(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Count the rows that break each primary and foreign key, staff and edge tables included.
+
+    Those rows are stored in ``<output>/violations/<table>``, once for each ``broken_column``.
+    Repeated rows all count, and a broken parent doesn't taint its children.
+    """
+    output = output_folder(spark, output)
+
+    def audit(spec: TableSpec) -> DataFrame:
+        rows = read_table(spark, source, spec.name)
+        lists = {spec.key: None} | {
+            column: read_table(spark, source, parent).select(TABLES[parent].key)
+            for column, parent in spec.parents.items()
+        }
+        is_key = f"column_name = '{spec.key}'"
+        kind = f"if({is_key}, 'primary', 'foreign') AS constraint_kind"
+        fault = f"if({is_key}, value IS NULL OR uses > 1, value IS NOT NULL AND NOT listed)"
+        values = materialize(faulty_values(rows, lists, fault))
+
+        # Inside a struct, a null key matches too.
+        uses = ", ".join(f"struct('{column}' column_name, {column} value)" for column in lists)
+        used = rows.withColumn("_use", F.expr(f"explode(array({uses}))"))
+        faulty = values.where("faulty").selectExpr("struct(column_name, value) AS _use")
+        broken = lookup(used, faulty, "_use", "left_semi", spread_by=list(lists))
+        broken = broken.select("_use.column_name", *rows.columns)
+        violations = broken.selectExpr("column_name AS broken_column", kind, *rows.columns)
+        output_table(spark, output, f"violations/{spec.name}").replace(violations)
+
+        parents = [f"('{spec.key}', string(NULL))", *map(repr, spec.parents.items())]
+        constraints = spark.sql(f"VALUES {', '.join(parents)}").toDF("column_name", "parent_table")
+        counts = values.groupBy("column_name").agg(
+            F.expr("sum(uses) AS row_count"),
+            F.expr("sum(uses) FILTER (WHERE faulty) AS violating_rows"),
+            F.expr("count(value) AS violating_values"),
+        )
+        names = (f"'{spec.name}' AS table_name", "column_name", kind, "parent_table")
+        counted = constraints.join(counts, "column_name", "left").fillna(0)
+        return counted.selectExpr(*names, *counts.columns[1:])
+
+    keyed = [spec for spec in CORE_TABLES + EXTRA_TABLES + EDGE_TABLES if spec.key]
+    return union_all(run_concurrently(spark, audit, keyed))
+
+
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows and of nulls for every column of every table, from one scan of each."""
 

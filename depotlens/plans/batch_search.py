@@ -18,7 +18,6 @@ from depotlens.functions.matrices import DISTANCES, to_matrix, unit_rows
 from depotlens.functions.vectors import Blend
 from depotlens.operators.grouping import SUMS_SCHEMA, merge_sums, partial_sums
 from depotlens.operators.joins import union_all
-from depotlens.operators.partitioning import use_all_cores
 from depotlens.operators.search import (
     Measure,
     distance_measure,
@@ -102,7 +101,7 @@ def search_documents_from_text(
     questions = read_table(spark, source, "user_questions")
     vector = embed("document_text", encoder).alias("vector")
     return nearest_rows(
-        use_all_cores(uploads).select("document_id", vector),
+        uploads.select("document_id", vector),
         questions.select("question_id", embed("question_text", encoder)),
         key=["document_id"],
         vector="vector",

@@ -101,7 +101,8 @@ def approx_item_type_reach(spark: SparkSession, source: Source) -> DataFrame:
     """About how many distinct orders and suppliers each item type is linked to."""
     types = read_table(spark, source, "supply_items").select("item_id", "item_type")
     orders = read_table(spark, source, "purchase_orders").select("order_id", "supplier_id")
-    contents = order_contents(spark, source, orders, types)
+    # A sketch ignores repeats, so the lines need no shuffle to lose theirs.
+    contents = order_contents(spark, source, orders, types, once=False)
 
     def estimate(column: str) -> Column:
         sketch = F.hll_sketch_agg(column, _SKETCH_BITS)
@@ -164,14 +165,19 @@ def shipment_status_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_contents(
-    spark: SparkSession, source: Source, orders: DataFrame, items: DataFrame | None = None
+    spark: SparkSession,
+    source: Source,
+    orders: DataFrame,
+    items: DataFrame | None = None,
+    once: bool = True,
 ) -> DataFrame:
-    """Each of these ``orders`` once with each item on its lines, or with each of these ``items``.
+    """Each of these ``orders``, ``once`` or per line, with its items or those among ``items``.
 
     One item may be on a great many orders, and one order may be huge, so both joins are guarded.
     """
     lines = read_table(spark, source, "order_items").select("order_id", "item_id")
-    pairs = lookup(lines.distinct(), orders, "order_id", spread_by="item_id", skewed_like=lines)
+    pairs = lines.distinct() if once else lines
+    pairs = lookup(pairs, orders, "order_id", spread_by="item_id", skewed_like=lines)
     if items is None:
         return pairs
     return lookup(pairs, items, "item_id", spread_by="order_id", skewed_like=lines)

@@ -7,7 +7,7 @@ all columns, and return the table without its long text.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +16,16 @@ from depotlens.embedding.columns import embed
 from depotlens.embedding.encoders import WORD_HASH, Encoder
 from depotlens.embedding.sentence_model import ModelRegistry
 from depotlens.functions.dates import parse_time
-from depotlens.operators.conform import join_reasons, with_verdict
+from depotlens.operators.conform import conform, join_reasons, with_verdict
 from depotlens.operators.joins import union_all
-from depotlens.operators.partitioning import use_all_cores
 from depotlens.operators.ranking import top_k_per_group
-from depotlens.plans.loading import load_table
+from depotlens.plans.loading import embed_stored_rows, load_table
 from depotlens.schema import CATEGORIES, CORE_TABLES, TABLES, TableSpec
 from depotlens.session import run_concurrently
-from depotlens.sources.feeds import Source, batch_name, read_table
-from depotlens.sources.stored import REASON, output_table
-from depotlens.sources.workspace import output_folder
+from depotlens.sources.feeds import Source, input_name, read_table
+from depotlens.sources.keyed import KeyedTable
+from depotlens.sources.stored import REASON, VERDICT_COLUMNS, output_table
+from depotlens.sources.workspace import materialized, output_folder
 
 __all__ = [
     "backfill_log_embeddings",
@@ -39,6 +39,7 @@ __all__ = [
     "ingest_shipment_reports",
     "ingest_supplier_reviews",
     "ingest_user_questions",
+    "load_delivery",
     "upsert_procurement_documents",
 ]
 
@@ -124,9 +125,15 @@ def upsert_procurement_documents(
     """Merge a batch of uploads into a table of each document's latest revision.
 
     Only uploads that are newer than the stored revision are embedded and written, so the order of
-    batches doesn't matter. Uploads without an id or a valid time are quarantined.
+    batches doesn't matter. Uploads without an id or a valid time go to the quarantine of
+    ``<output>/skipped_uploads``. All batches must use one encoder.
     """
-    table, batch = output_table(spark, output, "latest_documents"), batch_name(source, batch)
+    output = output_folder(spark, output)
+    table = KeyedTable(spark, f"{output}/latest_documents", "document_id")
+    skipped = output_table(spark, output, "skipped_uploads")
+    if skipped.exists() and skipped.properties()["encoder"] != encoder.identity:
+        raise ValueError(f"the vectors in {table.path} were made by another encoder")
+    batch = batch or input_name(spark, source, ["procurement_documents"])
     if not table.holds(batch):
         uploads = read_table(spark, source, "procurement_documents").drop("document_text_vector")
         uploaded_at = parse_time("date_uploaded")
@@ -136,27 +143,56 @@ def upsert_procurement_documents(
         ]
         typed = {name: F.col(name) for name in uploads.columns} | {"date_uploaded": uploaded_at}
         checked = with_verdict(uploads.select("*", join_reasons(reasons)), typed)
+        skipped.append(checked.where(F.isnotnull(REASON)), batch, {"encoder": encoder.identity})
 
         newest_first = [F.desc_nulls_last(column) for column in REVISION_ORDER]
-        latest = top_k_per_group(checked.where(F.isnull(REASON)), ["document_id"], newest_first, 1)
+        valid = checked.where(F.isnull(REASON)).drop(*VERDICT_COLUMNS)
+        latest = top_k_per_group(valid, ["document_id"], newest_first, 1)
         if table.exists():
             revision = F.struct(*REVISION_ORDER)
-            stored = table.read().select("document_id", revision.alias("stored"))
+            stored = table.near(uploads).select("document_id", revision.alias("stored"))
             is_newer = F.isnull("stored") | (revision > F.col("stored"))
             # Only the revisions that the batch touches are shuffled, as they carry their text.
             touched = stored.join(uploads.select("document_id").distinct(), "document_id")
             latest = latest.join(touched, "document_id", "left").where(is_newer).drop("stored")
         changes = latest.withColumn("document_text_vector", embed("document_text", encoder))
-        table.upsert(union_all([changes, checked.where(F.isnotnull(REASON))]), "document_id", batch)
+        with materialized(changes) as changes:
+            table.upsert(changes, batch)
     return table.read().drop("document_text")
 
 
-def backfill_log_embeddings(
+def load_delivery(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    batch: str = "backfill",
+    batch: str | None = None,
     encoder: Encoder = WORD_HASH,
+) -> DataFrame:
+    """Add a delivery of items and service logs to the stored ones, and embed every log again.
+
+    All new items are kept as they are. A log is quarantined if its item came neither with it nor
+    earlier. Returns the stored logs, each with the number of its ``delivery``.
+    """
+    output, spec = output_folder(spark, output), TABLES["maintenance_logs"]
+    items, logs = (output_table(spark, output, name) for name in ("supply_items", spec.name))
+    batch = batch or input_name(spark, source, ["supply_items", spec.name])
+    new_items = read_table(spark, source, "supply_items")
+    if items.exists():
+        new_items = new_items.join(items.read(), "item_id", "left_anti")
+    items.append(new_items, batch, {"loaded": True})
+    if not logs.holds(batch):
+        taken = logs.read().select(spec.key) if logs.exists() else None
+        number = logs.properties().get("deliveries", 0) + 1 if logs.exists() else 1
+        known = {"supply_items": items.read().select("item_id")}
+        checked = conform(read_table(spark, source, spec.name), spec, known, taken)
+        facts = {"loaded": True, "encoder": None, "deliveries": number}
+        logs.append(checked.withColumn("delivery", F.lit(number)), batch, facts)
+    embed_stored_rows(logs, spec, encoder)
+    return logs.read().select("log_id", "delivery", "item_id", "maintenance_date", spec.vector)
+
+
+def backfill_log_embeddings(
+    spark: SparkSession, source: Source, output: str | None = None, encoder: Encoder = WORD_HASH
 ) -> DataFrame:
     """Embed every log afresh, and note in ``had_vector`` whether that replaced an older vector."""
 
@@ -166,31 +202,24 @@ def backfill_log_embeddings(
         texts = flagged.drop("log_text_vector").distinct()
         return texts.withColumn("log_text_vector", embed("log_text", encoder))
 
-    logs = rewrite_table(spark, source, "maintenance_logs", embed_again, output, batch)
+    step, facts = f"backfill by {encoder.identity}", {"encoder": encoder.identity}
+    logs = rewrite_table(spark, source, "maintenance_logs", embed_again, output, step, facts)
     return logs.select("log_id", "item_id", "maintenance_date", "had_vector", "log_text_vector")
 
 
 def embed_weight_categories(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    batch: str = "categories",
-    encoder: Encoder = WORD_HASH,
+    spark: SparkSession, source: Source, output: str | None = None, encoder: Encoder = WORD_HASH
 ) -> DataFrame:
     """Give every item a ``weight_category_vector``."""
-    items = embed_categories(spark, source, "supply_items", output, batch, encoder)
+    items = embed_categories(spark, source, "supply_items", output, encoder)
     return items.select("item_id", *CATEGORIES["supply_items"])
 
 
 def embed_delay_categories(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    batch: str = "categories",
-    encoder: Encoder = WORD_HASH,
+    spark: SparkSession, source: Source, output: str | None = None, encoder: Encoder = WORD_HASH
 ) -> DataFrame:
     """Give every review a ``transit_delay_vector``."""
-    reviews = embed_categories(spark, source, "supplier_reviews", output, batch, encoder)
+    reviews = embed_categories(spark, source, "supplier_reviews", output, encoder)
     return reviews.select("review_id", *CATEGORIES["supplier_reviews"])
 
 
@@ -201,7 +230,7 @@ def embed_all_texts(spark: SparkSession, source: Source, encoder: Encoder = WORD
         rows = read_table(spark, source, spec.name).selectExpr(
             f"'{spec.name}' AS source_table", f"{spec.key} AS source_id", f"{spec.text} AS text"
         )
-        return rows.distinct() if spec.repeats else use_all_cores(rows)
+        return rows.distinct() if spec.repeats else rows
 
     texts = union_all(texts_of(spec) for spec in CORE_TABLES if spec.text)
     return texts.withColumn("embedding", embed("text", encoder)).drop("text")
@@ -216,38 +245,41 @@ def embed_with_sentence_model(
 ) -> DataFrame:
     """Register the ONNX model at ``model_location``, and store its embedding of every text."""
     output = output_folder(spark, output)
-    registry = ModelRegistry(spark, f"{output}/registry")
-    registry.register(model_name, model_location)
-    table = output_table(spark, output, f"embeddings/{model_name}")
-    table.replace(embed_all_texts(spark, source, registry.encoder(model_name)), batch_name(source))
-    return table.read()
+    encoder = ModelRegistry(spark, f"{output}/registry").register(model_name, model_location)
+    texts = [spec.name for spec in CORE_TABLES if spec.text]
+    return output_table(spark, output, f"embeddings/{model_name}").refresh(
+        input_name(spark, source, texts, encoder.identity),
+        lambda: embed_all_texts(spark, source, encoder),
+    )
 
 
 def embed_tables(
     spark: SparkSession, source: Source, names: list[str], output: str, encoder: Encoder
 ) -> dict[str, DataFrame]:
-    """Store tables with fresh vectors and without checks. One that is finished is left alone."""
+    """Store tables with fresh vectors and without checks, unless they are stored just so."""
 
     def store(name: str) -> DataFrame:
-        spec, table = TABLES[name], output_table(spark, output, name)
+        spec = TABLES[name]
         rows = read_table(spark, source, name).drop(spec.vector)
-        rows = rows.distinct() if spec.repeats else use_all_cores(rows)
-        table.replace(rows.withColumn(spec.vector, embed(spec.text, encoder)), "embedding")
-        return table.read()
+        rows = rows.distinct() if spec.repeats else rows
+        return output_table(spark, output, name).refresh(
+            input_name(spark, source, [name], encoder.identity),
+            lambda: rows.withColumn(spec.vector, embed(spec.text, encoder)),
+        )
 
     return dict(zip(names, run_concurrently(spark, store, names)))
 
 
 def embed_categories(
-    spark: SparkSession, source: Source, name: str, output: str | None, batch: str, encoder: Encoder
+    spark: SparkSession, source: Source, name: str, output: str | None, encoder: Encoder
 ) -> DataFrame:
     """Add the vector column of a table's category and fill it, as one change of the table."""
     category, vector = CATEGORIES[name]
 
     def add_vectors(rows: DataFrame) -> DataFrame:
-        return use_all_cores(rows).withColumn(vector, embed(category, encoder))
+        return rows.withColumn(vector, embed(category, encoder))
 
-    return rewrite_table(spark, source, name, add_vectors, output, batch)
+    return rewrite_table(spark, source, name, add_vectors, output, f"{vector} {encoder.identity}")
 
 
 def rewrite_table(
@@ -256,13 +288,19 @@ def rewrite_table(
     name: str,
     change: Callable[[DataFrame], DataFrame],
     output: str | None,
-    batch: str | None,
+    step: str | None,
+    properties: Mapping | None = None,
 ) -> DataFrame:
-    """Publish a changed version of the table in ``output``, once per ``batch``.
+    """Publish a changed version of a table, unless the very same ``step`` was its last change.
 
-    If ``output`` doesn't hold the table yet, it is copied from ``source`` in the same pass.
+    A table that was loaded into ``output`` is changed as it is stored. Any other is a copy of the
+    one in ``source``, and is copied again, in the same pass, whenever that has changed.
     """
     table = output_table(spark, output, name)
-    rows = table.read() if table.exists() else read_table(spark, source, name)
-    table.replace(change(rows), batch)
+    stored = table.properties() if table.exists() else {}
+    files = None if stored.get("loaded") else output and input_name(spark, source, [name])
+    properties = {**(properties or {}), "copy_of": files}
+    if stored.get("loaded") or files and files == stored.get("copy_of"):
+        return table.refresh(step, lambda: change(table.read()), properties)
+    table.replace(change(read_table(spark, source, name)), properties=properties, origin=step)
     return table.read()

@@ -10,7 +10,7 @@ from depotlens.operators.joins import lookup, union_all
 from depotlens.operators.ranking import top_k, top_k_per_group
 from depotlens.operators.updates import update_by_key
 from depotlens.plans.ingestion import rewrite_table
-from depotlens.sources.feeds import Source, batch_name, read_table
+from depotlens.sources.feeds import Source, input_name, read_table
 from depotlens.sources.stored import output_table
 
 __all__ = [
@@ -134,9 +134,7 @@ def stock_discrepancies(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def update_item_stock(
-    spark: SparkSession, source: Source, output: str | None = None, batch: str | None = None
-) -> DataFrame:
+def update_item_stock(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Set the catalogue's stock to what the warehouses hold; items held nowhere keep theirs.
 
     The stored items remember their ``previous_stock`` and whether they were updated.
@@ -146,22 +144,19 @@ def update_item_stock(
         items = items.drop("was_updated").withColumn("previous_stock", F.col("quantity_in_stock"))
         return update_by_key(items, _held_stock(spark, source), "item_id", flag="was_updated")
 
-    # The load of the same delivery has used its plain name.
-    delivery = batch_name(source, batch)
-    batch = delivery and f"stock of {delivery}"
-    items = rewrite_table(spark, source, "supply_items", restate, output, batch)
+    step = output and input_name(spark, source, ["stock_levels"], "stock")
+    items = rewrite_table(spark, source, "supply_items", restate, output, step)
     return items.select("item_id", "previous_stock", "quantity_in_stock", "was_updated")
 
 
 def publish_stock_snapshot(
-    spark: SparkSession, source: Source, output: str | None = None, batch: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Store the net quantity per warehouse and item. Readers see the old snapshot until then."""
     table = output_table(spark, output, "stock_snapshot")
     holdings = read_table(spark, source, "stock_levels").groupBy("warehouse_id", "item_id")
     snapshot = holdings.agg(F.sum("quantity_in_stock").alias("quantity_in_stock"))
-    table.replace(snapshot, batch_name(source, batch))
-    return table.read()
+    return table.refresh(output and input_name(spark, source, ["stock_levels"]), lambda: snapshot)
 
 
 def _held_stock(spark: SparkSession, source: Source) -> DataFrame:

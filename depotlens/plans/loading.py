@@ -1,8 +1,8 @@
 """Loading feeds into typed tables under their keys, limits and foreign keys.
 
 Every distinct input row ends in the table or in its quarantine (``StoredTable.rejected``). A load
-is one batch, named after its source folder unless ``batch`` is given: running it again adds
-nothing, while a batch of another name is appended and checked against the keys already stored.
+is one batch, known by its files unless ``batch`` names it: running it again adds nothing, while any
+other batch is appended and checked against the keys already stored.
 """
 
 from __future__ import annotations
@@ -18,11 +18,10 @@ from depotlens.embedding.columns import embed
 from depotlens.embedding.encoders import Encoder
 from depotlens.operators.conform import conform, value_faults
 from depotlens.operators.joins import union_all
-from depotlens.operators.partitioning import use_all_cores
 from depotlens.schema import CORE_TABLES, EDGE_TABLES, TABLES, TableSpec
 from depotlens.session import run_concurrently
-from depotlens.sources.feeds import Source, batch_name, read_table
-from depotlens.sources.stored import COPIES, REASON, StoredTable, output_table
+from depotlens.sources.feeds import Source, input_name, read_table
+from depotlens.sources.stored import REASON, StoredTable, output_table
 from depotlens.sources.workspace import output_folder
 
 __all__ = [
@@ -120,7 +119,7 @@ def load_all_tables(
         spec = TABLES[name]
         parents = {p: tables[p].read().select(TABLES[p].key) for p in spec.parents.values()}
         rows = read_table(spark, source, name)
-        load_batch(tables[name], rows, spec, parents, batch_name(source, batch))
+        load_batch(tables[name], rows, spec, parents, batch or input_name(spark, source, [name]))
         return _account(tables[name], name)
 
     order = TopologicalSorter({spec.name: spec.parents.values() for spec in CORE_TABLES})
@@ -156,11 +155,12 @@ def load_table(
     """Load one table, checked against its parents in ``source``, and return it as stored."""
     spec, table = TABLES[name], output_table(spark, output, name)
     parents = {
-        parent: read_table(spark, source, parent).select(TABLES[parent].key).distinct()
+        parent: read_table(spark, source, parent).select(TABLES[parent].key)
         for parent in spec.parents.values()
     }
     rows = read_table(spark, source, name)
-    load_batch(table, rows, spec, parents, batch_name(source, batch), encoder)
+    batch = batch or output and input_name(spark, source, [name])
+    load_batch(table, rows, spec, parents, batch, encoder)
     return table.read()
 
 
@@ -172,17 +172,28 @@ def load_batch(
     batch: str | None,
     encoder: Encoder | None = None,
 ) -> None:
-    """Check and append one batch. An ``encoder`` replaces its vectors with fresh embeddings."""
+    """Check and append one batch.
+
+    With an ``encoder``, every vector of the table is afterwards its embedding. Stored rows are
+    embedded again if their vectors came with a feed or from another encoder.
+    """
+    if encoder and table.exists():
+        embed_stored_rows(table, spec, encoder)
     if table.holds(batch):
-        _log.warning("%s already holds batch %s, which is not loaded again", table.path, batch)
+        _log.info("%s already holds batch %s, which is not loaded again", table.path, batch)
         return
     taken = table.read().select(spec.key) if spec.key and table.exists() else None
     checked = conform(rows.drop(spec.vector) if encoder else rows, spec, parent_keys, taken)
     if encoder:
-        # Merging a feed's repeats has spread its rows already.
-        checked = checked if spec.repeats else use_all_cores(checked)
         checked = checked.withColumn(spec.vector, embed(spec.text, encoder))
-    table.append(checked, batch)
+    table.append(checked, batch, {"loaded": True, "encoder": encoder and encoder.identity})
+
+
+def embed_stored_rows(table: StoredTable, spec: TableSpec, encoder: Encoder) -> None:
+    """Give all rows of a table the embedding of their text, unless they all have it."""
+    if table.properties().get("encoder") != encoder.identity:
+        embedded = table.read().withColumn(spec.vector, embed(spec.text, encoder))
+        table.replace(embedded, properties={"encoder": encoder.identity})
 
 
 def _load_side_by_side(
@@ -198,10 +209,4 @@ def _load_side_by_side(
 
 
 def _account(table: StoredTable, name: str) -> DataFrame:
-    return table.verdicts().selectExpr(
-        f"'{name}' AS table_name",
-        f"coalesce(sum({COPIES}), 0) AS input_rows",
-        f"coalesce(sum({COPIES}), 0) - count(*) AS repeated_rows",
-        f"count({REASON}) AS rejected_rows",
-        f"count(*) - count({REASON}) AS loaded_rows",
-    )
+    return table.account().selectExpr(f"'{name}' AS table_name", "*")

@@ -9,7 +9,7 @@
 
 Each order line gives an edge of the first two labels and each log one of the third, provided that
 both ends exist. Repeated rows count once. With ``given_edges``, a job instead takes the edges from
-three tables of the source that are named after the labels.
+the feed ``delivered_edges``, or from the three tables that were loaded from it.
 """
 
 from __future__ import annotations
@@ -29,8 +29,7 @@ from depotlens.operators.joins import lookup, union_all
 from depotlens.operators.ranking import top_k
 from depotlens.plans.deliveries import order_contents
 from depotlens.schema import TABLES
-from depotlens.sources.feeds import Source, read_once, read_table
-from depotlens.sources.stored import REASON
+from depotlens.sources.feeds import Source, input_name, read_once, read_table
 from depotlens.sources.workspace import materialize, output_folder
 
 __all__ = [
@@ -43,6 +42,8 @@ __all__ = [
     "item_edge_counts",
     "item_maintenance_counts",
     "items_ordered_together",
+    "match_given_edges",
+    "reconcile_graph_edges",
     "run_graph_build",
     "stockout_reach",
 ]
@@ -106,21 +107,20 @@ def run_graph_build(
 ) -> DataFrame:
     """Store the graph in ``<output>/graph`` for ``PropertyGraph.open``, and count it per label.
 
-    Edges with a missing end are quarantined. A rerun writes only the labels that are missing.
+    Edges with a missing end are quarantined. A rerun on the same files writes only the labels
+    that are missing.
     """
     graph = supply_chain_graph(spark, source, given_edges=given_edges)
-    stored = graph.save(f"{output_folder(spark, output)}/graph")
+    origin = output and input_name(spark, source, [*VERTEX_LABELS, *(EDGES if given_edges else ())])
+    stored = graph.save(f"{output_folder(spark, output)}/graph", origin)
 
     def size(label: str) -> DataFrame:
-        is_edge = label in EDGES
-        rows = stored[label].verdicts() if is_edge else stored[label].read()
-        rejected = f"count({REASON})" if is_edge else "0L"
-        return rows.selectExpr(
-            f"'{label}' AS element_label",
-            f"'{'edge' if is_edge else 'vertex'}' AS element_kind",
-            f"count(*) - {rejected} AS element_count",
-            f"{rejected} AS rejected_count",
-        )
+        if label in EDGES:
+            counts = stored[label].account().selectExpr("'edge'", "loaded_rows", "rejected_rows")
+        else:
+            counts = stored[label].read().selectExpr("'vertex'", "count(*)", "0L")
+        names = ("element_label", "element_kind", "element_count", "rejected_count")
+        return counts.select(F.lit(label), "*").toDF(*names)
 
     return union_all(map(size, stored))
 
@@ -133,7 +133,8 @@ def build_graph_vertices(spark: SparkSession, source: Source) -> DataFrame:
 def build_graph_edges(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store one table per edge label, and return all stored edges with the labels of their ends."""
     graph = supply_chain_graph(spark, source, LINKED_LABELS)
-    stored = graph.save_edges(f"{output_folder(spark, output)}/graph")
+    origin = output and input_name(spark, source, LINKED_LABELS)
+    stored = graph.save_edges(f"{output_folder(spark, output)}/graph", origin)
     return union_all(
         stored[label]
         .read()
@@ -165,6 +166,42 @@ def graph_match_one_hop(
     )
 
 
+def match_given_edges(spark: SparkSession, source: Source) -> DataFrame:
+    """Every delivered edge whose ends exist, with their properties. The edge decides the item."""
+    return graph_match_one_hop(spark, source, given_edges=True)
+
+
+def reconcile_graph_edges(spark: SparkSession, source: Source) -> DataFrame:
+    """The links of which more or fewer edges were delivered than the lines and logs imply.
+
+    Edges with a null end are ignored, and it doesn't matter whether an end exists.
+    """
+
+    def links(name: str, labels: list[str], delivered: bool) -> DataFrame:
+        ends = ", ".join(f"'{label}', {TABLES[EDGES[label][1]].key}" for label in labels)
+        stacked = f"stack({len(labels)}, {ends}) AS (label, source_id)"
+        rows = read_once(spark, source, name).selectExpr("*", stacked)
+        rows = rows.where("label = edge_label") if delivered else rows
+        return rows.selectExpr("label edge_label", "source_id", "item_id", f"{delivered} delivered")
+
+    both_kinds = [
+        links("delivered_edges", list(EDGES), True),
+        links("order_items", ["order_contains_item", "order_item_contains_item"], False),
+        links("maintenance_logs", ["maintenance_log_for_item"], False),
+    ]
+    return (
+        union_all(both_kinds)
+        .dropna()
+        .groupBy("edge_label", "source_id", "item_id")
+        .agg(
+            F.expr("count_if(NOT delivered) AS implied_edges"),
+            F.expr("count_if(delivered) AS delivered_edges"),
+        )
+        .where("implied_edges != delivered_edges")
+        .withColumn("finding", F.expr("if(delivered_edges < implied_edges, 'missing', 'surplus')"))
+    )
+
+
 def item_edge_counts(
     spark: SparkSession, source: Source, k: int = 10, given_edges: bool = False
 ) -> DataFrame:

@@ -52,6 +52,34 @@ SELECT edge_label, edge_id, source_id, status, quantity_ordered, maintenance_dat
 FROM edges JOIN ({BUILD_GRAPH_VERTICES}) ON vertex_label = source_label AND vertex_id = source_id
            JOIN supply_items i ON i.item_id = target_id"""
 
+_DELIVERED = """(
+  SELECT DISTINCT edge_label, id AS edge_id, item_id,
+         CASE edge_label WHEN 'order_contains_item' THEN order_id
+                         WHEN 'order_item_contains_item' THEN order_item_id
+                         WHEN 'maintenance_log_for_item' THEN log_id END AS source_id,
+         CASE edge_label WHEN 'order_contains_item' THEN 'purchase_orders'
+                         WHEN 'order_item_contains_item' THEN 'order_items'
+                         ELSE 'maintenance_logs' END AS source_label
+  FROM delivered_edges)"""
+
+MATCH_GIVEN_EDGES = f"""
+SELECT edge_label, edge_id, source_id, status, quantity_ordered, maintenance_date,
+       i.item_id, i.item_name, i.item_type, i.supplier_id
+FROM {_DELIVERED} e
+JOIN ({BUILD_GRAPH_VERTICES}) ON vertex_label = source_label AND vertex_id = source_id
+JOIN supply_items i ON i.item_id = e.item_id"""
+
+RECONCILE_GRAPH_EDGES = f"""
+WITH {GRAPH}
+SELECT edge_label, source_id, item_id, coalesce(due, 0) AS implied_edges,
+       coalesce(got, 0) AS delivered_edges,
+       CASE WHEN coalesce(got, 0) < due THEN 'missing' ELSE 'surplus' END AS finding
+FROM (SELECT edge_label, source_id, target_id AS item_id, count(*) AS due
+      FROM candidates GROUP BY ALL)
+FULL JOIN (SELECT edge_label, source_id, item_id, count(*) AS got FROM {_DELIVERED} GROUP BY ALL)
+USING (edge_label, source_id, item_id)
+WHERE source_id IS NOT NULL AND item_id IS NOT NULL AND due IS DISTINCT FROM got"""
+
 
 def _most_linked(condition: str) -> str:
     return f"""

@@ -9,12 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotlens.functions.dates import parse_day
 from depotlens.operators.classifier import Classifier, Features, train
 from depotlens.operators.joins import lookup
-from depotlens.operators.partitioning import use_all_cores
 from depotlens.plans.deliveries import dated_orders
 from depotlens.schema import FEED_DIMENSION
-from depotlens.sources.feeds import Source, read_table
+from depotlens.sources.feeds import Source, read_once, read_table
 from depotlens.sources.stored import StoredTable, output_table
 from depotlens.sources.workspace import output_folder
 
@@ -32,8 +32,7 @@ DELAY_CATEGORIES = ("low delay", "medium delay", "high delay")
 WEIGHT_CATEGORIES = ("low", "medium", "heavy")
 
 LATENESS_CUT_OFF = date(2026, 1, 1)
-# Delays count up to this many days either way, so that one freak order doesn't mark a supplier.
-_DELAY_CAP = 10
+DELAY_CAP = 10
 # An effect is pulled towards 0 as if this many average orders had been seen as well.
 _PRIOR_ORDERS = 2
 # Scales the logistic curve to follow the normal distribution.
@@ -46,28 +45,59 @@ _CONDITIONS = {
 
 
 def predict_delay_category(
-    spark: SparkSession, source: Source, output: str | None = None, dimension: int = FEED_DIMENSION
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    word_buckets: int = 256,
+    numbers: bool = False,
+    dimension: int = FEED_DIMENSION,
 ) -> DataFrame:
-    """Predict each review's delay category from its text and vector, never from its own label."""
+    """Predict each review's delay category from its text and vector, never from its own label.
+
+    Words are hashed into ``word_buckets`` features, whose square the training costs. Bare numbers
+    count only with ``numbers``.
+    """
     examples = _review_examples(spark, source)
-    model, held_out = train(examples, DELAY_CATEGORIES, Features(256, dimension))
+    model, held_out = train(examples, DELAY_CATEGORIES, Features(word_buckets, dimension, numbers))
     model.save(output_table(spark, output, "delay_category_model"))
     return held_out.predict(examples).toDF("review_id", "known_category", "predicted_category")
 
 
-def label_new_reviews(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """Label reviews with the model that ``predict_delay_category`` stored in ``output``."""
-    model = Classifier.load(output_table(spark, output, "delay_category_model"))
-    labelled = model.predict(_review_examples(spark, source))
-    return labelled.toDF("review_id", "known_category", "predicted_category")
+def label_new_reviews(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Label the feed ``new_reviews`` with the delay model in ``output``.
+
+    Only if there is none yet, ``predict_delay_category`` first trains and stores it.
+    """
+    output = output_folder(spark, output)
+    model = output_table(spark, output, "delay_category_model")
+    if not model.exists():
+        predict_delay_category(spark, source, output)
+    return label_reviews(model, read_table(spark, source, "new_reviews"))
+
+
+def label_reviews(model: StoredTable, reviews: DataFrame) -> DataFrame:
+    """Each review once, with the delay category that a stored model sees in its text and vector."""
+    examples = reviews.selectExpr(
+        "review_id AS id", "supplier_id", "review_text AS text", "supply_review_vector AS vector"
+    )
+    # Copies are dropped afterwards, when a row no longer has a text and a vector to shuffle.
+    labelled = Classifier.load(model).predict(examples).dropDuplicates(["id"])
+    return labelled.toDF("review_id", "supplier_id", "predicted_category")
 
 
 def predict_weight_category(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    word_buckets: int = 512,
+    numbers: bool = False,
 ) -> DataFrame:
-    """Predict each item's weight category from name, type and price, never from its own label."""
+    """Predict each item's weight category from name, type and price, never from its own label.
+
+    The options are those of ``predict_delay_category``.
+    """
     examples = _item_examples(spark, source)
-    model, held_out = train(examples, WEIGHT_CATEGORIES, Features(512))
+    model, held_out = train(examples, WEIGHT_CATEGORIES, Features(word_buckets, numbers=numbers))
     model.save(output_table(spark, output, "weight_category_model"))
     return held_out.predict(examples).toDF("item_id", "known_category", "predicted_category")
 
@@ -80,53 +110,65 @@ def label_new_items(spark: SparkSession, source: Source, output: str) -> DataFra
 
 
 def predict_late_orders(
-    spark: SparkSession, source: Source, output: str | None = None, cut_off: date = LATENESS_CUT_OFF
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cut_off: date = LATENESS_CUT_OFF,
+    delay_cap: int = DELAY_CAP,
 ) -> DataFrame:
     """Learn from the deliveries before the cut-off day, and score the orders placed since.
 
     The model expects a delay that is the sum of an effect of the season, of the lead time and of
-    the supplier. The scatter of past delays around that turns it into a probability.
+    the supplier. The scatter of past delays around that turns it into a probability. Delays count
+    up to ``delay_cap`` days either way, so that one freak order doesn't mark a supplier.
+    ``was_late`` is the outcome where it is known. It plays no part in ``late_probability``.
     """
-    output = output_folder(spark, output)
-    history = (
-        _orders_with_conditions(spark, source)
-        .where(f"ordered_on < DATE '{cut_off}' AND delivered_on < DATE '{cut_off}'")
-        .where("due_on IS NOT NULL")
-        .withColumn("delay", F.expr(f"greatest(least(delay, {_DELAY_CAP}), -{_DELAY_CAP})"))
+    model, orders = output_table(spark, output, "late_order_model"), dated_orders(spark, source)
+    _fit_lateness(orders, model, cut_off, delay_cap)
+    recent = orders.where(f"ordered_on >= DATE '{cut_off}' AND due_on IS NOT NULL")
+    return score_orders(model, recent).selectExpr(
+        "order_id", "supplier_id", "delay > 0 AS was_late", "late_probability"
     )
-    _fit_lateness(history, output_table(spark, output, "late_order_model"))
-    return score_new_orders(spark, source, output, cut_off)
 
 
-def score_new_orders(
-    spark: SparkSession, source: Source, output: str, cut_off: date = LATENESS_CUT_OFF
-) -> DataFrame:
-    """Score the orders placed since the cut-off with the model stored in ``output``.
+def score_new_orders(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Score each order of the feed ``new_orders`` once, with the lateness model in ``output``.
 
-    ``was_late`` is the outcome where it is known. It plays no part in ``late_probability``.
+    Only if there is none yet, it is first trained and stored as by ``predict_late_orders``.
     """
     model = output_table(spark, output, "late_order_model")
+    if not model.exists():
+        _fit_lateness(dated_orders(spark, source), model, LATENESS_CUT_OFF, DELAY_CAP)
+    scored = score_orders(model, read_once(spark, source, "new_orders"))
+    return scored.select("order_id", "supplier_id", "late_probability")
+
+
+def score_orders(model: StoredTable, orders: DataFrame) -> DataFrame:
+    """Add a stored model's ``late_probability``; null unless the order and due dates are valid."""
     suppliers = model.read()
     variance = suppliers.selectExpr("try_divide(sum(scatter), sum(orders - 1))").first()[0]
     scatter = max(variance or 0.0, 1.0) ** 0.5
-    recent = f"ordered_on >= DATE '{cut_off}' AND due_on IS NOT NULL"
-    orders = _orders_with_conditions(spark, source).where(recent)
+    days = {"ordered_on": parse_day("order_date"), "due_on": parse_day("expected_delivery")}
+    dated = _with_conditions(orders.withColumns(days))
     # Delays are whole days, so an order is late from half a day on.
     margin = _usual_delay(model.properties()) + F.expr("coalesce(effect, 0D) - 0.5")
-    return lookup(orders, suppliers, "supplier_id", "left", spread_by="order_id").select(
-        "order_id",
-        "supplier_id",
-        F.expr("delay > 0 AS was_late"),
-        (1 / (1 + F.exp(margin * (-_LOGISTIC_SCALE / scatter)))).alias("late_probability"),
-    )
+    chance = 1 / (1 + F.exp(margin * (-_LOGISTIC_SCALE / scatter)))
+    chance = F.when(F.isnotnull("ordered_on") & F.isnotnull("due_on"), chance)
+    scored = lookup(dated, suppliers, "supplier_id", "left", spread_by="order_id")
+    return scored.select(*orders.columns, chance.alias("late_probability"))
 
 
-def _orders_with_conditions(spark: SparkSession, source: Source) -> DataFrame:
-    conditions = {name: F.expr(value) for name, value in _CONDITIONS.items()}
-    return dated_orders(spark, source).withColumns(conditions)
+def _with_conditions(orders: DataFrame) -> DataFrame:
+    return orders.withColumns({name: F.expr(value) for name, value in _CONDITIONS.items()})
 
 
-def _fit_lateness(history: DataFrame, model: StoredTable) -> None:
+def _fit_lateness(orders: DataFrame, model: StoredTable, cut_off: date, delay_cap: int) -> None:
+    history = (
+        _with_conditions(orders)
+        .where(f"ordered_on < DATE '{cut_off}' AND delivered_on < DATE '{cut_off}'")
+        .where("due_on IS NOT NULL")
+        .withColumn("delay", F.expr(f"greatest(least(delay, {delay_cap:d}), -{delay_cap:d})"))
+    )
     totals = F.sum("delay").alias("total"), F.count("*").alias("orders")
     grid = history.groupBy(*_CONDITIONS).agg(*totals).toArrow().to_pandas()
     mean = float(grid.total.sum() / max(grid.orders.sum(), 1))
@@ -169,7 +211,7 @@ def _item_examples(spark: SparkSession, source: Source) -> DataFrame:
     # The type and the price's order of magnitude join the name as two words of their own.
     kind = "'type' || crc32(lower(item_type))"
     price = "'price' || int(log2(1 + abs(unit_price)))"
-    return use_all_cores(read_table(spark, source, "supply_items")).selectExpr(
+    return read_table(spark, source, "supply_items").selectExpr(
         "item_id AS id",
         _known("weight_category", WEIGHT_CATEGORIES),
         f"concat_ws(' ', upper(item_name), {kind}, {price}) AS text",

@@ -14,8 +14,7 @@ from depotlens.embedding.encoders import WORD_HASH, Encoder
 from depotlens.functions.ordering import ascending, score_key
 from depotlens.functions.vectors import Blend, distance_to, is_usable
 from depotlens.operators.joins import lookup
-from depotlens.operators.partitioning import use_all_cores
-from depotlens.operators.ranking import top_k, top_k_per_group
+from depotlens.operators.ranking import top_k, top_k_distinct, top_k_per_group
 from depotlens.operators.search import (
     Measure,
     distance_measure,
@@ -257,10 +256,11 @@ def search_logs_by_phrase(
     encoder: Encoder = WORD_HASH,
 ) -> DataFrame:
     """The maintenance logs nearest to a typed phrase. Texts are embedded as they are read."""
-    logs = use_all_cores(read_table(spark, source, "maintenance_logs"))
+    logs = read_table(spark, source, "maintenance_logs")
     distance = concept_distance("log_text", phrase, encoder).alias("distance")
     scored = logs.select("log_id", "item_id", "maintenance_date", distance)
-    return top_k(scored.dropDuplicates(["log_id"]), ascending(score_key("distance"), "log_id"), k)
+    scored = scored.withColumn("order", score_key("distance"))
+    return top_k_distinct(scored, ["order", "log_id"], k).drop("order")
 
 
 def search_reviews_by_phrase(
@@ -272,7 +272,7 @@ def search_reviews_by_phrase(
     blend: Blend = Blend(),
 ) -> DataFrame:
     """The best reviews for a typed phrase by meaning and rating. Those without a score are last."""
-    reviews = use_all_cores(read_table(spark, source, "supplier_reviews"))
+    reviews = read_table(spark, source, "supplier_reviews")
     similarity = 1 - concept_distance("review_text", phrase, encoder, "cosine")
     score = blend.of(similarity, F.expr("double(rating)")).alias("hybrid_score")
     scored = reviews.select("review_id", "supplier_id", "rating", score)
@@ -289,7 +289,8 @@ def run_semantic_search(
     """From raw text to answers: embed and store three tables, then search them for one question.
 
     Returns the nearest report, the nearest review and the two best reviews by hybrid score. With
-    the same ``output``, a rerun or another question reuses the stored vectors.
+    the same ``output``, a rerun or another question reuses the stored vectors of each table whose
+    files and encoder are unchanged.
     """
     names = ["user_questions", "shipment_reports", "supplier_reviews"]
     folder = f"{output_folder(spark, output)}/searchable"

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.embedding.encoders import WORD_HASH, Encoder
+from depotlens.embedding.sentence_model import ModelRegistry
 from depotlens.functions.aggregates import deviation, mean_rating
 from depotlens.functions.ordering import ascending, score_key
 from depotlens.operators.grouping import sorted_lists
 from depotlens.operators.joins import lookup, union_all
-from depotlens.operators.ranking import top_k, top_k_per_group
+from depotlens.operators.ranking import rank_all, top_k, top_k_per_group
 from depotlens.plans import inventory
 from depotlens.plans.concepts import (
     FAST,
@@ -32,7 +33,7 @@ from depotlens.plans.concepts import (
 from depotlens.plans.ingestion import embed_categories
 from depotlens.schema import CATEGORIES
 from depotlens.session import run_concurrently
-from depotlens.sources.feeds import Source, read_table
+from depotlens.sources.feeds import Source, input_name, read_table
 from depotlens.sources.stored import output_table
 from depotlens.sources.workspace import materialize, output_folder
 
@@ -44,6 +45,7 @@ __all__ = [
     "heavy_item_suppliers",
     "light_item_suppliers",
     "qualified_suppliers",
+    "rank_with_sentence_model",
     "reliable_supplier_profiles",
     "reliable_suppliers",
     "run_supplier_rankings",
@@ -125,14 +127,8 @@ def heavy_fast_suppliers(
     spark: SparkSession, source: Source, k: int = 10, encoder: Encoder = WORD_HASH
 ) -> DataFrame:
     """The suppliers with the heaviest goods and then the least delay, with contact and items."""
-    weight = _per_supplier(
-        scored_items(spark, source, HEAVY, encoder), avg_heavy_dist=F.avg("weight_dist")
-    )
-    delay = _per_supplier(
-        scored_reviews(spark, source, LOW_DELAY, encoder), avg_delay_dist=F.avg("delay_dist")
-    )
     order = ["avg_heavy_dist", "avg_delay_dist", "supplier_name", "contact_name"]
-    return _profiles(spark, source, weight.join(delay, "supplier_id"), order, k)
+    return _profiles(spark, source, _weight_and_delay(spark, source, encoder), order, k)
 
 
 def supplier_delay_consistency(
@@ -256,29 +252,47 @@ def run_supplier_rankings(
 ) -> DataFrame:
     """Store items and reviews with their category vectors, then write the twelve rankings.
 
-    Each report is a table under ``<output>/reports``, and a rerun writes only the missing ones.
-    Returns the number of rows in each.
+    Each report is a table under ``<output>/reports``. A rerun writes only those that are missing,
+    or whose input or encoder has changed. Returns the number of rows in each.
     """
     output = output_folder(spark, output)
-
-    def store(name: str) -> DataFrame:
-        stored = embed_categories(spark, source, name, output, "categories", encoder)
-        # Encoding a few spellings again costs far less than reading a vector for every row.
-        return stored.drop(CATEGORIES[name][1])
-
-    tables = dict(zip(CATEGORIES, run_concurrently(spark, store, CATEGORIES)))
+    stored = _with_category_vectors(spark, source, output, encoder)
+    # Encoding a few spellings again costs far less than reading a vector for every row.
+    tables = {name: rows.drop(CATEGORIES[name][1]) for name, rows in stored.items()}
     tables |= {name: read_table(spark, source, name) for name in ("suppliers", "warehouses")}
+    versions = [output_table(spark, output, name).version() for name in stored]
+    origin = input_name(spark, source, ["suppliers", "warehouses"], *versions)
     reports = standard_reports(encoder)
 
     def write(name: str) -> DataFrame:
         table = output_table(spark, output, f"reports/{name}")
-        if not table.exists():
-            table.replace(reports[name](spark, tables))
-        return table.read().selectExpr(f"'{name}' AS report_name", "count(*) AS row_count")
+        report = table.refresh(origin, partial(reports[name], spark, tables))
+        return report.selectExpr(f"'{name}' AS report_name", "count(*) AS row_count")
 
     return union_all(run_concurrently(spark, write, reports))
 
 
+def rank_with_sentence_model(
+    spark: SparkSession,
+    source: Source,
+    model_location: str,
+    output: str | None = None,
+    model_name: str = "sentences",
+) -> DataFrame:
+    """Rank all suppliers by heavy goods and then low delay, as an ONNX sentence model sees them.
+
+    The model at ``model_location`` is registered, items and reviews are stored with its category
+    vectors, and the ranking reads those. A supplier needs an item and a review to take part.
+    """
+    output = output_folder(spark, output)
+    encoder = ModelRegistry(spark, f"{output}/registry").register(model_name, model_location)
+    stored = _with_category_vectors(spark, source, output, encoder)
+    suppliers = read_table(spark, source, "suppliers").select("supplier_id")
+    scores = _weight_and_delay(spark, stored, encoder).join(suppliers, "supplier_id")
+    order = ascending(score_key("avg_heavy_dist"), score_key("avg_delay_dist"), "supplier_id")
+    return rank_all(scores, order, "supplier_rank")
+
+
 def standard_reports(encoder: Encoder) -> dict[str, Callable[[SparkSession, Source], DataFrame]]:
     """The rankings that ``run_supplier_rankings`` writes, the slowest first."""
     by_concept = (
@@ -301,6 +315,23 @@ def standard_reports(encoder: Encoder) -> dict[str, Callable[[SparkSession, Sour
     return reports | {report.__name__: report for report in by_stock}
 
 
+def _with_category_vectors(
+    spark: SparkSession, source: Source, output: str, encoder: Encoder
+) -> dict[str, DataFrame]:
+    store = partial(embed_categories, spark, source, output=output, encoder=encoder)
+    return dict(zip(CATEGORIES, run_concurrently(spark, store, CATEGORIES)))
+
+
+def _weight_and_delay(spark: SparkSession, source: Source, encoder: Encoder) -> DataFrame:
+    weight = _per_supplier(
+        scored_items(spark, source, HEAVY, encoder), avg_heavy_dist=F.avg("weight_dist")
+    )
+    delay = _per_supplier(
+        scored_reviews(spark, source, LOW_DELAY, encoder), avg_delay_dist=F.avg("delay_dist")
+    )
+    return weight.join(delay, "supplier_id")
+
+
 def _per_supplier(rows: DataFrame, **totals: Column) -> DataFrame:
     return rows.groupBy("supplier_id").agg(*(total.alias(name) for name, total in totals.items()))
 

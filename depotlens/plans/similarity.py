@@ -7,12 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotlens.operators.clustering import Clusters, k_means, to_points
+from depotlens.operators.cells import AUDITED_POINTS, RECALL
+from depotlens.operators.clustering import (
+    MAX_PASSES,
+    SEEDS_PER_CLUSTER,
+    Clusters,
+    k_means,
+    to_points,
+)
 from depotlens.operators.neighbours import similar_points
-from depotlens.operators.vector_index import VectorIndex
+from depotlens.operators.vector_index import CELL_SIZE, VectorIndex
 from depotlens.plans.batch_search import stored_questions
 from depotlens.schema import FEED_DIMENSION, TABLES
-from depotlens.sources.feeds import Source, read_table
+from depotlens.sources.feeds import Source, input_name, read_table
 from depotlens.sources.stored import output_table
 from depotlens.sources.workspace import materialize, output_folder
 
@@ -25,15 +32,21 @@ def approx_report_search(
     output: str | None = None,
     k: int = 10,
     probes: int | None = None,
+    recall: float = RECALL,
+    audited: int = AUDITED_POINTS,
+    cell_size: int = CELL_SIZE,
     dimension: int = FEED_DIMENSION,
 ) -> DataFrame:
-    """Answer all stored questions from an index of the reports, built unless ``output`` has one.
+    """Answer all stored questions from an index of the reports, which is rebuilt if they change.
 
-    ``probes`` fixes how many cells of the index a question reads; more find more of the truly
-    nearest reports. By default the search widens for as long as that still pays.
+    A question reads as many cells of ``cell_size`` reports as ``audited`` of the reports needed to
+    find the share ``recall`` of their nearest, and more while that still pays. ``probes`` fixes
+    the number instead.
     """
     index = VectorIndex(spark, f"{output_folder(spark, output)}/report_index", dimension)
-    index.build(_points(spark, source, "shipment_reports", dimension))
+    settings = {"recall": recall, "audited": audited, "cell_size": cell_size}
+    origin = output and input_name(spark, source, ["shipment_reports"], k, dimension, settings)
+    index.build(_points(spark, source, "shipment_reports", dimension), k, origin, **settings)
     hits = index.search(stored_questions(spark, source), k, probes)
     return hits.withColumnsRenamed({"query_id": "question_id", "id": "report_id"})
 
@@ -42,15 +55,17 @@ def approx_similar_reviews(
     spark: SparkSession,
     source: Source,
     k: int = 5,
-    recall: float = 0.92,
+    recall: float = RECALL,
+    audited: int = AUDITED_POINTS,
     dimension: int = FEED_DIMENSION,
 ) -> DataFrame:
     """For every review, other reviews that report the same experience, by cosine similarity.
 
-    The search widens until, on a sample, the share ``recall`` of hits are the truly most similar.
+    The search widens until an exact search for ``audited`` random reviews shows that at least the
+    share ``recall`` of hits are the truly most similar.
     """
     reviews = _points(spark, source, "supplier_reviews", dimension)
-    hits = similar_points(reviews, k, dimension, recall=recall)
+    hits = similar_points(reviews, k, dimension, recall=recall, audited=audited)
     return hits.withColumnsRenamed({"id": "review_id", "neighbour_id": "similar_review_id"})
 
 
@@ -59,12 +74,15 @@ def cluster_report_topics(
     source: Source,
     output: str | None = None,
     topics: int = 8,
+    max_passes: int = MAX_PASSES,
+    seeds_per_topic: int = SEEDS_PER_CLUSTER,
     dimension: int = FEED_DIMENSION,
 ) -> DataFrame:
     """Give every report a topic, and its distance to the topic's mean vector.
 
     The topics are learnt from all reports and stored. If ``output`` has topics already, the
-    reports are filed under those, so that numbers keep their meaning.
+    reports are filed under those, so that numbers keep their meaning. Learning starts from
+    ``seeds_per_topic`` random reports for each, and warns if ``max_passes`` were not enough.
     """
     table = output_table(spark, output, "topic_centres")
     reports = _points(spark, source, "shipment_reports", dimension)
@@ -72,7 +90,9 @@ def cluster_report_topics(
         clusters = Clusters.load(table)
     else:
         reports = materialize(reports)
-        clusters = k_means(reports, topics, dimension)
+        clusters = k_means(
+            reports, topics, dimension, max_passes=max_passes, seeds_per_cluster=seeds_per_topic
+        )
         clusters.save(table)
     return clusters.assign(reports).toDF("report_id", "topic", "centre_distance")
 

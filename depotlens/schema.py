@@ -27,6 +27,7 @@ class TableSpec:
         parents: Foreign keys, from a column to the table whose key it holds.
         precedence: Of several rows with one key, the first by these columns is loaded.
         text, vector: The free-text column and the column that holds its embedding.
+        feed: The feed that has its rows, under its name as ``edge_label``, if not one of its own.
     """
 
     name: str
@@ -41,6 +42,7 @@ class TableSpec:
     precedence: tuple[str, ...] = ()
     text: str | None = None
     vector: str | None = None
+    feed: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -259,6 +261,7 @@ EXTRA_TABLES = (
             "item_id": "bigint",
             "quantity_shipped": QUANTITY,
         },
+        repeats=True,
         parents={"shipment_id": "shipments", "item_id": "supply_items"},
     ),
     TableSpec(
@@ -276,7 +279,9 @@ EDGE_TABLES = tuple(
         name,
         key="id",
         columns={"id": "bigint", source_key: "bigint", "item_id": "bigint"},
+        repeats=True,
         parents={source_key: source, "item_id": "supply_items"},
+        feed="delivered_edges",
     )
     for name, source, source_key in (
         ("order_contains_item", "purchase_orders", "order_id"),
@@ -285,7 +290,46 @@ EDGE_TABLES = tuple(
     )
 )
 
-TABLES = {spec.name: spec for spec in CORE_TABLES + EXTRA_TABLES + EDGE_TABLES}
+# Feeds that are not loaded as they are: all edge tables in one, and batches for the models.
+OTHER_FEEDS = (
+    TableSpec(
+        "delivered_edges",
+        key="id",
+        columns={
+            "id": "bigint",
+            "edge_label": "string",
+            "order_id": "bigint",
+            "order_item_id": "bigint",
+            "log_id": "bigint",
+            "item_id": "bigint",
+        },
+        repeats=True,
+    ),
+    TableSpec(
+        "new_reviews",
+        key="review_id",
+        columns={
+            "review_id": "bigint",
+            "supplier_id": "bigint",
+            "review_text": "string",
+            "supply_review_vector": VECTOR,
+        },
+        repeats=True,
+    ),
+    TableSpec(
+        "new_orders",
+        key="order_id",
+        columns={
+            "order_id": "bigint",
+            "order_date": "string",
+            "expected_delivery": "string",
+            "supplier_id": "bigint",
+        },
+        repeats=True,
+    ),
+)
+
+TABLES = {spec.name: spec for spec in CORE_TABLES + EXTRA_TABLES + EDGE_TABLES + OTHER_FEEDS}
 
 # Per table, the free-text category column and the column that is added for its embedding.
 CATEGORIES = {

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +15,13 @@ Source = str | Mapping[str, DataFrame]
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """All rows of a table as they were delivered."""
-    if isinstance(source, Mapping):
+    spec = TABLES[name]
+    if isinstance(source, Mapping) and (name in source or not spec.feed):
         return source[name]
-    return spark.read.schema(TABLES[name].ddl).parquet(f"{source}/{name}.parquet")
+    if spec.feed:
+        rows = read_table(spark, source, spec.feed)
+        return rows.where(f"edge_label = '{name}'").select(*spec.columns)
+    return spark.read.schema(spec.ddl).parquet(f"{source}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
@@ -39,6 +43,17 @@ def read_once(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return rows.dropDuplicates([TABLES[name].key]) if TABLES[name].repeats else rows
 
 
-def batch_name(source: Source, batch: str | None = None) -> str | None:
-    """The name by which a delivery is known again: its own, or else that of its folder."""
-    return batch or (None if isinstance(source, Mapping) else str(source).rstrip("/"))
+def input_name(
+    spark: SparkSession, source: Source, tables: Iterable[str], *settings: object
+) -> str | None:
+    """A name for the present files of these tables, and for the settings that they are used with.
+
+    It changes when a file is added, removed or rewritten, so work that is stored under it can be
+    reused safely. Tables that are given as DataFrames have no name, and nothing is reused for them.
+    """
+    if isinstance(source, Mapping):
+        return None
+    folders = sorted({f"{source}/{TABLES[name].feed or name}.parquet" for name in tables})
+    files = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    digest = files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+    return " ".join(map(str, ["files", digest, *settings]))

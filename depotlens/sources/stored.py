@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,12 @@ from depotlens.sources.workspace import output_folder
 # Columns that a batch may carry beside the table's own. Rows with a reason go to the quarantine.
 REASON, COPIES, RAW_ROW = VERDICT_COLUMNS = ("reject_reason", "copies", "raw_row")
 
-# Upserts are kept apart and applied when reading, until there are this many of them.
-MAX_PENDING_UPSERTS = 8
-
+_ACCOUNT = {
+    "input_rows": f"sum({COPIES})",
+    "repeated_rows": f"sum({COPIES} - 1)",
+    "rejected_rows": f"count({REASON})",
+    "loaded_rows": f"count_if({REASON} IS NULL)",
+}
 _log = logging.getLogger(__name__)
 
 
@@ -36,10 +39,10 @@ class _Version:
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    key: str | None = None
+    origin: str | None = None
     quarantine_schema: dict | None = None
     quarantine: list[str] = field(default_factory=list)
+    account: dict[str, int] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
 
@@ -58,8 +61,12 @@ class StoredTable:
         self.spark = spark
         self.path = path
 
+    def version(self) -> int:
+        """How often the table was published."""
+        return self._latest().number
+
     def exists(self) -> bool:
-        return self._latest().number > 0
+        return self.version() > 0
 
     def holds(self, batch: str | None, epoch: int = 0) -> bool:
         """Whether that batch is published."""
@@ -71,7 +78,8 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change the DataFrame."""
-        return self._rows(self._published())
+        version = self._published()
+        return self._scan(version.folders, version.schema)
 
     def rejected(self) -> DataFrame:
         """The quarantined rows as they were delivered, with the reason and number of copies."""
@@ -79,39 +87,30 @@ class StoredTable:
         rows = self._scan(version.quarantine, version.quarantine_schema)
         return rows.select(f"{RAW_ROW}.*", REASON, COPIES)
 
-    def verdicts(self) -> DataFrame:
-        """Reason and copies of every distinct row that was loaded or quarantined."""
-        version = self._published()
-        folders = version.folders + version.upserts + version.quarantine
-        return self._scan(folders, version.quarantine_schema).select(REASON, COPIES)
+    def account(self) -> DataFrame:
+        """How many rows all checked batches had, and how many were repeats, rejected and loaded."""
+        counts = self._published().account
+        totals = (f"{counts.get(name, 0)}L AS {name}" for name in _ACCOUNT)
+        return self.spark.sql(f"SELECT {', '.join(totals)}")
 
     def live_folders(self) -> list[str]:
         """The folders that the current version reads. A retention job may remove older ones."""
         version = self._published()
-        return [f"{self.path}/{f}" for f in version.folders + version.upserts + version.quarantine]
+        return [f"{self.path}/{folder}" for folder in version.folders + version.quarantine]
 
-    def create(self, columns: str | None = None, properties: dict | None = None) -> None:
+    def create(self, columns: str) -> None:
         """Publish the table empty, unless it exists."""
         if not self.exists():
-            schema = DataType.fromDDL(columns) if columns else StructType()
-            self._publish(_Version(schema=schema.jsonValue(), properties=properties or {}))
-
-    def add_column(self, name: str, kind: str) -> None:
-        """Add a column that is null in all present rows, without rewriting them."""
-        version = self._published()
-        schema = StructType.fromJson(version.schema)
-        if name not in schema.names:
-            version.schema = schema.add(name, DataType.fromDDL(kind)).jsonValue()
-            self._publish(version)
+            self._publish(_Version(schema=DataType.fromDDL(columns).jsonValue()))
 
-    def append(self, rows: DataFrame, batch: str | None = None, epoch: int = 0) -> None:
+    def append(
+        self, rows: DataFrame, batch: str | None = None, properties: dict | None = None
+    ) -> None:
         """Add rows by column name. Columns that the batch lacks are null."""
         version = self._latest()
-        if not version.holds(batch, epoch):
-            if version.upserts:
-                self._apply_upserts(version)
+        if not version.holds(batch, 0):
             version.folders += self._write(rows, version)
-            self._publish(version, batch, epoch)
+            self._publish(version, batch, properties=properties)
 
     def replace(
         self,
@@ -119,68 +118,60 @@ class StoredTable:
         batch: str | None = None,
         epoch: int = 0,
         properties: dict | None = None,
+        origin: str | None = None,
     ) -> None:
         """Make ``rows`` the whole table. They may be computed from its present rows."""
         version = self._latest()
         if not version.holds(batch, epoch):
-            version.schema, version.upserts = None, []
+            version.schema = None
+            if REASON in rows.columns:
+                version.quarantine, version.account = [], {}
             version.folders = self._write(rows, version)
-            version.properties.update(properties or {})
-            self._publish(version, batch, epoch)
+            self._publish(version, batch, epoch, properties, origin)
 
-    def upsert(self, rows: DataFrame, key: str, batch: str | None = None, epoch: int = 0) -> None:
-        """Insert or replace whole rows, one per ``key``, and write no others. Null is a key."""
-        version = self._latest()
-        if not version.holds(batch, epoch):
-            version.key = key
-            target = version.upserts if version.folders else version.folders
-            target += self._write(rows, version)
-            if len(version.upserts) >= MAX_PENDING_UPSERTS:
-                self._apply_upserts(version)
-            self._publish(version, batch, epoch)
-
-    def _rows(self, version: _Version) -> DataFrame:
-        rows = self._scan(version.folders, version.schema)
-        if not version.upserts:
-            return rows
-        key = version.key
-        numbered = [
-            self._scan([folder], version.schema).withColumn("_turn", F.lit(turn))
-            for turn, folder in enumerate(version.upserts)
-        ]
-        changes = reduce(lambda top, rest: top.union(rest), numbered)
-        changed_keys = changes.select(F.col(key).alias("_key"))
-        if len(numbered) > 1:
-            newest = F.max_by(F.struct(*rows.columns), "_turn").alias("row")
-            changes = changes.groupBy(key).agg(newest).select("row.*")
-        unchanged = rows.join(changed_keys, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
-        return unchanged.unionByName(changes.drop("_turn"))
-
-    def _apply_upserts(self, version: _Version) -> None:
-        version.folders, version.upserts = self._write(self._rows(version), version), []
+    def comes_from(self, origin: str | None) -> bool:
+        """Whether the last write gave this name for all that its rows depend on."""
+        return origin is not None and self._latest().origin == origin
+
+    def refresh(
+        self, origin: str | None, compute: Callable[[], DataFrame], properties: dict | None = None
+    ) -> DataFrame:
+        """The rows, computed and published afresh unless they come from ``origin`` already."""
+        if not self.comes_from(origin):
+            self.replace(compute(), properties=properties, origin=origin)
+        return self.read()
 
     def _scan(self, folders: list[str], schema: dict) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(schema))
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame, version: _Version) -> list[str]:
-        """Write a batch, note its schema and quarantine, and return the folders of its rows."""
-        own = StructType([column for column in rows.schema if column.name not in VERDICT_COLUMNS])
-        version.schema = version.schema or own.jsonValue()
-        rows = self._cast_to(rows, own, StructType.fromJson(version.schema))
-        folder = f"batch-{uuid.uuid4().hex}"
+        """Write a batch, note its schema and verdicts, and return the folders of its rows."""
+        rows = self._fit(rows, version)
         if REASON not in rows.columns:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return [folder]
+            return self._write_folders(rows)
         verdict = F.expr(f"if({REASON} IS NULL, 'accepted', 'quarantined')")
-        writer = rows.withColumn("verdict", verdict).write.partitionBy("verdict")
-        writer.parquet(f"{self.path}/{folder}")
-        verdict_fields = [rows.schema[column] for column in VERDICT_COLUMNS]
-        version.quarantine_schema = StructType(verdict_fields).jsonValue()
-        version.quarantine += self._if_written(f"{folder}/verdict=quarantined")
-        return self._if_written(f"{folder}/verdict=accepted")
-
-    def _cast_to(self, rows: DataFrame, given: StructType, declared: StructType) -> DataFrame:
+        folders = self._write_folders(rows.withColumn("verdict", verdict), "verdict")
+        version.quarantine_schema = rows.select(*VERDICT_COLUMNS).schema.jsonValue()
+        version.quarantine += [folder for folder in folders if folder.endswith("quarantined")]
+        counts = self._scan(folders, version.quarantine_schema).selectExpr(*_ACCOUNT.values())
+        for name, count in zip(_ACCOUNT, counts.first()):
+            version.account[name] = version.account.get(name, 0) + (count or 0)
+        return [folder for folder in folders if folder.endswith("accepted")]
+
+    def _write_folders(self, rows: DataFrame, partition: str | None = None) -> list[str]:
+        folder = f"batch-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition)
+        if not partition:
+            return [folder]
+        names = Location(self.spark, f"{self.path}/{folder}").names()
+        return [f"{folder}/{name}" for name in sorted(names) if name.startswith(f"{partition}=")]
+
+    def _fit(self, rows: DataFrame, version: _Version) -> DataFrame:
+        """The rows in the table's types. A table without a schema takes theirs."""
+        given = StructType([column for column in rows.schema if column.name not in VERDICT_COLUMNS])
+        version.schema = version.schema or given.jsonValue()
+        declared = StructType.fromJson(version.schema)
         unknown = [name for name in given.names if name not in declared.names]
         if unknown:
             raise ValueError(f"{self.path} has no column {', '.join(unknown)}")
@@ -191,9 +182,6 @@ class StoredTable:
         }
         return rows.withColumns(casts) if casts else rows
 
-    def _if_written(self, folder: str) -> list[str]:
-        return [folder] if self._at(folder).exists() else []
-
     def _latest(self) -> _Version:
         return _Version(**latest_version(self.spark, self.path))
 
@@ -203,16 +191,22 @@ class StoredTable:
             raise FileNotFoundError(f"no table is published at {self.path}")
         return version
 
-    def _publish(self, version: _Version, batch: str | None = None, epoch: int = 0) -> None:
+    def _publish(
+        self,
+        version: _Version,
+        batch: str | None = None,
+        epoch: int = 0,
+        properties: dict | None = None,
+        origin: str | None = None,
+    ) -> None:
         version.number += 1
+        version.origin = origin
+        version.properties.update(properties or {})
         if batch:
             version.batches[batch] = epoch
         publish_version(self.spark, self.path, asdict(version))
         _log.info("published version %d of %s (batch %s)", version.number, self.path, batch)
 
-    def _at(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
-
 
 def output_table(spark: SparkSession, output: str | None, name: str) -> StoredTable:
     """The table ``name`` in a job's output folder."""

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotlens.operators.joins import union_all
+from depotlens.operators.joins import lookup, union_all
 from depotlens.plans.network import graph_over
 from depotlens.sources.feeds import read_table, stream_table
-from depotlens.sources.stored import output_table
+from depotlens.sources.keyed import KeyedTable
+from depotlens.sources.workspace import materialized, output_folder
 from depotlens.streaming.runner import Pace, first_arrivals, for_each_batch
 
 __all__ = ["stream_item_edge_counts"]
@@ -33,7 +34,7 @@ def stream_item_edge_counts(
     both = [lines.select("order_item_id", "order_id", "item_id"), logs.select("log_id", "item_id")]
     arrivals = first_arrivals(union_all(both), ["order_item_id", "log_id"])
     fixed = {name: read_table(spark, source, name) for name in ("supply_items", "purchase_orders")}
-    table = output_table(spark, output, "item_edge_counts")
+    table = KeyedTable(spark, f"{output_folder(spark, output)}/item_edge_counts", "item_id")
     table.create(", ".join(f"{column} bigint" for column in ("item_id", *_COUNTS)))
 
     def store(new: DataFrame, epoch: int) -> None:
@@ -44,8 +45,9 @@ def stream_item_edge_counts(
         added = graph_over(fixed | arrived).in_degrees("supply_items")
         added = added.withColumnRenamed("target_id", "item_id")
         totals = (f"coalesce({name}, 0) + {label} AS {name}" for name, label in _COUNTS.items())
-        touched = added.join(table.read(), "item_id", "left").selectExpr("item_id", *totals)
-        table.upsert(touched, "item_id", "stream", epoch)
+        with materialized(added) as added:
+            touched = lookup(added, table.near(added), "item_id", "left", spread_by="item_id")
+            table.upsert(touched.selectExpr("item_id", *totals), "stream", epoch)
 
     for_each_batch(arrivals, store, f"{table.path}/_checkpoint", pace)
     return table.read()

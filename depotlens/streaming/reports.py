@@ -10,7 +10,7 @@ from depotlens.embedding.encoders import WORD_HASH, Encoder
 from depotlens.plans.question_search import DEFAULT_QUESTION, StoredQuestion
 from depotlens.schema import FEED_DIMENSION
 from depotlens.sources.feeds import stream_table
-from depotlens.sources.stored import output_table
+from depotlens.sources.keyed import KeyedTable
 from depotlens.sources.workspace import output_folder
 from depotlens.streaming.runner import Pace, first_arrivals, for_each_batch, run_stream
 
@@ -65,11 +65,11 @@ def stream_daily_report_affinity(
             F.avg("distance").alias("avg_distance"),
         )
     )
-    table = output_table(spark, output, "daily_report_affinity")
+    table = KeyedTable(spark, f"{output_folder(spark, output)}/daily_report_affinity", "report_day")
     table.create(days.schema.toDDL())
 
     def store(changed: DataFrame, epoch: int) -> None:
-        table.upsert(changed, "report_day", "stream", epoch)
+        table.upsert(changed, "stream", epoch)
 
     for_each_batch(days, store, f"{table.path}/_checkpoint", pace)
     return table.read()

@@ -9,15 +9,17 @@ from depotlens.embedding.columns import concept_distance
 from depotlens.embedding.encoders import WORD_HASH, Encoder
 from depotlens.functions.aggregates import mean_rating
 from depotlens.functions.ordering import ascending, score_key
+from depotlens.operators.joins import lookup
 from depotlens.operators.ranking import top_k_per_group
 from depotlens.operators.search import distance_measure, nearest_rows
 from depotlens.plans.batch_search import stored_questions
 from depotlens.plans.concepts import LOW_DELAY
 from depotlens.plans.rankings import is_reliable
 from depotlens.schema import FEED_DIMENSION
-from depotlens.sources.feeds import read_table, stream_table
+from depotlens.sources.feeds import input_name, read_table, stream_table
+from depotlens.sources.keyed import KeyedTable
 from depotlens.sources.stored import output_table
-from depotlens.sources.workspace import materialized
+from depotlens.sources.workspace import output_folder
 from depotlens.streaming.runner import Pace, for_each_batch, run_stream
 
 __all__ = ["stream_reliable_suppliers", "stream_standing_questions"]
@@ -85,14 +87,16 @@ def stream_reliable_suppliers(
         .groupBy("supplier_id")
         .agg(F.avg("quantity_in_stock").alias("avg_stock"))
     )
-    table = output_table(spark, output, "supplier_reliability")
+    output = output_folder(spark, output)
+    stock = KeyedTable(spark, f"{output}/supplier_stock", "supplier_id")
+    stock.refresh(input_name(spark, source, ["supply_items"]), lambda: mean_stock)
+    table = KeyedTable(spark, f"{output}/supplier_reliability", "supplier_id")
     table.create(f"{opinions.schema.toDDL()}, avg_stock double, is_reliable boolean")
 
     def store(changed: DataFrame, epoch: int) -> None:
-        rows = changed.join(stock, "supplier_id", "left")
+        rows = lookup(changed, stock.near(changed), "supplier_id", "left", spread_by="supplier_id")
         flagged = rows.withColumn("is_reliable", is_reliable().eqNullSafe(True))
-        table.upsert(flagged, "supplier_id", "stream", epoch)
+        table.upsert(flagged, "stream", epoch)
 
-    with materialized(mean_stock) as stock:
-        for_each_batch(opinions, store, f"{table.path}/_checkpoint", pace)
+    for_each_batch(opinions, store, f"{table.path}/_checkpoint", pace)
     return table.read()

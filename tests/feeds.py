@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from depotlens.schema import CORE_TABLES, TABLES
+from depotlens.schema import TABLES
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -33,9 +33,9 @@ def to_arrow(name: str, rows: list[dict]) -> pa.Table:
 
 
 def write_feeds(folder: Path, **tables: list[dict]) -> str:
-    """Write the given tables, and all other core tables empty."""
+    """Write the given tables, and all other feeds empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, rows in ({spec.name: [] for spec in CORE_TABLES} | tables).items():
+    for name, rows in ({spec.feed or spec.name: [] for spec in TABLES.values()} | tables).items():
         pq.write_table(to_arrow(name, rows), folder / f"{name}.parquet")
     return str(folder)
 
@@ -44,6 +44,11 @@ def rows_of(columns: str, *values: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in values]
 
 
+def edges_of(label: str, *edges: tuple) -> list[dict]:
+    """Rows of ``delivered_edges`` from each edge's id, source and item."""
+    return [row | {"edge_label": label} for row in rows_of(" ".join(TABLES[label].columns), *edges)]
+
+
 def vector(*start: float) -> list[float]:
     """A vector of the feeds' length that begins with these numbers."""
     return [*start, *[0.0] * (96 - len(start))]
@@ -71,7 +76,7 @@ _VECTOR_TEXTS = [None, "", "  ", "[]", "[", "]", "[1,2", "1,,2", "1,2,", "NaN",
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """All core tables, drawn from so few values that ties, repeats and dangling keys abound.
+    """All regular feeds, drawn from so few values that ties, repeats and dangling keys abound.
 
     Only what the feeds guarantee is kept to: keys are unique, or repeat as whole copies, except
     in shipments and documents.
@@ -121,6 +126,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     ratings = [None, *map(Decimal, ["3.9", "4.0", "4.1", "4.1", "5.0", "9.9", "-1.0"])]
     stocks = [None, -5, 0, 100, 100, 101, 150, 150, 400, 400, 7000, 2**40]
+    labels = [name for name, spec in TABLES.items() if spec.feed]
     makers = {
         "suppliers": (ids(30), lambda: (
             short(100), short(100), short(20), short(100), short(255), time_text(), time_text())),
@@ -146,6 +152,12 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "procurement_documents": ([parent(30) for _ in range(120)], lambda: (
             short(100), text(), parent(30), time_text(), pick(_VECTOR_TEXTS))),
         "user_questions": (ids(20), lambda: (mostly(text(), ["x" * 501], 0.05), stored_vector())),
+        "shipment_items": (ids(200), lambda: (parent(50), parent(90), pick(_QUANTITIES))),
+        "delivered_edges": (ids(400), lambda: (
+            mostly(pick(labels), [None, labels[0].upper()]), parent(20), parent(220), parent(130),
+            parent(20))),
+        "new_reviews": (ids(40), lambda: (parent(34), text(), stored_vector())),
+        "new_orders": (ids(60), lambda: (day_text(), day_text(), parent(20))),
     }
     tables = {name: table(name, *maker) for name, maker in makers.items()}
     for question in tables["user_questions"]:

@@ -7,11 +7,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from depotlens.operators import neighbours
+from depotlens.operators import cells, neighbours
 from depotlens.operators.clustering import to_points
 from depotlens.operators.vector_index import VectorIndex
 from depotlens.plans import batch_search, deliveries, deliveries_sql, similarity
 from depotlens.sources.feeds import read_table
+from depotlens.sources.keyed import KeyedTable
 from tests.compare import run_sql
 from tests.feeds import rows_of, vector, write_feeds
 from tests.plain import bag, usable_vectors
@@ -73,6 +74,40 @@ def test_the_report_index_finds_the_nearest_and_is_reused(spark, medium_feeds, t
     assert report_recall(index.search(questions, 10, probes=1), medium_feeds) < 0.9
 
 
+def test_one_question_reads_a_small_share_of_the_index(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(300, 96)).repeat(40, axis=0) + 0.3 * rng.normal(size=(12_000, 96))
+    folder = write_feeds(
+        tmp_path,
+        user_questions=rows_of("question_id question_vector", (1, vectors[0])),
+        shipment_reports=rows_of("report_id report_text_vector", *enumerate(vectors[1:])),
+    )
+    similarity.approx_report_search(spark, folder, folder, cell_size=30)
+    near, opened = KeyedTable.near, []
+    monkeypatch.setattr(KeyedTable, "near", lambda *args: opened.append(near(*args)) or opened[-1])
+    hits = similarity.approx_report_search(spark, folder, folder, cell_size=30)
+    assert report_recall(hits, folder) == 1
+    assert 0 < sum(entries.count() for entries in opened) < 0.15 * len(vectors)
+
+
+def test_boilerplate_with_many_ties_does_not_flatter_the_recall(spark, tmp_path):
+    """Each of 400 made-up reviews is posted six times, and has fourteen loose variants."""
+
+    def unit(vectors: np.ndarray) -> np.ndarray:
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    rng = np.random.default_rng(0)
+    posted = unit(rng.normal(size=(400, 96)))
+    variants = unit(posted.repeat(14, axis=0) + 1.5 * unit(rng.normal(size=(5600, 96))))
+    vectors = rng.permutation(np.vstack([posted.repeat(6, axis=0), variants])).astype(np.float32)
+    reviews = rows_of("review_id supply_review_vector", *enumerate(vectors))
+    points = review_points(spark, write_feeds(tmp_path, supplier_reviews=reviews))
+    hits = neighbours.similar_points(points, 5, 96, cell_size=160).toPandas()
+    bars = np.concatenate([np.sort(part @ vectors.T)[:, -6] for part in np.split(vectors, 8)])
+    assert len(hits) == 5 * len(vectors)
+    assert np.mean(hits.similarity >= bars[hits.id] - 1e-6) >= 0.88
+
+
 def test_the_report_index_copes_with_ties_and_broken_vectors(strained, odd_feeds):
     assert report_recall(similarity.approx_report_search(strained, odd_feeds), odd_feeds) >= 0.9
 
@@ -84,7 +119,7 @@ def test_similar_reviews_are_nearly_always_the_most_similar(spark, feeds, reques
 
 
 def test_crowded_cells_are_divided_and_compared_in_blocks(spark, medium_feeds, monkeypatch):
-    monkeypatch.setattr(neighbours, "_ROWS_PER_BLOCK", 150)
+    monkeypatch.setattr(cells, "_ROWS_PER_BLOCK", 150)
     points = review_points(spark, medium_feeds)
     hits = neighbours.similar_points(points, 5, 96, cell_size=30, fan_out=5)
     assert review_recall(hits, medium_feeds) >= 0.85

@@ -8,7 +8,7 @@ from depotlens import cli
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    monkeypatch.setattr("depotlens.sources.workspace._intermediate_folders", [])
+    monkeypatch.setattr("depotlens.sources.workspace._intermediates", {})
 
 
 def test_the_help_lists_every_job(capsys):

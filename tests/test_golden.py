@@ -1,4 +1,4 @@
-"""The hand-derived answers of FIXTURES.md section 2, on its small fixture. Names are made up."""
+"""Hand-derived answers for the headline questions, on a small made-up catalogue."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from __spark_entry__ import queries
-from tests.feeds import rows_of, vector, write_feeds
+from depotlens.cli import jobs
+from tests.feeds import edges_of, rows_of, vector, write_feeds
 
 # Per supplier: item id, stock and weight.
 ITEMS = {
@@ -66,19 +66,17 @@ def fixture(tmp_path_factory) -> str:
         purchase_orders=rows_of("order_id", (2005,), (2006,)),
         order_items=rows_of("order_item_id", (3006,), (3007,)),
         maintenance_logs=rows_of("log_id", *zip(range(1, 10))),
-        order_contains_item=rows_of("id order_id item_id", (1, 2005, 1006), (2, 2006, 1007)),
-        order_item_contains_item=rows_of(
-            "id order_item_id item_id", (1, 3006, 1006), (2, 3007, 1007)
-        ),
-        maintenance_log_for_item=rows_of(
-            "id log_id item_id", *((n, 4 + n, 1005 + n) for n in range(1, 6))
-        ),
+        delivered_edges=[
+            *edges_of("order_contains_item", (1, 2005, 1006), (2, 2006, 1007)),
+            *edges_of("order_item_contains_item", (1, 3006, 1006), (2, 3007, 1007)),
+            *edges_of("maintenance_log_for_item", *((n, 4 + n, 1005 + n) for n in range(1, 6))),
+        ],
     )
 
 
 @pytest.mark.parametrize("name", ANSWERS)
 def test_golden_answer(spark, fixture, name):
     options, expected = ANSWERS[name]
-    rows = queries()[name](spark, fixture, **options).collect()
+    rows = jobs()[name](spark, fixture, **options).collect()
     for column, values in expected.items():
         assert [row[column] for row in rows] == pytest.approx(values, abs=1e-6)

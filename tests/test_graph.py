@@ -17,7 +17,7 @@ from depotlens.plans import loading, network, network_sql
 from depotlens.sources.stored import StoredTable
 from depotlens.sources.workspace import materialize
 from tests.compare import assert_matches_sql
-from tests.feeds import rows_of, write_feeds
+from tests.feeds import edges_of, rows_of, write_feeds
 from tests.plain import bag, frame
 
 LINKS = "basket bigint, item bigint"
@@ -88,15 +88,14 @@ def test_delivered_edges_are_loaded_and_used_in_place_of_derived_ones(spark, tmp
         purchase_orders=rows_of("order_id", (5,)),
         order_items=rows_of("order_item_id order_id item_id", (6, 5, 1)),
         maintenance_logs=rows_of("log_id item_id", (7, 1), (7, 1)),
-        order_contains_item=rows_of("id order_id item_id", (1, 5, 2), (2, 9, 2)),
-        order_item_contains_item=[],
-        maintenance_log_for_item=rows_of("id log_id item_id", (1, 7, 2)),
+        delivered_edges=edges_of("order_contains_item", (1, 5, 2), (1, 5, 2), (2, 9, 2))
+        + edges_of("maintenance_log_for_item", (1, 7, 2)),
     )
     assert bag(network.item_edge_counts(spark, source)) == {(1, 3): 1}
     assert bag(network.item_edge_counts(spark, source, given_edges=True)) == {(2, 2): 1}
     assert bag(network.item_maintenance_counts(spark, source, given_edges=True)) == {(2, 1): 1}
     assert set(bag(loading.load_edge_tables(spark, source))) == {
-        ("order_contains_item", 2, 0, 1, 1),
+        ("order_contains_item", 3, 1, 1, 1),
         ("order_item_contains_item", 0, 0, 0, 0),
         ("maintenance_log_for_item", 1, 0, 0, 1),
     }
@@ -128,27 +127,46 @@ def test_page_rank_is_unchanged_by_cutting_hubs(spark, iterations, block):
     ]
 
 
-@pytest.mark.parametrize(("length", "max_tail_links"), [(7, -1), (601, 10_000)])
-def test_hops_have_no_limit_and_ties_go_to_the_smaller_origin(spark, length, max_tail_links):
-    chain = [(basket, basket + side) for basket in range(length - 1) for side in (0, 1)]
+@pytest.mark.parametrize(("length", "scatter"), [(9, 3), (601, 1)])
+def test_hops_have_no_limit_and_ties_go_to_the_smaller_origin(spark, length, scatter):
+    """Scattered baskets make the chain change block at almost every hop."""
+    chain = [(n * scatter % (length - 1), n + side) for n in range(length - 1) for side in (0, 1)]
     links = frame(spark, LINKS, [*chain, (-1, -1), (-1, -2)])
     origins = frame(spark, "item bigint", [(0,), (length - 1,), (9999,)])
     expected = {(9999, 9999, 0): 1}
     for item in range(length):
         hops, origin = min((item, 0), (length - 1 - item, length - 1))
         expected[item, origin, hops] = 1
-    assert bag(hops_from(links, origins, max_tail_links)) == expected
-
-
-@pytest.mark.parametrize("max_set_aside", [1, 3])
-def test_partners_are_exact_when_large_baskets_are_set_aside(spark, max_set_aside):
+    assert bag(hops_from(links, origins, links_per_block=length // 2)) == expected
+
+
+def test_hops_are_unchanged_by_cutting_hubs(strained):
+    draw = random.Random(1)
+    links = {(draw.randrange(150), draw.randrange(200)) for _ in range(330)}
+    links |= {(75, item) for item in range(60, 120)}
+    expected, members = {item: (item, 0) for item in (3, 150, 199)}, grouped(links)
+    for hops in range(1, 200):
+        offers = grouped(
+            (item, expected[other][0])
+            for basket, item in links
+            for other in members[basket] & expected.keys()
+            if item not in expected
+        )
+        expected |= {item: (min(origins), hops) for item, origins in offers.items()}
+    origins = frame(strained, "item bigint", [(3,), (150,), (199,)])
+    found = hops_from(frame(strained, LINKS, links), origins, links_per_block=50)
+    assert bag(found) == {(item, *path): 1 for item, path in expected.items()}
+
+
+@pytest.mark.parametrize("small_basket", [2, 20])
+def test_partners_are_exact_when_large_baskets_are_set_aside(spark, small_basket):
     links = tangled_links()
     members, expected = grouped(links), {}
     for item, baskets in grouped(link[::-1] for link in links).items():
         shared = Counter(other for basket in baskets for other in members[basket] - {item})
         best = sorted(shared, key=lambda other: (-shared[other], other))[:5]
         expected |= {(item, rank, other, shared[other]): 1 for rank, other in enumerate(best, 1)}
-    found = top_partners(frame(spark, LINKS, links), 5, small_basket=6, max_set_aside=max_set_aside)
+    found = top_partners(frame(spark, LINKS, links), 5, small_basket)
     assert bag(found) == expected
 
 
@@ -160,3 +178,15 @@ def test_huge_baskets_are_never_paired_out(spark):
     assert tuple(partners.loc[0, 1]) == (1, 1)
     assert tuple(partners.loc[45_000, 2]) == (30_001, 2)
     assert tuple(partners.loc[89_999, 1]) == (30_000, 1)
+
+
+def test_many_huge_baskets_of_the_same_items_are_not_paired_out_either(spark):
+    """Twenty baskets of 6,000 items hold 720 million pairs."""
+    links = spark.range(20 * 6000).selectExpr("id div 6000 AS basket", "id % 6000 AS item")
+    partners = top_partners(materialize(links), 2)
+    assert bag(partners.select("partner_rank", "partner", "shared")) == {
+        (1, 0, 20): 5999,
+        (1, 1, 20): 1,
+        (2, 1, 20): 5998,
+        (2, 2, 20): 2,
+    }

@@ -51,8 +51,8 @@ def test_crowded_keys_get_the_same_verdicts(strained, odd_feeds, monkeypatch):
     rows = read_table(strained, odd_feeds, "shipments")
     parents = {"warehouses": read_table(strained, odd_feeds, "warehouses").select("warehouse_id")}
     verdicts = []
-    for hot in ({}, {1: 0.5}):
-        monkeypatch.setattr("depotlens.operators.conform.hot_values", lambda *_, hot=hot: hot)
+    for hot in (False, True):
+        monkeypatch.setattr("depotlens.operators.conform._fills_a_task", lambda *_, hot=hot: hot)
         verdicts.append(bag(conform(rows, TABLES["shipments"], parents)))
     assert verdicts[0] == verdicts[1]
 
@@ -131,7 +131,7 @@ def test_the_latest_revision_wins_however_uploads_are_batched(spark, odd_feeds,
             spark, {"procurement_documents": rows}, str(tmp_path), f"part {part}"
         )
     assert_matches_sql(merged, ingestion_sql.UPSERT_PROCUREMENT_DOCUMENTS, odd_feeds)
-    skipped = output_table(spark, str(tmp_path), "latest_documents").rejected()
+    skipped = output_table(spark, str(tmp_path), "skipped_uploads").rejected()
     without_id = sum(upload["document_id"] is None for upload in uploads)
     assert skipped.where("document_id IS NULL").count() == without_id > 0
 
@@ -170,6 +170,7 @@ def test_updating_the_stock_twice_gives_the_same_stock(spark, tmp_path):
             *[(key, item, amount and Decimal(amount)) for key, item, amount in holdings],
         ),
     )
-    for batch in ("first", "second"):
-        items = inventory.update_item_stock(spark, source, source, batch).drop("previous_stock")
+    loading.load_supply_items(spark, source, source)
+    for given in (source, source, {"stock_levels": read_table(spark, source, "stock_levels")}):
+        items = inventory.update_item_stock(spark, given, source).drop("previous_stock")
         assert set(bag(items)) == {(1, 3, True), (2, -1, True), (3, None, True), (4, 40, False)}

@@ -9,7 +9,10 @@ from contextlib import redirect_stdout
 import pytest
 
 from depotlens.cli import jobs
+from depotlens.operators.conform import conform
 from depotlens.plans import batch_search, deliveries, inventory, network, question_search, rankings
+from depotlens.schema import TABLES
+from depotlens.sources.feeds import read_table
 
 
 def plan(rows) -> str:
@@ -29,8 +32,13 @@ def steps(rows) -> list[str]:
         "expedite_heavy_items",
         "filtered_review_search",
         "maintenance_after_orders",
+        "match_given_edges",
+        "reconcile_graph_edges",
         "recurring_faults",
         "route_reports_to_questions",
+        "shipment_manifests",
+        "shipped_against_ordered",
+        "stock_days_of_cover",
         "warehouse_report_affinity",
     ],
 )
@@ -70,3 +78,21 @@ def test_two_edge_labels_share_one_scan_of_the_order_lines(spark, small_feeds):
 
 def test_a_filter_reaches_the_files(spark, small_feeds):
     assert "EqualTo(status,Open)" in plan(deliveries.orders_with_status(spark, small_feeds))
+
+
+def test_sketches_are_the_only_shuffle_of_the_order_lines(spark, small_feeds):
+    assert steps(deliveries.approx_item_type_reach(spark, small_feeds)).count("Exchange") == 1
+
+
+def test_a_phrase_search_shuffles_only_the_best_of_each_task(spark, small_feeds):
+    found = steps(question_search.search_logs_by_phrase(spark, small_feeds))
+    assert found.count("Exchange") == 1
+    assert found.index("MapInArrow") < found.index("Exchange")
+
+
+def test_a_load_joins_only_bad_keys_however_large_the_parents(spark, small_feeds):
+    spec, every_key = TABLES["order_items"], spark.range(5_000_000)
+    lines = read_table(spark, small_feeds, spec.name)
+    checked = conform(lines, spec, dict.fromkeys(spec.parents.values(), every_key.where("id > 9")))
+    assert plan(checked).count("order_items.parquet") == steps(checked).count("Exchange") == 1
+    assert "Range" not in steps(checked)

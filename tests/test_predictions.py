@@ -5,11 +5,21 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from depotlens.plans import predictions
+from depotlens.plans import deliveries, predictions
 from depotlens.sources.feeds import read_table
+from tests.feeds import rows_of, write_feeds
+
+
+def label_later_reviews(spark, source, output):
+    reviews = source["supplier_reviews"]
+    known = reviews.selectExpr("review_id", "transit_delay_category AS known_category")
+    known = known.where(F.col("known_category").isin(*predictions.DELAY_CATEGORIES))
+    labelled = predictions.label_new_reviews(spark, {"new_reviews": reviews}, output)
+    return labelled.join(known, "review_id")
+
 
 CLASSIFIERS = {
-    "supplier_reviews": (predictions.predict_delay_category, predictions.label_new_reviews),
+    "supplier_reviews": (predictions.predict_delay_category, label_later_reviews),
     "supply_items": (predictions.predict_weight_category, predictions.label_new_items),
 }
 
@@ -72,3 +82,27 @@ def test_every_new_order_gets_a_probability_even_without_history(strained, odd_f
     scored = predictions.predict_late_orders(strained, {"purchase_orders": orders}).collect()
     assert len({row.order_id for row in scored}) == len(scored) > 20
     assert all(0 <= row.late_probability <= 1 for row in scored)
+
+
+def test_new_orders_score_as_their_suppliers_have_delivered(spark, medium_feeds, tmp_path):
+    scored = predictions.score_new_orders(spark, medium_feeds, str(tmp_path)).toPandas().dropna()
+    past = deliveries.dated_orders(spark, medium_feeds).where(
+        "ordered_on < '2026-01-01' AND delivered_on < '2026-01-01' AND delay IS NOT NULL"
+    )
+    record = past.groupBy("supplier_id").agg(F.expr("avg(int(delay > 0)) late"), F.count("*"))
+    both = scored.merge(record.where("`count(1)` >= 10").toPandas())
+    assert both.late_probability.corr(both.late) >= 0.7
+
+    orders = [(1, "2027-01-01", "2027-01-09", None), (2, "2027-01-01", "2027-01-09", -5)]
+    orders += [orders[0], (3, "2027-1-1", "2027-01-09", 1), (4, "2027-01-01", None, 1)]
+    columns = "order_id order_date expected_delivery supplier_id"
+    later = write_feeds(tmp_path / "later", new_orders=rows_of(columns, *orders))
+    rows = sorted(predictions.score_new_orders(spark, later, str(tmp_path)).collect())
+    first, second, *undated = (row.late_probability for row in rows)
+    assert 0 < first == second < 1 and undated == [None, None]
+
+
+def test_every_odd_new_review_gets_one_label(strained, odd_feeds):
+    labelled = predictions.label_new_reviews(strained, odd_feeds).collect()
+    assert len({row.review_id for row in labelled}) == len(labelled) == 40
+    assert {row.predicted_category for row in labelled} <= set(predictions.DELAY_CATEGORIES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import shutil
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from depotlens.embedding.columns import embed
 from depotlens.embedding.sentence_model import ModelRegistry
-from depotlens.plans import ingestion, question_search
+from depotlens.plans import ingestion, question_search, rankings
 from tests.feeds import rows_of, write_feeds
 from tests.plain import frame
 
@@ -38,9 +39,9 @@ def protobuf(*fields: tuple) -> bytes:
     return b"".join(field(*pair) for pair in fields)
 
 
-def lookup_model() -> bytes:
+def lookup_model(tokens: dict = TOKENS) -> bytes:
     """An ONNX graph of a single Gather node, from int64 token ids to float vectors."""
-    table = np.array(list(TOKENS.values()), "<f4")
+    table = np.array(list(tokens.values()), "<f4")
     graph = protobuf(
         (1, protobuf((1, b"table"), (1, b"input_ids"), (2, b"tokens"), (4, b"Gather"))),
         (2, b"lookup"),
@@ -100,3 +101,22 @@ def test_a_search_by_model_finds_a_synonym(spark, registry, model_store, tmp_pat
         ("shipment_reports", 2, [1, 0, 0]),
         ("user_questions", 7, [1, 0, 0]),
     ]
+
+
+def test_a_ranking_follows_the_model_that_lies_at_the_location(spark, model_store, tmp_path):
+    """The concept phrases are unknown words, so a category is near if its vector is theirs."""
+    source = write_feeds(
+        tmp_path,
+        suppliers=rows_of("supplier_id", (1,), (2,), (3,), (4,)),
+        supply_items=rows_of(
+            "item_id supplier_id weight_category", (1, 1, "late"), (2, 2, "prompt"), (3, 3, None)
+        ),
+        supplier_reviews=rows_of("review_id supplier_id", *((n, n) for n in range(5))),
+    )
+    store = shutil.copytree(model_store, tmp_path / "store")
+    for heavy, order in (("prompt", [2, 1, 3]), ("late", [1, 2, 3])):
+        (store / "model.onnx").write_bytes(lookup_model(TOKENS | {heavy: TOKENS["[UNK]"]}))
+        ranked = rankings.rank_with_sentence_model(spark, source, str(store), f"{tmp_path}/out")
+        assert list(map(tuple, ranked.orderBy("supplier_rank").collect())) == list(
+            zip(order, [0, pytest.approx(2**0.5), None], [None] * 3, [1, 2, 3])
+        )

@@ -6,7 +6,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from depotlens.sources import stored, workspace
+from depotlens.operators.updates import add_column
+from depotlens.sources import workspace
+from depotlens.sources.keyed import KeyedTable
 from depotlens.sources.objects import object_checksums
 from depotlens.sources.stored import StoredTable
 from tests.plain import bag, frame
@@ -32,7 +34,7 @@ def test_an_unknown_column_is_refused_until_it_is_added(spark, table):
     wider = frame(spark, "id bigint, weight double", [(2, 0.5)])
     with pytest.raises(ValueError, match="no column weight"):
         table.append(wider, "second")
-    table.add_column("weight", "double")
+    table.replace(add_column(table.read(), "weight", "double"))
     table.append(wider, "second")
     assert bag(table.read()) == {(1, "one", None): 1, (2, None, 0.5): 1}
 
@@ -65,16 +67,33 @@ def test_a_table_is_replaced_from_itself_while_a_reader_keeps_the_old_rows(table
     assert set(old_folders).isdisjoint(table.live_folders())
 
 
-def test_upserts_win_in_order_before_and_after_they_are_folded_in(spark, table, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 3)
-    expected = {1: "one"}
-    batches = [{None: "a", 2: "b"}, {None: "c", 1: None}, {2: "d"}, {3: "e"}]
+def test_upserts_win_in_order_and_a_replay_changes_nothing(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), "id"), {}
+    batches = [{1: "one"}, {None: "a", 2: "b"}, {}, {None: "c", 1: None}, {2: "d", 3: "e"}]
     for epoch, changes in enumerate(batches):
-        table.upsert(frame(spark, COLUMNS, changes.items()), "id", "stream", epoch)
-        table.upsert(frame(spark, COLUMNS, [(1, "replayed")]), "id", "stream", 0)
+        table.upsert(frame(spark, COLUMNS, changes.items()), "stream", epoch)
+        table.upsert(frame(spark, COLUMNS, [(1, "replayed")]), "stream", 0)
         expected |= changes
         assert bag(table.read()) == dict.fromkeys(expected.items(), 1)
-    assert len(table.live_folders()) == 2
+
+
+def test_a_change_of_one_row_reads_and_rewrites_one_bucket(spark, tmp_path):
+    rows = spark.range(800).selectExpr("id", "'a' AS name")
+    KeyedTable(spark, str(tmp_path), "id", buckets=16).replace(rows)
+    table, change = KeyedTable(spark, str(tmp_path), "id"), frame(spark, COLUMNS, [(7, "b")])
+    before = set(table.live_folders())
+    assert 0 < table.near(change.selectExpr("int(id) AS id")).where("id % 7 = 0").count() < 20
+    table.upsert(change)
+    assert len(before) == 16 and len(before - set(table.live_folders())) == 1
+    assert bag(table.read()) == {(key, "b" if key == 7 else "a"): 1 for key in range(800)}
+
+
+def test_stray_files_and_pruned_versions_do_no_harm(spark, table):
+    table.append(frame(spark, COLUMNS, [(2, "two")]))
+    Path(table.path, "_versions", "notes.txt").write_text("stray")
+    Path(table.path, "_versions", "1.json").unlink()
+    table.append(frame(spark, COLUMNS, [(3, "three")]))
+    assert (table.version(), table.read().count()) == (3, 3)
 
 
 def test_the_slower_of_two_writers_fails_instead_of_hiding_a_batch(spark, table, monkeypatch):
@@ -97,6 +116,7 @@ def test_reading_a_table_that_was_never_published_is_an_error(spark, tmp_path):
 
 def test_objects_are_read_byte_for_byte(spark, tmp_path):
     contents = {"1.txt": "Été\r\n霧".encode(), "-2.txt": b"x" * 100_000, "notes.md": b"other"}
+    contents |= {"empty.txt": b"", "_under score.txt": b"kept"}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     assert set(bag(object_checksums(spark, str(tmp_path), "*.txt"))) == {
@@ -107,7 +127,7 @@ def test_objects_are_read_byte_for_byte(spark, tmp_path):
 
 
 def test_intermediates_lie_in_the_shared_folder_and_only_they_are_discarded(spark, monkeypatch):
-    monkeypatch.setattr(workspace, "_intermediate_folders", [])
+    monkeypatch.setattr(workspace, "_intermediates", {})
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     (shared / "someone else's").write_text("kept")
     rows = workspace.materialize(spark.range(3))
@@ -118,6 +138,18 @@ def test_intermediates_lie_in_the_shared_folder_and_only_they_are_discarded(spar
     assert (shared / "someone else's").exists()
 
 
+def test_what_was_written_on_the_way_to_a_result_is_removed(spark):
+    steps = [workspace.materialize(spark.range(3))]
+
+    def compute():
+        steps.append(workspace.materialize(steps[0].selectExpr("id + 1 AS id")))
+        return steps[1]
+
+    steps.append(workspace.materialize_only(compute))
+    exist = [Path(step.inputFiles()[0].removeprefix("file:")).exists() for step in steps]
+    assert exist == [True, False, True]
+
+
 def test_a_local_session_without_a_shared_folder_gets_one_once(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     chosen = [None]

@@ -17,16 +17,19 @@ WITHOUT_SQL = {
     "approx_item_type_reach",
     "approx_report_search",
     "approx_similar_reviews",
+    "audit_all_constraints",
     "cluster_report_topics",
     "embed_with_sentence_model",
     "ingest_customer_questions",
     "label_new_items",
     "label_new_reviews",
+    "load_delivery",
     "load_edge_tables",
     "load_personnel_and_shipment_items",
     "predict_delay_category",
     "predict_late_orders",
     "predict_weight_category",
+    "rank_with_sentence_model",
     "score_new_orders",
 }
 

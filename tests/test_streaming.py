@@ -72,11 +72,11 @@ def test_a_restarted_stream_ends_with_the_batch_result(restarted, odd_feeds, job
     assert_matches_sql(restarted[job].result(), expected, odd_feeds)
 
 
-def test_a_running_stream_rewrites_only_the_suppliers_that_changed(spark, tmp_path):
+def test_a_running_stream_rewrites_only_the_buckets_that_changed(spark, tmp_path):
     session, source, output = spark.newSession(), tmp_path / "in", str(tmp_path / "out")
     table = output_table(session, output, "supplier_reliability")
     deliver(source, "supply_items", 0, [])
-    deliver(source, "supplier_reviews", 0, rows_of("review_id supplier_id", (1, 1), (2, 2)))
+    deliver(source, "supplier_reviews", 0, rows_of("review_id supplier_id", *enumerate(range(9))))
 
     def wait_for(epoch: int) -> None:
         deadline = time.monotonic() + 180
@@ -89,12 +89,14 @@ def test_a_running_stream_rewrites_only_the_suppliers_that_changed(spark, tmp_pa
         running = pool.submit(reviews.stream_reliable_suppliers, session, str(source), output, pace)
         try:
             wait_for(0)
-            deliver(source, "supplier_reviews", 1, rows_of("review_id supplier_id", (3, 2)))
+            before = set(table.live_folders())
+            deliver(source, "supplier_reviews", 1, rows_of("review_id supplier_id", (9, 2)))
             wait_for(1)
         finally:
             for query in session.streams.active:
                 query.processAllAvailable()
                 query.stop()
-    assert bag(running.result().select("supplier_id", "review_count")) == {(1, 1): 1, (2, 2): 1}
-    assert session.read.parquet(table.live_folders()[-1]).count() == 1
+    counts = running.result().select("supplier_id", "review_count")
+    assert bag(counts) == {(key, 2 if key == 2 else 1): 1 for key in range(9)}
+    assert len(before - set(table.live_folders())) == 1 < len(before)
     assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
