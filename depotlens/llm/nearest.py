@@ -12,6 +12,7 @@ counts. A vector is compared only with those of its own length. Other columns ar
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from depotlens.llm import small_world
 from depotlens.llm.texts import expand, offsets_of
 from depotlens.operators.joins import compare_blocks
+from depotlens.operators.partitioning import lane
 from depotlens.operators.ranking import top_k_per_group
 from depotlens.sources.stored import StoredTable, output_table
 from depotlens.sources.workspace import materialize
@@ -62,8 +64,8 @@ class GraphIndex:
         shards = max(math.ceil(vectors.count() / settings.shard_size), 1)
         graphs = (
             _usable(vectors)
-            .withColumn("turn", F.xxhash64("vec_id", F.lit(settings.seed)))
-            .withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int"))
+            .withColumn("shard", lane(["vec_id", f"{settings.seed:d}"], shards))
+            .repartitionById(shards, "shard")
             .groupBy("shard", "dimension")
             .applyInArrow(lambda shard: _build_shard(shard, settings), _SHARD)
         )
@@ -103,14 +105,13 @@ class GraphIndex:
         found = truth.join(self.search(queries, k, beam), ["query_id", "vec_id"], "left")
         return found.selectExpr("coalesce(try_divide(count(rank), count(*)), 1D)").first()[0]
 
-    def _best(self, queries: DataFrame, k: int, block_size: int, find_nodes) -> DataFrame:
+    def _best(self, queries: DataFrame, k: int, block_size: int, find_nodes: Callable) -> DataFrame:
         queries = materialize(_usable(queries))
         blocks = max(math.ceil(queries.count() / block_size), 1)
         grid = {
             "left_blocks": F.lit(self._table.properties()["shards"]),
             "right_blocks": F.lit(blocks),
         }
-        own_block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
 
         def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
             if not len(shard) or not len(block):
@@ -125,7 +126,7 @@ class GraphIndex:
 
         hits = compare_blocks(
             self._table.read().withColumnRenamed("shard", "block").withColumns(grid),
-            queries.withColumns({"block": own_block, **grid}),
+            queries.withColumns({"block": lane(["vec_id"], blocks), **grid}),
             ["dimension"],
             answer,
             "query_id bigint, vec_id bigint, score double",
