@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.llm.texts import WHITESPACE, as_bytes, chunks, expand, whole_text
-from depotlens.operators.joins import union_all
 from depotlens.operators.partitioning import shuffle_partitions
 from depotlens.sources.files import Location
 from depotlens.sources.versions import latest_version, publish_version
@@ -91,10 +90,9 @@ class LineIndex:
         """
         lines = materialize(_line_hashes(docs, self._state().min_key_length))
         runs = [self._add(lines.where(batch)) for batch in _id_ranges(lines, batches)]
-        owned = self._spark.read.schema(_RUN).parquet(*(f"{self.folder}/{run}" for run in runs))
         # The owner is part of the join key, so the copies of a common line are spread out.
         dropped = (
-            lines.join(owned, _ENTRY, "left_anti")
+            lines.join(self._entries(runs), _ENTRY, "left_anti")
             .groupBy("owner", "version")
             .agg(F.collect_set("line").alias("lines"))
         )
@@ -122,8 +120,9 @@ class LineIndex:
         while state.number % state.fan_in ** (target + 1) == 0:
             target += 1
         if target:
-            runs = [self._read(run, state) for level in state.levels[: target + 1] for run in level]
-            merged = union_all(runs).repartition(state.buckets, *_HASH).distinct()
+            # Not a union of the bucketed tables: Spark 4.1 takes that for aligned, and it isn't.
+            runs = [run for level in state.levels[: target + 1] for run in level]
+            merged = self._entries(runs).repartition(state.buckets, *_HASH).distinct()
             state.levels[: target + 1] = [[] for _ in range(target + 1)]
             state.levels[target].append(self._write(merged, state))
 
@@ -137,6 +136,9 @@ class LineIndex:
             writer.saveAsTable(name, format="parquet", path=f"{self.folder}/{run}")
         return run
 
+    def _entries(self, runs: list[str]) -> DataFrame:
+        return self._spark.read.schema(_RUN).parquet(*(f"{self.folder}/{run}" for run in runs))
+
     def _read(self, run: str, state: _State) -> DataFrame:
         location = f"{self.folder}/{run}".replace("\\", "\\\\").replace("'", "\\'")
         with self._table_name() as name:

@@ -56,12 +56,12 @@ def test_later_batches_meet_all_earlier_ones_through_compactions(spark, tmp_path
         assert kept == f"line number {number}"
         return index.levels()
 
-    shapes = [[len(level) for level in deliver(number)] for number in range(5)]
+    shapes = [[len(level) for level in deliver(number)] for number in (0, 1, 1, 2, 3)]
     assert shapes == [[1], [0, 1], [1, 1], [0, 0, 1], [1, 0, 1]]
 
     (deepest,) = deliver(2)[2]
     buckets = list(map(pq.read_table, Path(deepest.removeprefix("file:")).glob("*.parquet")))
-    assert sum(map(len, buckets)) == 4
+    assert len(buckets) <= 2 and sum(map(len, buckets)) == 3
     assert all(bucket == bucket.sort_by("high") for bucket in buckets)
 
 
