@@ -35,7 +35,7 @@ from depotlens.schema import CATEGORIES
 from depotlens.session import run_concurrently
 from depotlens.sources.feeds import Source, input_name, read_table
 from depotlens.sources.stored import output_table
-from depotlens.sources.workspace import materialize, output_folder
+from depotlens.sources.workspace import output_folder
 
 __all__ = [
     "expedite_heavy_items",
@@ -373,8 +373,8 @@ def _profiles(
     means = scores.columns[1:]
     keys = [score_key(column) if column in means else F.col(column) for column in order]
     firm = F.struct(*(key.alias(column) for key, column in zip(keys, order)))
-    # Read twice: to rank the firms, and to find the ids behind the best ones.
-    suppliers = materialize(_named(spark, source, scores)).withColumn("firm", firm)
+    # Read twice, from the same shuffle: to rank the firms, and to find the ids behind the best.
+    suppliers = _named(spark, source, scores).withColumn("firm", firm)
     firms = suppliers.groupBy("firm", "supplier_name", "contact_name").agg(
         *(F.min(mean).alias(mean) for mean in means)
     )
