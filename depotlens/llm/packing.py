@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from depotlens.llm.texts import cut, expand, offsets_of, whole_text
 from depotlens.llm.tokens import DocumentEncoder
+from depotlens.operators.partitioning import MAX_HOT_VALUES, lane
 
 SEQUENCE_LENGTH = 2048
 GROUP_BYTES = 4 << 20
 
-# What a row weighs besides its text, so that a group of empty documents is bounded too.
-_ROW_BYTES = 16
+# A row weighs a little more than its text, so that a group of empty documents is bounded too.
+_ROW_BYTES = "(octet_length(text) + 16L)"
+_ROW_HASH = "xxhash64(doc_id, text)"
 _SEQUENCES = """sequence_id bigint, n_tokens bigint, ids binary, pieces array<struct<
     doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"""
 
@@ -48,16 +50,18 @@ def pack_sequences(
     Other columns are ignored, and an empty table gives no sequences.
     """
     encoder = DocumentEncoder(docs.sparkSession, tokenizer_file, end_id, literal_specials)
-    weight = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES)
-    groups = (docs.agg(weight).first()[0] or 0) // group_bytes + 1
+    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
+    total, repeated = _weigh(rows, group_bytes)
+    groups = total // group_bytes + 1
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        group = group.take(expand(group["copies"].to_numpy())[0])
         return _pack_group(key[0].as_py(), group, encoder, length, pad_id)
 
     return (
-        docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
-        .withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(groups)))
+        _in_shares(rows, repeated, group_bytes)
+        .withColumn("group", lane([f"{seed:d}", "doc_id", "text", "first_copy"], groups))
         .groupBy("group")
         .applyInArrow(pack, _SEQUENCES)
     )
@@ -94,6 +98,30 @@ def first_fit(sizes: Sequence[int], capacity: int) -> np.ndarray:
     return bins
 
 
+def _weigh(rows: DataFrame, group_bytes: int) -> tuple[int, list[int]]:
+    """The bytes of all rows, and the hashes of the rows whose repeats would overfill a group."""
+    weights = rows.selectExpr(f"{_ROW_HASH} AS row", f"{_ROW_BYTES} AS bytes").rollup("row")
+    weights = weights.agg(F.sum("bytes").alias("bytes"), F.count("*").alias("copies"))
+    heavy = weights.where(f"row IS NULL OR copies > 1 AND bytes > {group_bytes}").drop("copies")
+    # The roll-up's grand total has a null hash, and sorts first.
+    heaviest = dict(heavy.orderBy(F.desc("bytes"), "row").take(MAX_HOT_VALUES + 1))
+    return heaviest.pop(None, 0), list(heaviest)
+
+
+def _in_shares(rows: DataFrame, repeated: list[int], group_bytes: int) -> DataFrame:
+    """Rows that stand for so many ``copies``. The ``repeated`` are counted and split evenly."""
+    is_repeated = F.expr(_ROW_HASH).isin(repeated)
+    share = f"greatest({group_bytes} div (8 * {_ROW_BYTES}), 1)"
+    shares = (
+        rows.where(is_repeated)
+        .groupBy("doc_id", "text")
+        .count()
+        .withColumn("first_copy", F.expr(f"explode(sequence(0L, count - 1, {share}))"))
+        .selectExpr("doc_id", "text", "first_copy", f"least({share}, count - first_copy) AS copies")
+    )
+    return shares.union(rows.where(~is_repeated).selectExpr("*", "0L", "1L"))
+
+
 def _pack_group(
     number: int, docs: pa.Table, encoder: DocumentEncoder, length: int, pad_id: int
 ) -> pa.Table:

@@ -62,6 +62,14 @@ def test_every_id_of_odd_rows_lies_in_one_piece(strained, file):
     assert sorted(pack_sequences(docs.repartition(7), file, 1, **settings).collect()) == found
 
 
+def test_the_repeats_of_one_row_are_spread_over_the_groups(spark, file):
+    rows = [(None, prose(0, 20))] * 3001 + [(1, "alone")]
+    pieces = packed_pieces(pack_sequences(documents(spark, rows), file, 1, group_bytes=40_000))
+    pieces = pieces.collect()
+    assert Counter(piece[:5] for piece in pieces) == Counter(expected_pieces(rows, file, 2048))
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 800
+
+
 def test_an_empty_table_gives_no_sequences(spark, file):
     assert pack_sequences(documents(spark, []), file, 1).count() == 0
 
