@@ -92,9 +92,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from the ``text`` of those ``docs`` whose ``doc_id`` has a label of 0 or 1.
 
-    Other labels and null ids are ignored, and an id with several labels has their mean. A
-    repeated document counts once, and a null text is empty. Without any example the model has no
-    weights. The model doesn't depend on how the inputs are partitioned.
+    Other labels and null ids are ignored, and an id with several labels has their mean. An id
+    that comes again counts once, with its greatest text, and a null text is empty. Without any
+    example the model has no weights. The model doesn't depend on how the inputs are partitioned.
     """
     chosen = (
         labels.where(F.col(label).cast("double").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -107,8 +107,8 @@ def train_quality_model(
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("turn", "label", whole_text("text").alias("text"))
-        .distinct()
+        .groupBy("turn", "label")
+        .agg(F.max(whole_text("text")).alias("text"))
     )
     # FTRL's two sums per feature: of adjusted gradients, and of squared gradients.
     state = np.zeros((2, 1 << training.hash_bits))
