@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,7 +80,8 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     found = [F.array().cast("array<string>")]
     for keyword, rule in schema.items():
         if keyword == "properties":
-            found += [violations(fields[name], sub, f"{path}.{name}") for name, sub in rule.items()]
+            # As an array's element a field is named once, so nesting doesn't multiply expressions.
+            found += [of_each(F.array(fields[name]), rule[name], f"{path}.{name}") for name in rule]
         elif keyword == "items":
             found.append(of_each(items, rule, f"{path}[*]"))
         elif keyword == "additionalProperties" and isinstance(rule, Mapping):
@@ -99,7 +100,7 @@ def _first_of_two(values: Column, mark: Column) -> Column:
     return F.when(closed & (F.size(values) == 2), F.get(values, 0))
 
 
-def _any(conditions) -> Column:
+def _any(conditions: Iterable[Column]) -> Column:
     result = F.lit(False)
     for condition in conditions:
         result |= condition

@@ -99,6 +99,15 @@ def test_every_keyword_is_checked(spark):
         violations(value, {"oneOf": []})
 
 
+def test_a_deeply_nested_schema_is_checked_to_the_bottom(spark):
+    schema, value = {"type": "string"}, 7
+    for _ in range(15):
+        schema, value = {"type": "object", "properties": {"a": schema}}, {"a": value}
+    texts = table(spark, [(json.dumps(value),)], "text string")
+    found = texts.select(violations(parse_json(F.col("text")), schema)).first()[0]
+    assert found == ["$" + ".a" * 15 + ": type"]
+
+
 def test_results_follow_their_calls_in_topological_order(strained):
     booking = call("d", "b", "c", name="book", arguments='{ "nights": 2, "city": "Rome" }')
     rows = [
