@@ -27,6 +27,7 @@ from depotlens.llm.texts import (
     split_words,
     whole_text,
 )
+from depotlens.operators.grouping import SUMS_SCHEMA, collect_sums, partial_sums
 from depotlens.sources.stored import StoredTable
 from depotlens.sources.workspace import materialized
 
@@ -38,6 +39,8 @@ _KINDS = NOT_WHITESPACE.astype(np.uint8) + byte_set(string.punctuation.encode())
 _BIAS, _SAME_WORD, _SEEN_BEFORE = _RESERVED = range(3)
 # 2**64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+# A shard's change to the state travels in so many slices, and in multiples of this step.
+_SLICES, _STEP = 64, 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -114,8 +117,7 @@ def train_quality_model(
     state = np.zeros((2, 1 << training.hash_bits))
     with materialized(examples) as examples:
         for _ in range(training.epochs):
-            changes = _one_epoch(examples, state, training)
-            state[:, changes["feature"].to_numpy()] += [changes["pull"], changes["squares"]]
+            state = state + _one_epoch(examples, state, training)
     weights = _leader(state, training)
     features = np.flatnonzero(weights)
     return QualityModel(training.max_ngram, training.hash_bits, features, weights[features])
@@ -154,8 +156,8 @@ def _score(docs: DataFrame, model: QualityModel, text: str) -> Column:
     return map_texts(text, score, "double")
 
 
-def _one_epoch(examples: DataFrame, state: np.ndarray, training: Training) -> pa.Table:
-    """The shards' mean change to the state, for each of the bounded number of features."""
+def _one_epoch(examples: DataFrame, state: np.ndarray, training: Training) -> np.ndarray:
+    """The shards' mean change to the state, whose size is fixed by the number of features."""
     shared = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(shard: pa.Table) -> pa.Table:
@@ -165,20 +167,14 @@ def _one_epoch(examples: DataFrame, state: np.ndarray, training: Training) -> pa
         for rows in chunks(texts):
             features = _features(texts[rows], training.max_ngram, training.hash_bits)
             _follow_leader(own, features, labels[rows], training)
-        own -= shared.value
-        touched = np.flatnonzero(own[1])
-        return pa.table({"feature": touched, "pull": own[0, touched], "squares": own[1, touched]})
-
-    # Sums of decimals are exact, so the order in which shards arrive changes nothing.
-    means = [
-        F.expr(f"double(sum(CAST({name} AS decimal(18, 10)))) / {training.shards} AS {name}")
-        for name in ("pull", "squares")
-    ]
+        # Whole multiples of a small step add up exactly, in whatever order the shards arrive.
+        steps = np.rint((own - shared.value) / _STEP).reshape(_SLICES, -1)
+        return pa.table(partial_sums(np.arange(_SLICES), steps))
+
     shards = examples.withColumn("shard", F.pmod("turn", F.lit(training.shards))).groupBy("shard")
-    learned = shards.applyInArrow(learn, "feature bigint, pull double, squares double")
-    changes = learned.groupBy("feature").agg(*means).toArrow()
+    _, steps = collect_sums(shards.applyInArrow(learn, SUMS_SCHEMA), _SLICES, state.size // _SLICES)
     shared.destroy()
-    return changes
+    return steps.reshape(state.shape) * (_STEP / training.shards)
 
 
 def _follow_leader(
