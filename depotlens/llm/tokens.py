@@ -10,21 +10,23 @@ from __future__ import annotations
 import json
 import os
 import string
-from itertools import chain
+from array import array
+from itertools import batched
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from depotlens.llm.texts import as_bytes, byte_set, chunks, cut, flatten, offsets_of
+from depotlens.llm.texts import byte_set, chunks, cut, flatten
 from depotlens.sources.files import Location
 
 _CHUNK_BYTES = 4 << 20
-_REMEMBERED_PIECES = 1_300_000
-_REMEMBERED_BYTES = 48
-_PIECES_PER_CALL = 2048
+_REMEMBERED_BYTES = 64 << 20
+_PIECES_PER_CALL = 512
+_KNOWN = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
 
 _LETTER, _VISIBLE, _TWO_BYTE_LEAD, _STOP = 1, 2, 4, 8
 # No character from U+00C0 to U+07FF, whose first bytes these are, is white space.
@@ -69,7 +71,7 @@ class DocumentEncoder:
         self._splits_at_words = _splits_at_words(json.loads(definition))
         # A worker keeps its copy of a broadcast from task to task, and so what it adds to it.
         self._memory = spark.sparkContext.broadcast(
-            SimpleNamespace(definition=definition, tokenizer=None, known={})
+            SimpleNamespace(definition=definition, tokenizer=None, known=_KNOWN.empty_table())
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,30 +86,30 @@ class DocumentEncoder:
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         pieces = cut(data, bounds).dictionary_encode()
-        ids, starts = flatten(self._look_up(as_bytes(pieces.dictionary)).take(pieces.indices))
+        ids, starts = flatten(self._look_up(pieces.dictionary).take(pieces.indices))
         ends = starts[np.searchsorted(bounds, offsets)] // self.dtype.itemsize
         return np.insert(ids.view(self.dtype), ends[1:], self._end_id), np.diff(ends) + 1
 
-    def _look_up(self, pieces: np.ndarray) -> pa.Array:
-        known = self._memory.value.known
-        found = list(map(known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(known) + len(missing) > _REMEMBERED_PIECES:
-            known.clear()
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[start : start + _PIECES_PER_CALL]
-            for place, piece, ids in zip(places, pieces[places], self._tokenize(pieces[places])):
-                found[place] = ids
-                if len(piece) <= _REMEMBERED_BYTES:
-                    known[piece] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _tokenize(self, pieces: np.ndarray) -> np.ndarray:
-        texts = [piece.decode() for piece in pieces]
-        encodings = self._tokenizer().encode_batch_fast(texts, add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        ids = np.fromiter(chain.from_iterable(lists), self.dtype)
-        return as_bytes(cut(ids, offsets_of(list(map(len, lists)))))
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. A full memory starts again with just these."""
+        memory = self._memory.value
+        places = pc.index_in(memory.known["piece"], value_set=pieces)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(pieces)), found)
+        new = pa.table([pieces.take(missing), self._tokenize(pieces.take(missing))], schema=_KNOWN)
+        used = pa.concat_tables([memory.known.filter(places.is_valid()), new])
+        is_full = memory.known.nbytes > _REMEMBERED_BYTES
+        memory.known = used if is_full else pa.concat_tables([memory.known, new])
+        return used["ids"].combine_chunks().take(np.argsort(np.append(found, missing)))
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        ids, ends = array("I"), [0]
+        texts = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        for some in batched(texts, _PIECES_PER_CALL):
+            for encoding in self._tokenizer().encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                ends.append(len(ids))
+        return cut(np.array(ids, self.dtype), np.array(ends))
 
     def _tokenizer(self) -> Tokenizer:
         memory = self._memory.value

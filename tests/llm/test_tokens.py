@@ -42,7 +42,7 @@ def test_pieces_give_the_ids_of_the_whole_text(spark, tokenizer_dir, name, liter
 
 
 def test_a_full_memory_changes_nothing(spark, tokenizer_dir, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_PIECES", 3)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 30)
     file = f"{tokenizer_dir}/byte_bpe_50k.json"
     encoder = DocumentEncoder(spark, file, 2)
     for texts in (["one two"], ["one two three four", ""], ["four two"]):
