@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from depotlens.llm.texts import cut, expand, offsets_of, whole_text
 from depotlens.llm.tokens import DocumentEncoder
-from depotlens.operators.partitioning import MAX_HOT_VALUES, lane
+from depotlens.operators.partitioning import MAX_HOT_VALUES, lane, shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
 GROUP_BYTES = 4 << 20
@@ -59,9 +59,11 @@ def pack_sequences(
         group = group.take(expand(group["copies"].to_numpy())[0])
         return _pack_group(key[0].as_py(), group, encoder, length, pad_id)
 
+    # Groups are dealt to tasks in turn, where hashing would give some tasks many more than others.
     return (
         _in_shares(rows, repeated, group_bytes)
         .withColumn("group", lane([f"{seed:d}", "doc_id", "text", "first_copy"], groups))
+        .repartitionById(min(groups, shuffle_partitions(docs.sparkSession)), "group")
         .groupBy("group")
         .applyInArrow(pack, _SEQUENCES)
     )
