@@ -35,6 +35,7 @@ from depotlens.sources.workspace import discard, materialize, materialized
 
 CELL_SIZE = 128
 _FEWEST_PROBES = 8
+_WIDENING = 4
 
 # A short vector is near to every query that has no close match. Filing vectors by their length as
 # well gathers the short ones in cells of their own, where a query can find them.
@@ -97,7 +98,7 @@ class VectorIndex:
 
         A query reads its ``probes`` most promising cells, and more if they hold fewer than ``k``
         points. By default it starts with the number that was measured. As it may be unlike the
-        indexed points, it then doubles that for as long as the earlier half of its cells alone
+        indexed points, it then reads more for as long as the earlier half of its cells alone
         would have missed the recall. No cell is read twice for a query.
         """
         if not self._is_whole():
@@ -115,7 +116,7 @@ class VectorIndex:
                 return hits.selectExpr(
                     "id AS query_id", "hit_rank", "neighbour_id AS id", "abs(score) AS distance"
                 )
-            wanted = range(wanted.stop, 2 * wanted.stop)
+            wanted = range(wanted.stop, _WIDENING * wanted.stop)
 
     def _is_whole(self) -> bool:
         return self.cells.properties()["entries"] == self.entries.version()
