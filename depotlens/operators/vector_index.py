@@ -116,7 +116,8 @@ class VectorIndex:
                 return hits.selectExpr(
                     "id AS query_id", "hit_rank", "neighbour_id AS id", "abs(score) AS distance"
                 )
-            wanted = range(wanted.stop, _WIDENING * wanted.stop)
+            # With fixed probes only a few points are lacking, so a smaller step will do.
+            wanted = range(wanted.stop, (2 if probes else _WIDENING) * wanted.stop)
 
     def _is_whole(self) -> bool:
         return self.cells.properties()["entries"] == self.entries.version()
