@@ -2,7 +2,11 @@
 
 Vectors are dealt into shards of bounded size by a hash of their id, so no cluster or crowd of
 copies can overfill one. A shard is stored as one row of flat arrays. Each block of queries walks
-the graph of each shard, and the shards' best hits are merged.
+the graph of each shard, and the shards' best hits are merged. As a search costs queries times
+shards, their number grows only with the root of the vectors, until a shard fills its task.
+
+Each shard measures its recall against brute force when it is built, and widens its beam until
+that meets the target. A shard whose graph can't meet it is compared exactly instead.
 
 A vector takes no part if it is null, empty or zero, or has a null or non-finite component, or if
 its id is null. Repeated rows count once, and of different vectors under one id the greatest
@@ -30,22 +34,40 @@ from depotlens.sources.workspace import materialize
 
 QUERIES_PER_BLOCK = 16_384
 
-_QUERIES_PER_STEP = 256
-_SHARD = """shard int, dimension int, vectors array<double>, neighbours array<int>,
-    vec_ids array<bigint>, id_offsets array<bigint>"""
+_QUERIES_PER_STEP = 64
+# So many vectors make one shard, and four times as many make twice the shards.
+_FIRST_SHARD = 4096
+# A walk with a wider beam than this share of the nodes is no cheaper than comparing with all.
+_WIDEST_BEAM = 1 / 8
+_SHARD = """shard int, dimension int, beam int, recall double, vectors array<double>,
+    neighbours array<int>, vec_ids array<bigint>, id_offsets array<bigint>"""
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """Vectors per shard, links per node (twice that in the lowest layer), and beam widths."""
+    """The size of shards, links per node (twice that in the lowest layer), and beam widths.
+
+    A shard holds at most about ``shard_size`` vectors and ``shard_values`` numbers. It doubles
+    ``search_beam`` until ``probes`` of its nodes find the share ``recall`` of their ``recall_at``
+    nearest.
+    """
 
-    shard_size: int = 16_384
+    shard_size: int = 1 << 18
+    shard_values: int = 1 << 23
     links: int = 16
     build_beam: int = 64
     search_beam: int = 192
+    recall: float = 0.95
+    recall_at: int = 20
+    probes: int = 128
     seed: int = 0
 
+    def shards_for(self, vectors: int, values: int) -> int:
+        """The number of shards for so many vectors, with so many numbers in all."""
+        for_memory = max(vectors / self.shard_size, values / self.shard_values)
+        return math.ceil(max(math.sqrt(vectors / _FIRST_SHARD), for_memory, 1))
+
 
 class GraphIndex:
     """The graphs of all shards, in a stored table."""
@@ -61,7 +83,8 @@ class GraphIndex:
         output: str | None = None,
     ) -> GraphIndex:
         """Index every usable ``embedding`` under its ``vec_id``. Equal vectors share a node."""
-        shards = max(math.ceil(vectors.count() / settings.shard_size), 1)
+        sizes = vectors.selectExpr("count(*)", "coalesce(sum(array_size(embedding)), 0)")
+        shards = settings.shards_for(*sizes.first())
         graphs = (
             _usable(vectors)
             .withColumn("shard", lane(["vec_id", f"{settings.seed:d}"], shards))
@@ -73,6 +96,10 @@ class GraphIndex:
         table.replace(graphs, properties={"shards": shards, "settings": vars(settings)})
         return cls(table)
 
+    def shards(self) -> DataFrame:
+        """Each ``shard``'s ``beam`` and measured ``recall``. A null beam means exact comparison."""
+        return self._table.read().select("shard", "dimension", "beam", "recall")
+
     def search(
         self,
         queries: DataFrame,
@@ -82,26 +109,24 @@ class GraphIndex:
     ) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each.
 
-        A query never finds its own id. Scores are exact, and ties go to the smaller id. A wider
-        ``beam`` finds more. Without queries or indexed vectors there are no rows.
+        A query never finds its own id. Scores are exact, and ties go to the smaller id. A ``beam``
+        replaces those that the shards chose. Without queries or indexed vectors there are no rows.
         """
         settings = GraphSettings(**self._table.properties()["settings"])
-        beam = max(beam or settings.search_beam, k + 1)
 
         def walk(shard: pa.Table, vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
+            width = beam or shard["beam"][0].as_py()
+            if width is None:
+                return _scan(shard, vectors, points)
             neighbours = _array(shard, "neighbours")
             layers = small_world.layers_of(neighbours, len(vectors), settings.links)
-            return small_world.search(vectors, layers, points, beam)
+            return small_world.search(vectors, layers, points, max(width, k + 1))
 
         return self._best(queries, k, block_size, walk)
 
     def recall(self, queries: DataFrame, k: int, beam: int | None = None) -> float:
         """The share of the true ``k`` nearest, by brute force, that ``search`` finds."""
-
-        def scan(shard: pa.Table, vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
-            return np.argsort(-(points @ vectors.T), axis=1)
-
-        truth = self._best(queries, k, QUERIES_PER_BLOCK, scan).select("query_id", "vec_id")
+        truth = self._best(queries, k, QUERIES_PER_BLOCK, _scan).select("query_id", "vec_id")
         found = truth.join(self.search(queries, k, beam), ["query_id", "vec_id"], "left")
         return found.selectExpr("coalesce(try_divide(count(rank), count(*)), 1D)").first()[0]
 
@@ -162,18 +187,42 @@ def _build_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
     distinct, copy_of = np.unique(_matrix(rows, "embedding"), axis=0, return_inverse=True)
     nodes = np.random.default_rng(settings.seed).permutation(len(distinct))
     vectors, node_of = distinct[np.argsort(nodes)], nodes[copy_of.ravel()]
+    neighbours = small_world.build(vectors, settings.links, settings.build_beam)
+    beam, recall = _fit_beam(vectors, neighbours, settings)
     arrays = {
         "vectors": vectors.ravel(),
-        "neighbours": small_world.build(vectors, settings.links, settings.build_beam),
+        "neighbours": neighbours,
         "vec_ids": rows["vec_id"].to_numpy()[np.argsort(node_of, kind="stable")],
         "id_offsets": offsets_of(np.bincount(node_of)),
     }
     shard = rows.select(["shard", "dimension"])[:1]
+    shard = shard.append_column("beam", pa.array([beam], pa.int32()))
+    shard = shard.append_column("recall", pa.array([recall]))
     for name, values in arrays.items():
         shard = shard.append_column(name, pa.ListArray.from_arrays([0, len(values)], values))
     return shard
 
 
+def _fit_beam(
+    vectors: np.ndarray, neighbours: np.ndarray, settings: GraphSettings
+) -> tuple[int | None, float]:
+    """The first beam that meets the target, if any does, and the recall that the shard then has."""
+    layers = small_world.layers_of(neighbours, len(vectors), settings.links)
+    beam = settings.search_beam
+    while beam <= max(settings.search_beam, _WIDEST_BEAM * len(vectors)):
+        recall = small_world.held_out_recall(
+            vectors, layers, settings.probes, settings.recall_at, beam
+        )
+        if recall >= settings.recall:
+            return beam, recall
+        beam *= 2
+    return None, 1.0
+
+
+def _scan(shard: pa.Table, vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
+    return np.argsort(-(points @ vectors.T), axis=1)
+
+
 def _hits(
     shard: pa.Table,
     vectors: np.ndarray,

@@ -55,6 +55,27 @@ def search(
     return _search_layer(vectors, layers[0], queries, found, beam)
 
 
+def held_out_recall(
+    vectors: np.ndarray, layers: list[np.ndarray], probes: int, k: int, beam: int
+) -> float:
+    """The share of their true ``k`` nearest that the last nodes find as queries.
+
+    The links to those ``probes``, at most an eighth of the nodes, are cut first: a node that
+    reaches itself has its neighbours at hand, which a query from elsewhere does not.
+    """
+    known = len(vectors) - min(probes, len(vectors) // 8)
+    if known == len(vectors):
+        return 1.0
+    k = min(k, known)
+    layers = [np.where(layer < known, layer, NO_NODE) for layer in layers]
+    shares = []
+    for probe, found in zip(vectors[known:], search(vectors, layers, vectors[known:], beam)):
+        scores = vectors[:known] @ probe
+        good = scores[found[found != NO_NODE]] >= np.partition(scores, -k)[-k]
+        shares.append(min(good.sum() / k, 1))
+    return float(np.mean(shares))
+
+
 def _layer_shapes(nodes: int, links: int) -> list[tuple[int, int]]:
     shapes = [(nodes, 2 * links)]
     while (nodes := nodes // links) > 1:

@@ -58,6 +58,35 @@ def test_shards_and_blocks_merge_to_the_nearest(strained, tmp_path):
         assert row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], abs=1e-12)
 
 
+def test_held_out_nodes_foretell_the_recall_of_new_queries():
+    vectors, queries = points("uniform", 3000), points("uniform", 300, seed=1)
+    layers = small_world.layers_of(small_world.build(vectors, 4, 16), len(vectors), 4)
+    found = small_world.search(vectors, layers, queries, 24)[:, :20]
+    truth = np.argsort(-queries @ vectors.T, axis=1)[:, :20]
+    recall = np.mean([np.isin(true, hits) for true, hits in zip(truth, found)])
+    measured = small_world.held_out_recall(vectors, layers, 128, 20, 24)
+    assert recall < 0.8 and measured == pytest.approx(recall, abs=0.06)
+
+
+@pytest.mark.parametrize(("links", "is_walked"), [(8, True), (2, False)])
+def test_a_shard_meets_its_recall_from_too_narrow_a_beam(spark, links, is_walked):
+    rows = table(spark, list(enumerate(points("uniform", 2000))), VECTORS)
+    queries = table(spark, list(enumerate(points("uniform", 100, seed=1), 5000)), VECTORS)
+    index = GraphIndex.build(rows, GraphSettings(links=links, search_beam=21))
+    (shard,) = index.shards().collect()
+    assert shard.recall >= 0.95 and (shard.beam is not None) == is_walked
+    assert index.recall(queries, 20, beam=21) < 0.9 < index.recall(queries, 20)
+
+
+def test_shards_grow_with_the_index_until_they_fill_a_task():
+    settings = GraphSettings()
+    counts = [settings.shards_for(vectors, 64 * vectors) for vectors in (0, 1 << 16, 1 << 20)]
+    assert counts == [1, 4, 16]
+    for dimension in (2, 64, 4096):
+        size = 10**10 / settings.shards_for(10**10, dimension * 10**10)
+        assert size <= settings.shard_size and size * dimension <= settings.shard_values
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(strained):
     usable = {n: [1.0, 2.0] for n in range(300)} | {-n: [3.0, n] for n in range(1, 30)}
     usable |= {1000: [1.0, 0.0], 1001: [-4.0, -0.5]}
