@@ -15,7 +15,8 @@ the tokens of that range up to the shard's end. So a listing places every shard
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,12 @@ SHARD_TOKENS = 1 << 22
 _MAGIC = b"TOKEF1"
 # The magic, the bytes per token, the leading documents without an id, and the first id.
 _HEADER = "<6sHQq"
+_WHILE_WRITING = {
+    # The JVM and the worker each hold a batch of texts, and the next one.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Otherwise a task sorts all its finished shards by folder before it writes the first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 class TokenShard:
@@ -92,7 +99,8 @@ def write_token_files(
     )
     # The text writer copies bytes as they are, and Spark's committer makes retried tasks safe.
     writer = files.withColumn("content", F.col("content").cast("string")).write
-    writer.partitionBy("part", "end").text(folder, compression="none", lineSep="\n")
+    with _settings(docs.sparkSession, _WHILE_WRITING):
+        writer.partitionBy("part", "end").text(folder, compression="none", lineSep="\n")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,6 +120,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For one block, give the session those of the ``settings`` that it has not set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _fill_shards(
     batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder, shard_tokens: int
 ) -> Iterator[pa.Table]:

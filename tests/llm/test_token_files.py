@@ -75,6 +75,13 @@ def test_an_empty_table_gives_an_empty_folder_that_is_not_reused(spark, tokenize
         write_token_files(*arguments)
 
 
+def test_writing_leaves_the_settings_of_the_session_as_they_were(spark, tokenizer_dir, tmp_path):
+    before = spark.conf.getAll
+    docs = documents(spark, [(1, prose(1, 5), "web")])
+    write_token_files(docs, f"{tmp_path}/out", f"{tokenizer_dir}/word_bpe_49k.json", 2)
+    assert spark.conf.getAll == before
+
+
 def test_the_report_matches_the_library(spark, small_feeds, tokenizer_dir):
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
     expected, start = set(), 0
