@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,22 +24,32 @@ def sorted_lists(
     """Per group its ``row_count``, and as ``listed`` its non-empty texts in code-point order.
 
     Repeats are kept, and ``listed`` is null if no text is left. The list is one value, so it must
-    fit in one task; but equal texts are counted and each stretch of the alphabet is sorted
-    elsewhere, which leaves that task only the joining of finished pieces.
+    fit in one task; but equal texts are counted, and the rest are sorted in even ranges however
+    alike they start. That leaves the task only the joining of finished pieces.
     """
     glue = F.lit(separator)
     counted = rows.groupBy(*group, F.expr(f"nullif({text}, '') AS _text")).count()
     repeated = F.concat(F.repeat(F.concat("_text", glue), F.expr("int(count) - 1")), "_text")
-    pieces = counted.groupBy(*group, F.expr("left(_text, 2) AS _initials")).agg(
-        F.sum("count").alias("count"), _join_in_order("_text", repeated, separator).alias("_piece")
+    in_order = (
+        counted.repartitionByRange(*group, "_text")
+        .sortWithinPartitions(*group, "_text")
+        .withColumn("_piece", repeated)
     )
-    listed = F.nullif(_join_in_order("_initials", F.col("_piece"), separator), F.lit(""))
-    return pieces.groupBy(*group).agg(F.sum("count").alias("row_count"), listed.alias("listed"))
-
 
-def _join_in_order(order: str, piece: Column, separator: str) -> Column:
-    entry = F.when(F.isnotnull(order), F.struct(order, piece.alias("piece")))
-    return F.array_join(F.sort_array(F.collect_list(entry)).getField("piece"), separator)
+    def join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marked = pa.table(batch).append_column("_blank", batch["_text"].is_null())
+            runs = marked.group_by([*group, "_blank"], use_threads=False).aggregate(
+                [("_text", "min"), ("count", "sum"), ("_piece", "list")]
+            )
+            joined = pc.binary_join(runs["_piece_list"], pa.scalar(separator, batch["_piece"].type))
+            kept = runs.select([*group, "_text_min", "count_sum"])
+            yield from pa.table([*kept.columns, joined], schema=batch.schema).to_batches()
+
+    entries = F.collect_list(F.when(F.isnotnull("_text"), F.struct("_text", "_piece")))
+    listed = F.nullif(F.array_join(F.sort_array(entries).getField("_piece"), separator), F.lit(""))
+    pieces = in_order.mapInArrow(join_neighbours, in_order.schema)
+    return pieces.groupBy(*group).agg(F.sum("count").alias("row_count"), listed.alias("listed"))
 
 
 def subgroup_consistency(rows: DataFrame, key: str, subgroup: str, value: str) -> DataFrame:

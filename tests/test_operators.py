@@ -113,3 +113,11 @@ def test_the_key_audit_tells_apart_rows_that_differ_only_in_their_nulls(spark):
     sound = primary_key_violations({spec.name: frame(spark, spec.ddl, rows[5:7])}, [spec])
     assert sound.dtypes == found.dtypes
     assert sound.isEmpty()
+
+
+def test_a_long_list_of_like_names_is_joined_across_ranges_and_batches(strained):
+    names = [f"Part {n * 7919 % 600}{'zé😀～'[n % 4]}" for n in range(900)]
+    rows = [(1, name) for name in [*names, None, ""]] + [(None, "Part 1"), (2, None)]
+    lists = sorted_lists(frame(strained, "owner int, name string", rows), ["owner"], "name")
+    expected = {(1, 902, ", ".join(sorted(names))), (None, 1, "Part 1"), (2, 1, None)}
+    assert set(map(tuple, lists.collect())) == expected
