@@ -116,7 +116,7 @@ def nearest_rows(
     Ties go to the smaller key, and of rows that share a key the best one stands for all.
 
     Each task scores its rows as a matrix and hands on only its own best, so the table is read
-    once and never shuffled.
+    once and never shuffled. Those hits are spread by key and cut again before a query's meet.
     """
     query_id = queries.columns[0]
     carried = [column for column in rows.schema if column.name != vector]
@@ -140,7 +140,7 @@ def nearest_rows(
                 yield from hits.add_column(1, "ranked_by", pa.repeat(name, len(hits))).to_batches()
 
     hits = scan_with_queries(rows, queries, best_of_task, schema, dimension, max_broadcast)
-    best_per_key = top_k_per_group(hits.repartition(*group), [*group, *key], ascending("_order"), 1)
+    best_per_key = top_k_per_group(hits, [*group, *key], ascending("_order"), 1)
     ranked = top_k_per_group(best_per_key, group, ascending("_order", *key), k, "hit_rank")
     return ranked.select(*group, "hit_rank", *(column.name for column in carried), *measures)
 

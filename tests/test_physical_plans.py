@@ -57,8 +57,10 @@ def test_one_question_is_answered_in_one_pass_without_a_shuffle(spark, small_fee
 
 def test_all_questions_share_one_scan_and_only_hits_are_shuffled(spark, small_feeds):
     found = steps(batch_search.search_reports_all_questions(spark, small_feeds))
-    assert found.count("Scan") == found.count("Exchange") == 1
-    assert found.index("MapInArrow") < found.index("Exchange")
+    by_key, by_question = (place for place, step in enumerate(found) if step == "Exchange")
+    assert found.count("Scan") == 1
+    assert found.index("MapInArrow") < by_key
+    assert found[by_question - 1] == "WindowGroupLimit"
 
 
 def test_rankings_read_neither_texts_nor_vectors(spark, small_feeds):
