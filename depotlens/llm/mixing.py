@@ -28,6 +28,8 @@ MAX_SHARE = 0.05
 MAX_PERIOD = 10_000
 # Without given weights, sources with less than a thousandth of the corpus are mixed as one.
 _MAX_OWN_WEIGHTS = 1_000
+# Added to a range, this puts it behind all others of its stream.
+_BEHIND = 1 << 48
 
 Weights = Mapping[str | None, float]
 
@@ -46,9 +48,10 @@ def mix_sources(
 
     ``weights`` need not add up to one. The key ``None`` stands for all sources that are not named,
     null included, which are mixed as one. By default a source weighs as much as it holds, but no
-    more than ``max_share`` of the corpus, or the mean source if that is larger. ``size`` measures
-    a document, by default in characters, and is at least one even if it is null or zero. A source
-    is read up to ``epochs`` times, and the mixture ends when the first one has run out.
+    more than ``max_share`` of the corpus, or the mean source if that is larger. Null counts as one
+    source, and shares the stream ``None`` with the small ones, each under its own cap. ``size``
+    measures a document, by default in characters, and is at least one even if it is null or zero.
+    A source is read up to ``epochs`` times, and the mixture ends when the first one has run out.
 
     There is a row for each ``document``, a struct of the columns to ``carry``, and each ``block``
     of its ``stream`` that it lies in: ``length`` units from its ``start``, at ``offset`` of the
@@ -61,9 +64,10 @@ def mix_sources(
     """
     spark = docs.sparkSession
     rows = _shuffled(docs, F.length("text") if size is None else size, seed, carry)
-    cells = materialize(rows.groupBy("source", "range").agg(F.sum("size").alias("size")))
+    cells = _cells(rows)
     if weights is None:
-        weights = _capped_weights(cells, block_size, max_share)
+        rows, cells, sizes = _capped(rows, cells, max_share)
+        weights = _block_weights(sizes, block_size)
     shares = whole_shares({None: 0, **weights})
 
     names = _small_table(spark, [{"source": name} for name in shares], "source: string")
@@ -74,14 +78,17 @@ def mix_sources(
         return numbered.withColumn("number", F.coalesce("number", unnamed))
 
     cells = in_streams(cells).groupBy("number", "range").agg(F.sum("size").alias("size"))
-    totals = dict(cells.groupBy("number").sum("size").collect())
+    usable = F.sum(F.when(F.col("range") < _BEHIND // 2, F.col("size"))).alias("usable")
+    sums = cells.groupBy("number").agg(F.struct(F.sum("size").alias("total"), usable))
+    totals = {number: row.asDict() for number, row in sums.collect()}
     streams = [
-        {"stream": name, "share": share, "total": totals.get(number, 0)}
+        {"stream": name, "share": share, "total": 0, "usable": 0} | totals.get(number, {})
         for number, (name, share) in enumerate(shares.items())
     ]
-    streams = _small_table(spark, streams, "stream: string, share: bigint, total: bigint")
+    fields = "stream: string, share: bigint, total: bigint, usable: bigint"
+    streams = _small_table(spark, streams, fields)
     placed = _end_to_end(in_streams(rows), cells).join(F.broadcast(streams), "number")
-    blocks = F.expr(f"(total * {epochs} + {block_size - 1}) div {block_size} AS blocks")
+    blocks = F.expr(f"(usable * {epochs} + {block_size - 1}) div {block_size} AS blocks")
     stretches = _in_blocks(placed, block_size, epochs)
     return _scheduled(stretches, streams.select("*", blocks), list(shares.values()))
 
@@ -144,14 +151,43 @@ def _shuffled(docs: DataFrame, size: Column, seed: int, carry: Sequence[str]) ->
     )
 
 
-def _capped_weights(cells: DataFrame, block_size: int, max_share: float) -> Weights:
-    corpus = cells.agg(F.sum("size")).first()[0] or 0
-    totals = cells.where("source IS NOT NULL").groupBy("source").agg(F.sum("size").alias("size"))
-    sizes = dict(totals.where(F.col("size") >= corpus / _MAX_OWN_WEIGHTS).collect())
-    if rest := corpus - sum(sizes.values()):
-        sizes[None] = rest
-    cap = corpus * max(max_share, 1 / max(len(sizes), 1))
-    blocks = {name: math.ceil(min(size, cap) / block_size) for name, size in sizes.items()}
+def _cells(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("source", "range").agg(F.sum("size").alias("size")))
+
+
+def _capped(
+    rows: DataFrame, cells: DataFrame, max_share: float
+) -> tuple[DataFrame, DataFrame, Weights]:
+    """Rows and cells with all excess at the end of its stream, and each stream's size up to it."""
+    totals = cells.groupBy("source").agg(F.sum("size").alias("size"))
+    corpus, sources = totals.agg(F.sum("size"), F.count("*")).first()
+    if not sources:
+        return rows, cells, {}
+    cap = max(corpus * max_share, corpus / sources)
+    named = F.isnotnull("source") & (F.col("size") >= corpus / _MAX_OWN_WEIGHTS)
+    streams = totals.groupBy(F.when(named, F.col("source"))).agg(F.sum("size"), F.max("size"))
+    sizes = {}
+    for name, size, largest in streams.collect():
+        if name is None and largest > cap:
+            rows = _excess_last(rows, cells, cap)
+            cells = _cells(rows)
+            pooled = cells.join(totals.where(named), "source", "left_anti")
+            size = pooled.where(F.col("range") < _BEHIND // 2).agg(F.sum("size")).first()[0]
+        sizes[name] = size if name is None else min(size, cap)
+    return rows, cells, sizes
+
+
+def _excess_last(rows: DataFrame, cells: DataFrame, cap: float) -> DataFrame:
+    """Move back what starts beyond its source's cap, so that it displaces no other source."""
+    # Unlike a null, a struct that holds one finds its like in a join.
+    own = F.struct("source").alias("number")
+    placed = _end_to_end(rows.select("*", own), cells.select("*", own))
+    shift = F.when(F.col("before") >= cap, _BEHIND).otherwise(0)
+    return placed.withColumn("range", F.col("range") + shift).select(rows.columns)
+
+
+def _block_weights(sizes: Weights, block_size: int) -> Weights:
+    blocks = {name: math.ceil(size / block_size) for name, size in sizes.items()}
     # Rounding down lets no source run out before the others.
     periods = math.ceil(sum(blocks.values()) / MAX_PERIOD)
     return {name: count // periods for name, count in blocks.items()}
@@ -179,9 +215,12 @@ def _end_to_end(rows: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _in_blocks(rows: DataFrame, block_size: int, epochs: int) -> DataFrame:
     blocks = f"explode(sequence(first div {block_size}, (first + size - 1) div {block_size}))"
+    # The excess in a shared stream lies behind all epochs of the rest.
+    first = f"""before + if(before < usable, epoch * usable,
+        {epochs - 1} * usable + epoch * (total - usable))"""
     return (
         rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("first", F.expr("epoch * total + before"))
+        .withColumn("first", F.expr(first))
         .withColumn("block", F.expr(blocks))
         .withColumn("start", F.expr(f"greatest(block * {block_size} - first, 0)"))
         .withColumn("offset", F.expr(f"first + start - block * {block_size}"))

@@ -87,6 +87,26 @@ def test_by_default_only_an_oversized_source_is_cut(spark):
     assert order[550:] == ["hot"] * 10
 
 
+def test_an_oversized_null_source_is_capped_in_every_epoch(spark):
+    small = [f"site{n}" for n in range(2000)]
+    docs = documents(spark, [(n, "x", source) for n, source in enumerate(small + [None] * 1000)])
+    mixed = mixed_documents(mix_sources(docs, block_size=10, epochs=2, carry=["source"]))
+    assert Counter(row.source for row in mixed.collect()) == Counter((small + [None] * 150) * 2)
+
+
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_thousands_of_small_sources_stay_whole_beside_a_hot_one(spark, hot):
+    small = [f"site{n}" for n in range(2000)] * 2
+    medium = [f"press{n}" for n in range(20)] * 100
+    sources = [hot] * 3000 + medium + small
+    docs = documents(spark, [(n, "x" * 10, source) for n, source in enumerate(sources)])
+    mixed = mixed_documents(mix_sources(docs, block_size=100, carry=["source"]))
+    order = [row.source for row in mixed.collect()]
+    assert sum(source != hot for source in order) == 6000
+    assert Counter(order[:6450]) == Counter([hot] * 450 + medium + small)
+    assert order.count(hot) < 1000
+
+
 def test_nothing_is_scheduled_without_documents(spark):
     assert mix_sources(documents(spark, [])).count() == 0
     lacking = mix_sources(documents(spark, [(1, "text", "b")]), {"a": 2, "b": 1})
