@@ -6,7 +6,8 @@ of a source with weight ``w`` is released at slot ``floor(k / w)`` and due befor
 any number of slots, every source is less than one block away from its exact share.
 
 That schedule repeats as soon as every source is exactly on its share, so it is worked out for one
-period, and a block finds its slot by arithmetic. Everything runs as Spark SQL expressions.
+period, and a block finds its slot by arithmetic. A period may be as long as the corpus, so it is
+cut into spans that are scheduled side by side. Everything runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from depotlens.sources.workspace import materialize
 
 BLOCK_SIZE = 8192
 MAX_SHARE = 0.05
-# Weights are exact to a ten-thousandth. This bounds the period, and all that is broadcast.
+# Given weights must be whole parts of this many or fewer. Default weights have no such bound.
 MAX_PERIOD = 10_000
+# So many slots are scheduled in one go. The schedule does not depend on it.
+_SPAN = 1_000
 # Without given weights, sources with less than a thousandth of the corpus are mixed as one.
 _MAX_OWN_WEIGHTS = 1_000
 # Added to a range, this puts it behind all others of its stream.
@@ -67,8 +70,9 @@ def mix_sources(
     cells = _cells(rows)
     if weights is None:
         rows, cells, sizes = _capped(rows, cells, max_share)
-        weights = _block_weights(sizes, block_size)
-    shares = whole_shares({None: 0, **weights})
+        shares = _block_shares({None: 0, **sizes}, block_size)
+    else:
+        shares = whole_shares({None: 0, **weights})
 
     names = _small_table(spark, [{"source": name} for name in shares], "source: string")
     unnamed = F.lit(list(shares).index(None))
@@ -110,30 +114,78 @@ def whole_shares(weights: Weights) -> dict[str | None, int]:
     period = math.lcm(*(fraction.denominator for fraction in exact.values()))
     if period > MAX_PERIOD:
         raise ValueError(f"round the weights to whole parts of {MAX_PERIOD} or fewer")
-    in_order = sorted(exact, key=lambda name: (-exact[name], name is None, name))
-    return {name: int(exact[name] * period) for name in in_order}
+    return _largest_first({name: int(fraction * period) for name, fraction in exact.items()})
 
 
-def timetable(spark: SparkSession, shares: list[int]) -> DataFrame:
+def timetable(spark: SparkSession, shares: list[int], span: int = _SPAN) -> DataFrame:
     """The ``place`` in one period of each stream's (``number``) blocks (``turn``)."""
     period = sum(shares)
+    if (max(shares) + 1) * (period + 1) >= 1 << 63:
+        raise ValueError("too many blocks for 64-bit deadlines: use a larger block size")
+    all_shares = F.expr(f"array({', '.join(f'{share}L' for share in shares)})")
     # A block is released once its stream is no longer ahead of its share by the slot's end.
     earliest = f"""array_min(transform(plan.done, (done, number) -> if(
         done * {period} < (place + 1) * shares[number],
-        struct(((done + 1) * {period} + shares[number] - 1) div shares[number] AS due, number),
-        NULL))).number"""
+        struct(((done + 1) * {period} + shares[number] - 1) div shares[number] AS due,
+            number, done AS turn, place),
+        NULL)))"""
     winners = f"""aggregate(
-        slice(sequence(0, {period}), 1, {period}),
-        struct(transform(shares, share -> 0) AS done, array_repeat(0, 0) AS winners),
+        sequence(first, least(first + {span}, {period}) - 1),
+        struct(done, array_repeat(struct(0L AS due, 0 AS number, 0L AS turn, 0L AS place), 0)
+            AS winners),
         (plan, place) -> transform(array({earliest}), winner -> struct(
-            transform(plan.done, (done, number) -> done + int(number = winner)) AS done,
+            transform(plan.done, (done, number) -> done + int(number = winner.number)) AS done,
             concat(plan.winners, array(winner)) AS winners))[0],
         plan -> plan.winners)"""
+    tasks = max(min(math.ceil(period / span), shuffle_partitions(spark)), 1)
+    spans = spark.range(0, period, span, tasks).toDF("first").withColumn("shares", all_shares)
     return (
-        spark.range(1, numPartitions=1)
-        .selectExpr(f"array({', '.join(map(str, shares))}) AS shares")
-        .selectExpr(f"posexplode({winners}) AS (place, number)")
-        .withColumn("turn", F.expr("row_number() OVER (PARTITION BY number ORDER BY place) - 1"))
+        _done_before(spans, period, span, tasks)
+        .withColumn("shares", all_shares)
+        .selectExpr(f"inline({winners})")
+        .select("place", "number", "turn")
+    )
+
+
+def _done_before(spans: DataFrame, period: int, span: int, tasks: int) -> DataFrame:
+    """How many blocks each stream has ``done`` before the ``first`` slot of each span.
+
+    No slot is idle, so the backlog before a slot, the blocks released less the slots gone by, is
+    known without a schedule. Only the last released block of a stream can still be waiting, and it
+    has then held a seat in every backlog since its release: the smallest of these is its ``room``.
+    Seating the latest deadlines first leaves just the blocks that earliest deadline first leaves.
+    """
+    backlogs = f"""transform(
+        sequence(first, greatest(first - {span - 1}, 0), -1L),
+        slot -> aggregate(shares, -slot, (n, share) -> n + (share * slot + {period - 1})
+            div {period}))"""
+    seat = "array_max(filter(state.free, seat -> seat <= block.room))"
+    done = f"""aggregate(
+        sort_array(blocks, false),
+        struct(sequence(1, size(blocks)) AS free, sort_array(counts).released AS done),
+        (state, block) -> transform(array({seat}), taken -> if(taken IS NULL, state, struct(
+            array_remove(state.free, taken) AS free,
+            transform(state.done, (n, number) -> n - int(number = block.number)) AS done)))[0],
+        state -> state.done)"""
+    age = f"coalesce(first - turn * {period} div nullif(share, 0), 0)"
+    return (
+        spans.withColumn("backlogs", F.expr(backlogs))
+        .selectExpr("first", "backlogs", "posexplode(shares) AS (number, share)")
+        .withColumn("turn", F.expr(f"share * first div {period}"))
+        .selectExpr(
+            *("first", "number", "turn"),
+            f"(share * first + {period - 1}) div {period} AS released",
+            f"((turn + 1) * {period} + share - 1) div nullif(share, 0) AS due",
+            f"array_min(slice(backlogs, 1, int(least({age}, {span})))) AS room",
+        )
+        .withColumn("room", F.expr("min(room) OVER (PARTITION BY number, turn ORDER BY first)"))
+        .repartition(tasks, "first")
+        .groupBy("first")
+        .agg(
+            F.collect_list(F.struct("due", "number", "room")).alias("blocks"),
+            F.collect_list(F.struct("number", "released")).alias("counts"),
+        )
+        .selectExpr("first", f"{done} AS done")
     )
 
 
@@ -186,11 +238,16 @@ def _excess_last(rows: DataFrame, cells: DataFrame, cap: float) -> DataFrame:
     return placed.withColumn("range", F.col("range") + shift).select(rows.columns)
 
 
-def _block_weights(sizes: Weights, block_size: int) -> Weights:
+def _block_shares(sizes: Weights, block_size: int) -> dict[str | None, int]:
+    """Shares in the exact proportions of the blocks, so that all streams end together."""
     blocks = {name: math.ceil(size / block_size) for name, size in sizes.items()}
-    # Rounding down lets no source run out before the others.
-    periods = math.ceil(sum(blocks.values()) / MAX_PERIOD)
-    return {name: count // periods for name, count in blocks.items()}
+    periods = math.gcd(*blocks.values()) or 1
+    return _largest_first({name: count // periods for name, count in blocks.items()})
+
+
+def _largest_first(shares: dict[str | None, int]) -> dict[str | None, int]:
+    in_order = sorted(shares, key=lambda name: (-shares[name], name is None, name))
+    return {name: shares[name] for name in in_order}
 
 
 def _small_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
@@ -232,21 +289,18 @@ def _scheduled(stretches: DataFrame, streams: DataFrame, shares: list[int]) -> D
     period = sum(shares)
     # The mixture ends at the first slot that is meant for a block which doesn't exist.
     missed = f"if(turn = blocks % share, blocks div share * {period} + place, NULL)"
-    slots = (
-        timetable(streams.sparkSession, shares)
-        .join(F.broadcast(streams), "number")
-        .selectExpr("number", "turn", "place", f"min({missed}) OVER () AS horizon")
-    )
+    slots = materialize(timetable(streams.sparkSession, shares))
+    horizon = slots.join(F.broadcast(streams), "number").agg(F.expr(f"min({missed})")).first()[0]
     return (
         stretches.withColumn("share", F.expr("nullif(share, 0)"))
         .withColumn("turn", F.expr("block % share"))
-        .join(F.broadcast(slots), ["number", "turn"], "left")
+        .join(slots, ["number", "turn"], "left")
         .withColumn("slot", F.expr(f"block div share * {period} + place"))
         .selectExpr(
             *("document", "stream", "epoch", "block", "start", "length", "offset"),
             f"coalesce(share / {period or 1}, 0D) AS weight",
             f"block * {period} div share AS release",
             f"((block + 1) * {period} + share - 1) div share AS deadline",
-            "if(slot < horizon, slot, NULL) AS slot",
+            f"if(slot < {horizon or 0}, slot, NULL) AS slot",
         )
     )

@@ -42,6 +42,22 @@ def test_the_timetable_is_earliest_deadline_first(spark, shares):
     assert found * 2 == list(earliest_deadline_first(shares, 2 * sum(shares)))
 
 
+@pytest.mark.parametrize(
+    ("shares", "span"),
+    [
+        ([37, 23, 23, 11, 5, 1, 0], 1),
+        ([900, 400, 7, 7, 3, 2, *[1] * 20], 7),
+        ([n * n % 97 + 1 for n in range(60)], 50),
+    ],
+)
+def test_spans_join_up_to_the_same_timetable(strained, shares, span):
+    found = sorted(timetable(strained, shares, span).collect())
+    assert [row.place for row in found] == list(range(sum(shares)))
+    assert [row.number for row in found] == list(earliest_deadline_first(shares, sum(shares)))
+    for number, share in enumerate(shares):
+        assert [row.turn for row in found if row.number == number] == list(range(share))
+
+
 def test_weights_become_whole_shares():
     assert whole_shares({"a": 0.2, "b": 0.5, None: 0.3}) == {"b": 5, None: 3, "a": 2}
     assert whole_shares({"a": 1 / 3, "b": 2 / 3}) == {"b": 2, "a": 1}
@@ -107,6 +123,18 @@ def test_thousands_of_small_sources_stay_whole_beside_a_hot_one(spark, hot):
     assert order.count(hot) < 1000
 
 
+def test_sources_under_the_cap_stay_whole_however_many_blocks_there_are(strained):
+    counts = {f"site{n}": 50 + 37 * n % 601 for n in range(70)} | {None: 1}
+    sources = Counter(counts | {"hot": 3000}).elements()
+    docs = documents(strained, [(n, "x", source) for n, source in enumerate(sources)])
+    schedule = mix_sources(docs, block_size=1, carry=["source"]).collect()
+    kept = Counter(row.document.source for row in schedule if row.slot is not None)
+    hot = kept.pop("hot")
+    assert kept.total() == sum(counts.values()) and kept == counts
+    assert 0 <= hot - 0.05 * len(schedule) < 2
+    assert_proportionate(schedule)
+
+
 def test_nothing_is_scheduled_without_documents(spark):
     assert mix_sources(documents(spark, [])).count() == 0
     lacking = mix_sources(documents(spark, [(1, "text", "b")]), {"a": 2, "b": 1})
