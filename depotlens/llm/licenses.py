@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,10 @@ _COMMENT_BLOCK = re.compile(
     r"(?m)(?:^[ \t]*(?:#|//|--|;|%|\*).*\n?)+|(?s:/\*.*?(?:\*/|\Z)|<!--.*?(?:-->|\Z))"
 )
 _PARAGRAPH_BREAK = re.compile(r"\n[^\w\n]*\n")
+_SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+|\n")
+# In running text, a few words of a template may meet by chance. So a passage that is cut from it
+# must hold more than this share of those that are sought.
+_MIN_COVERAGE = 0.9
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _VERDICT = pa.struct({"license": pa.string(), "similarity": pa.float64()})
 
@@ -50,6 +54,14 @@ class TemplateIndex:
             for term, weight in self._unit_vector(terms).items():
                 postings[term].append((template, weight))
         self._postings = {term: [*map(np.array, zip(*pairs))] for term, pairs in postings.items()}
+        self._frames, vocabularies = defaultdict(list), defaultdict(set)
+        for license_id, words in zip(self._licenses, map(_words, texts)):
+            vocabularies[license_id].update(words)
+            for cue, position in _cues(words):
+                self._frames[cue].append((position, len(words), frozenset(words)))
+        users = Counter(word for words in vocabularies.values() for word in words)
+        common = {word for word, n in users.items() if n > max(len(vocabularies) / 2, 1)}
+        self._telling = {frozenset(_words(text)) - common for text in texts}
 
     def nearest(self, passage: str) -> tuple[str, float]:
         """The licence of the most similar template, the first one if they tie, and the cosine."""
@@ -61,6 +73,28 @@ class TemplateIndex:
         cosines = cosines.round(9)
         return self._licenses[cosines.argmax()], cosines.max()
 
+    def windows(self, text: str) -> Iterator[str]:
+        """The runs of words that fit a template laid cue on cue, and lie in no longer such run."""
+        words, spans = _words(text), set()
+        for cue, position in _cues(words):
+            for offset, length, wanted in self._frames.get(cue, ()):
+                start = max(position - offset, 0)
+                if _covers(words[start : start + length], wanted):
+                    spans.add((start, start + length))
+        reached = 0
+        for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+            if end > reached:
+                reached = end
+                yield " ".join(words[start:end])
+
+    def sentences(self, text: str) -> Iterator[str]:
+        """The sentences with a cue and the words that tell some template from most licences."""
+        for sentence in _SENTENCE_BREAK.split(text):
+            if re.search(_CUES, sentence):
+                words = set(_words(sentence))
+                if any(_covers(words, wanted) for wanted in self._telling):
+                    yield sentence
+
     def _unit_vector(self, terms: Counter) -> dict[str, float]:
         # A term of no template, such as an author's name, weighs as little as one of all.
         weights = {t: (1 + math.log(n)) * self._idf.get(t, 1) for t, n in terms.items()}
@@ -76,9 +110,10 @@ def scan_licenses(
     """The ``license`` of each of ``files``, which have a ``doc_id``, a ``path`` and a ``text``.
 
     ``templates`` pairs licences with their wordings. A header may stand anywhere in a text: it is
-    any comment block, paragraph or line that speaks of rights. A licence file, known by its name,
-    is also compared whole. The best match among the widest kind of passage counts, the first of
-    equals, but any grant goes before "all rights reserved".
+    any comment block, paragraph, line, template-sized run of words or sentence that speaks of
+    rights. A licence file, known by its name, is also compared whole. The best match among the
+    widest kind of passage counts, the first of equals, but any grant goes before "all rights
+    reserved".
 
     ``origin`` says where the licence comes from: the file's ``header``, its being a
     ``license_file``, or ``inherited`` from the licence file in the nearest directory of its path.
@@ -143,18 +178,47 @@ def _verdict(
     text: str, is_license_file: bool, index: TemplateIndex, min_similarity: float
 ) -> tuple[str, float] | None:
     blocks = [text] if is_license_file else _COMMENT_BLOCK.findall(text)
+    found = _best((blocks, _PARAGRAPH_BREAK.split(text), text.split("\n")), index, min_similarity)
+    if not found or found[0] == RESERVED:
+        # The other words of a long line drown out a notice within it.
+        within = _best((index.windows(text), index.sentences(text)), index, min_similarity)
+        if within and (not found or within[0] != RESERVED):
+            found = within
+    return found or ((UNRECOGNISED, 0.0) if is_license_file else None)
+
+
+def _best(
+    levels: Iterable[Iterable[str]], index: TemplateIndex, min_similarity: float
+) -> tuple[str, float] | None:
     reserved = None
     # A wider passage says more, so a narrower one is tried only if that grants nothing.
-    for passages in (blocks, _PARAGRAPH_BREAK.split(text), text.split("\n")):
+    for passages in levels:
         notices = (passage for passage in dict.fromkeys(passages) if re.search(_CUES, passage))
         matches = [found for found in map(index.nearest, notices) if found[1] >= min_similarity]
         best = max(matches, key=lambda found: (found[0] != RESERVED, found[1]), default=None)
         if best and best[0] != RESERVED:
             return best
         reserved = best or reserved
-    return reserved or ((UNRECOGNISED, 0.0) if is_license_file else None)
+    return reserved
+
+
+def _covers(words: Iterable[str], wanted: frozenset[str]) -> bool:
+    return len(wanted.intersection(words)) > _MIN_COVERAGE * len(wanted)
+
+
+def _cues(words: list[str]) -> Iterator[tuple[str, int]]:
+    """Each cue among the words, and the position of the word that it starts in."""
+    text, position, counted = " ".join(words), 0, 0
+    for cue in re.finditer(_CUES, text):
+        position += text.count(" ", counted, cue.start())
+        counted = cue.start()
+        yield cue[0], position
+
+
+def _words(text: str) -> list[str]:
+    return [word.removesuffix(".0") for word in _WORD.findall(text.lower())]
 
 
 def _terms(text: str) -> Counter:
-    words = [word.removesuffix(".0") for word in _WORD.findall(text.lower())]
+    words = _words(text)
     return Counter([*words, *map(" ".join, zip(words, words[1:]))])

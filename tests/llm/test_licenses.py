@@ -59,6 +59,32 @@ def test_notices_are_found_anywhere_and_other_text_is_left_alone(spark):
     assert [row.license for row in sorted(found.collect())] == [expected for _, expected in cases]
 
 
+@pytest.mark.parametrize("stop", [".", ""])
+def test_every_template_is_found_in_the_middle_of_a_long_line(spark, stop):
+    before, after = (prose(seed, 2000, 2000).replace(".", stop) for seed in (5, 6))
+    notices = [" ".join(text.split()).removesuffix(".") + stop for _, text in TEMPLATES]
+    rows = [(n, f"r/{n}", f"{before} {notice} {after}") for n, notice in enumerate(notices)]
+    found = sorted(scan(spark, rows).collect())
+    assert [row.license for row in found] == [license_id for license_id, _ in TEMPLATES]
+
+
+def test_only_a_notice_in_a_long_line_overrides_the_directory(spark):
+    cases = [
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("All rights reserved. Released under the MIT License.", "MIT"),
+        ("Licensed to you under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("Available under the MIT License.", "MIT"),
+        ("They got the new license.", "ISC"),
+        ("The food was distributed under the terms of the new treaty", "ISC"),
+        ("The land was sold with mineral rights reserved", "ISC"),
+        ("Released under the Frobnicator License.", "ISC"),
+    ]
+    line = f"{prose(7, 300, 300)} {{}} {prose(8, 300, 300)}"
+    rows = [(n, f"r/{n}", line.format(text)) for n, (text, _) in enumerate(cases)]
+    found = sorted(scan(spark, [(-1, "r/LICENSE", WORDING["ISC"]), *rows]).collect())
+    assert [row.license for row in found[1:]] == [expected for _, expected in cases]
+
+
 def test_files_inherit_from_the_nearest_licence_file(strained):
     mit = f"MIT License\n\nCopyright (c) Jo Example\n\n{WORDING['MIT']}\n{DISCLAIMER}"
     cases = [
