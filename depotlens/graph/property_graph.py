@@ -7,17 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.operators.conform import join_reasons, with_verdict
-from depotlens.operators.joins import lookup, union_all
+from depotlens.operators.joins import lookup, shuffled_if_large, union_all
 from depotlens.session import run_concurrently
 from depotlens.sources.stored import StoredTable
 from depotlens.sources.versions import latest_version, publish_version
 
 _IDENTITY = ("edge_label", "edge_id", "source_label", "source_id", "target_label", "target_id")
+_look_up_end = partial(lookup, by_files=True)
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ class PropertyGraph:
         for role, names in wanted.items():
             self._require(names, self.edge_tables if role == "edge" else self.vertex_tables)
         matches = union_all(
-            lookup(
+            _look_up_end(
                 edges,
                 self._end(label, "target", target),
                 "target_id",
@@ -107,7 +109,7 @@ class PropertyGraph:
             if table.target_label == label
         )
         counted = self._edges_by_target(None)[label].groupBy("target_id").agg(*counts)
-        return counted.join(self._end(label, "target"), "target_id")
+        return counted.join(shuffled_if_large(self._end(label, "target")), "target_id")
 
     def degrees(self) -> DataFrame:
         """``in_degree`` and ``out_degree`` of every vertex. Parallel edges each count."""
@@ -195,7 +197,9 @@ class PropertyGraph:
         rows, reasons = _exposed(table), []
         for column, label in (*ends, (table.target, table.target_label)):
             known = self._end(label, "end").selectExpr(f"end_id {column}", f"true _has_{column}")
-            rows = lookup(rows, known, column, "left", spread_by=table.key, skewed_like=table.rows)
+            rows = _look_up_end(
+                rows, known, column, "left", spread_by=table.key, skewed_like=table.rows
+            )
             reasons.append(F.when(F.isnull(f"_has_{column}"), f"{column} is not in {label}"))
         checked = rows.select(*_columns(table), join_reasons(reasons))
         return with_verdict(checked, {name: F.col(name) for name in _columns(table)})
@@ -243,7 +247,7 @@ class PropertyGraph:
                 prefix, found = f"_end{number}_", f"_found{number}"
                 ends = self._end(table.source_label, f"_end{number}", exposed)
                 ends = ends.toDF(table.source, *ends.columns[1:]).withColumn(found, F.lit(True))
-                rows = lookup(
+                rows = _look_up_end(
                     rows, ends, table.source, "left", spread_by=table.key, skewed_like=table.rows
                 )
             layouts.append(

@@ -39,6 +39,7 @@ def lookup(
     spread_by: str | list[str],
     skewed_like: DataFrame | None = None,
     measure: bool = False,
+    by_files: bool = False,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has few rows per key.
 
@@ -49,20 +50,35 @@ def lookup(
 
     Finding those keys takes a scan. Where ``rows`` is costly to compute, name the feed that it
     comes from as ``skewed_like``, and that is scanned instead. Set ``measure`` for a table that
-    is likely far smaller than Spark can tell beforehand.
+    is likely far smaller than Spark can tell beforehand. Set ``by_files`` for a few columns of all
+    rows of a feed, which are judged as in ``shuffled_if_large``.
     """
     limit = broadcast_limit(rows.sparkSession)
+    large = by_files and input_bytes(table) > limit
     if input_bytes(rows) <= limit:
-        if how != "inner" and input_bytes(table) > _LOPSIDED * limit:
+        if how != "inner" and (large or input_bytes(table) > _LOPSIDED * limit):
             # A small batch can't be broadcast into an outer join, but its keys can thin the table.
             table = table.join(rows.select(on).distinct(), on, "left_semi")
         return rows.join(table, on, how)
+    model = rows if skewed_like is None else skewed_like
+    keys, salt = _names(on), _names(spread_by)
+    if large:
+        return _salted_join(rows, shuffled_if_large(table), keys, how, salt, model)
     if estimated_bytes(table) <= limit:
         return rows.join(table, on, how)
     if measure and estimated_bytes(table := materialize(table)) <= limit:
         return rows.join(table, on, how)
-    model = rows if skewed_like is None else skewed_like
-    return _salted_join(rows, table, _names(on), how, _names(spread_by), model)
+    return _salted_join(rows, table, keys, how, salt, model)
+
+
+def shuffled_if_large(table: DataFrame) -> DataFrame:
+    """Keep a side of a join from being broadcast unless its whole files are within the limit.
+
+    Spark takes a column for its share of the compressed file by the width of its type. Millions
+    of keys pass its size check that way, and then take some twenty times as much memory.
+    """
+    large = input_bytes(table) > broadcast_limit(table.sparkSession)
+    return table.hint("merge") if large else table
 
 
 def compare_blocks(
