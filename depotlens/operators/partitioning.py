@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ MAX_HOT_VALUES = 512
 _SAMPLE_BYTES_PER_PARTITION = 64 << 10
 _MIN_SAMPLE_FRACTION = 1e-4
 _MIN_SIGHTINGS = 8
+# Columns of keys take up to a hundred times their compressed size in hash tables and sorts.
+_FILE_BYTES_PER_TASK = 4 << 20
+_UNKNOWN_BYTES = 1 << 62
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -31,6 +36,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(*tables: DataFrame) -> int | None:
+    """How many tasks give each a fixed amount of these tables' files.
+
+    None leaves the number to Spark, where the size is unknown or less than one task per core.
+    """
+    size = sum(map(input_bytes, tables))
+    tasks = math.ceil(size / _FILE_BYTES_PER_TASK)
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return tasks if cores < tasks and size < _UNKNOWN_BYTES else None
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, in tasks that grow in number with the input and not in size."""
+    tasks = tasks_for(rows)
+    if not tasks:
+        return rows.dropDuplicates([key])
+    if hot_values(rows, f"xxhash64({key})"):
+        # The copies of a very common row must shrink before they meet in one task.
+        return rows.dropDuplicates([key]).repartition(tasks, F.xxhash64(key))
+    return rows.repartition(tasks, key).dropDuplicates([key])
+
+
 def hot_values(rows: DataFrame, expression: str) -> dict[int, float]:
     """The values of a non-null expression that fill a quarter of a partition, with their shares.
 

@@ -26,6 +26,7 @@ from depotlens.graph.cooccurrence import top_partners
 from depotlens.graph.property_graph import EdgeTable, PropertyGraph, VertexTable
 from depotlens.graph.reach import hops_from
 from depotlens.operators.joins import lookup, union_all
+from depotlens.operators.partitioning import drop_copies
 from depotlens.operators.ranking import top_k
 from depotlens.plans.deliveries import order_contents
 from depotlens.schema import TABLES
@@ -176,18 +177,28 @@ def reconcile_graph_edges(spark: SparkSession, source: Source) -> DataFrame:
 
     Edges with a null end are ignored, and it doesn't matter whether an end exists.
     """
-
-    def links(name: str, labels: list[str], delivered: bool) -> DataFrame:
-        ends = ", ".join(f"'{label}', {TABLES[EDGES[label][1]].key}" for label in labels)
-        stacked = f"stack({len(labels)}, {ends}) AS (label, source_id)"
-        rows = read_once(spark, source, name).selectExpr("*", stacked)
-        rows = rows.where("label = edge_label") if delivered else rows
-        return rows.selectExpr("label edge_label", "source_id", "item_id", f"{delivered} delivered")
-
+    # A label travels as its number, which keeps the rows narrow and spares them a sort.
+    labels = F.array(*map(F.lit, EDGES))
+    starts = [TABLES[start].key for _, start in EDGES.values()]
+
+    def implied(name: str) -> DataFrame:
+        numbers = [n for n, (derived_from, _) in enumerate(EDGES.values()) if derived_from == name]
+        ends = ", ".join(f"{n}, {starts[n]}" for n in numbers)
+        stacked = f"stack({len(numbers)}, {ends}) AS (edge_label, source_id)"
+        rows = drop_copies(read_table(spark, source, name), TABLES[name].key)
+        return rows.selectExpr(stacked, "item_id", "false AS delivered")
+
+    number = F.nullif(F.array_position(labels, F.col("edge_label")), F.lit(0)).cast("int") - 1
+    delivered = read_table(spark, source, "delivered_edges").select(
+        "id",
+        number.alias("edge_label"),
+        F.get(F.array(*starts), number).alias("source_id"),
+        "item_id",
+    )
     both_kinds = [
-        links("delivered_edges", list(EDGES), True),
-        links("order_items", ["order_contains_item", "order_item_contains_item"], False),
-        links("maintenance_logs", ["maintenance_log_for_item"], False),
+        drop_copies(delivered, "id").drop("id").withColumn("delivered", F.lit(True)),
+        implied("order_items"),
+        implied("maintenance_logs"),
     ]
     return (
         union_all(both_kinds)
@@ -198,6 +209,7 @@ def reconcile_graph_edges(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("count_if(delivered) AS delivered_edges"),
         )
         .where("implied_edges != delivered_edges")
+        .withColumn("edge_label", F.get(labels, "edge_label"))
         .withColumn("finding", F.expr("if(delivered_edges < implied_edges, 'missing', 'surplus')"))
     )
 

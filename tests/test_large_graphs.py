@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
 
+from depotlens.operators import partitioning
 from depotlens.plans import network, network_sql
+from depotlens.sources.feeds import read_table
 from depotlens.sources.stored import StoredTable
 from tests.compare import assert_matches_sql
 from tests.feeds import edges_of, rows_of, write_feeds
-from tests.test_physical_plans import plan
+from tests.plain import bag
+from tests.test_physical_plans import plan, steps
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +46,19 @@ def written(monkeypatch) -> dict:
     return given
 
 
+@pytest.fixture(params=[5, 10])
+def line_tasks(request, feeds, monkeypatch) -> int:
+    """Makes the order lines as large as so many tasks take."""
+    size = Path(feeds, "order_items.parquet").stat().st_size
+    monkeypatch.setattr(partitioning, "_FILE_BYTES_PER_TASK", size // request.param + 1, False)
+    return request.param
+
+
+def shuffle_widths(rows, key: str) -> list[int]:
+    """The numbers of partitions of the shuffles by ``key``."""
+    return [int(n) for n in re.findall(rf"hashpartitioning\({key}#[^)]*, (\d+)\)", plan(rows))]
+
+
 def test_the_keys_of_large_vertex_tables_are_not_broadcast(spark, feeds, written):
     session = spark.newSession()
     limit = Path(feeds, "supply_items.parquet").stat().st_size // 2
@@ -51,3 +68,20 @@ def test_the_keys_of_large_vertex_tables_are_not_broadcast(spark, feeds, written
         assert "Broadcast" not in plan(written[label])
     for job in (network.graph_match_one_hop, network.item_edge_counts):
         assert "Broadcast" not in plan(job(session, feeds))
+
+
+def test_edges_are_reconciled_in_more_tasks_as_they_grow(spark, feeds, line_tasks):
+    differences = network.reconcile_graph_edges(spark, feeds)
+    assert shuffle_widths(differences, "order_item_id") == [line_tasks]
+    assert "Sort" not in plan(differences)
+    assert_matches_sql(differences, network_sql.RECONCILE_GRAPH_EDGES, feeds)
+
+
+def test_copies_of_a_very_common_row_shrink_before_the_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "_FILE_BYTES_PER_TASK", 500)
+    logs = [(n, n % 7) for n in range(300)]
+    copied = rows_of("log_id item_id", *logs, *[logs[5]] * 300)
+    rows = read_table(spark, write_feeds(tmp_path, maintenance_logs=copied), "maintenance_logs")
+    once = partitioning.drop_copies(rows, "log_id").select("log_id", "item_id")
+    assert steps(once).index("HashAggregate") < steps(once).index("Exchange")
+    assert bag(once) == dict.fromkeys(logs, 1)
