@@ -24,6 +24,12 @@ class Location:
         """The absolute path with its scheme. Unlike ``uri`` it escapes nothing."""
         return self._system.makeQualified(self._path).toString()
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows it, if it does."""
+        address = self._system.makeQualified(self._path).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -32,11 +38,19 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The folder's files whose names match a glob, and their sizes."""
-        matches = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    def matching(self, pattern: str) -> list[str]:
+        """The paths in the folder whose names match a glob, fetched from the JVM in one piece."""
+        jvm = self._spark._jvm
+        matches = getattr(jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         entries = self._system.listStatus(self._path, matches)
-        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        return [path for path in joined.split("\0") if path]
+
+    def size(self) -> int | None:
+        """The length of a file in bytes. A folder has none."""
+        status = self._system.getFileStatus(self._path)
+        return status.getLen() if status.isFile() else None
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

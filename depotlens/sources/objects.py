@@ -2,44 +2,117 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+from itertools import batched, islice
+
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotlens.operators.partitioning import input_bytes
 from depotlens.sources.files import Location
+from depotlens.sources.workspace import materialize
 
 _LISTING = pa.schema({"file_name": pa.string(), "path": pa.string(), "size_bytes": pa.int64()})
+_MANY_FILES = 1024
+_NAMES_PER_BATCH = 10_000
+_BYTES_PER_TASK = 64 << 20
+# Opening a file counts as reading so many bytes. Spark's own 4 MB makes a task of every 32 files.
+_OPENING_BYTES = 8 << 10
+# Hadoop's checksums and unfinished copies.
+_BOOKKEEPING = r"(?s)\A\..*\.crc\z|\._COPYING_\z"
 
 
 def read_objects(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
     """``file_name``, ``path``, ``size_bytes`` and ``content`` of a folder's files that match.
 
-    Executors read the bytes, and only if the query uses ``content``.
+    Executors read the bytes, and only if the query uses ``content``. They also list a mounted
+    folder of many files, and keep that listing in the shared folder. Any other is listed by Spark.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(location)
-    objects = files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "path", "length AS size_bytes", "content"
+    folder = Location(spark, location)
+    if _holds_many(folder.mounted_path):
+        return _read_mounted(spark, folder, pattern)
+    return _read_through_hadoop(spark, location, pattern)
+
+
+def object_checksums(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
+    """Name, size and SHA-256 of the files that match, to check a delivery against its manifest."""
+    return read_objects(spark, location, pattern).select(
+        "file_name", "size_bytes", F.sha2("content", 256).alias("content_sha256")
     )
-    # Spark's reader passes over empty files, and takes these names for its own bookkeeping.
+
+
+def _holds_many(path: str | None) -> bool:
+    if not (path and os.path.isdir(path)):
+        return False
+    with os.scandir(path) as entries:
+        return any(islice(entries, _MANY_FILES, None))
+
+
+def _read_mounted(spark: SparkSession, folder: Location, pattern: str) -> DataFrame:
+    """A folder yields its names in one stream. Everything after that is spread over the tasks."""
+    root = folder.mounted_path
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with os.scandir(root) as entries:
+            for names in batched((e.name for e in entries if e.is_file()), _NAMES_PER_BATCH):
+                yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+
+    def sizes(names: pa.Array) -> pa.Array:
+        return pa.array([os.path.getsize(f"{root}/{n}") for n in names.to_pylist()], pa.int64())
+
+    def read(name: str) -> bytes:
+        with open(f"{root}/{name}", "rb", buffering=0) as file:
+            return file.readall()
+
+    def contents(names: pa.Array) -> pa.Array:
+        return pa.array(map(read, names.to_pylist()), pa.binary())
+
+    glob = getattr(spark._jvm, "org.apache.hadoop.fs.GlobPattern").compile(pattern).pattern()
+    name = F.col("file_name")
+    listing = materialize(
+        spark.range(1, numPartitions=1)
+        .mapInArrow(list_names, "file_name string")
+        .where(name.rlike(rf"(?s)\A(?:{glob})\z") & ~name.rlike(_BOOKKEEPING))
+        .repartition(spark.sparkContext.defaultParallelism, name)
+        .withColumn("size_bytes", F.arrow_udf(sizes, "bigint")(name))
+    )
+    count, size = listing.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
+    return listing.repartition(_reading_tasks(spark, count, size), name).select(
+        name,
+        F.concat(F.lit(f"{folder.qualified.rstrip('/')}/"), name).alias("path"),
+        "size_bytes",
+        F.arrow_udf(contents, "binary")(name).alias("content"),
+    )
+
+
+def _read_through_hadoop(spark: SparkSession, location: str, pattern: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(location)
+    paths = pa.array(Location(spark, location).matching(pattern), pa.string())
+    files = files.coalesce(_reading_tasks(spark, len(paths), input_bytes(files)))
+    named = "substring_index(path, '/', -1) AS file_name", "path"
+    objects = files.selectExpr(*named, "length AS size_bytes", "content")
+    # Spark's reader passes over empty files, and takes some names for its own bookkeeping.
+    unread = spark.createDataFrame(pa.table({"path": paths})).selectExpr(*named)
+    unread = unread.join(objects.hint("merge"), "file_name", "left_anti")
+    entries = {name: Location(spark, path) for name, path in unread.collect()}
     passed_over = [
-        {"file_name": name, "path": Location(spark, f"{location}/{name}").uri, "size_bytes": size}
-        for name, size in Location(spark, location).sizes(pattern).items()
-        if not size or name.startswith(("_", "."))
+        {"file_name": name, "path": entry.uri, "size_bytes": size}
+        for name, entry in entries.items()
+        if (size := entry.size()) is not None
     ]
     if not passed_over:
         return objects
     others = spark.createDataFrame(pa.Table.from_pylist(passed_over, _LISTING))
-    others = others.join(objects, "file_name", "left_anti")
     content = F.arrow_udf(_contents, "binary")("path", "size_bytes")
     return objects.unionByName(others.withColumn("content", content))
 
 
-def object_checksums(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """Name, size and SHA-256 of the files that match, to check a delivery against its manifest."""
-    return read_objects(spark, location, pattern).select(
-        "file_name", "size_bytes", F.sha2("content", 256).alias("content_sha256")
-    )
+def _reading_tasks(spark: SparkSession, files: int, size: int) -> int:
+    needed = (size + files * _OPENING_BYTES) // _BYTES_PER_TASK + 1
+    return max(needed, spark.sparkContext.defaultParallelism)
 
 
 def _contents(paths: pa.Array, sizes: pa.Array) -> pa.Array:

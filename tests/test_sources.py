@@ -7,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from depotlens.operators.updates import add_column
-from depotlens.sources import workspace
+from depotlens.sources import objects, workspace
 from depotlens.sources.keyed import KeyedTable
-from depotlens.sources.objects import object_checksums
+from depotlens.sources.objects import object_checksums, read_objects
 from depotlens.sources.stored import StoredTable
 from tests.plain import bag, frame
 
@@ -126,6 +126,24 @@ def test_objects_are_read_byte_for_byte(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("listed_by_spark", [False, True])
+def test_many_small_objects_are_read_in_few_tasks(spark, tmp_path, monkeypatch, listed_by_spark):
+    if listed_by_spark:
+        monkeypatch.setattr(objects, "_MANY_FILES", 10_000, raising=False)
+    folder = tmp_path / "100% full"
+    (folder / "folder.txt").mkdir(parents=True)
+    contents = {f"{n}.txt": f"Été\r\n{n}".encode() for n in range(1500)}
+    contents |= {"empty.txt": b"", "_under score.txt": b"kept", ".dot.csv": b"too"}
+    for name, content in (contents | {"1.txt.md": b"no", "folder.txt/in.txt": b"no"}).items():
+        (folder / name).write_bytes(content)
+    found = read_objects(spark, str(folder), "*.{txt,csv}")
+    assert found.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert any(file.endswith(".txt") for file in found.inputFiles()) == listed_by_spark
+    assert bag(found.drop("path")) == {(n, len(c), c): 1 for n, c in contents.items()}
+    assert found.where("file_name = '7.txt'").first().path == f"file:{folder}/7.txt"
+    assert read_objects(spark, str(folder), "*.pdf").isEmpty()
+
+
 def test_intermediates_lie_in_the_shared_folder_and_only_they_are_discarded(spark, monkeypatch):
     monkeypatch.setattr(workspace, "_intermediates", {})
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
