@@ -17,6 +17,7 @@ from depotlens.operators.partitioning import (
     input_bytes,
     lane,
     shuffle_partitions,
+    tasks_for,
 )
 from depotlens.sources.workspace import materialize
 
@@ -51,7 +52,8 @@ def lookup(
     Finding those keys takes a scan. Where ``rows`` is costly to compute, name the feed that it
     comes from as ``skewed_like``, and that is scanned instead. Set ``measure`` for a table that
     is likely far smaller than Spark can tell beforehand. Set ``by_files`` for a few columns of all
-    rows of a feed, which are judged as in ``shuffled_if_large``.
+    rows of a feed. They are judged as in ``shuffled_if_large``, and large ones are joined in a
+    number of tasks that grows with the files of both sides.
     """
     limit = broadcast_limit(rows.sparkSession)
     large = by_files and input_bytes(table) > limit
@@ -63,7 +65,8 @@ def lookup(
     model = rows if skewed_like is None else skewed_like
     keys, salt = _names(on), _names(spread_by)
     if large:
-        return _salted_join(rows, shuffled_if_large(table), keys, how, salt, model)
+        tasks = tasks_for(rows, table)
+        return _salted_join(rows, shuffled_if_large(table), keys, how, salt, model, tasks)
     if estimated_bytes(table) <= limit:
         return rows.join(table, on, how)
     if measure and estimated_bytes(table := materialize(table)) <= limit:
@@ -109,24 +112,36 @@ def compare_blocks(
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, salt: list[str], model: DataFrame
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    salt: list[str],
+    model: DataFrame,
+    tasks: int | None = None,
 ) -> DataFrame:
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on, how)
+
     # All sides must hash the same types to agree on which keys are salted.
     types = {key: rows.schema[key].dataType.simpleString() for key in keys}
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in types)})"
-    shares = hot_values(model, key_hash)
+    partitions = tasks or shuffle_partitions(rows.sparkSession)
+    shares = hot_values(model, key_hash, partitions)
     if not shares:
-        return rows.join(table, keys, how)
+        return join(rows, table, keys)
 
     # Lanes fall into partitions at random, so it takes many per partition to even them out.
-    all_lanes = max(16 * shuffle_partitions(rows.sparkSession), _MIN_LANES)
+    all_lanes = max(16 * partitions, _MIN_LANES)
     widths = ", ".join(f"{key}L, {math.ceil(share * all_lanes)}" for key, share in shares.items())
     is_hot = f"{key_hash} IN ({', '.join(map(str, shares))})"
     lanes = f"map({widths})[{key_hash}]"
     own_lane = F.when(F.expr(is_hot), lane(salt, lanes)).otherwise(0)
     every_lane = F.expr(f"explode(if({is_hot}, sequence(0, {lanes} - 1), array(0)))")
     dealt, copied = rows.withColumn("_lane", own_lane), table.withColumn("_lane", every_lane)
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+    return join(dealt, copied, [*keys, "_lane"]).drop("_lane")
 
 
 def _names(columns: str | list[str]) -> list[str]:

@@ -58,12 +58,12 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key).dropDuplicates([key])
 
 
-def hot_values(rows: DataFrame, expression: str) -> dict[int, float]:
+def hot_values(rows: DataFrame, expression: str, partitions: int | None = None) -> dict[int, float]:
     """The values of a non-null expression that fill a quarter of a partition, with their shares.
 
     They are found in a sample. Missing one costs balance, never rows.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
     fraction = partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(rows), 1)
     fraction = min(max(fraction, _MIN_SAMPLE_FRACTION), 1.0)
     counts = rows.selectExpr(f"{expression} AS value").sample(fraction, 0).rollup("value").count()

@@ -85,3 +85,11 @@ def test_copies_of_a_very_common_row_shrink_before_the_shuffle(spark, tmp_path,
     once = partitioning.drop_copies(rows, "log_id").select("log_id", "item_id")
     assert steps(once).index("HashAggregate") < steps(once).index("Exchange")
     assert bag(once) == dict.fromkeys(logs, 1)
+
+
+def test_degrees_are_counted_in_more_tasks_as_the_edges_grow(strained, feeds, line_tasks):
+    degrees = network.graph_vertex_degrees(strained, feeds)
+    for end in ("order_id", "target_id"):
+        of_edges, of_vertices = shuffle_widths(degrees, end)
+        assert of_edges == of_vertices >= line_tasks
+    assert_matches_sql(degrees, network_sql.GRAPH_VERTEX_DEGREES, feeds)
