@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators.conform import join_reasons, with_verdict
 from depotlens.operators.joins import lookup, shuffled_if_large, union_all
+from depotlens.operators.partitioning import drop_copies
 from depotlens.session import run_concurrently
 from depotlens.sources.stored import StoredTable
 from depotlens.sources.versions import latest_version, publish_version
@@ -276,7 +277,7 @@ class PropertyGraph:
 
 
 def _once(table: VertexTable | EdgeTable) -> DataFrame:
-    return table.rows.dropDuplicates([table.key]) if table.repeats else table.rows
+    return drop_copies(table.rows, table.key) if table.repeats else table.rows
 
 
 def _columns(table: VertexTable | EdgeTable) -> list[str]:

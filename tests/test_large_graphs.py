@@ -93,3 +93,10 @@ def test_degrees_are_counted_in_more_tasks_as_the_edges_grow(strained, feeds, li
         of_edges, of_vertices = shuffle_widths(degrees, end)
         assert of_edges == of_vertices >= line_tasks
     assert_matches_sql(degrees, network_sql.GRAPH_VERTEX_DEGREES, feeds)
+
+
+def test_edges_are_built_in_more_tasks_as_the_lines_grow(spark, feeds, line_tasks, written):
+    edges = network.build_graph_edges(spark, feeds)
+    for label in ("order_contains_item", "order_item_contains_item"):
+        assert shuffle_widths(written[label], "order_item_id") == [line_tasks]
+    assert_matches_sql(edges, network_sql.BUILD_GRAPH_EDGES, feeds)
