@@ -13,10 +13,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +39,16 @@ from depotlens.sources.workspace import discard, materialize, materialize_only
 
 # Maps two matrices of vectors to a row of scores for each of the first. Larger is nearer.
 Closeness = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Cuts the first matrix into slices, and names for each, in order, the rows of the second that can
+# be among the k nearest.
+Shortlists = Callable[[np.ndarray, np.ndarray, int], Iterator[tuple[slice, np.ndarray]]]
 
 RECALL = 0.9
 AUDITED_POINTS = 512
 
 _PLACED_SCHEMA = f"{POINTS_SCHEMA}, resides boolean, cells array<bigint>"
 _ROWS_PER_BLOCK = 20_000
+_MAX_NUMBERS_PER_BLOCK = 1 << 24
 _SCORES_PER_STEP = 1 << 18
 
 
@@ -56,6 +62,7 @@ class CellTree:
         probes: In each division a resident goes to so many cells.
         enough: Every cell has so many residents, and further copies of a vector only visit.
         sample_per_cell: The centres are fitted to so many points for each.
+        roomy: Whether a cell stays whole while it fits a task, as a division moves all its visits.
     """
 
     dimension: int
@@ -66,6 +73,19 @@ class CellTree:
     enough: int | None = None
     sample_per_cell: int = 32
     seed: int = 0
+    roomy: bool = False
+
+    @property
+    def capacity(self) -> int:
+        """A cell of more residents is crowded."""
+        return max(8 * self.cell_size, 2 * _ROWS_PER_BLOCK if self.roomy else 0)
+
+    def first_centres(self, points: DataFrame, count: int) -> np.ndarray:
+        """The centres of the first division of all ``count`` points."""
+        cells = min(count // self.cell_size + 1, self.fan_out)
+        wanted = self.sample_per_cell * cells
+        sample = draw_vectors(points, count, wanted, self.dimension, self.seed)
+        return self.fit(sample, cells) if count else sample
 
     def fit(self, sample: np.ndarray, cells: int) -> np.ndarray:
         return fit_centres(self.space(sample), cells, min_members=self.enough or 1, seed=self.seed)
@@ -86,12 +106,14 @@ class CellTree:
         return pa.record_batch(columns, ["id", "packed", "resides", "cells"])
 
 
-def grow_cells(tree: CellTree, points: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """``cell``, ``id``, ``packed`` and ``resides`` of all visits, and each cell's size."""
-    cells = min(count // tree.cell_size + 1, tree.fan_out)
-    wanted = tree.sample_per_cell * cells
-    sample = draw_vectors(points, count, wanted, tree.dimension, tree.seed)
-    centres = tree.fit(sample, cells) if count else sample
+def grow_cells(
+    tree: CellTree, points: DataFrame, count: int, centres: np.ndarray | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``cell``, ``id``, ``packed`` and ``resides`` of all visits, and each cell's size.
+
+    Give the tree's first ``centres`` if they are fitted already.
+    """
+    centres = tree.first_centres(points, count) if centres is None else centres
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +125,7 @@ def grow_cells(tree: CellTree, points: DataFrame, count: int) -> tuple[DataFrame
         visits = visits.selectExpr("cell", "id", "packed", "resides AND choice = 0 AS resides")
         counts = F.count_if("resides").alias("residents"), F.count("*").alias("visits")
         sizes = materialize(visits.groupBy("cell").agg(*counts))
-        crowded = sizes.where(f"residents > {8 * tree.cell_size}")
+        crowded = sizes.where(f"residents > {tree.capacity}")
         # The sum of squares falls with every division that separates anything. If it doesn't,
         # the cells that are left are compared in full, block by block.
         before, crowding = crowding, crowded.agg(F.expr("sum(pow(residents, 2))")).first()[0]
@@ -167,40 +189,62 @@ def meet_in_cells(
     closeness: Closeness,
     k: int,
     dimension: int,
+    *,
+    mutual: bool = False,
+    capacity: int = 0,
+    shortlists: Shortlists | None = None,
 ) -> DataFrame:
     """Each visitor's ``k`` nearest in each block of its cell, as ``neighbour_id`` and ``score``.
 
     Both sides have ``cell``, ``id`` and ``packed``, and a visitor's other columns are kept.
-    ``sizes`` counts the ``visits`` and ``residents`` of the cells to compare.
+    ``sizes`` counts the ``visits`` and ``residents`` of the cells to compare. If ``mutual``, the
+    residents ask as well: they count among the ``visits``, but are not among the ``visitors``.
+    Blocks are made large enough for ``capacity`` rows, as far as a task can hold them.
     """
     carried = visitors.drop("cell", "packed").schema
     names = carried.names
+    block = max(_ROWS_PER_BLOCK, min(capacity, _MAX_NUMBERS_PER_BLOCK // dimension))
+    # Residents that share one block ask from there, so their vectors are not sent a second time.
+    sent = f"visits - if({mutual} AND residents <= {block}, residents, 0)"
     blocks = sizes.where("residents > 0").selectExpr(
         "cell",
-        f"ceil(visits / {_ROWS_PER_BLOCK}) AS left_blocks",
-        f"ceil(residents / {_ROWS_PER_BLOCK}) AS right_blocks",
+        f"greatest(ceil(({sent}) / {block}), 1) AS left_blocks",
+        f"ceil(residents / {block}) AS right_blocks",
     )
 
-    def in_blocks(rows: DataFrame) -> DataFrame:
-        count = "left_blocks" if rows is visitors else "right_blocks"
+    def in_blocks(rows: DataFrame, count: str) -> DataFrame:
         return lookup(rows, blocks, "cell", spread_by="id").withColumn("block", lane(["id"], count))
 
     def compare(own: pa.Table, theirs: pa.Table) -> pa.Table:
         theirs = theirs.sort_by("id")
-        asking, living = (unpack(t["packed"], dimension).astype(np.float64) for t in (own, theirs))
-        step = max(1, _SCORES_PER_STEP // max(len(living), 1))
+        if mutual and len(theirs) and theirs["asks"][0].as_py() and not theirs["_left"][0].as_py():
+            both = [side.select([*names, "packed"]) for side in (own, theirs) if len(side)]
+            own = pa.concat_tables(both, promote_options="default")
+        asking = unpack(own["packed"], dimension)
+        living = unpack(theirs["packed"], dimension).astype(np.float64)
         hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for start in range(0, len(asking), step):
-            scores = closeness(asking[start : start + step], living)
+        for part, listed in (shortlists or _everyone)(asking, living, k):
+            candidates = living if len(listed) == len(living) else living[listed]
+            scores = closeness(asking[part].astype(np.float64), candidates)
             visitor, resident = best_columns(scores, k)
-            hits.append((start + visitor, resident, scores[visitor, resident]))
+            hits.append((part.start + visitor, listed[resident], scores[visitor, resident]))
         visitor, resident, scores = map(np.concatenate, zip(*hits))
         found = own.select(names).take(visitor)
         found = found.append_column("neighbour_id", theirs["id"].take(resident))
         return found.append_column("score", pa.array(scores))
 
     schema = f"{carried.toDDL().replace(' NOT NULL', '')}, neighbour_id bigint, score double"
-    return compare_blocks(in_blocks(visitors), in_blocks(residents), ["cell"], compare, schema)
+    left, right = in_blocks(visitors, "left_blocks"), in_blocks(residents, "right_blocks")
+    if mutual:
+        left = left.unionByName(in_blocks(residents, "left_blocks").where("right_blocks > 1"))
+        right = right.withColumn("asks", F.expr("right_blocks = 1"))
+    return compare_blocks(left, right, ["cell"], compare, schema)
+
+
+def _everyone(asking: np.ndarray, living: np.ndarray, _: int) -> Iterator[tuple[slice, np.ndarray]]:
+    step, listed = max(1, _SCORES_PER_STEP // max(len(living), 1)), np.arange(len(living))
+    for start in range(0, len(asking), step):
+        yield slice(start, start + step), listed
 
 
 def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -240,8 +284,28 @@ class RecallAudit:
             k=k + 1,
             dimension=dimension,
         )
-        self._bars = materialize(exact.groupBy("query_id").agg(F.min("score").alias("bar")))
+        found = F.min("score").alias("bar"), F.collect_list("id").alias("nearest")
+        self._bars = materialize(exact.groupBy("query_id").agg(*found))
         self._due = min(k, count - 1)
+        self._points, self._drawn, self._dimension = points, drawn, dimension
+
+    @cached_property
+    def _true_neighbours(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each true neighbour of one of these points, that point's place and its own vector."""
+        pairs = self._bars.selectExpr("query_id", "explode(nearest) AS id").where("id != query_id")
+        found = self._points.join(pairs, "id").toArrow()
+        places = pc.index_in(found["query_id"], self._drawn["id"].combine_chunks())
+        return places.to_numpy(), unpack(found["packed"], self._dimension)
+
+    def recall_within(self, tree: CellTree, centres: np.ndarray) -> float:
+        """The ``least_recall`` that a full search of the visited cells would have, without one."""
+        if self._due < 1 or len(centres) <= tree.probes:
+            return 1.0
+        places, others = self._true_neighbours
+        own = unpack(self._drawn["packed"], self._dimension)
+        visited = nearest_centres(tree.space(own), centres, tree.probes)
+        met = (visited[places] == nearest_centres(tree.space(others), centres)).any(axis=1)
+        return _least_mean(pd.Series(met).groupby(places).mean().to_numpy())
 
     def least_recall(self, hits: DataFrame) -> float:
         """The share of their true neighbours that these points find, less two standard errors.
@@ -256,4 +320,8 @@ class RecallAudit:
         shares = np.zeros(self._bars.count())
         counts = [row["count"] for row in good.collect()]
         shares[: len(counts)] = np.minimum(counts, self._due) / self._due
-        return shares.mean() - 2 * shares.std() / math.sqrt(len(shares))
+        return _least_mean(shares)
+
+
+def _least_mean(shares: np.ndarray) -> float:
+    return shares.mean() - 2 * shares.std() / math.sqrt(len(shares))

@@ -1,15 +1,18 @@
 """The most similar other points of every point, without comparing all pairs.
 
-Each point is compared only with the residents of its few nearest cells. That is repeated with
-new and larger cells, keeping the best hits so far, until an audit shows that enough of them are
-right. Every pass shuffles each vector equally often, and the last possible one is exact.
+Each point is compared only with the residents of its few nearest cells. Before any vector is
+shuffled, the cells are enlarged until the audited points would meet enough of their true
+neighbours, so one pass is the rule. If the audit of its hits falls short all the same, it is
+repeated with new and larger cells, keeping the best hits so far. The last possible pass is exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from depotlens.functions.matrices import cosine_similarities, unit_rows
@@ -26,6 +29,8 @@ from depotlens.operators.ranking import top_k_per_group
 from depotlens.sources.workspace import discard, materialize, materialize_only
 
 _PROBES = 3
+_POINTS_PER_SHORTLIST = 96
+_HITS_PER_TASK = 500_000
 
 
 def similar_points(
@@ -49,23 +54,53 @@ def similar_points(
     count = points.count()
     audit = RecallAudit(points, count, cosine_similarities, k, dimension, audited)
     # Ties go to the smaller id, so only the first k + 1 equal vectors can be anyone's neighbour.
-    tree = CellTree(dimension, unit_rows, cell_size, fan_out, _PROBES, k + 1, max(32, 4 * (k + 1)))
+    sampled = max(32, 4 * (k + 1))
+    tree = CellTree(dimension, unit_rows, cell_size, fan_out, _PROBES, k + 1, sampled, roomy=True)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    ranking_tasks = max(count * _PROBES * (k + 1) // _HITS_PER_TASK, cores)
 
-    def search(tree: CellTree, earlier: DataFrame | None) -> DataFrame:
-        visits, sizes = grow_cells(tree, points, count)
-        sides = visits.drop("resides"), visits.where("resides").drop("resides")
-        found = meet_in_cells(*sides, sizes, cosine_similarities, k + 1, dimension)
+    def search(tree: CellTree, centres: np.ndarray, earlier: DataFrame | None) -> DataFrame:
+        visits, sizes = grow_cells(tree, points, count, centres)
+        sides = (visits.where(side).drop("resides") for side in ("NOT resides", "resides"))
+        settings = {"mutual": True, "capacity": tree.capacity, "shortlists": _shortlists}
+        found = meet_in_cells(*sides, sizes, cosine_similarities, k + 1, dimension, **settings)
         found = found if earlier is None else found.unionByName(earlier.drop("hit_rank"))
         # A point's hits come from different tasks, so cutting them before the shuffle cuts none.
-        found = found.where("id != neighbour_id").repartition("id")
+        found = found.where("id != neighbour_id").repartition(ranking_tasks, "id")
         order = ascending(score_key("-score"), "neighbour_id")
         distinct = found.dropDuplicates(["id", "neighbour_id"])
         return top_k_per_group(distinct, ["id"], order, k, "hit_rank")
 
     hits = None
     while hits is None or audit.least_recall(hits) < recall:
-        hits, superseded = materialize_only(partial(search, tree, hits)), hits
+        while audit.recall_within(tree, centres := tree.first_centres(points, count)) < recall:
+            tree = _enlarged(tree, max(tree.cell_size, count // tree.fan_out))
+        hits, superseded = materialize_only(partial(search, tree, centres, hits)), hits
         discard(superseded)
-        tree = replace(tree, cell_size=2 * tree.cell_size, seed=tree.seed + 1)
+        tree = _enlarged(tree, tree.cell_size)
     discard(points)
     return hits.selectExpr("id", "hit_rank", "neighbour_id", "score AS similarity")
+
+
+def _enlarged(tree: CellTree, cell_size: int) -> CellTree:
+    return replace(tree, cell_size=2 * cell_size, seed=tree.seed + 1)
+
+
+def _shortlists(
+    asking: np.ndarray, living: np.ndarray, k: int
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Rule out in single precision the residents that trail ``k`` others by more than rounding."""
+    rough = unit_rows(living).astype(np.float32).T
+    rounding = 2 * (living.shape[1] + 2) * np.finfo(np.float32).eps
+    # The best scores of any k groups of residents show how good the k-th best is at least.
+    groups = 32 * k
+    grouped = len(living) // groups * groups
+    for start in range(0, len(asking), _POINTS_PER_SHORTLIST):
+        part = slice(start, start + _POINTS_PER_SHORTLIST)
+        if not grouped:
+            yield part, np.arange(len(living))
+            continue
+        scores = unit_rows(asking[part]).astype(np.float32) @ rough
+        best = scores[:, :grouped].reshape(len(scores), -1, groups).max(axis=1)
+        bars = np.partition(best, -k)[:, -k, None] - rounding
+        yield part, np.flatnonzero((scores >= bars).any(axis=0))

@@ -148,6 +148,43 @@ def test_both_searches_widen_on_vectors_without_any_clusters(spark, tmp_path):
     assert report_recall(similarity.approx_report_search(spark, folder), folder) >= 0.9
 
 
+def test_cells_are_enlarged_before_any_vector_is_shuffled(spark, tmp_path, monkeypatch):
+    vectors = enumerate(np.random.default_rng(0).normal(size=(1000, 96)).tolist())
+    reviews = rows_of("review_id supply_review_vector", *vectors)
+    folder = write_feeds(tmp_path, supplier_reviews=reviews)
+    compare_blocks, sent = cells.compare_blocks, []
+
+    def counting(left, right, *rest):
+        sent.append(left.count() + right.count())
+        return compare_blocks(left, right, *rest)
+
+    monkeypatch.setattr(cells, "compare_blocks", counting)
+    hits = neighbours.similar_points(review_points(spark, folder), 5, 96, cell_size=40)
+    assert review_recall(hits, folder) >= 0.9
+    assert len(sent) == 1
+    assert sent[0] <= 3 * len(reviews)
+
+
+@pytest.mark.parametrize("block", [40, 120])
+def test_hits_are_unchanged_by_cutting_cells_into_blocks(spark, tmp_path, monkeypatch, block):
+    monkeypatch.setattr(cells, "_ROWS_PER_BLOCK", block)
+    monkeypatch.setattr(cells, "_MAX_NUMBERS_PER_BLOCK", 0)
+    vectors = enumerate(np.random.default_rng(0).normal(size=(250, 96)).tolist())
+    reviews = rows_of("review_id supply_review_vector", *vectors)
+    folder = write_feeds(tmp_path, supplier_reviews=reviews)
+    hits = neighbours.similar_points(review_points(spark, folder), 5, 96, cell_size=100)
+    assert review_recall(hits, folder) == 1
+
+
+def test_a_shortlist_keeps_what_single_precision_cannot_tell_apart():
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(20, 96)).repeat(50, axis=0) + 1e-4 * rng.normal(size=(1000, 96))
+    for part, listed in neighbours._shortlists(vectors, vectors, 6):
+        nearest = [np.argsort(negative_cosine(own, vectors))[:6] for own in vectors[part]]
+        assert np.isin(nearest, listed).all()
+        assert len(listed) <= 150
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_a_few_vectors_are_all_returned(spark, tmp_path, count):
     vectors = [(key, vector(1, key)) for key in range(count)]
